@@ -1,0 +1,82 @@
+"""The national risk review: product risk, district KPIs and yearly consumption by category.
+
+Nothing is left out here. Null and unlisted ids form groups of their own, so the totals reconcile
+with the raw table.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stocklens.functions.risk import STANDARD_POLICY, RiskPolicy, product_risk_score
+from stocklens.operators.joins import lookup
+from stocklens.operators.months import latest_month
+from stocklens.operators.ordering import first_ranked, with_running_totals
+
+
+def district_kpis(enriched: DataFrame) -> DataFrame:
+    """KPIs for every district id and month value that occurs."""
+    return (
+        enriched.groupBy("district_id", "name", "month")
+        .agg(
+            F.sum("consumption").alias("total_consumption"),
+            F.sum("consumption_value").alias("total_value"),
+            F.avg("fill_rate").alias("avg_fill_rate"),
+            F.avg("stockout").alias("stockout_rate"),
+            F.count_if(F.col("stockout") > 0).alias("n_products_stockout"),
+        )
+        .orderBy("district_id", "month")
+    )
+
+
+def product_risk(enriched: DataFrame, policy: RiskPolicy = STANDARD_POLICY) -> DataFrame:
+    """Each product's national risk in the latest month. Without demand there is no score."""
+    score = product_risk_score(
+        F.col("avg_fill_rate"), F.col("total_stockouts"), F.col("avg_days_of_stock"), policy
+    )
+    return (
+        latest_month(enriched)
+        .groupBy("product_id", "product_name", "criticality")
+        .agg(
+            F.sum("stockout").alias("total_stockouts"),
+            F.avg("days_of_stock").alias("avg_days_of_stock"),
+            F.avg("fill_rate").alias("avg_fill_rate"),
+            F.sum("consumption").alias("total_consumption"),
+        )
+        .withColumn("risk_score", score)
+    )
+
+
+def with_risk_rank(risks: DataFrame) -> DataFrame:
+    """Add ``risk_rank``: one more than the number of products with a higher score.
+
+    Ranks are worked out on the histogram of scores, so the products are never sorted.
+    """
+    histogram = risks.dropna(subset="risk_score").groupBy("risk_score").count()
+    counted = with_running_totals(histogram, [F.desc("risk_score")], "count")
+    rank = F.col("running_count") - F.col("count") + 1
+    return lookup(risks, counted.select("risk_score", rank.alias("risk_rank")), "risk_score")
+
+
+def top_risk_products(enriched: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products most at risk. Those that cannot be scored come first, to be looked at."""
+    order = [F.desc_nulls_first("risk_score"), F.asc("product_id")]
+    return first_ranked(product_risk(enriched), order, n)
+
+
+def category_yearly(enriched: DataFrame) -> DataFrame:
+    """Consumption per calendar year and category."""
+    return (
+        enriched.where(F.col("month").isNotNull())
+        .groupBy("year", "category")
+        .agg(F.sum("consumption").alias("consumption"))
+        .orderBy("year", "category")
+    )
+
+
+def category_year_pivot(yearly: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
+    """Spread :func:`category_yearly` into one ``year_<n>`` column per given or occurring year."""
+    wide = yearly.groupBy("category").pivot("year", years and list(years)).sum("consumption")
+    names = {year: f"year_{year}" for year in wide.columns[1:]}
+    return wide.withColumnsRenamed(names).orderBy("category")

@@ -1,0 +1,3 @@
+SELECT mart, true AS is_stored, n_rows, n_columns FROM cleaned_sizes
+UNION ALL VALUES ('global_kpis', false, 0, 10), ('category_kpis', false, 0, 6),
+                 ('forecast_results', false, 0, 6), ('alerts', false, 0, 10)

@@ -1,0 +1,28 @@
+"""Feed an archived table through a streaming job, to build its tables for the first time."""
+
+import math
+
+from pyspark.sql import DataFrame
+
+from stocklens.sources import files
+from stocklens.sources.formats import read_parquet
+from stocklens.sources.inputs import Inputs
+from stocklens.streaming.job import MAX_FILES_PER_BATCH, read_inbox
+
+
+def replay(inputs: Inputs, table: str, inbox: str, batches: int = 3) -> DataFrame:
+    """Stream an input table, unchanged, in about ``batches`` batches, or more if it is large.
+
+    A batch is a set of files. A table with enough of them is read where it lies; any other is
+    first cut into more files in ``inbox``, once, so that a restarted replay meets the same files.
+    """
+    folder, rows = inputs.path(table), inputs.read(table)
+    n_files = files.count_input_files(rows)
+    if n_files < batches:
+        if not files.is_complete(inputs.spark, inbox):
+            rows_per_file = math.ceil(rows.count() / batches)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="overwrite")
+        folder = inbox
+        n_files = files.count_input_files(read_parquet(inputs.spark, inbox, rows.schema))
+    files_per_batch = min(max(n_files // batches, 1), MAX_FILES_PER_BATCH)
+    return read_inbox(inputs.spark, folder, rows.schema, files_per_batch)
