@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,7 +86,7 @@ class DemandModel:
     """The seasonal shapes, which stay a table, and the regression on departures from them."""
 
     shapes: DataFrame
-    regression: LinearRegressionModel
+    regression: GeneralizedLinearRegressionModel
 
     @classmethod
     def train(cls, rows: DataFrame, path: str) -> "DemandModel":
@@ -107,7 +107,7 @@ class DemandModel:
         # "No surprise foretells no surprise" keeps the fit defined when there is no history at all.
         no_surprise = array_to_vector(F.array_repeat(F.lit(0.0), HISTORY))
         prior = rows.sparkSession.range(0, 1, 1, 1).select(no_surprise, F.lit(0.0), F.lit(1.0))
-        learner = LinearRegression(weightCol="weight", regParam=RIDGE_PENALTY)
+        learner = GeneralizedLinearRegression(weightCol="weight", regParam=RIDGE_PENALTY)
         regression = learner.fit(training.union(prior))
         regression.write().overwrite().save(f"{path}/regression")
         return cls(shapes, regression)
@@ -116,7 +116,7 @@ class DemandModel:
     def load(cls, spark: SparkSession, path: str) -> "DemandModel":
         """Open a model that :meth:`train` stored."""
         shapes = read_parquet(spark, f"{path}/shapes")
-        return cls(shapes, LinearRegressionModel.load(f"{path}/regression"))
+        return cls(shapes, GeneralizedLinearRegressionModel.load(f"{path}/regression"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``forecast``, in units and never negative, to :func:`examples`."""

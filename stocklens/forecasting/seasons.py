@@ -39,8 +39,8 @@ def _with_cluster(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     The seeding draws rows by their position. Training therefore sees the profiles in a layout that
     depends on their number alone, so that a rerun on any cluster finds the same groups.
     """
-    n_profiles = profiles.count()
-    if n_profiles == 0:
+    n_profiles, differ = profiles.agg(F.count("*"), F.min("profile") < F.max("profile")).first()
+    if not differ:
         return profiles.withColumn("cluster", F.lit(0))
     tasks = max(MIN_TASKS, math.ceil(n_profiles / PROFILES_PER_TASK))
     vectors = profiles.withColumn("features", array_to_vector("profile"))

@@ -1,46 +1,50 @@
-"""The chance that a pair runs out next month, from one logistic regression over all pairs."""
+"""The chance that a pair runs out next month, from one logistic regression over all pairs.
 
-import math
+A month is described by a few graded signals, so there is only a fixed number of possible patterns.
+Training counts the outcomes per pattern in one pass, and the regression iterates on those counts:
+its cost does not grow with the data.
+"""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.numeric import clip
 from stocklens.functions.series import in_next_month, timeline
 from stocklens.operators.joins import matched_facts
 from stocklens.operators.records import settled
-from stocklens.schemas import PAIR, VITAL
+from stocklens.schemas import PAIR
+from stocklens.sources.workspace import checkpointed
 
+# Each signal's formula and the bounds between its grades. Quantities are in months of demand.
+SIGNALS = {
+    "is_out": ("stockout", [0]),
+    "cover": ("stock_end / demand", [0, 0.15, 0.3, 0.5, 0.75, 1, 1.5, 2]),
+    "opening_cover": ("stock_beginning / demand", [0, 0.5, 1]),
+    "receipts": ("orders_received / demand", [0.25, 0.5, 0.75, 1, 1.5]),
+    "past_stockouts": ("times_out / (months_seen + 3)", [0.05, 0.1, 0.2]),
+    "lead_time": ("lead_time_days", [45]),
+    "season": ("month(month)", [3, 6, 9]),
+}
 
-def _signals() -> dict[str, Column]:
-    """What a month says about the next. Quantities are in months of demand, and bounded."""
 
-    def in_months(quantity: str, most: float) -> Column:
-        return clip(F.col(quantity) / F.col("demand"), 0, most)
+def _grade(formula: str, bounds: list[float]) -> Column:
+    """How many of the ``bounds`` a signal exceeds; an unknown signal has the lowest grade."""
+    return F.expr(" + ".join(f"if({formula} > {bound}, 1, 0)" for bound in bounds))
 
-    angle = F.month("month") * (2 * math.pi / 12)
-    return {
-        "is_out": F.col("stockout"),
-        "past_stockout_rate": F.col("times_out") / (F.col("months_seen") + 3),
-        "cover_to_half_month": in_months("stock_end", 0.5),
-        "cover_to_one_month": in_months("stock_end", 1),
-        "cover_to_two_months": in_months("stock_end", 2),
-        "opening_cover": in_months("stock_beginning", 2),
-        "receipts": in_months("orders_received", 3),
-        "demand_surge": in_months("consumption", 3),
-        "demand_size": F.log("demand"),
-        "lead_time": F.log1p("lead_time_days"),
-        "population": F.log1p(F.coalesce(F.nullif("pop", F.lit(0)), F.lit(100_000))),
-        "is_vital": F.col("criticality") == VITAL,
-        "season_sin": F.sin(angle),
-        "season_cos": F.cos(angle),
-    }
+
+def _with_features(graded: DataFrame) -> DataFrame:
+    """Give every step from one grade to the next a weight of its own."""
+    steps = [
+        f"double({name} > {grade})"
+        for name, (_, bounds) in SIGNALS.items()
+        for grade in range(len(bounds))
+    ]
+    return graded.withColumn("features", array_to_vector(F.expr(f"array({', '.join(steps)})")))
 
 
 def examples(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
-    """Per listed pair and month, the ``signals`` known then and the next month's flag, if known."""
+    """Per listed pair and ``month``, the signals of the month before and the flag, if it is known."""
     pair = timeline(*PAIR)
     recent_demand = F.avg(F.abs("consumption")).over(pair.rowsBetween(-2, 0))
     history = {
@@ -49,29 +53,34 @@ def examples(records: DataFrame, products: DataFrame, districts: DataFrame) -> D
         "months_seen": F.count("*").over(pair),
         "actual": in_next_month(F.col("stockout"), pair),
     }
-    signals = [F.zeroifnull(signal.cast("float")) for signal in _signals().values()]
     flagged = settled(records).where(F.col("stockout").isin(0, 1)).withColumns(history)
     return matched_facts(flagged, products, districts).select(
         *PAIR,
         F.add_months("month", 1).alias("month"),
         "actual",
         F.col("stockout").alias("previous"),
-        F.array(signals).alias("signals"),
+        *(_grade(*signal).alias(name) for name, signal in SIGNALS.items()),
     )
 
 
-def train(rows: DataFrame) -> LogisticRegressionModel:
+def train(rows: DataFrame) -> GeneralizedLinearRegressionModel:
     """Fit the model to those of the :func:`examples` that have an outcome."""
-    known = rows.where(F.isnotnull("actual")).select("actual", "signals")
-    # One blank example of each outcome keeps the fit defined on a history without stockouts.
-    blank = F.array_repeat(F.lit(0.0).cast("float"), len(_signals()))
-    prior = rows.sparkSession.range(0, 2, 1, 1).select("id", blank)
-    training = known.union(prior).withColumn("features", array_to_vector("signals"))
-    return LogisticRegression(labelCol="actual", regParam=1e-4, maxIter=30, tol=1e-4).fit(training)
+    patterns = (
+        rows.where(F.isnotnull("actual"))
+        .groupBy(*SIGNALS)
+        .agg(F.avg("actual").alias("label"), F.count("*").alias("cases"))
+    )
+    # One undecided case keeps the fit defined on a history that is empty or has no stockout.
+    lowest_grades = [F.lit(0)] * len(SIGNALS)
+    prior = rows.sparkSession.range(0, 1, 1, 1).select(*lowest_grades, F.lit(0.5), F.lit(1))
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="cases", predictionCol="probability", regParam=1e-3, tol=1e-4
+    )
+    return learner.fit(checkpointed(_with_features(patterns.union(prior))))
 
 
-def with_probability(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Replace the ``signals`` of :func:`examples` by the ``probability`` of a stockout."""
-    scored = model.transform(rows.withColumn("features", array_to_vector("signals")))
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return scored.select(*PAIR, "month", "actual", "previous", probability.alias("probability"))
+def with_probability(rows: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:
+    """Replace the signals of :func:`examples` by the ``probability`` of a stockout."""
+    probability = F.round("probability", 6).alias("probability")
+    scored = model.transform(_with_features(rows))
+    return scored.select(*PAIR, "month", "actual", "previous", probability)

@@ -32,6 +32,17 @@ def month_series(first: Column, last: Column) -> Column:
     return F.when(start <= stop, F.transform(F.sequence(start, stop), month_from_index))
 
 
+def month_bit(day: Column | str) -> Column:
+    """The month of the year as one of twelve bits, so that ``bit_or`` collects a set of months."""
+    return F.call_function("shiftleft", F.lit(1), F.month(day) - 1)
+
+
+def month_indexes(year: Column, bits: Column) -> Column:
+    """The :func:`month_index` of each month of ``year`` that is set in ``bits``, ascending."""
+    whole_year = F.sequence(year * 12, year * 12 + 11)
+    return F.filter(whole_year, lambda index: F.bit_get(bits, F.pmod(index, 12)) == 1)
+
+
 def utc_date(moment: Column | str) -> Column:
     """The date in UTC of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))

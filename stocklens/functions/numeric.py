@@ -1,4 +1,4 @@
-"""Rounding, clamping and ratios. A null operand gives null throughout."""
+"""Rounding, clamping and ratios."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,14 +30,9 @@ def at_least(value: Column, low: float) -> Column:
     return F.when(value < low, low).otherwise(value)
 
 
-def at_most(value: Column, high: float) -> Column:
-    """Lower ``value`` to ``high``. Unlike ``least``, this leaves a null unknown."""
-    return F.when(value > high, high).otherwise(value)
-
-
 def clip(value: Column, low: float, high: float) -> Column:
-    """Keep ``value`` within ``low`` and ``high``."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    """Keep ``value`` within ``low`` and ``high``; a null becomes ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def exact(name: str) -> Column:

@@ -41,7 +41,8 @@ def risk_score(
 ) -> Column:
     """A record's risk from 0 to 100. Unknown cover adds nothing; unknown fill or flag voids it."""
     points = _points(fill, stockout.cast("double") * policy.stockout_points, days, policy)
-    return F.rint(clip(points, 0, MAX_SCORE)).cast("int")
+    score = F.rint(clip(points, 0, MAX_SCORE)).cast("int")
+    return F.when(fill.isNotNull() & stockout.isNotNull(), score)
 
 
 def product_risk_score(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stocklens.functions.numeric import at_least, at_most, round_even
+from stocklens.functions.numeric import at_least, round_even
 
 DAYS_PER_MONTH = 30
 
@@ -20,8 +20,9 @@ def stockout(closing: Column) -> Column:
 
 def fill_rate(opening: Column, received: Column, used: Column) -> Column:
     """The share of demand that the supply covered; 1 unless demand is positive."""
-    covered = (opening.cast("double") + received) / used
-    return F.when(used > 0, at_most(covered, 1.0)).otherwise(1.0)
+    covered = F.least(F.lit(1.0), (opening.cast("double") + received) / used)
+    if_known = F.when(opening.isNotNull() & received.isNotNull(), covered)
+    return F.when(used > 0, if_known).otherwise(1.0)
 
 
 def cover_days(closing: Column, used: Column) -> Column:

@@ -91,12 +91,13 @@ def district_action_lists(alert_rows: DataFrame, districts: DataFrame, n: int =
     The count is a separate aggregate. That leaves a plain ranking window, which Spark cuts to ``n``
     rows per district before the shuffle, so a large district never fills one task.
     """
-    critical = with_districts(alert_rows.where(_is_critical()), districts, "left_semi")
+    critical = alert_rows.where(_is_critical())
     rank = F.row_number().over(Window.partitionBy("district_id").orderBy(*_action_order()))
     leaders = critical.withColumn("rank_no", rank).where(F.col("rank_no") <= n)
     sizes = critical.groupBy("district_id").agg(F.count("*").alias("n_critical"))
+    listed = with_districts(sizes, districts.select("district_id"), "inner")
     labels = ["district_id", "district_name", "rank_no", "product_id", "product_name"]
-    return leaders.join(sizes, "district_id").select(*labels, *ACTION_FIGURES, "n_critical")
+    return leaders.join(listed, "district_id").select(*labels, *ACTION_FIGURES, "n_critical")
 
 
 def priced_orders(

@@ -1,13 +1,26 @@
-"""Joins from stock records to the master lists.
+"""Joins from stock records to the master lists and to other keyed tables.
 
-No join here carries a broadcast hint. The product list grows with the data, so Spark broadcasts a
-master list while its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles
-it beyond that.
+Nothing is broadcast on trust. The product list grows with the data, so Spark broadcasts a master
+list only while its size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it beyond.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the size that Spark knows for ``table`` is within its broadcast threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Count a narrow, materialised table; broadcast it if it is short, and shuffle it if not."""
+    return table.hint("broadcast" if table.count() <= MAX_BROADCAST_ROWS else "merge")
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``table`` keyed by ``on``.

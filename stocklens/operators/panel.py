@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.aggregates import total
-from stocklens.functions.dates import month_from_index, month_index
+from stocklens.functions.dates import month_bit, month_from_index, month_indexes
 from stocklens.operators.months import calendar_months
 from stocklens.operators.records import keyed_by_calendar_month
 from stocklens.schemas import PAIR, RECORD_KEY
@@ -44,17 +44,19 @@ def complete_panel(
     The months run from ``start`` to ``end``, by default over the whole table. Observations are
     joined per pair and the months are unfolded last, so the dense result is never shuffled.
     """
+    tasks = task_count(records.sparkSession)
     observed = (
         keyed_by_calendar_month(records)
         .groupBy(RECORD_KEY)
         .agg(total("consumption").alias("units"))
+        .repartition(tasks, *PAIR)
         .groupBy(PAIR)
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "units"))).alias("units_by_month"))
     )
     units = F.try_element_at("units_by_month", "month")
     return (
         _possible_pairs(products, districts)
-        .repartition(task_count(records.sparkSession), *PAIR)
+        .repartition(tasks, *PAIR)
         .join(observed, PAIR, "left")
         .withColumn("months", calendar_months(records, start, end))
         .withColumn("month", F.explode("months"))
@@ -72,11 +74,15 @@ def reporting_completeness(
     report makes its product expected until the next report or until the lookback runs out, and the
     counts follow from a small histogram of the gaps between reports.
     """
+    reported_months = month_indexes(F.col("year"), F.col("bits"))
     gap = F.get("indexes", F.col("position") + 1) - F.col("index")
     gaps = (
         records.dropna(subset=RECORD_KEY)
+        .groupBy(*PAIR, F.year("month").alias("year"))
+        .agg(F.bit_or(month_bit("month")).alias("bits"))
+        .repartition(*PAIR)
         .groupBy(PAIR)
-        .agg(F.sort_array(F.collect_set(month_index("month"))).alias("indexes"))
+        .agg(F.sort_array(F.flatten(F.collect_list(reported_months))).alias("indexes"))
         .select("district_id", "indexes", F.posexplode("indexes").alias("position", "index"))
         .groupBy("district_id", "index", F.least(gap, F.lit(lookback + 1)).alias("gap"))
         .count()

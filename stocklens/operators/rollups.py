@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from stocklens import schemas
 from stocklens.functions.aggregates import total
+from stocklens.functions.dates import month_bit, month_from_index, month_indexes
 from stocklens.operators import tallies
-from stocklens.operators.joins import matched_facts, with_districts, with_products
+from stocklens.operators.joins import lookup, matched_facts, with_districts, with_products
 from stocklens.operators.months import by_calendar_month
 from stocklens.schemas import RECORD_KEY
 
 PRODUCT_LABELS = ["product_name", "category", "criticality"]
+DIMENSIONS = ["district_name", "category", "month"]
 
 
 def district_month_figures(records: DataFrame, products: DataFrame) -> DataFrame:
@@ -64,27 +66,37 @@ def labelled(records: DataFrame, products: DataFrame, districts: DataFrame) -> D
     return matched_facts(named, products.dropna(subset="category"))
 
 
-def kpi_cube(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
-    """KPIs for every subset of district name, category and calendar month; null means "all".
+def _product_counts(rows: DataFrame) -> DataFrame:
+    """Distinct products per cell of the cube.
 
-    A product has one category, so distinct product counts add up across categories. Only the four
-    subsets of district name and month are therefore expanded per product; the category subtotals
-    are added once the products are gone.
+    A distinct count over a cube would shuffle every record eight times. Instead a product's months
+    are kept as twelve bits per year until its districts have been merged. And since a product has
+    one category, the counts simply add up across categories.
     """
-    product = ["product_id", "category"]
-    place_and_time = ["district_name", "month"]
-    subsets = [place_and_time, ["district_name"], ["month"], []]
-    rows = labelled(by_calendar_month(records), products, districts)
-    per_category = (
-        tallies.tally(rows, *product, *place_and_time)
-        .groupingSets([product + subset for subset in subsets], *product, *place_and_time)
-        .agg(*tallies.summed())
-        .groupBy("category", *place_and_time)
-        .agg(*tallies.summed(), F.count("*").alias("n_products"))
+    product, place, year = ["product_id", "category"], "district_name", F.col("year")
+    subsets = [product + more for more in ([place, "year"], [place], ["year"], [])]
+    cell = [place, "category", "index"]
+    return (
+        rows.groupBy(*product, place, F.year("month").alias("year"))
+        .agg(F.bit_or(month_bit("month")).alias("bits"))
+        .groupingSets(subsets, *subsets[0])
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy(place, "category", year, "bits")
+        .count()
+        .withColumn("index", F.explode_outer(month_indexes(year, F.col("bits"))))
+        .groupingSets([cell, [place, "index"]], *cell)
+        .agg(F.sum("count").alias("n_products"))
+        .select(place, "category", month_from_index(F.col("index")).alias("month"), "n_products")
     )
-    dimensions = ["district_name", "category", "month"]
-    return per_category.groupingSets([dimensions, place_and_time], *dimensions).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_products").alias("n_products"),
-        *tallies.core_kpis(),
+
+
+def kpi_cube(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
+    """KPIs for every subset of district name, category and calendar month; null means "all"."""
+    rows = labelled(records, products, districts)
+    figures = (
+        by_calendar_month(tallies.tally(rows, *DIMENSIONS))
+        .cube(DIMENSIONS)
+        .agg(F.sum("n_rows").alias("n_rows"), *tallies.core_kpis())
     )
+    cube = lookup(figures, _product_counts(rows), DIMENSIONS)
+    return cube.select(*DIMENSIONS, "n_rows", "n_products", *figures.columns[-4:])

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.aggregates import total
 from stocklens.operators import tallies
-from stocklens.operators.joins import lookup
-from stocklens.operators.rollups import labelled
+from stocklens.operators.joins import broadcast_if_few, lookup
+from stocklens.operators.rollups import DIMENSIONS, labelled
 from stocklens.session import task_count
+from stocklens.sources.workspace import checkpointed
 
 FILTER_PARTS = ["district_names", "categories", "start_date", "end_date"]
 
 
 def dashboard_cells(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
     """Priced tallies at the finest grain that a filter can tell apart."""
-    rows = labelled(records, products, districts)
-    return tallies.tally(rows, "district_name", "category", "month")
+    return tallies.tally(labelled(records, products, districts), *DIMENSIONS)
 
 
 def _normalised(selections: DataFrame) -> DataFrame:
@@ -41,6 +41,8 @@ def _normalised(selections: DataFrame) -> DataFrame:
 def _panel(selections: DataFrame, cells: DataFrame, by: str, *figures: Column) -> DataFrame:
     """``figures`` and the stockout rate for each selection and value of the dimension ``by``."""
     saved = _normalised(selections)
+    # Spark sizes the filters before they are unfolded, and left alone it might broadcast those.
+    cells = broadcast_if_few(checkpointed(cells))
     per_filter = (
         saved.select("filter", *FILTER_PARTS)
         .distinct()

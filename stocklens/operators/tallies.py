@@ -43,11 +43,6 @@ def priced(tallies: DataFrame) -> DataFrame:
     return tallies.withColumn("value", value)
 
 
-def summed() -> list[Column]:
-    """Aggregates that roll priced tallies up into coarser priced tallies."""
-    return [F.sum(name).alias(name) for name in PRICED_FIGURES]
-
-
 def mean_fill_rate() -> Column:
     """The mean fill rate over the records behind a group of tallies."""
     return F.try_divide(F.sum("fill_sum"), F.sum("fill_count"))

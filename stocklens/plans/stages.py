@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stocklens import schemas
 from stocklens.forecasting.backtest import forecast_results
 from stocklens.operators import alerts, kpis, quality, rollups
+from stocklens.operators.joins import fits_broadcast
 from stocklens.operators.records import enrich
 from stocklens.session import run_together
 from stocklens.sources.marts import Marts
@@ -51,6 +52,21 @@ def _rollups(records: DataFrame, products: DataFrame, districts: DataFrame) -> d
     }
 
 
+def store_enriched(
+    records: DataFrame, products: DataFrame, districts: DataFrame, marts: Marts
+) -> None:
+    """Store the enriched mart in files of even size; rebalancing splits a large month.
+
+    Broadcast joins leave rows where they are, so small master lists are joined after the shuffle,
+    which then carries 9 columns instead of 25.
+    """
+    if fits_broadcast(products) and fits_broadcast(districts):
+        enriched = enrich(records.hint("rebalance", "month"), products, districts)
+    else:
+        enriched = enrich(records, products, districts).hint("rebalance", "month")
+    marts.write("enriched", enriched)
+
+
 def clean(
     records: DataFrame, products: DataFrame, districts: DataFrame, marts: Marts
 ) -> dict[str, int]:
@@ -62,7 +78,7 @@ def clean(
     marts.mark_all_outdated()
     *_, findings = run_together(
         marts.spark,
-        lambda: marts.write("enriched", enrich(*star)),
+        lambda: store_enriched(*star, marts),
         lambda: _write_together(marts, _rollups(*star), ROLLUPS),
         lambda: _log_findings(*star),
     )

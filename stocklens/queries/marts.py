@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from stocklens.forecasting.backtest import best_model_first
 from stocklens.operators import alerts, rollups, slices
-from stocklens.operators.records import enrich
 from stocklens.plans import build, exports, stages
 from stocklens.schemas import MARTS
 from stocklens.sources import marts as stored_marts
@@ -20,7 +19,7 @@ def _with_enriched(spark: SparkSession, data_dir: str, out_dir: str | None) -> M
     marts = Marts(spark, output_folder(spark, out_dir))
     if not marts.is_stored("enriched"):
         marts.mark_all_outdated()
-        marts.write("enriched", enrich(*Inputs(spark, data_dir).star))
+        stages.store_enriched(*Inputs(spark, data_dir).star, marts)
     return marts
 
 

@@ -9,6 +9,8 @@ from stocklens.sources.formats import read_parquet
 from stocklens.sources.inputs import Inputs
 from stocklens.streaming.job import MAX_FILES_PER_BATCH, read_inbox
 
+FILES_PER_CUT_BATCH = 4
+
 
 def replay(inputs: Inputs, table: str, inbox: str, batches: int = 3) -> DataFrame:
     """Stream an input table, unchanged, in about ``batches`` batches, or more if it is large.
@@ -20,9 +22,9 @@ def replay(inputs: Inputs, table: str, inbox: str, batches: int = 3) -> DataFram
     n_files = files.count_input_files(rows)
     if n_files < batches:
         if not files.is_complete(inputs.spark, inbox):
-            rows_per_file = math.ceil(rows.count() / batches)
+            rows_per_file = math.ceil(rows.count() / (batches * FILES_PER_CUT_BATCH))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="overwrite")
         folder = inbox
         n_files = files.count_input_files(read_parquet(inputs.spark, inbox, rows.schema))
-    files_per_batch = min(max(n_files // batches, 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(math.ceil(n_files / batches), MAX_FILES_PER_BATCH)
     return read_inbox(inputs.spark, folder, rows.schema, files_per_batch)

@@ -140,3 +140,14 @@ def assert_rows(actual, expected, ordered: bool = False, tolerance: float = 1e-9
         matches = (_same(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
         assert got == wanted or all(matches), f"{got} is not {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
+
+
+def column(rows: DataFrame, name: str) -> list:
+    """One column of a result, in order."""
+    return [row[name] for row in rows.collect()]
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
