@@ -1,6 +1,7 @@
 """Group products by the shape of their yearly demand."""
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.series import mean_of
+from stocklens.session import run_together
 from stocklens.sources.workspace import checkpointed
 
 MONTHS = range(1, 13)
 PROFILES_PER_TASK = 500_000
-MIN_TASKS = 4
+MIN_TASKS = 2
+# K-means stops at a local optimum, so it is started this often and the tightest result is kept.
+STARTS = 4
 
 
 def seasonal_profiles(totals: DataFrame) -> DataFrame:
@@ -45,8 +49,14 @@ def _with_cluster(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     tasks = max(MIN_TASKS, math.ceil(n_profiles / PROFILES_PER_TASK))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     laid_out = vectors.repartition(tasks, "product_id").sortWithinPartitions("product_id")
-    learner = KMeans(k=k, seed=seed, maxIter=50, tol=2e-3, predictionCol="cluster")
-    return learner.fit(checkpointed(laid_out)).transform(vectors)
+    training = checkpointed(laid_out)
+    fits = [
+        partial(KMeans(k=k, seed=seed + start, maxIter=50, tol=2e-3).fit, training)
+        for start in range(STARTS)
+    ]
+    models = run_together(profiles.sparkSession, *fits)
+    tightest = min(models, key=lambda model: round(model.summary.trainingCost / n_profiles, 9))
+    return tightest.transform(vectors).withColumnRenamed("prediction", "cluster")
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 6, seed: int = 42) -> DataFrame:

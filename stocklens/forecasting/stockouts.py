@@ -44,7 +44,7 @@ def _with_features(graded: DataFrame) -> DataFrame:
 
 
 def examples(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
-    """Per listed pair and ``month``, the signals of the month before and the flag, if it is known."""
+    """Per listed pair and ``month``, the signals of the month before and the flag, if known."""
     pair = timeline(*PAIR)
     recent_demand = F.avg(F.abs("consumption")).over(pair.rowsBetween(-2, 0))
     history = {

@@ -9,7 +9,7 @@ HALF_TOLERANCE = 1e-9
 
 
 def round_even(value: Column, digits: int = 0) -> Column:
-    """Scale, round half to even and scale back, which is how NumPy rounds."""
+    """Scale, round half to even and scale back, as NumPy does."""
     scale = 10.0**digits
     return F.rint(value * scale) / scale
 

@@ -23,7 +23,8 @@ def approx_products_in_stockout(
     size; beyond that the default has a standard error of about 1.1%.
     """
     product = F.when(F.isnotnull("product_id"), F.xxhash64("product_id"))
-    counted = {"products_reported": product, "products_out": F.when(F.col("stockout") == 1, product)}
+    product_out = F.when(F.col("stockout") == 1, product)
+    counted = {"products_reported": product, "products_out": product_out}
     sketches = [
         F.theta_sketch_agg(value, log2_sketch_size).alias(name) for name, value in counted.items()
     ]

@@ -15,8 +15,9 @@ OVERDUE_MONTHS = 2
 
 
 def count_deliveries(reports: DataFrame) -> DataFrame:
-    """Each report once, with the number of its ``deliveries``."""
-    return reports.groupBy(schemas.REPORTS.names).agg(F.count("*").alias("deliveries"))
+    """Each report once, with its UTC ``report_day`` and the number of its ``deliveries``."""
+    report_day = utc_date("reported_at").alias("report_day")
+    return reports.groupBy(*schemas.REPORTS.names, report_day).agg(F.count("*").alias("deliveries"))
 
 
 def enrich_reports(reports: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
@@ -42,11 +43,10 @@ def daily_validation(delivered: DataFrame, products: DataFrame, districts: DataF
     """Count reports and findings per UTC day of issue, from batches of :func:`count_deliveries`."""
     reports = (
         without_nan(delivered)
-        .groupBy(schemas.REPORTS.names)
+        .groupBy(*schemas.REPORTS.names, "report_day")
         .agg(F.sum("deliveries").alias("deliveries"))
         .transform(with_listed_flag, products, "product_id", "product_listed")
         .transform(with_listed_flag, districts, "district_id", "district_listed")
-        .withColumn("report_day", utc_date("reported_at"))
     )
     months_late = month_index("report_day") - month_index("month")
     return reports.groupBy("report_day").agg(

@@ -7,6 +7,8 @@ list only while its size is under ``spark.sql.autoBroadcastJoinThreshold`` and s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.sources.workspace import checkpointed
+
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -59,11 +61,22 @@ def matched_facts(
 
 
 def with_listed_flag(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``master`` lists the row's ``key``, or null if the key is null."""
-    marked = _join_master(rows, master.select(key, F.lit(True).alias(flag)), key, "left")
-    return marked.withColumn(flag, F.when(F.col(key).isNotNull(), F.col(flag).isNotNull()))
+    """Add ``flag``: whether ``master`` lists the row's ``key``, or null if the key is null.
+
+    If the list is too long to broadcast, the ids that it lacks are worked out first. They are
+    usually few enough to broadcast instead, and then the rows need not be shuffled.
+    """
+    listed = master.select(key, F.lit(True).alias(flag)).dropna().distinct()
+    if fits_broadcast(listed):
+        verdicts, of_other_ids = listed, False
+    else:
+        used = rows.select(key).dropna().distinct().join(listed, key, "left")
+        unlisted = used.where(F.isnull(flag)).fillna({flag: False})
+        verdicts, of_other_ids = broadcast_if_few(checkpointed(unlisted)), True
+    is_listed = F.when(F.isnotnull(key), F.coalesce(flag, F.lit(of_other_ids)))
+    return lookup(rows, verdicts, key).withColumn(flag, is_listed)
 
 
 def orphans(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is missing from ``master``. A null key is no orphan."""
-    return _join_master(rows.dropna(subset=key), master.select(key), key, "left_anti")
+    return with_listed_flag(rows, master, key, "_listed").where(~F.col("_listed")).drop("_listed")

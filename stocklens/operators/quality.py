@@ -1,5 +1,6 @@
 """Data checks. They report what is wrong and neither drop nor repair a record."""
 
+import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -107,6 +108,57 @@ def orphan_rows(records: DataFrame, products: DataFrame, districts: DataFrame) -
     return without_nan(of_products.union(missing_from("districts", districts, "district_id")))
 
 
+def unlisted_id_matches(records: DataFrame, master: DataFrame, key: str) -> DataFrame:
+    """Each unlisted id with its weight, and the listed id that was probably meant.
+
+    That is the one which differs only in case or outer spaces, provided there is just one.
+    """
+    folded = F.translate(F.trim(key), string.ascii_lowercase, string.ascii_uppercase)
+    only_one = F.when(F.count("*") == 1, F.min(key)).alias("probably_means")
+    candidates = master.groupBy(folded.alias("folded")).agg(only_one)
+    unlisted = (
+        records.dropna(subset=key)
+        .groupBy(key)
+        .agg(F.count("*").alias("n_rows"), total("consumption").alias("total_consumption"))
+        .join(master, key, "left_anti")
+        .withColumn("folded", folded)
+        .withColumnRenamed(key, "unlisted_id")
+    )
+    matches = lookup(unlisted, candidates, "folded").drop("folded")
+    return matches.select(F.lit(key).alias("id_column"), "*")
+
+
+def upload_reconciliation(uploaded: DataFrame, records: DataFrame) -> DataFrame:
+    """Per district and month, how the keys of ``uploaded`` records compare with the stored ones.
+
+    A key agrees if every version uploaded for it is stored, is new if nothing is stored under
+    it, and differs otherwise.
+    """
+    names = schemas.RECORDS.names
+    sent = uploaded.select(*names, F.lit(True).alias("sent"))
+    same_months = lookup(records, sent.select("month").distinct(), "month", "left_semi")
+    is_new, differs = ~F.col("is_stored"), F.col("has_unstored_version")
+    return (
+        without_nan(sent.union(same_months.select(*names, F.lit(False))))
+        .groupBy(names)
+        .agg(F.bool_or("sent").alias("is_sent"), F.bool_or(~F.col("sent")).alias("is_stored"))
+        .groupBy(RECORD_KEY)
+        .agg(
+            F.bool_or("is_sent").alias("is_sent"),
+            F.bool_or("is_stored").alias("is_stored"),
+            F.bool_or(~F.col("is_stored")).alias("has_unstored_version"),
+        )
+        .where("is_sent")
+        .groupBy("district_id", "month")
+        .agg(
+            F.count("*").alias("n_keys"),
+            F.count_if(~differs).alias("n_agreeing"),
+            F.count_if(differs & ~is_new).alias("n_differing"),
+            F.count_if(is_new).alias("n_new"),
+        )
+    )
+
+
 def stock_balance_audit(records: DataFrame) -> DataFrame:
     """The records whose closing stock or stockout flag does not follow from their own balance."""
     balance = (F.col("stock_beginning"), F.col("orders_received"), F.col("consumption"))

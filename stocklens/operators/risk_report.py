@@ -1,4 +1,4 @@
-"""The national risk review: product risk, district KPIs and yearly consumption by category.
+"""The national risk report: product risk, district KPIs and yearly consumption by category.
 
 Nothing is left out here. Null and unlisted ids form groups of their own, so the totals reconcile
 with the raw table.
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.risk import STANDARD_POLICY, RiskPolicy, product_risk_score
-from stocklens.operators.joins import lookup
+from stocklens.operators.joins import lookup, with_products
 from stocklens.operators.months import latest_month
 from stocklens.operators.ordering import first_ranked, with_running_totals
 
@@ -65,10 +65,16 @@ def top_risk_products(enriched: DataFrame, n: int = 10) -> DataFrame:
     return first_ranked(product_risk(enriched), order, n)
 
 
+def product_yearly(records: DataFrame, products: DataFrame) -> DataFrame:
+    """Consumption per product and year, joined to the product list only once it is summed."""
+    yearly = records.groupBy("product_id", F.year("month").alias("year"))
+    return with_products(yearly.agg(F.sum("consumption").alias("consumption")), products)
+
+
 def category_yearly(enriched: DataFrame) -> DataFrame:
-    """Consumption per calendar year and category."""
+    """Consumption per year and category, from enriched records or from :func:`product_yearly`."""
     return (
-        enriched.where(F.col("month").isNotNull())
+        enriched.dropna(subset="year")
         .groupBy("year", "category")
         .agg(F.sum("consumption").alias("consumption"))
         .orderBy("year", "category")

@@ -9,7 +9,7 @@ from stocklens.functions.dates import month_bit, month_from_index, month_indexes
 from stocklens.operators import tallies
 from stocklens.operators.joins import lookup, matched_facts, with_districts, with_products
 from stocklens.operators.months import by_calendar_month
-from stocklens.schemas import RECORD_KEY
+from stocklens.schemas import PAIR, RECORD_KEY
 
 PRODUCT_LABELS = ["product_name", "category", "criticality"]
 DIMENSIONS = ["district_name", "category", "month"]
@@ -59,14 +59,18 @@ def product_monthly(records: DataFrame, products: DataFrame, **more: Column) ->
     )
 
 
-def labelled(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
-    """The records that a dashboard filter can reach: month, district name and category known."""
+def labelled(rows: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
+    """The rows that a dashboard filter can reach: those with a district name and a category."""
     names = districts.select("district_id", F.col("name").alias("district_name")).dropna()
-    named = with_districts(records.dropna(subset="month"), names, "inner")
-    return matched_facts(named, products.dropna(subset="category"))
+    return matched_facts(with_districts(rows, names, "inner"), products.dropna(subset="category"))
 
 
-def _product_counts(rows: DataFrame) -> DataFrame:
+def dashboard_cells(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
+    """Priced tallies at the finest grain that a dashboard filter can tell apart."""
+    return tallies.tally(labelled(records.dropna(subset="month"), products, districts), *DIMENSIONS)
+
+
+def _product_counts(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
     """Distinct products per cell of the cube.
 
     A distinct count over a cube would shuffle every record eight times. Instead a product's months
@@ -77,8 +81,10 @@ def _product_counts(rows: DataFrame) -> DataFrame:
     subsets = [product + more for more in ([place, "year"], [place], ["year"], [])]
     cell = [place, "category", "index"]
     return (
-        rows.groupBy(*product, place, F.year("month").alias("year"))
+        records.dropna(subset="month")
+        .groupBy(*PAIR, F.year("month").alias("year"))
         .agg(F.bit_or(month_bit("month")).alias("bits"))
+        .transform(labelled, products, districts)
         .groupingSets(subsets, *subsets[0])
         .agg(F.bit_or("bits").alias("bits"))
         .groupBy(place, "category", year, "bits")
@@ -92,11 +98,10 @@ def _product_counts(rows: DataFrame) -> DataFrame:
 
 def kpi_cube(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
     """KPIs for every subset of district name, category and calendar month; null means "all"."""
-    rows = labelled(records, products, districts)
     figures = (
-        by_calendar_month(tallies.tally(rows, *DIMENSIONS))
+        by_calendar_month(dashboard_cells(records, products, districts))
         .cube(DIMENSIONS)
-        .agg(F.sum("n_rows").alias("n_rows"), *tallies.core_kpis())
+        .agg(F.sum("n_rows").alias("n_rows"), F.struct(tallies.core_kpis()).alias("kpis"))
     )
-    cube = lookup(figures, _product_counts(rows), DIMENSIONS)
-    return cube.select(*DIMENSIONS, "n_rows", "n_products", *figures.columns[-4:])
+    cube = lookup(figures, _product_counts(records, products, districts), DIMENSIONS)
+    return cube.select(*DIMENSIONS, "n_rows", "n_products", "kpis.*")

@@ -1,8 +1,8 @@
 """The dashboard's panels for every saved filter at once.
 
 Both the records and the saved filters grow, so they never meet directly. The records are reduced to
-cells per district name, category and month; each distinct filter looks up just the cells that it
-names; and selections with equal filters share the answer.
+``rollups.dashboard_cells``; each distinct filter looks up just the cells that it names; and
+selections with equal filters share the answer.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,18 +11,12 @@ from pyspark.sql import functions as F
 from stocklens.functions.aggregates import total
 from stocklens.operators import tallies
 from stocklens.operators.joins import broadcast_if_few, lookup
-from stocklens.operators.rollups import DIMENSIONS, labelled
 from stocklens.session import task_count
 from stocklens.sources.workspace import checkpointed
 
 FILTER_PARTS = ["district_names", "categories", "start_date", "end_date"]
 
 
-def dashboard_cells(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
-    """Priced tallies at the finest grain that a filter can tell apart."""
-    return tallies.tally(labelled(records, products, districts), *DIMENSIONS)
-
-
 def _normalised(selections: DataFrame) -> DataFrame:
     """Spell each filter in one way and name it by a digest of that spelling."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens import schemas
-from stocklens.operators import alerts, review
+from stocklens.operators import alerts, risk_report
 from stocklens.operators.joins import with_districts
 from stocklens.schemas import LONG, TEXT
 from stocklens.session import run_together, task_count
@@ -38,17 +38,17 @@ def export_order_lists(
     return read_csv(records.sparkSession, path, ORDER_LIST)
 
 
-def deliver_risk_review(enriched: DataFrame, folder: str) -> DataFrame:
-    """Store the three tables of the risk review in ``folder``; returns the products most at risk."""
+def deliver_risk_report(enriched: DataFrame, folder: str) -> DataFrame:
+    """Store the risk report's three tables in ``folder``; returns the products most at risk."""
 
     def store_yearly_consumption() -> None:
-        yearly = stored(review.category_yearly(enriched), f"{folder}/category_yearly")
-        write_parquet(review.category_year_pivot(yearly), f"{folder}/category_year_pivot")
+        yearly = stored(risk_report.category_yearly(enriched), f"{folder}/category_yearly")
+        write_parquet(risk_report.category_year_pivot(yearly), f"{folder}/category_year_pivot")
 
     top_risks, *_ = run_together(
         enriched.sparkSession,
-        lambda: stored(review.top_risk_products(enriched), f"{folder}/top_risk_products"),
-        lambda: write_parquet(review.district_kpis(enriched), f"{folder}/district_kpis"),
+        lambda: stored(risk_report.top_risk_products(enriched), f"{folder}/top_risk_products"),
+        lambda: write_parquet(risk_report.district_kpis(enriched), f"{folder}/district_kpis"),
         store_yearly_consumption,
     )
     return top_risks.orderBy("rank_no")

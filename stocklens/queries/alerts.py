@@ -21,7 +21,7 @@ def alerts_at_level(spark: SparkSession, data_dir: str, level: str | None = MEDI
 
 
 def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest month's numbers of High alerts, Medium alerts and High alerts on vital products."""
+    """Count the latest month's High alerts, Medium alerts and High alerts on vital products."""
     return alerts.alert_counts(alerts.alerts(enrich(*Inputs(spark, data_dir).star)))
 
 

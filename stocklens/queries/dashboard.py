@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklens.operators import selections, slices
+from stocklens.operators import rollups, selections, slices
+from stocklens.operators.joins import with_districts
 from stocklens.operators.records import enrich
 from stocklens.sources.inputs import Inputs
 
@@ -30,12 +31,14 @@ def _sliced(data: Inputs, chosen: Slice) -> DataFrame:
     if names is None:
         reporting = slices.in_use(data.districts, data.records, "district_id")
         names = slices.default_district_names(reporting)
-    enriched = enrich(*data.star)
+    # Narrowing by district comes first, since the join to the products may need a shuffle.
+    places = data.districts.where(F.col("name").isin(list(names)))
+    enriched = enrich(with_districts(data.records, places, "left_semi"), data.products, places)
     return slices.slice_panel(enriched, names, chosen.categories, chosen.start, chosen.end)
 
 
 def _selections_and_cells(data: Inputs) -> tuple[DataFrame, DataFrame]:
-    return data.read("dashboard_selections"), selections.dashboard_cells(*data.star)
+    return data.read("dashboard_selections"), rollups.dashboard_cells(*data.star)
 
 
 def slice_options(spark: SparkSession, data_dir: str) -> DataFrame:

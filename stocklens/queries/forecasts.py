@@ -21,7 +21,7 @@ def top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lag, rolling and calendar features of every product's demand, with the train and test split."""
+    """Lag, rolling and calendar features of every product's demand, split into train and test."""
     return features.forecast_features(_product_series(spark, data_dir))
 
 

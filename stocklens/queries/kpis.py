@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.operators import estimates, kpis, reports, review, rollups
+from stocklens.operators import estimates, kpis, reports, risk_report, rollups
 from stocklens.operators.records import enrich
 from stocklens.sources.formats import stored
 from stocklens.sources.inputs import Inputs
@@ -65,19 +65,19 @@ def monthly_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly KPIs for every district id, listed or not, so that the totals reconcile."""
-    return review.district_kpis(enrich(*Inputs(spark, data_dir).star))
+    return risk_report.district_kpis(enrich(*Inputs(spark, data_dir).star))
 
 
 def product_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's national risk score and rank in the latest month."""
     data = Inputs(spark, data_dir)
-    return review.with_risk_rank(review.product_risk(enrich(data.records, data.products)))
+    return risk_report.with_risk_rank(risk_report.product_risk(enrich(data.records, data.products)))
 
 
 def category_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption per calendar year and category."""
     data = Inputs(spark, data_dir)
-    return review.category_yearly(enrich(data.records, data.products))
+    return risk_report.category_yearly(risk_report.product_yearly(data.records, data.products))
 
 
 def category_year_pivot(
@@ -89,7 +89,7 @@ def category_year_pivot(
     """Consumption by category with a column per year, or per year found; stores the long form."""
     folder = output_folder(spark, out_dir)
     yearly = stored(category_yearly(spark, data_dir), f"{folder}/category_yearly")
-    return review.category_year_pivot(yearly, years)
+    return risk_report.category_year_pivot(yearly, years)
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:

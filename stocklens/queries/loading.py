@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens import schemas
-from stocklens.operators import corrections, uploads
+from stocklens.operators import corrections, quality, uploads
 from stocklens.operators.months import by_calendar_month
 from stocklens.operators.records import OMITTED_DEFAULTS
 from stocklens.plans import loads, merges
@@ -48,6 +48,14 @@ def quarantine_csv_lines(
     return stored(uploads.bad_lines(uploads.parse_uploads(files, schemas.RECORDS)), path)
 
 
+def upload_reconciliation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Before uploads are merged: how many of their records confirm, change or add to the table."""
+    uploaded = read_consumption_csv(spark, data_dir, out_dir)
+    return quality.upload_reconciliation(uploaded, Inputs(spark, data_dir).records)
+
+
 def store_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the records by month, reload the newest month, and summarise what the store holds."""
     records = Inputs(spark, data_dir).records
@@ -69,7 +77,7 @@ def store_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def upsert_consumption_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge new, late and corrected reports into the stored records, storing those first if need be."""
+    """Merge new, late and corrected reports into the stored table, creating it if missing."""
     data, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
     table = PartitionedTable(spark, f"{folder}/merged_consumption", schemas.MERGED_RECORDS)
     table.create_if_missing(corrections.mergeable(data.records))
@@ -80,7 +88,7 @@ def upsert_consumption_reports(
 def upsert_product_master(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply uploaded catalogue changes and new products to the master list, under its constraints."""
+    """Apply uploaded changes and new products to the master list, under its constraints."""
     data, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
     return loads.update_catalogue(data.products, data.read("product_files"), f"{folder}/catalogue")
 

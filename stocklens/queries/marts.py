@@ -86,7 +86,10 @@ def build_missing_marts(
 
 
 def load_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Make the marts queryable by name in SQL and list them; an empty folder is cleaned into first."""
+    """Make the marts queryable by name in SQL and list them; a missing mart reads as empty.
+
+    If the folder holds no mart at all, the cleaning stage runs first.
+    """
     marts = Marts(spark, output_folder(spark, out_dir))
     if not any(map(marts.is_stored, MARTS)):
         stages.clean(*Inputs(spark, data_dir).star, marts)
@@ -101,7 +104,7 @@ def product_risk_report(
 ) -> DataFrame:
     """The ten products most at risk, delivered with district KPIs and yearly consumption."""
     marts = _with_enriched(spark, data_dir, out_dir)
-    return exports.deliver_risk_review(marts.read("enriched"), f"{marts.root}/risk_review")
+    return exports.deliver_risk_report(marts.read("enriched"), f"{marts.root}/risk_report")
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -37,6 +37,14 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_rows(*Inputs(spark, data_dir).star)
 
 
+def unlisted_id_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that the master lists lack, each with the listed id that was probably meant."""
+    data = Inputs(spark, data_dir)
+    of_products = quality.unlisted_id_matches(data.records, data.products, "product_id")
+    of_districts = quality.unlisted_id_matches(data.records, data.districts, "district_id")
+    return of_products.union(of_districts)
+
+
 def stock_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose closing stock or stockout flag breaks the stock balance."""
     return quality.stock_balance_audit(Inputs(spark, data_dir).records)

@@ -1,29 +1,48 @@
 """Session settings and small helpers for running Spark actions."""
 
 import sys
+import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# No result depends on these; the jobs run in any session.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Ten years of monthly folders are listed faster directly than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """A session in UTC. Without ``master``, whatever ``spark-submit`` chose applies."""
-    builder = SparkSession.builder.appName("stocklens").config("spark.sql.session.timeZone", "UTC")
+    """A session for these jobs. Without ``master``, whatever ``spark-submit`` chose applies."""
+    builder = SparkSession.builder.appName("stocklens")
     if master:
         builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give a step that is heavy on CPU and light on bytes.
+    """How many tasks to give a step that is heavy on CPU and light on bytes: at least one per core.
 
     Adaptive execution sizes tasks by bytes, so it would fold such a step into too few of them.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -42,8 +61,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_together(spark: SparkSession, *actions: Callable) -> list:
-    """Submit independent Spark actions at once, wait for all and return their results in order."""
+    """Submit independent Spark actions at once and return their results in order.
+
+    The first failure cancels the jobs of the other actions and is then raised.
+    """
+    context, tag = spark.sparkContext, f"stocklens-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable) -> object:
+        context.addJobTag(tag)
+        return action()
+
     in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(in_same_job_group(action)) for action in actions]
+        futures = [pool.submit(in_same_job_group(tagged), action) for action in actions]
+        finished_first, running = wait(futures, return_when=FIRST_EXCEPTION)
+        while running:
+            context.cancelJobsWithTag(tag)
+            _, running = wait(running, timeout=0.1)
+    for future in finished_first:
+        future.result()
     return [future.result() for future in futures]

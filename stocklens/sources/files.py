@@ -24,10 +24,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def touch(spark: SparkSession, path: str) -> bool:
+    """Create an empty marker file; returns false if it was there already."""
     store, location = _locate(spark, path)
-    store.createNewFile(location)
+    return store.createNewFile(location)
 
 
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Readers tell a finished folder by its success marker, so writing it is not left to a setting.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 # Quotes are doubled as in RFC 4180, which leaves the backslash an ordinary character.
 CSV_DIALECT = {
     "header": True,
@@ -25,7 +28,7 @@ CSV_ROWS_PER_FILE = 250_000
 
 
 def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_SUCCESS)
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from stocklens.functions.dates import month_start, utc_date
 from stocklens.sources import files
-from stocklens.sources.formats import no_rows, write_parquet
+from stocklens.sources.formats import MARK_SUCCESS, no_rows, write_parquet
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -66,8 +66,8 @@ class PartitionedTable:
         if not files.is_complete(self.spark, self.path):
             self.overwrite(rows)
 
-    def append_new(self, rows: DataFrame, key: str, partitions: list | None = None) -> None:
-        """Add the rows whose ``key`` is not stored yet, looking only in ``partitions`` if given."""
+    def append_new(self, rows: DataFrame, key: str, partitions: list) -> None:
+        """Add the rows whose ``key`` is not yet in the ``partitions`` that they fall into."""
         new_rows = rows.join(self.read(partitions).select(key), key, "left_anti")
         self._writer(self._gathered(new_rows), "static").parquet(self.path, mode="append")
 
@@ -133,4 +133,5 @@ class PartitionedTable:
         # With each district's rows together, a lookup of one skips the other districts' pages.
         clustering = ["district_id"] if "district_id" in self.schema.names else []
         ordered = rows.sortWithinPartitions(*levels, *clustering)
-        return ordered.write.partitionBy(levels).option("partitionOverwriteMode", overwrite_mode)
+        writer = ordered.write.partitionBy(levels)
+        return writer.options(partitionOverwriteMode=overwrite_mode, **MARK_SUCCESS)

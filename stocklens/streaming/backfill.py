@@ -9,7 +9,7 @@ from stocklens.sources.formats import read_parquet
 from stocklens.sources.inputs import Inputs
 from stocklens.streaming.job import MAX_FILES_PER_BATCH, read_inbox
 
-FILES_PER_CUT_BATCH = 4
+MIN_FILES_PER_BATCH = 4
 
 
 def replay(inputs: Inputs, table: str, inbox: str, batches: int = 3) -> DataFrame:
@@ -20,9 +20,9 @@ def replay(inputs: Inputs, table: str, inbox: str, batches: int = 3) -> DataFram
     """
     folder, rows = inputs.path(table), inputs.read(table)
     n_files = files.count_input_files(rows)
-    if n_files < batches:
+    if n_files < batches * MIN_FILES_PER_BATCH:
         if not files.is_complete(inputs.spark, inbox):
-            rows_per_file = math.ceil(rows.count() / (batches * FILES_PER_CUT_BATCH))
+            rows_per_file = math.ceil(rows.count() / (batches * MIN_FILES_PER_BATCH))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="overwrite")
         folder = inbox
         n_files = files.count_input_files(read_parquet(inputs.spark, inbox, rows.schema))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from stocklens.session import SHUFFLE_PARTITIONS, task_count
+
 MAX_FILES_PER_BATCH = 1_000
 
 # State is kept on disk, not on the heap, and each batch saves only what it changed.
@@ -69,7 +71,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes(stream).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        with _default_settings(self.spark, STATE_SETTINGS):
+        state_stores = {SHUFFLE_PARTITIONS: str(task_count(self.spark))}
+        with _default_settings(self.spark, STATE_SETTINGS | state_stores):
             return writer.foreachBatch(self.store).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

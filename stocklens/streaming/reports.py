@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from stocklens import schemas
 from stocklens.functions.dates import month_start
 from stocklens.operators import corrections, feed
-from stocklens.operators.joins import with_districts
+from stocklens.operators.joins import lookup, with_districts
 from stocklens.operators.rollups import district_month_figures
 from stocklens.plans.merges import quarantine_keyless
 from stocklens.session import run_together
+from stocklens.sources import files
 from stocklens.sources.formats import no_rows
 from stocklens.sources.partitioned import BY_ISSUE_MONTH, BY_MONTH, Layout, PartitionedTable
 from stocklens.streaming.job import StreamJob
 
-JOURNAL = schemas.schema(schemas.REPORTS, deliveries=schemas.LONG)
+JOURNAL = schemas.schema(schemas.REPORTS, report_day=schemas.DATE, deliveries=schemas.LONG)
 
 
 class EnrichedReports(StreamJob):
@@ -43,14 +44,15 @@ class EnrichedReports(StreamJob):
 
 
 class MonthlyView(StreamJob):
-    """A table that is a function of the reports, month by month.
+    """A table whose every row is a function of the reports that share its ``key``.
 
-    Each batch is added to a journal, and the months that it touches are derived again from there.
-    That takes back whatever a correction replaces, and it repairs a month that a stop left half
-    written, since the table is never its own source.
+    Each batch is added to a journal, and the rows that it touches are derived again from there,
+    which takes back whatever a correction replaces. The other rows of their months are carried
+    over. A stop may leave such a month half written, so a second attempt derives it in full.
     """
 
     table_name: str
+    key: list[str]
     journal_layout = table_layout = BY_MONTH
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -62,11 +64,19 @@ class MonthlyView(StreamJob):
 
     @abstractmethod
     def derive(self, journal: DataFrame) -> DataFrame:
-        """The table's rows for whole months of the journal."""
+        """The table's rows for those keys of which ``journal`` holds all the reports."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.journal.put_batch(feed.count_deliveries(batch), batch_id)
-        self.table.replace_partitions(self.derive(self.journal.read(months)))
+        delivered = feed.count_deliveries(batch)
+        months = self.journal.put_batch(delivered, batch_id)
+        journal = self.journal.read(months)
+        if files.touch(self.spark, f"{self.folder}/attempted_batches/{batch_id}"):
+            touched = delivered.select(self.key).distinct()
+            kept = lookup(self.table.read(months), touched, self.key, "left_anti")
+            rows = kept.union(self.derive(lookup(journal, touched, self.key, "left_semi")))
+        else:
+            rows = self.derive(journal)
+        self.table.replace_partitions(rows)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -79,6 +89,7 @@ class CurrentRecords(MonthlyView):
     """
 
     table_name = "consumption"
+    key = schemas.RECORD_KEY
 
     def derive(self, journal: DataFrame) -> DataFrame:
         versions = journal.select(schemas.REPORTS.names).distinct()
@@ -96,6 +107,7 @@ class DistrictFigures(MonthlyView):
     """Each listed district's monthly KPIs over the newest report of every key."""
 
     table_name = "district_monthly"
+    key = ["district_id", "month"]
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, districts: DataFrame):
         self.products, self.districts = products, districts
@@ -110,6 +122,7 @@ class DailyValidation(MonthlyView):
     """The findings of the data checks per day of issue. A finding never stops the stream."""
 
     table_name = "daily_validation"
+    key = ["report_day"]
     journal_layout = BY_ISSUE_MONTH
     table_layout = Layout(BY_ISSUE_MONTH.name, lambda: month_start("report_day"))
 

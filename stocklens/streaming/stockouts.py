@@ -8,7 +8,7 @@ from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from stocklens import schemas
 from stocklens.functions.dates import month_index, month_start
@@ -21,7 +21,7 @@ from stocklens.sources.formats import stored
 from stocklens.sources.partitioned import PartitionedTable, by_district_bucket
 from stocklens.streaming.job import StreamJob
 
-BY_DISTRICT = by_district_bucket(4)
+DISTRICT_BUCKETS = 8
 
 OPEN_ALERTS = schemas.schema(
     product_id=TEXT,
@@ -44,9 +44,19 @@ PAIR_RUNS = schemas.schema(
 
 
 class PairTable(StreamJob):
-    """A table with at most one row per pair, into which each batch's winners are merged."""
+    """A table with at most one row per pair, into which each batch's winners are merged.
 
-    table: PartitionedTable
+    Only the ``buckets`` of districts that a batch touches are rewritten. Their number must stay
+    the same for the life of the folder.
+    """
+
+    table_name: str
+    schema: StructType
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DISTRICT_BUCKETS):
+        super().__init__(spark, folder)
+        path = f"{folder}/{self.table_name}"
+        self.table = PartitionedTable(spark, path, self.schema, by_district_bucket(buckets))
 
     @abstractmethod
     def merge(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
@@ -64,16 +74,19 @@ class OpenAlerts(PairTable):
     The state holds one report per pair, so it does not grow with time.
     """
 
+    table_name = "open_alerts"
+    schema = OPEN_ALERTS
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         products: DataFrame,
         policy: RiskPolicy = STANDARD_POLICY,
+        buckets: int = DISTRICT_BUCKETS,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, buckets)
         self.products, self.policy = products, policy
-        self.table = PartitionedTable(spark, f"{folder}/open_alerts", OPEN_ALERTS, BY_DISTRICT)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         newest = F.max(F.struct("month", *PRECEDENCE, *QUANTITIES, "stockout")).alias("newest")
@@ -102,9 +115,8 @@ class OpenStockouts(PairTable):
     other reports.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = PartitionedTable(spark, f"{folder}/stockout_runs", PAIR_RUNS, BY_DISTRICT)
+    table_name = "stockout_runs"
+    schema = PAIR_RUNS
 
     def changes(self, stream: DataFrame) -> DataFrame:
         flag = F.max(F.struct(*PRECEDENCE, "stockout"))["stockout"].alias("stockout")

@@ -76,7 +76,8 @@ def _csv_files(rng: random.Random, names: list[str]) -> list[dict]:
         lines = [",".join(f'"{name}"' if rng.random() < 0.2 else name for name in header)]
         for _ in range(rng.randrange(25)):
             choices = (CSV_VALUES.get(name, (NUMBERS, BAD_NUMBERS)) for name in header)
-            line = ",".join(rng.choice(bad if rng.random() < 0.06 else good) for good, bad in choices)
+            fields = (rng.choice(bad if rng.random() < 0.06 else good) for good, bad in choices)
+            line = ",".join(fields)
             lines.append(rng.choice([line] * 12 + ["", line[:9], line + ",", lines[0], lines[-1]]))
         ending = rng.choice(["\n", "\r\n"])
         mark = rng.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"])

@@ -35,7 +35,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Tables with enough products to judge a model's accuracy."""
+    """Tables with enough products to measure a model's accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -69,11 +69,12 @@ def boost_by_brute_force(x: list[list], y: list[float], boosting: Boosting) -> l
 
 def test_boosting_matches_brute_force(spark):
     rng = random.Random(3)
+
+    def inputs(n: int) -> list[list[int]]:
+        return [[rng.randrange(limit) for limit in (2, 5, 1, 100)] for _ in range(n)]
+
     problems = [
-        (
-            [[rng.randrange(limit) for limit in (2, 5, 1, 100)] for _ in range(n + rng.randint(1, 6))],
-            [rng.gauss(0, scale) for _ in range(n)],
-        )
+        (inputs(n + rng.randint(1, 6)), [rng.gauss(0, scale) for _ in range(n)])
         for n, scale in [(1, 1), (18, 1e12), (2, 1), (7, 1e-3), (24, 50), (13, 1)]
     ]
     boosting = Boosting(trees=12, depth=4, rate=0.1)
@@ -119,14 +120,15 @@ def test_predictions_do_not_depend_on_the_other_series_of_a_task(spark):
     demand = {f"P{i}": noisy(i, 24 + i, 10 ** (1 + i % 12)) for i in range(20)}
     together = tuples(backtest.boosted_backtest(series(spark, **demand)))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
-        assert sorted(tuples(backtest.boosted_backtest(series(spark, **demand)))) == sorted(together)
+        alone = tuples(backtest.boosted_backtest(series(spark, **demand)))
+    assert sorted(alone) == sorted(together)
 
 
 def test_held_out_accuracy(spark, medium_dir):
     rows = forecasts.boosted_backtest_all_products(spark, medium_dir).toPandas()
     assert len(rows) == 6 * forecasts.naive_backtest(spark, medium_dir).count()
-    model_error, naive_error = ((rows[name] - rows.actual).abs() for name in ("prediction", "naive"))
-    assert model_error.median() < 1.5 * naive_error.median()
+    errors = rows[["prediction", "naive"]].sub(rows.actual, axis=0).abs().median()
+    assert errors.prediction < 1.5 * errors.naive
 
 
 def test_the_summary_describes_the_stored_results(spark, awkward_dir, tmp_path):

@@ -5,14 +5,17 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stocklens.__main__ import main
-from stocklens.operators import kpis, review, rollups
+from stocklens.operators import kpis, risk_report, rollups
 from stocklens.plans import stages
 from stocklens.plans.build import StageError, build_marts, unfinished_marts
 from stocklens.queries import marts as queries
 from stocklens.schemas import MARTS
+from stocklens.session import run_together
 from stocklens.sources.inputs import Inputs
 from stocklens.sources.marts import Marts, MissingMartError, load_marts
 from stocklens.sources.workspace import shared_folder
@@ -41,11 +44,22 @@ def test_marts_hold_what_the_operators_compute(spark, awkward_dir, built):
     for name, schema in MARTS.items():
         declared = {field.name: field.dataType.simpleString() for field in schema}
         assert dict(spark.read.parquet(built.path(name)).dtypes) == declared
-    assert_rows(built.read("district_monthly"), rollups.district_monthly(records, products, districts))
+    by_district = rollups.district_monthly(records, products, districts)
+    assert_rows(built.read("district_monthly"), by_district)
     assert_rows(built.read("product_monthly"), rollups.product_monthly(records, products))
     assert_rows(built.read("category_kpis"), kpis.category_kpis(built.read("enriched")))
 
 
+@pytest.mark.parametrize(
+    ("name", "by", "descending"),
+    [("alerts", "risk_score", True), ("forecast_results", "mape_model", False)],
+)
+def test_ranked_marts_are_stored_in_order(built, name, by, descending):
+    parts = sorted(Path(built.path(name)).glob("*.parquet"))
+    values = [value for part in parts for value in pq.read_table(part)[by].to_pylist()]
+    assert len(set(values)) > 3 and values == sorted(values, reverse=descending)
+
+
 def test_a_restart_builds_only_what_is_unfinished(spark, awkward_dir, built, tmp_path):
     unfinished = ("district_monthly", "product_monthly", "category_kpis")
     marts = copy_of(built, tmp_path, unfinished)
@@ -76,7 +90,15 @@ def test_a_failed_rebuild_names_its_stage_and_leaves_no_stale_mart_unnoticed(
     monkeypatch.setattr(stages, "forecast", lambda _: 1 / 0)
     with pytest.raises(StageError, match="forecast stage"):
         build_marts(edge, marts)
-    assert unfinished_marts(marts) == ["forecast_results"]
+    assert marts.is_current("enriched") and marts.is_stored("forecast_results")
+    assert "forecast_results" in unfinished_marts(marts)
+
+
+def test_a_failure_cancels_the_work_beside_it(spark):
+    endless = spark.range(10**15).agg(F.max(F.xxhash64("id")))
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, endless.collect, lambda: 1 / 0)
+    assert run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
 
 
 def test_a_failed_stage_stops_the_run(spark, tmp_path):
@@ -109,14 +131,14 @@ def test_findings_are_reported_and_stop_nothing(spark, edge, tmp_path, caplog):
     assert stages.raise_alerts(marts) == {"n_high": 3, "n_medium": 1, "n_high_vital": 1}
 
 
-def test_the_risk_review_needs_only_the_enriched_mart_and_changes_none(spark, built, tmp_path):
+def test_the_risk_report_needs_only_the_enriched_mart_and_changes_none(spark, built, tmp_path):
     marts = copy_of(built, tmp_path)
     before = file_times(marts.root)
     assert queries.product_risk_report(spark, f"{tmp_path}/no-input", marts.root).count() == 10
     assert before.items() <= file_times(marts.root).items()
-    enriched, folder = marts.read("enriched"), f"{marts.root}/risk_review"
-    assert_rows(spark.read.parquet(f"{folder}/district_kpis"), review.district_kpis(enriched))
-    pivot = review.category_year_pivot(review.category_yearly(enriched))
+    enriched, folder = marts.read("enriched"), f"{marts.root}/risk_report"
+    assert_rows(spark.read.parquet(f"{folder}/district_kpis"), risk_report.district_kpis(enriched))
+    pivot = risk_report.category_year_pivot(risk_report.category_yearly(enriched))
     assert_rows(spark.read.parquet(f"{folder}/category_year_pivot"), pivot)
 
 

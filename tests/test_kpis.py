@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from stocklens.operators import kpis, ordering, reports, review, rollups
+from stocklens.operators import kpis, ordering, reports, risk_report, rollups
 from stocklens.operators.records import enrich
-from tests.edge_cases import DECEMBER, DIRTY_RECORDS, RECORDS
+from tests.edge_cases import CASES, DECEMBER, DIRTY_RECORDS, RECORDS
 from tests.helpers import column, frame, month, record, settings, tuples
 
 KEEP_ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -18,7 +18,7 @@ def test_global_kpis(edge):
 
 def test_month_over_month_follows_the_calendar(spark, edge):
     def change(months_back: int, **options):
-        earlier = [record(r["product_id"], r["district_id"], DECEMBER - months_back) for r in RECORDS]
+        earlier = [record(*given[:2], DECEMBER - months_back) for given, _ in CASES]
         enriched = enrich(frame(spark, RECORDS + earlier), edge.products)
         return tuples(kpis.month_over_month(enriched, **options))
 
@@ -57,11 +57,11 @@ def test_products_at_risk(edge):
     ]
 
 
-def test_products_without_a_score_head_the_review_but_have_no_rank(edge):
+def test_products_without_a_score_head_the_report_but_have_no_rank(edge):
     enriched = enrich(*edge.star)
-    top = review.top_risk_products(enriched).select("product_id", "risk_score")
+    top = risk_report.top_risk_products(enriched).select("product_id", "risk_score")
     assert tuples(top) == [("P4", None), ("P2", 64), ("P1", 35), ("P3", 15)]
-    ranked = review.with_risk_rank(review.product_risk(enriched)).orderBy("product_id")
+    ranked = risk_report.with_risk_rank(risk_report.product_risk(enriched)).orderBy("product_id")
     assert column(ranked, "risk_rank") == [2, 1, 3, None]
 
 
@@ -73,22 +73,22 @@ def test_yearly_growth_counts_rows_not_months(spark, edge):
 
 def test_pivot_finds_its_years(spark, edge):
     rows = [record(at=30, used=5), record(at=0, used=7), record("P999", at=1, used=2)]
-    yearly = review.category_yearly(enrich(frame(spark, rows), edge.products))
-    wide = review.category_year_pivot(yearly)
+    yearly = risk_report.category_yearly(enrich(frame(spark, rows), edge.products))
+    wide = risk_report.category_year_pivot(yearly)
     assert wide.columns == ["category", "year_2023", "year_2025"]
     assert tuples(wide) == [(None, 2, None), ("Malaria", 7, 5)]
 
 
 def test_each_rollup_leaves_out_only_its_own_orphans(spark, edge):
-    records = frame(spark, DIRTY_RECORDS)
+    star = (frame(spark, DIRTY_RECORDS), edge.products, edge.districts)
     everything = sum(row["consumption"] for row in DIRTY_RECORDS)
 
-    def units(rollup) -> int:
-        return sum(column(rollup, "total_consumption"))
+    def units_left_out(rollup) -> int:
+        return everything - sum(column(rollup, "total_consumption"))
 
-    assert units(review.district_kpis(enrich(records, edge.products, edge.districts))) == everything
-    assert units(rollups.district_monthly(records, edge.products, edge.districts)) == everything - 100
-    assert units(rollups.product_monthly(records, edge.products)) == everything - 100
+    assert units_left_out(risk_report.district_kpis(enrich(*star))) == 0
+    assert units_left_out(rollups.district_monthly(*star)) == 100
+    assert units_left_out(rollups.product_monthly(*star[:2])) == 100
 
 
 def test_running_totals_carry_across_ranges(spark):

@@ -29,7 +29,7 @@ def test_trend_and_season_match_least_squares(spark, edge):
         "P3": {at: rng.randrange(900) for at in range(0, 200, 6)},
         "P4": dict.fromkeys(range(23), 5),
     }
-    records = [record(name, at=at, used=units) for name in points for at, units in points[name].items()]
+    records = [record(name, "D1", *point) for name in points for point in points[name].items()]
 
     def terms(at: int) -> list[float]:
         angle = 2 * math.pi * month(at).month / 12
@@ -55,7 +55,8 @@ def test_smoothing_of_flat_and_stepping_series(spark):
 
 def test_the_pooled_model_beats_repeating_last_month(spark, medium_dir):
     rows = forecasts.pooled_district_forecast(spark, medium_dir).toPandas()
-    assert (rows.prediction - rows.actual).abs().sum() <= 0.9 * (rows.naive - rows.actual).abs().sum()
+    errors = rows[["prediction", "naive"]].sub(rows.actual, axis=0).abs().sum()
+    assert errors.prediction <= 0.9 * errors.naive
 
 
 def test_forecast_orders_beat_last_month_on_the_reports_that_followed(spark, medium_dir):
@@ -72,7 +73,8 @@ def test_national_forecasts_beat_last_month_on_the_reports_that_followed(spark,
     inputs = Inputs(spark, medium_dir)
     followed = calendar_totals(winning_reports(inputs.reports), inputs.products)
     forecast = forecasts.forecast_coming_months(spark, medium_dir)
-    rows = forecast.join(followed.where("total_consumption > 0"), ["product_id", "month"]).toPandas()
+    matched = forecast.join(followed, ["product_id", "month"])
+    rows = matched.where("total_consumption > 0").toPandas()
     errors = (rows[["forecast", "last_actual"]].div(rows.total_consumption, axis=0) - 1).abs()
     assert errors.forecast.median() < errors.last_actual.median()
 
@@ -128,7 +130,8 @@ def test_backtests_cover_the_right_rows_and_do_not_peek(
     }
     tempted = tuples(job(records.withColumns(altered), products, districts, f"{tmp_path}/b"))
     before, after = (
-        [(*row[:2], row[-1]) for row in rows if row[2] == first_held_out] for rows in (honest, tempted)
+        [(*row[:2], row[-1]) for row in rows if row[2] == first_held_out]
+        for rows in (honest, tempted)
     )
     assert before
     assert_rows(after, before)

@@ -74,9 +74,11 @@ def test_a_constrained_load_names_the_broken_rule_and_can_be_repeated(spark, edg
     records = frame(spark, [record(), record(), *conflict, record("P2"), record(month=None)])
     for _ in range(2):
         tables = loads.load_constrained_tables(records, products, edge.districts, str(tmp_path))
-        assert tuples(tables["consumption_monthly"].select("month", "stockout")) == [(month(0), False)]
+        accepted = tables["consumption_monthly"]
+        rejected = spark.read.parquet(f"{tmp_path}/quarantine/consumption_monthly")
+        assert tuples(accepted.select("month", "stockout")) == [(month(0), False)]
         assert_rows(
-            spark.read.parquet(f"{tmp_path}/quarantine/consumption_monthly").select("rule", "n_rows"),
+            rejected.select("rule", "n_rows"),
             [
                 ("primary_key", 1),
                 ("primary_key", 2),

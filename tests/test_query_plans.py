@@ -1,17 +1,17 @@
 """Properties of the physical plans that decide whether a query survives large and skewed input."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from stocklens.operators import corrections, review, rollups
+from stocklens.operators import risk_report, rollups
+from stocklens.operators.corrections import merge_reports
 from stocklens.operators.joins import fits_broadcast
 from stocklens.operators.records import enrich
 from stocklens.plans import stages
-from stocklens.queries import all_queries
+from stocklens.queries import all_queries, sql
 from stocklens.sources.formats import stored
 from stocklens.sources.inputs import Inputs
 from stocklens.sources.marts import Marts
-from tests.helpers import assert_rows, executed_plan, frame, record, settings
+from tests.helpers import assert_rows, executed_plan, frame, record, run_sql, settings
 
 QUERIES = all_queries()
 FULL_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
@@ -37,9 +37,9 @@ def skewed(spark, awkward_dir, tmp_path_factory) -> Inputs:
 @pytest.mark.parametrize(
     "query",
     [
-        lambda data: review.product_risk(enrich(data.records, data.products)),
+        lambda data: risk_report.product_risk(enrich(data.records, data.products)),
         lambda data: rollups.kpi_cube(*data.star),
-        lambda data: corrections.merge_reports(data.records, data.reports).agg(F.sum("consumption")),
+        lambda data: merge_reports(data.records, data.reports).groupBy().sum("consumption"),
     ],
     ids=["aggregate on the join key", "two master lists", "join to an aggregate"],
 )
@@ -60,10 +60,16 @@ def test_the_enriched_mart_is_the_same_when_master_lists_are_large(spark, awkwar
         stages.store_enriched(*inputs.star, marts)
     assert_rows(marts.read("enriched"), enrich(*inputs.star))
     with settings(spark, FULL_PLANS):
-        plan = executed_plan(review.product_risk(marts.read("enriched")))
+        plan = executed_plan(risk_report.product_risk(marts.read("enriched")))
     assert "PartitionFilters: [isnotnull(month" in plan
 
 
+@pytest.mark.parametrize("name", ["orphan_rows", "constraint_report", "district_quality_scorecard"])
+def test_ids_are_checked_alike_against_large_master_lists(spark, awkward_dir, name):
+    with settings(spark, LARGE_DATA):
+        assert_rows(QUERIES[name](spark, awkward_dir), run_sql(sql.statements()[name], awkward_dir))
+
+
 def test_latest_month_queries_filter_and_prune_at_the_scan(spark, small_dir):
     with settings(spark, FULL_PLANS):
         plan = executed_plan(QUERIES["products_at_risk"](spark, small_dir))
@@ -91,4 +97,5 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir):
 )
 def test_no_nested_loops_and_no_python(spark, small_dir, name):
     plan = executed_plan(QUERIES[name](spark, small_dir))
-    assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python", "Arrow", "Pandas"))
+    for node in ("Cartesian", "NestedLoop", "Python", "Arrow", "Pandas"):
+        assert node not in plan
