@@ -3,11 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklens.functions.numeric import whole_quotient
 from stocklens.sources.workspace import checkpointed
 
-COPIES_PER_BUNDLE = 1_000
-
 
 def first_ranked(rows: DataFrame, order: list[Column], n: int) -> DataFrame:
     """The first ``n`` rows in ``order``, numbered from 1 in a leading ``rank_no``.
@@ -49,17 +46,7 @@ def with_running_totals(rows: DataFrame, order: list[Column], *amounts: str) ->
 def sort_with_copies(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort rows of which very many may be identical; the remaining columns break ties.
 
-    A plain sort sends all copies of a row to one task. Here they travel as counted bundles, which
-    the sort can spread, and are unpacked in place.
+    A plain sort sends all copies of a row to one task. Ordering them by the task that they come
+    from lets the sort cut between them, and a retried task still sends them to the same places.
     """
-    copies, bundle = F.col("_copies"), F.col("_bundle")
-    bundles = F.sequence(F.lit(0), whole_quotient(copies - 1, F.lit(COPIES_PER_BUNDLE)))
-    bundle_size = F.least(copies - bundle * COPIES_PER_BUNDLE, F.lit(COPIES_PER_BUNDLE))
-    return (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_bundle", F.explode(bundles))
-        .orderBy(*order, *rows.columns, "_bundle")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), bundle_size)))
-        .select(rows.columns)
-    )
+    return rows.orderBy(*order, *rows.columns, F.spark_partition_id())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens import schemas
-from stocklens.functions import stock
+from stocklens.functions import csv_text, stock
 from stocklens.operators.joins import with_districts, with_products
 from stocklens.operators.months import by_calendar_month
 from stocklens.schemas import QUANTITIES, RECORD_KEY
@@ -23,14 +23,18 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give ``rows`` the declared columns and types of the input table named ``table``.
 
     An omitted quantity or stockout column becomes 0 and any other omitted column null. Nulls that
-    were sent stay null. A stockout flag may come as a boolean or as a number.
+    were sent stay null. A stockout flag may come as a boolean or as a number, and any value as the
+    text that a CSV upload would hold.
     """
-    sent = set(rows.columns)
+    sent = dict(rows.dtypes)
     columns = []
     for field in schemas.INPUT_TABLES[table]:
-        name = field.name
+        name, kind = field.name, field.dataType
         value = F.col(name) if name in sent else F.lit(OMITTED_DEFAULTS.get(name))
-        columns.append(value.cast(field.dataType).alias(name))
+        if sent.get(name) == "string" and kind in csv_text.NON_TEXT_TYPES:
+            parsed = F.coalesce(csv_text.parse_value(value, kind), value.cast(kind))
+            value = F.when(~value.isin(*csv_text.MISSING_MARKERS), parsed)
+        columns.append(value.cast(kind).alias(name))
     return without_nan(rows).select(columns)
 
 

@@ -7,7 +7,7 @@ from stocklens import schemas
 from stocklens.operators import alerts, risk_report
 from stocklens.operators.joins import with_districts
 from stocklens.schemas import LONG, TEXT
-from stocklens.session import run_together, task_count
+from stocklens.session import run_together
 from stocklens.sources.formats import read_csv, stored, write_csv, write_parquet
 
 ORDER_LIST = schemas.schema(
@@ -32,7 +32,7 @@ def export_order_lists(
         with_districts(alerts.priced_orders(records, products), districts, "left_semi")
         .withColumns(blanks)
         .select(*ORDER_LIST.names, F.col("district_id").alias("district"))
-        .hint("rebalance", task_count(records.sparkSession), "district")
+        .hint("rebalance", "district")
     )
     write_csv(lists, path, partition_by=["district"])
     return read_csv(records.sparkSession, path, ORDER_LIST)

@@ -3,6 +3,9 @@
 import math
 from datetime import date
 
+import pytest
+from pyspark.errors import NumberFormatException
+
 from stocklens import schemas
 from stocklens.operators import constraints, panel, quality
 from stocklens.operators.records import conform, settled
@@ -22,6 +25,14 @@ def test_conform_types_columns_and_fills_only_omitted_ones(spark):
     assert tuples(typed) == [("P1", None, month(0), 12, 0, 0, None, 1, None)]
 
 
+def test_conform_reads_text_and_refuses_nonsense(spark):
+    sent = spark.sql("SELECT 'TRUE' AS stockout, '12.0' AS consumption, 'NaN' AS rainfall_mm")
+    typed = conform(sent, "consumption_monthly")
+    assert tuples(typed) == [(None, None, None, 12, 0, 0, 0, 1, None)]
+    with pytest.raises(NumberFormatException):
+        conform(spark.sql("SELECT 'twelve' AS consumption"), "consumption_monthly").collect()
+
+
 def test_settling_merges_copies_and_drops_contradictions(spark):
     rows = [
         record(at=0, rainfall_mm=math.nan),
