@@ -7,14 +7,14 @@ so the winner's forecast for it comes out of the same pass.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.forecasting import features
 from stocklens.forecasting.backtest import packed_points, spread_for_fitting
 from stocklens.forecasting.boosting import STANDARD_BOOSTING, Boosting, boosted_predictions
 from stocklens.forecasting.features import TARGET
-from stocklens.functions.series import timeline
 
 BOOSTING_GRID = (
     Boosting(trees=60, depth=1, rate=0.1),
@@ -22,8 +22,34 @@ BOOSTING_GRID = (
     Boosting(trees=20, depth=3, rate=0.2),
     STANDARD_BOOSTING,
 )
-SMOOTHING_WEIGHTS = (0.2, 0.5)
 BASELINE = "previous month"
+LAST_YEAR = np.arange(1, 13)
+
+
+def _least_squares(with_trend: bool) -> np.ndarray:
+    """The weights that fit a level and a yearly wave to the last year and extend them one month."""
+    time = np.append(0, -LAST_YEAR)
+    terms = [np.ones(len(time)), np.sin(time * np.pi / 6), np.cos(time * np.pi / 6)]
+    design = np.column_stack([*terms, time] if with_trend else terms)
+    return design[0] @ np.linalg.pinv(design[1:])
+
+
+# The candidates that are weighted means of the last year's points, simplest first.
+LAG_WEIGHTS = {
+    ("naive", BASELINE): LAST_YEAR == 1,
+    ("naive", "a year ago"): LAST_YEAR == 12,
+    ("moving average", "last 3"): LAST_YEAR <= 3,
+    ("moving average", "last 12"): LAST_YEAR <= 12,
+    ("smoothing", "weight 0.2"): 0.8**LAST_YEAR,
+    ("smoothing", "weight 0.5"): 0.5**LAST_YEAR,
+    ("regression", "yearly wave"): _least_squares(with_trend=False),
+    ("regression", "trend and yearly wave"): _least_squares(with_trend=True),
+}
+
+
+def _weighted_mean(weights: np.ndarray) -> Column:
+    terms = (f"{float(weight)}D * lag_{lag}" for lag, weight in zip(LAST_YEAR, weights) if weight)
+    return F.expr(" + ".join(terms)) / float(weights.sum())
 
 
 def _with_next_month(series: DataFrame) -> DataFrame:
@@ -35,71 +61,57 @@ def _with_next_month(series: DataFrame) -> DataFrame:
     return marked.select("product_id", F.inline(points))
 
 
-def _smoothed(weight: float) -> Column:
-    """The exponentially weighted mean of all earlier points."""
-    earlier = timeline("product_id").rowsBetween(Window.unboundedPreceding, -1)
-    recency = F.pow(1 - weight, F.col("later"))
-    return F.try_divide(F.sum(recency * F.col(TARGET)).over(earlier), F.sum(recency).over(earlier))
-
-
-def _formulas() -> dict[tuple[str, str], Column]:
-    """The candidates that need no training, by family and name, simplest first."""
-    return {
-        ("naive", BASELINE): F.col("lag_1"),
-        **{
-            ("moving average", f"mean of {n}"): F.col(f"roll_mean_{n}")
-            for n in features.ROLLING_SIZES
-        },
-        **{
-            ("smoothing", f"weight {weight}"): F.col(f"smoothed_{i}")
-            for i, weight in enumerate(SMOOTHING_WEIGHTS)
-        },
-        ("seasonal", "a year ago"): F.col("lag_12"),
-        ("seasonal", "a year ago and mean of 3"): (F.col("lag_12") + F.col("roll_mean_3")) / 2,
-    }
-
-
-def model_scores(
-    series: DataFrame, folds: int = 3, fold_size: int = 4, grid: Sequence[Boosting] = BOOSTING_GRID
+def _rolling_predictions(
+    series: DataFrame, folds: int, fold_size: int, grid: Sequence[Boosting]
 ) -> DataFrame:
-    """Every candidate's mean absolute error and next forecast, per product with enough history.
-
-    A fold that would leave too few training rows is skipped, for all candidates alike.
-    """
-    formulas = _formulas()
-    boosted = [("boosting", f"{s.trees} trees, depth {s.depth}, rate {s.rate}") for s in grid]
-    families, names = map(list, zip(*formulas, *boosted))
+    """One row per tested point and candidate. Fold 1 is the newest, and fold 0 the coming month."""
+    by_formula = F.array(*map(_weighted_mean, LAG_WEIGHTS.values())).alias("by_formula")
     packed = (
         _with_next_month(spread_for_fitting(series))
-        .withColumn("later", features.rows_after())
-        .withColumns({f"smoothed_{i}": _smoothed(w) for i, w in enumerate(SMOOTHING_WEIGHTS)})
+        .transform(features.with_lags, LAST_YEAR.tolist())
         .transform(features.feature_rows)
         .transform(features.with_enough_history, features.MIN_FEATURE_ROWS + 1)
         .groupBy("product_id")
-        .agg(packed_points(F.array(*formulas.values()).alias("by_formula")))
+        .agg(packed_points(by_formula))
     )
-
     n_training = F.array_size("points") - 1 - F.col("fold") * fold_size
     n_tested = F.when(F.col("fold") == 0, 1).otherwise(fold_size)
     inputs = F.slice("points.features", 1, n_training + n_tested)
     targets = F.slice(f"points.{TARGET}", 1, n_training)
     fits = {f"fit_{i}": boosted_predictions(inputs, targets, s) for i, s in enumerate(grid)}
     predictions = F.concat("point.by_formula", F.array(*fits))
-    error = F.abs(F.col("prediction") - F.col(TARGET))
     return (
         packed.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds))))
         .where(n_training >= features.MIN_TRAINING_ROWS)
         .withColumns({"point": F.slice("points", n_training + 1, n_tested), **fits})
         .select("product_id", "fold", F.inline(F.arrays_zip("point", *fits)))
         .select("*", f"point.{TARGET}", F.posexplode(predictions).alias("candidate", "prediction"))
+    )
+
+
+def model_scores(
+    series: DataFrame, folds: int = 3, fold_size: int = 4, grid: Sequence[Boosting] = BOOSTING_GRID
+) -> DataFrame:
+    """Every candidate's mean absolute error and next forecast, per product with enough history.
+
+    A fold that would leave too few training rows is skipped, for all candidates alike.
+    """
+    boosted = [("boosting", f"{s.trees} trees, depth {s.depth}, rate {s.rate}") for s in grid]
+    families, names = map(list, zip(*LAG_WEIGHTS, *boosted))
+    fold, error = F.col("fold"), F.abs(F.col("prediction") - F.col(TARGET))
+    next_forecast = F.greatest(F.min_by("prediction", fold), F.lit(0.0))
+    return (
+        _rolling_predictions(series, folds, fold_size, grid)
         .groupBy("product_id", "candidate")
         .agg(
             F.get(F.lit(families), "candidate").alias("family"),
             F.get(F.lit(names), "candidate").alias("model"),
-            F.max("fold").alias("n_folds"),
+            F.max(fold).alias("n_folds"),
             F.count(error).alias("n_tested"),
             F.round(F.avg(error), 6).alias("mae"),
-            F.greatest(F.min_by("prediction", "fold"), F.lit(0.0)).alias("next_forecast"),
+            F.round(F.avg(F.when(fold > 1, error)), 6).alias("older_mae"),
+            F.round(F.avg(F.when(fold == 1, error)), 6).alias("newest_mae"),
+            F.round(next_forecast, 3).alias("next_forecast"),
         )
     )
 
@@ -107,15 +119,25 @@ def model_scores(
 def best_models(scores: DataFrame) -> DataFrame:
     """Each product's winner among :func:`model_scores`; on a tie, the simpler candidate.
 
-    The winner was picked on the same folds, so its ``improvement`` over the baseline is optimistic.
+    ``improvement`` over the baseline is optimistic, since the winner was picked on the same folds.
+    ``holdout_improvement`` is not: it picks on the older folds and measures on the newest.
     """
     details = ["family", "model", "n_folds", "n_tested", "next_forecast"]
+    is_baseline = F.col("model") == BASELINE
+    picked_earlier = F.min(F.struct("older_mae", "candidate", "newest_mae"))["newest_mae"]
+    holdout_ratio = F.try_divide(picked_earlier, F.min(F.when(is_baseline, F.col("newest_mae"))))
     return (
         scores.groupBy("product_id")
         .agg(
             F.min(F.struct("mae", "candidate", *details)).alias("best"),
-            F.min(F.when(F.col("model") == BASELINE, F.col("mae"))).alias("naive_mae"),
+            F.min(F.when(is_baseline, F.col("mae"))).alias("naive_mae"),
+            F.when(F.max("n_folds") > 1, 1 - holdout_ratio).alias("holdout_improvement"),
+        )
+        .select(
+            "product_id",
+            *(f"best.{name}" for name in [*details, "mae"]),
+            "naive_mae",
+            (1 - F.try_divide("best.mae", "naive_mae")).alias("improvement"),
+            "holdout_improvement",
         )
-        .select("product_id", *(f"best.{name}" for name in [*details, "mae"]), "naive_mae")
-        .withColumn("improvement", 1 - F.try_divide("mae", "naive_mae"))
     )

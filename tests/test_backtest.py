@@ -143,12 +143,13 @@ def test_tuning_picks_the_family_that_fits(spark):
     year = noisy(5, 12)
     demand = series(spark, flat=[7] * 30, yearly=year * 3, rising=RAMP, short=RAMP[:23])
     best = tuning.best_models(tuning.model_scores(demand))
+    figures = ["n_tested", "mae", "next_forecast", "holdout_improvement"]
     assert_rows(
-        best.select("product_id", "model", "n_tested", "mae", "next_forecast"),
+        best.select("product_id", "model", *figures),
         [
-            ("flat", "previous month", 12, 0.0, 7.0),
-            ("yearly", "a year ago", 12, 0.0, float(year[0])),
-            ("rising", "previous month", 4, 10.0, 330.0),
+            ("flat", "previous month", 12, 0.0, 7.0, None),
+            ("yearly", "a year ago", 12, 0.0, float(year[0]), 1.0),
+            ("rising", "trend and yearly wave", 4, 0.0, 340.0, None),
         ],
     )
 
