@@ -8,7 +8,7 @@ from stocklens.functions.numeric import exact, whole_quotient
 from stocklens.functions.series import timeline
 from stocklens.functions.stock import DAYS_PER_MONTH
 from stocklens.operators.joins import matched_facts, with_products
-from stocklens.operators.months import last_calendar_month, recent_months
+from stocklens.operators.months import fetch_last_calendar_month, last_calendar_month
 from stocklens.operators.records import settled
 from stocklens.schemas import PAIR, RECORD_KEY
 
@@ -34,13 +34,14 @@ def _stock_and_recent_demand(
     records: DataFrame, products: DataFrame, months: int, demand: Column
 ) -> DataFrame:
     """The pairs that hold stock now, with their ``demand`` over the last ``months`` months."""
-    stock_now = F.when(F.col("month") == last_calendar_month(records), F.col("stock_end"))
+    last_month = fetch_last_calendar_month(records)
+    stock_now = F.when(F.col("month") == last_month, F.col("stock_end"))
     stocked = (
-        settled(recent_months(records, months))
-        .withColumn("stock_now", stock_now)
+        settled(records.where(F.col("month") >= F.add_months(last_month, 1 - months)))
         .groupBy(PAIR)
         .agg(
-            F.max("stock_now").alias("current_stock"),
+            F.max("month").alias("month"),
+            F.max(stock_now).alias("current_stock"),
             F.sum(demand).alias("units"),
             F.count(demand).alias("n_months"),
         )
@@ -60,7 +61,7 @@ def early_stockout_warnings(records: DataFrame, products: DataFrame, months: int
     warning = F.when(days_left <= 7, "seven_days").when(
         days_left < F.col("lead_time_days"), "lead_time"
     )
-    runs_out_on = F.date_add(last_calendar_month(records, 1), days_left.try_cast("int"))
+    runs_out_on = F.date_add(F.add_months("month", 1), days_left.try_cast("int"))
     return (
         _stock_and_recent_demand(records, products, months, F.col("consumption"))
         .where(F.col("units") > 0)

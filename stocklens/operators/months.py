@@ -2,7 +2,8 @@
 
 The newest month is the greatest of the whole table, not of each pair. It is found by a scalar
 subquery, which Spark runs first and then pushes into the scan as a constant, so older partitions
-and row groups are not read.
+and row groups are not read. That works for one such subquery per plan: Spark merges several into
+one that it cannot push. An operator that needs more fetches the month first.
 """
 
 from datetime import date
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from stocklens.functions.dates import month_series, month_start
 
 
-def greatest_month(rows: DataFrame, as_of: date | None = None) -> Column:
-    """The greatest ``month`` value of ``rows`` as a constant, or ``as_of`` if that is given."""
-    return F.lit(as_of) if as_of else rows.agg(F.max("month")).scalar()
+def fetch_greatest_month(rows: DataFrame) -> date | None:
+    """Run a job for the greatest ``month`` value, if there is one."""
+    return rows.agg(F.max("month")).first()[0]
 
 
 def last_calendar_month(rows: DataFrame, shift: int = 0) -> Column:
@@ -23,6 +24,11 @@ def last_calendar_month(rows: DataFrame, shift: int = 0) -> Column:
     return rows.agg(F.add_months(month_start(F.max("month")), shift)).scalar()
 
 
+def fetch_last_calendar_month(rows: DataFrame) -> Column:
+    """:func:`last_calendar_month` as a literal, for use in several places or passes."""
+    return month_start(F.lit(fetch_greatest_month(rows)).cast("date"))
+
+
 def calendar_months(rows: DataFrame, start: date | None = None, end: date | None = None) -> Column:
     """An array of all calendar months from ``start`` to ``end``, by default the table's span."""
     first = F.coalesce(F.lit(start), F.min("month"))
@@ -37,7 +43,7 @@ def at_month(rows: DataFrame, month: Column | date) -> DataFrame:
 
 def latest_month(rows: DataFrame, as_of: date | None = None) -> DataFrame:
     """The rows at the table's greatest month, or at ``as_of``."""
-    return at_month(rows, greatest_month(rows, as_of))
+    return at_month(rows, as_of or rows.agg(F.max("month")).scalar())
 
 
 def previous_month(rows: DataFrame, as_of: date | None = None) -> DataFrame:

@@ -132,14 +132,14 @@ def upload_reconciliation(uploaded: DataFrame, records: DataFrame) -> DataFrame:
     """Per district and month, how the keys of ``uploaded`` records compare with the stored ones.
 
     A key agrees if every version uploaded for it is stored, is new if nothing is stored under
-    it, and differs otherwise.
+    it, and differs otherwise. Lines that lack part of their key cannot be compared.
     """
     names = schemas.RECORDS.names
-    sent = uploaded.select(*names, F.lit(True).alias("sent"))
-    same_months = lookup(records, sent.select("month").distinct(), "month", "left_semi")
+    sent = uploaded.dropna(subset=RECORD_KEY).select(*names, F.lit(True).alias("sent"))
+    recent = records.where(F.col("month") >= sent.agg(F.min("month")).scalar())
     is_new, differs = ~F.col("is_stored"), F.col("has_unstored_version")
     return (
-        without_nan(sent.union(same_months.select(*names, F.lit(False))))
+        without_nan(sent.union(recent.select(*names, F.lit(False))))
         .groupBy(names)
         .agg(F.bool_or("sent").alias("is_sent"), F.bool_or(~F.col("sent")).alias("is_stored"))
         .groupBy(RECORD_KEY)

@@ -13,6 +13,7 @@ from stocklens.functions.risk import STANDARD_POLICY, RiskPolicy, product_risk_s
 from stocklens.operators.joins import lookup, with_products
 from stocklens.operators.months import latest_month
 from stocklens.operators.ordering import first_ranked, with_running_totals
+from stocklens.sources.workspace import checkpointed
 
 
 def district_kpis(enriched: DataFrame) -> DataFrame:
@@ -51,8 +52,10 @@ def product_risk(enriched: DataFrame, policy: RiskPolicy = STANDARD_POLICY) -> D
 def with_risk_rank(risks: DataFrame) -> DataFrame:
     """Add ``risk_rank``: one more than the number of products with a higher score.
 
-    Ranks are worked out on the histogram of scores, so the products are never sorted.
+    Ranks are worked out on the histogram of scores, so the products are never sorted. The
+    scores are computed once, which also keeps the histogram true to the rows that it ranks.
     """
+    risks = checkpointed(risks)
     histogram = risks.dropna(subset="risk_score").groupBy("risk_score").count()
     counted = with_running_totals(histogram, [F.desc("risk_score")], "count")
     rank = F.col("running_count") - F.col("count") + 1

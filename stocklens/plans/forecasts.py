@@ -1,14 +1,14 @@
 """Jobs that train a shared model, store it and store what it predicts."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.forecasting import pooled, stockouts
 from stocklens.forecasting.pooled import DemandModel
-from stocklens.functions.dates import month_start
 from stocklens.functions.numeric import at_least
 from stocklens.operators.demand import calendar_totals
 from stocklens.operators.joins import matched_facts
+from stocklens.operators.months import fetch_last_calendar_month
 from stocklens.operators.records import settled
 from stocklens.schemas import PAIR, RECORD_KEY
 from stocklens.session import cached, run_together
@@ -17,11 +17,6 @@ from stocklens.sources.formats import stored, write_parquet
 HOLDOUT_MONTHS = 6
 
 
-def _last_month(records: DataFrame) -> Column:
-    """The table's last calendar month, fetched once because training takes several passes."""
-    return F.lit(records.agg(month_start(F.max("month"))).first()[0]).cast("date")
-
-
 def _pair_examples(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
     series = matched_facts(settled(records).dropna(subset="consumption"), products, districts)
     return pooled.examples(series.select(*RECORD_KEY, "category", "consumption", "stock_end"), PAIR)
@@ -34,7 +29,8 @@ def backtest_pooled_model(
 
     The predictions come from the model as reloaded from ``<folder>/model``.
     """
-    held_out = F.col("target_month") > F.add_months(_last_month(records), -HOLDOUT_MONTHS)
+    last_month = fetch_last_calendar_month(records)
+    held_out = F.col("target_month") > F.add_months(last_month, -HOLDOUT_MONTHS)
     with cached(_pair_examples(records, products, districts)) as examples:
         DemandModel.train(examples.where(~held_out), f"{folder}/model")
         model = DemandModel.load(records.sparkSession, f"{folder}/model")
@@ -56,7 +52,7 @@ def order_from_forecast(
     months_of_cover: int = 2,
 ) -> DataFrame:
     """Top every reporting pair up to ``months_of_cover`` times next month's forecast demand."""
-    reports_now = (F.col("month") == _last_month(records)) & F.isnotnull("stock_end")
+    reports_now = (F.col("month") == fetch_last_calendar_month(records)) & F.isnotnull("stock_end")
     shortfall = F.ceil(F.col("forecast") * months_of_cover) - F.col("stock_end")
     with cached(_pair_examples(records, products, districts)) as examples:
         model = DemandModel.train(examples, f"{folder}/model")
@@ -80,7 +76,8 @@ def forecast_national_demand(
         .join(products.select("product_id", "category"), "product_id")
         .withColumn("n_months", F.count("*").over(Window.partitionBy("product_id")))
     )
-    is_active = (F.col("month") == _last_month(records)) & (F.col("n_months") >= min_months)
+    last_month = fetch_last_calendar_month(records)
+    is_active = (F.col("month") == last_month) & (F.col("n_months") >= min_months)
     with cached(pooled.examples(series, ["product_id"], range(1, months + 1))) as examples:
         model = DemandModel.train(examples, f"{folder}/model")
         forecasts = model.predict(examples.where(is_active)).select(
@@ -100,7 +97,7 @@ def predict_stockouts(
 
     The same tested model scores the month after the data ends into ``<folder>/next_month``.
     """
-    last_month = _last_month(records)
+    last_month = fetch_last_calendar_month(records)
     held_out = F.col("month") > F.add_months(last_month, -HOLDOUT_MONTHS)
     with cached(stockouts.examples(records, products, districts)) as examples:
         model = stockouts.train(examples.where(~held_out))

@@ -11,6 +11,7 @@ from stocklens import schemas
 from stocklens.forecasting.backtest import forecast_results
 from stocklens.operators import alerts, kpis, quality, rollups
 from stocklens.operators.joins import fits_broadcast
+from stocklens.operators.months import fetch_greatest_month
 from stocklens.operators.records import enrich
 from stocklens.session import run_together
 from stocklens.sources.marts import Marts
@@ -97,7 +98,7 @@ def restore_rollups(marts: Marts, only: Collection[str] = ROLLUPS) -> None:
 def compute_kpis(marts: Marts, only: Collection[str] = KPI_MARTS) -> None:
     """Store the latest month's national KPIs and their breakdown by category."""
     enriched = marts.read("enriched")
-    latest = enriched.agg(F.max("month")).first()[0]
+    latest = fetch_greatest_month(enriched)
     tables = {
         "global_kpis": kpis.global_kpis(enriched, as_of=latest),
         "category_kpis": kpis.category_kpis(enriched, as_of=latest),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stocklens import schemas
 from stocklens.operators import corrections, quality, uploads
-from stocklens.operators.months import by_calendar_month
+from stocklens.operators.months import by_calendar_month, fetch_greatest_month
 from stocklens.operators.records import OMITTED_DEFAULTS
 from stocklens.plans import loads, merges
 from stocklens.sources.formats import stored
@@ -60,8 +60,7 @@ def store_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Store the records by month, reload the newest month, and summarise what the store holds."""
     records = Inputs(spark, data_dir).records
     table = merges.write_by_month(records, f"{output_folder(spark, out_dir)}/consumption_by_month")
-    newest = records.agg(F.max("month")).first()[0]
-    if newest:
+    if newest := fetch_greatest_month(records):
         merges.reload_month(table, records, newest)
     return (
         by_calendar_month(table.read())

@@ -1,5 +1,6 @@
 WITH uploaded AS (
     SELECT * EXCLUDE (file_id, line_no) FROM uploaded_records
+    WHERE product_id || district_id || month IS NOT NULL
 ), unstored AS (
     SELECT * FROM uploaded EXCEPT SELECT * FROM records
 ), compared AS (

@@ -1,6 +1,7 @@
 """The mart build: reruns, failures and restarts."""
 
 import logging
+import re
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,6 +14,7 @@ from stocklens.__main__ import main
 from stocklens.operators import kpis, risk_report, rollups
 from stocklens.plans import stages
 from stocklens.plans.build import StageError, build_marts, unfinished_marts
+from stocklens.queries import all_queries
 from stocklens.queries import marts as queries
 from stocklens.schemas import MARTS
 from stocklens.session import run_together
@@ -150,6 +152,11 @@ def test_command_line(spark, edge_dir, tmp_path, capsys):
     assert column(spark.read.parquet(f"{tmp_path}/result"), "n_rows") == [12, 12]
 
 
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(all_queries())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a query survives large and skewed input."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from stocklens.operators import risk_report, rollups
@@ -8,10 +9,22 @@ from stocklens.operators.joins import fits_broadcast
 from stocklens.operators.records import enrich
 from stocklens.plans import stages
 from stocklens.queries import all_queries, sql
+from stocklens.schemas import RECORDS
 from stocklens.sources.formats import stored
 from stocklens.sources.inputs import Inputs
 from stocklens.sources.marts import Marts
-from tests.helpers import assert_rows, executed_plan, frame, record, run_sql, settings
+from tests.helpers import (
+    arrow_table,
+    assert_rows,
+    district,
+    executed_plan,
+    frame,
+    product,
+    record,
+    run_sql,
+    settings,
+    write_tables,
+)
 
 QUERIES = all_queries()
 FULL_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
@@ -70,11 +83,54 @@ def test_ids_are_checked_alike_against_large_master_lists(spark, awkward_dir, na
         assert_rows(QUERIES[name](spark, awkward_dir), run_sql(sql.statements()[name], awkward_dir))
 
 
-def test_latest_month_queries_filter_and_prune_at_the_scan(spark, small_dir):
+@pytest.fixture(scope="module")
+def unreadable_past(tmp_path_factory) -> str:
+    """Tables whose old records fail any query that reads their quantities.
+
+    The damage is made up for the test: one column's pages are overwritten, the footer is intact.
+    """
+    folder = tmp_path_factory.mktemp("unreadable_past")
+    write_tables(folder, products=[product()], districts=[district()])
+    rows = [record(at=0), record(at=1), record(at=29, begin=0), record(at=30, begin=0)]
+    path = folder / "consumption_monthly.parquet"
+    pq.write_table(arrow_table(rows, RECORDS), path, row_group_size=2)
+    pages = pq.read_metadata(path).row_group(0).column(RECORDS.names.index("consumption"))
+    with path.open("r+b") as file:
+        file.seek(pages.dictionary_page_offset)
+        file.write(b"\xff" * pages.total_compressed_size)
+    return str(folder)
+
+
+def test_the_past_is_really_unreadable(spark, unreadable_past):
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        QUERIES["product_monthly"](spark, unreadable_past).collect()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "abc_ven_classes",
+        "category_kpis",
+        "district_action_lists",
+        "early_stockout_warnings",
+        "expiry_risk",
+        "month_over_month",
+        "product_risk_scores",
+        "products_at_risk",
+        "reorder_budget",
+        "slice_rows",
+        "snapshot_kpis",
+        "stock_redistribution",
+    ],
+)
+def test_queries_on_recent_months_skip_older_row_groups(spark, unreadable_past, name):
+    QUERIES[name](spark, unreadable_past).collect()
+
+
+def test_unused_columns_are_not_read(spark, small_dir):
     with settings(spark, FULL_PLANS):
-        plan = executed_plan(QUERIES["products_at_risk"](spark, small_dir))
-    scans = [line for line in plan.splitlines() if "FileScan" in line and "stockout" in line]
-    assert scans and all("ubquery" in scan and "rainfall_mm" not in scan for scan in scans)
+        plan = executed_plan(QUERIES["monthly_trend_yoy"](spark, small_dir))
+    assert not any(name in plan for name in ("stock_beginning", "rainfall_mm", "product_name"))
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir):
