@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.series import in_next_month, timeline
-from stocklens.operators.joins import matched_facts
-from stocklens.operators.records import settled
+from stocklens.operators.records import settled_and_listed
 from stocklens.schemas import PAIR
 from stocklens.sources.workspace import checkpointed
 
@@ -53,8 +52,8 @@ def examples(records: DataFrame, products: DataFrame, districts: DataFrame) -> D
         "months_seen": F.count("*").over(pair),
         "actual": in_next_month(F.col("stockout"), pair),
     }
-    flagged = settled(records).where(F.col("stockout").isin(0, 1)).withColumns(history)
-    return matched_facts(flagged, products, districts).select(
+    flagged = settled_and_listed(records, products, districts).where(F.col("stockout").isin(0, 1))
+    return flagged.withColumns(history).select(
         *PAIR,
         F.add_months("month", 1).alias("month"),
         "actual",

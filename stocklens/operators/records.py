@@ -104,3 +104,12 @@ def settled(records: DataFrame) -> DataFrame:
     """
     keyed = keyed_by_calendar_month(records.select(schemas.RECORDS.names))
     return collapse_by_key(keyed, RECORD_KEY).where("agree").drop("n_rows", "agree")
+
+
+def settled_and_listed(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
+    """The :func:`settled` records of listed pairs, with their attributes.
+
+    By the time the products are joined, each has at most one row per listed district and month. No
+    key is hot any more, so this is a plain join, whose shuffle the windows over a pair can reuse.
+    """
+    return with_districts(settled(records), districts, "inner").join(products, "product_id")

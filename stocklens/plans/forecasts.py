@@ -7,9 +7,8 @@ from stocklens.forecasting import pooled, stockouts
 from stocklens.forecasting.pooled import DemandModel
 from stocklens.functions.numeric import at_least
 from stocklens.operators.demand import calendar_totals
-from stocklens.operators.joins import matched_facts
 from stocklens.operators.months import fetch_last_calendar_month
-from stocklens.operators.records import settled
+from stocklens.operators.records import settled_and_listed
 from stocklens.schemas import PAIR, RECORD_KEY
 from stocklens.session import cached, run_together
 from stocklens.sources.formats import stored, write_parquet
@@ -18,7 +17,7 @@ HOLDOUT_MONTHS = 6
 
 
 def _pair_examples(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
-    series = matched_facts(settled(records).dropna(subset="consumption"), products, districts)
+    series = settled_and_listed(records, products, districts).dropna(subset="consumption")
     return pooled.examples(series.select(*RECORD_KEY, "category", "consumption", "stock_end"), PAIR)
 
 
