@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from stocklens.forecasting import features
 from stocklens.forecasting.backtest import packed_points, spread_for_fitting
-from stocklens.forecasting.boosting import STANDARD_BOOSTING, Boosting, boosted_predictions
+from stocklens.forecasting.boosting import Boosting, boosted_predictions
 from stocklens.forecasting.features import TARGET
 
+# Deeper trees fit a short series sooner, so they are tried in smaller numbers.
 BOOSTING_GRID = (
     Boosting(trees=60, depth=1, rate=0.1),
-    Boosting(trees=50, depth=2, rate=0.05),
-    Boosting(trees=20, depth=3, rate=0.2),
-    STANDARD_BOOSTING,
+    Boosting(trees=40, depth=2, rate=0.1),
+    Boosting(trees=15, depth=2, rate=0.3),
+    Boosting(trees=15, depth=4, rate=0.3),
 )
 BASELINE = "previous month"
 LAST_YEAR = np.arange(1, 13)

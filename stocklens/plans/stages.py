@@ -12,6 +12,7 @@ from stocklens.forecasting.backtest import forecast_results
 from stocklens.operators import alerts, kpis, quality, rollups
 from stocklens.operators.joins import fits_broadcast
 from stocklens.operators.months import fetch_greatest_month
+from stocklens.operators.ordering import in_even_ranges
 from stocklens.operators.records import enrich
 from stocklens.session import run_together
 from stocklens.sources.marts import Marts
@@ -56,13 +57,13 @@ def _rollups(records: DataFrame, products: DataFrame, districts: DataFrame) -> d
 def store_enriched(
     records: DataFrame, products: DataFrame, districts: DataFrame, marts: Marts
 ) -> None:
-    """Store the enriched mart in files of even size; rebalancing splits a large month.
+    """Store the enriched mart, gathered by month. A large month is split across tasks.
 
     Broadcast joins leave rows where they are, so small master lists are joined after the shuffle,
     which then carries 9 columns instead of 25.
     """
     if fits_broadcast(products) and fits_broadcast(districts):
-        enriched = enrich(records.hint("rebalance", "month"), products, districts)
+        enriched = enrich(in_even_ranges(records, "month"), products, districts)
     else:
         enriched = enrich(records, products, districts).hint("rebalance", "month")
     marts.write("enriched", enriched)

@@ -10,7 +10,7 @@ from stocklens.operators.records import OMITTED_DEFAULTS
 from stocklens.plans import loads, merges
 from stocklens.sources.formats import stored
 from stocklens.sources.inputs import Inputs
-from stocklens.sources.partitioned import PartitionedTable
+from stocklens.sources.partitioned import PartitionedTable, RecordTable
 from stocklens.sources.workspace import output_folder
 
 
@@ -78,7 +78,7 @@ def upsert_consumption_reports(
 ) -> DataFrame:
     """Merge new, late and corrected reports into the stored table, creating it if missing."""
     data, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    table = PartitionedTable(spark, f"{folder}/merged_consumption", schemas.MERGED_RECORDS)
+    table = RecordTable(spark, f"{folder}/merged_consumption", schemas.MERGED_RECORDS)
     table.create_if_missing(corrections.mergeable(data.records))
     merges.upsert_reports(table, data.reports, f"{folder}/quarantined_reports")
     return table.read().drop("reported_at")

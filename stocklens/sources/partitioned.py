@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocklens.functions.dates import month_start, utc_date
+from stocklens.operators.ordering import in_even_ranges
 from stocklens.sources import files
 from stocklens.sources.formats import MARK_SUCCESS, no_rows, write_parquet
 
@@ -125,7 +126,7 @@ class PartitionedTable:
         return rows.select(*self.schema.names, self.layout.value().alias(self.layout.name))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together; rebalancing splits a large one across tasks."""
+        """Bring each partition's rows together, splitting a large one across tasks."""
         return self._with_partition(rows).hint("rebalance", self.layout.name)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str, *inner_levels: str) -> DataFrameWriter:
@@ -135,3 +136,11 @@ class PartitionedTable:
         ordered = rows.sortWithinPartitions(*levels, *clustering)
         writer = ordered.write.partitionBy(levels)
         return writer.options(partitionOverwriteMode=overwrite_mode, **MARK_SUCCESS)
+
+
+class RecordTable(PartitionedTable):
+    """Stock records by month, loaded in bulk from a source that is cheap to count first."""
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing goes by compressed bytes, which understates a month that is full of copies.
+        return in_even_ranges(self._with_partition(rows), self.layout.name)

@@ -2,10 +2,12 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stocklens.operators import risk_report, rollups
 from stocklens.operators.corrections import merge_reports
 from stocklens.operators.joins import fits_broadcast
+from stocklens.operators.ordering import in_even_ranges
 from stocklens.operators.records import enrich
 from stocklens.plans import stages
 from stocklens.queries import all_queries, sql
@@ -19,6 +21,7 @@ from tests.helpers import (
     district,
     executed_plan,
     frame,
+    month,
     product,
     record,
     run_sql,
@@ -30,8 +33,8 @@ QUERIES = all_queries()
 FULL_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
 
 # What a cluster meets with terabytes, scaled down: nothing can be broadcast, partitions are large.
-LARGE_DATA = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+LARGE_DATA = NOTHING_IS_SMALL | {
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -65,6 +68,17 @@ def test_a_hot_key_is_split_across_tasks(spark, skewed, query):
         assert_rows(rows.collect(), expected)
 
 
+def test_a_month_full_of_copies_is_spread_for_writing(spark):
+    day = F.add_months(F.lit(month(0)), F.least(F.col("id") % 30, F.lit(15)).cast("int"))
+    pair = [F.lit("P1").alias("product_id"), F.lit("D1").alias("district_id")]
+    records = spark.range(0, 60_000, 1, 100).select(*pair, day.alias("month"))
+    with settings(spark, NOTHING_IS_SMALL):
+        spread = in_even_ranges(records, "month")
+    placed = spread.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == 60_000 and placed.task.value_counts().max() < 20_000
+    assert placed.groupby("month").task.nunique().median() == 1
+
+
 def test_the_enriched_mart_is_the_same_when_master_lists_are_large(spark, awkward_dir, tmp_path):
     inputs, marts = Inputs(spark, awkward_dir), Marts(spark, str(tmp_path))
     assert fits_broadcast(inputs.products)
@@ -77,8 +91,10 @@ def test_the_enriched_mart_is_the_same_when_master_lists_are_large(spark, awkwar
     assert "PartitionFilters: [isnotnull(month" in plan
 
 
-@pytest.mark.parametrize("name", ["orphan_rows", "constraint_report", "district_quality_scorecard"])
-def test_ids_are_checked_alike_against_large_master_lists(spark, awkward_dir, name):
+@pytest.mark.parametrize(
+    "name", ["orphan_rows", "constraint_report", "district_quality_scorecard", "store_by_month"]
+)
+def test_the_plans_for_large_tables_give_the_same(spark, awkward_dir, name):
     with settings(spark, LARGE_DATA):
         assert_rows(QUERIES[name](spark, awkward_dir), run_sql(sql.statements()[name], awkward_dir))
 
