@@ -85,7 +85,7 @@ class Profiler:
     def profiles(self, texts: pa.Array, groups: np.ndarray | None = None) -> np.ndarray:
         """One profile per text or, given a 0/1 matrix of groups by texts, their sum per group.
 
-        An n-gram weighs the rounded root of its count, so that no single word takes a profile over.
+        An n-gram weighs the number of bits in its count, so no repeated word takes a profile over.
         Profiles are whole numbers, and so the same in whatever order they are added.
         """
         alphabet, symbols, owner = _spell(texts)
@@ -105,7 +105,8 @@ class Profiler:
             inside = (codes >= first) & (codes < first + len(places))
             cells = owner[inside] * len(places) + (codes[inside] - first)
             counts = np.bincount(cells, minlength=len(texts) * len(places))
-            weights = np.rint(np.sqrt(counts, dtype=np.float32)).reshape(len(texts), -1)
+            bits = np.frexp(counts.astype(np.float32))[1]
+            weights = bits.astype(np.float32).reshape(len(texts), -1)
             weights = weights if groups is None else groups.astype(np.float32) @ weights
             bundled += weights @ self._bind(alphabet, symbols[places])
         return bundled
