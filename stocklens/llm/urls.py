@@ -106,11 +106,14 @@ class UrlModel:
         return weighed.groupBy("address").agg(F.sum(exact).cast("double").alias("evidence"))
 
 
-def fit_url_model(examples: DataFrame, smoothing: float = 1.0) -> UrlModel:
+def fit_url_model(
+    examples: DataFrame, smoothing: float = 1.0, suspects: Sequence[str] = ()
+) -> UrlModel:
     """Multinomial naive Bayes over all rows of ``(tokens, blocked)``; a null label is left out.
 
     Each class gets the share of ``smoothing`` that it has of all tokens. With equal shares, every
-    rare word would speak for the smaller class, and unusual names would be blocked.
+    rare word would speak for the smaller class, and unusual names would be blocked. Each of the
+    ``suspects`` starts with one blocked occurrence, so it has a weight even if no example holds it.
     """
     sides = {"blocked": F.col("blocked"), "allowed": ~F.col("blocked")}
     n_tokens = F.greatest(F.size("tokens"), F.lit(0))
@@ -120,8 +123,10 @@ def fit_url_model(examples: DataFrame, smoothing: float = 1.0) -> UrlModel:
     ).first()
     share = blocked_tokens / (blocked_tokens + allowed_tokens)
     ratio = (F.col("blocked") / share + smoothing) / (F.col("allowed") / (1 - share) + smoothing)
+    suspected = literal_table(examples.sparkSession, [(word,) for word in suspects], "token")
     weights = (
         examples.select("blocked", F.explode("tokens").alias("token"))
+        .union(suspected.select(F.lit(True), "token"))
         .groupBy("token")
         .agg(*(F.count_if(side).alias(name) for name, side in sides.items()))
         .select("token", F.log(ratio).alias("weight"))
@@ -132,13 +137,10 @@ def fit_url_model(examples: DataFrame, smoothing: float = 1.0) -> UrlModel:
 def weak_labels(addresses: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
     """Examples for a crawl without labels: an address is blocked if its host has an unwanted word.
 
-    The model then learns which other words keep them company. Each unwanted word is also an
-    example of its own, so that it has a weight even if no host holds it.
+    The model then learns which other words keep them company.
     """
-    words = literal_table(addresses.sparkSession, [(word,) for word in unwanted], "word")
     blocked = F.arrays_overlap("host_words", F.lit(list(unwanted)).cast("array<string>"))
-    examples = addresses.select("tokens", blocked.alias("blocked"))
-    return examples.union(words.select(F.array("word"), F.lit(True)))
+    return addresses.select("tokens", blocked.alias("blocked"))
 
 
 def filter_urls(
@@ -156,7 +158,7 @@ def filter_urls(
     package.
     """
     addresses = segment_addresses(pages, vocabulary)
-    model = model or fit_url_model(weak_labels(addresses))
+    model = model or fit_url_model(weak_labels(addresses), suspects=UNWANTED_WORDS)
     predicted = F.when(model.prior + F.col("evidence") > 0, "block").otherwise("allow")
     log_odds = model.prior + F.zeroifnull("evidence")
     judged = (
