@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from stocklens.forecasting import features
 from stocklens.forecasting.backtest import packed_points, spread_for_fitting
-from stocklens.forecasting.boosting import Boosting, boosted_predictions
+from stocklens.forecasting.boosting import STANDARD_BOOSTING, Boosting, boosted_predictions
 from stocklens.forecasting.features import TARGET
 
-# Deeper trees fit a short series sooner, so they are tried in smaller numbers.
 BOOSTING_GRID = (
     Boosting(trees=60, depth=1, rate=0.1),
-    Boosting(trees=40, depth=2, rate=0.1),
-    Boosting(trees=15, depth=2, rate=0.3),
-    Boosting(trees=15, depth=4, rate=0.3),
+    Boosting(trees=50, depth=2, rate=0.05),
+    Boosting(trees=20, depth=3, rate=0.2),
+    STANDARD_BOOSTING,
 )
 BASELINE = "previous month"
 LAST_YEAR = np.arange(1, 13)
@@ -62,18 +61,34 @@ def _with_next_month(series: DataFrame) -> DataFrame:
     return marked.select("product_id", F.inline(points))
 
 
+def _lagged_points(series: DataFrame) -> DataFrame:
+    """Every point and the coming month, with each formula's prediction where it has its lags."""
+    by_formula = F.array(*map(_weighted_mean, LAG_WEIGHTS.values()))
+    return (
+        _with_next_month(spread_for_fitting(series))
+        .transform(features.with_lags, LAST_YEAR.tolist())
+        .withColumns({"n_points": features.series_length() - 1, "later": features.rows_after()})
+        .withColumn("by_formula", by_formula)
+    )
+
+
+def _formula_predictions(points: DataFrame, folds: int, fold_size: int) -> DataFrame:
+    """For series too short to train trees on: the formulas alone, on at most the newer half."""
+    n_tested = F.least(F.floor(F.col("n_points") / 2), F.lit(folds * fold_size))
+    fold = F.ceil(F.col("later") / fold_size).cast("int").alias("fold")
+    candidates = F.posexplode("by_formula").alias("candidate", "prediction")
+    tested = points.where(F.col("later") <= n_tested)
+    return tested.select("product_id", "n_points", fold, "month", TARGET, candidates)
+
+
 def _rolling_predictions(
-    series: DataFrame, folds: int, fold_size: int, grid: Sequence[Boosting]
+    points: DataFrame, folds: int, fold_size: int, grid: Sequence[Boosting]
 ) -> DataFrame:
     """One row per tested point and candidate. Fold 1 is the newest, and fold 0 the coming month."""
-    by_formula = F.array(*map(_weighted_mean, LAG_WEIGHTS.values())).alias("by_formula")
     packed = (
-        _with_next_month(spread_for_fitting(series))
-        .transform(features.with_lags, LAST_YEAR.tolist())
-        .transform(features.feature_rows)
-        .transform(features.with_enough_history, features.MIN_FEATURE_ROWS + 1)
-        .groupBy("product_id")
-        .agg(packed_points(by_formula))
+        features.feature_rows(points)
+        .groupBy("product_id", "n_points")
+        .agg(packed_points("by_formula"))
     )
     n_training = F.array_size("points") - 1 - F.col("fold") * fold_size
     n_tested = F.when(F.col("fold") == 0, 1).otherwise(fold_size)
@@ -81,30 +96,38 @@ def _rolling_predictions(
     targets = F.slice(f"points.{TARGET}", 1, n_training)
     fits = {f"fit_{i}": boosted_predictions(inputs, targets, s) for i, s in enumerate(grid)}
     predictions = F.concat("point.by_formula", F.array(*fits))
+    candidates = F.posexplode(predictions).alias("candidate", "prediction")
     return (
         packed.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds))))
         .where(n_training >= features.MIN_TRAINING_ROWS)
         .withColumns({"point": F.slice("points", n_training + 1, n_tested), **fits})
-        .select("product_id", "fold", F.inline(F.arrays_zip("point", *fits)))
-        .select("*", f"point.{TARGET}", F.posexplode(predictions).alias("candidate", "prediction"))
+        .select("product_id", "n_points", "fold", F.inline(F.arrays_zip("point", *fits)))
+        .select("product_id", "n_points", "fold", "point.month", f"point.{TARGET}", candidates)
     )
 
 
 def model_scores(
     series: DataFrame, folds: int = 3, fold_size: int = 4, grid: Sequence[Boosting] = BOOSTING_GRID
 ) -> DataFrame:
-    """Every candidate's mean absolute error and next forecast, per product with enough history.
+    """Every candidate's mean absolute error and forecast for the month after each series ends.
 
-    A fold that would leave too few training rows is skipped, for all candidates alike.
+    A fold that would leave too few training rows is skipped, for all candidates alike. A short
+    series is given the formulas that can predict all its tested points. A series of one point has
+    nothing to test on, so it gets the baseline with ``n_tested`` 0 and no error.
     """
+    points = _lagged_points(series)
+    fewest_points = max(features.LAGS) + features.MIN_TRAINING_ROWS + fold_size
+    is_long = F.col("n_points") >= max(features.MIN_POINTS, fewest_points)
     boosted = [("boosting", f"{s.trees} trees, depth {s.depth}, rate {s.rate}") for s in grid]
     families, names = map(list, zip(*LAG_WEIGHTS, *boosted))
     fold, error = F.col("fold"), F.abs(F.col("prediction") - F.col(TARGET))
     next_forecast = F.greatest(F.min_by("prediction", fold), F.lit(0.0))
     return (
-        _rolling_predictions(series, folds, fold_size, grid)
-        .groupBy("product_id", "candidate")
+        _rolling_predictions(points.where(is_long), folds, fold_size, grid)
+        .unionByName(_formula_predictions(points.where(~is_long), folds, fold_size))
+        .groupBy("product_id", "n_points", "candidate")
         .agg(
+            F.bool_and(F.isnotnull("prediction")).alias("has_its_lags"),
             F.get(F.lit(families), "candidate").alias("family"),
             F.get(F.lit(names), "candidate").alias("model"),
             F.max(fold).alias("n_folds"),
@@ -112,8 +135,11 @@ def model_scores(
             F.round(F.avg(error), 6).alias("mae"),
             F.round(F.avg(F.when(fold > 1, error)), 6).alias("older_mae"),
             F.round(F.avg(F.when(fold == 1, error)), 6).alias("newest_mae"),
+            F.max("month").alias("forecast_month"),
             F.round(next_forecast, 3).alias("next_forecast"),
         )
+        .where("has_its_lags")
+        .drop("has_its_lags")
     )
 
 
@@ -123,7 +149,8 @@ def best_models(scores: DataFrame) -> DataFrame:
     ``improvement`` over the baseline is optimistic, since the winner was picked on the same folds.
     ``holdout_improvement`` is not: it picks on the older folds and measures on the newest.
     """
-    details = ["family", "model", "n_folds", "n_tested", "next_forecast"]
+    details = ["family", "model", "n_points", "n_folds", "n_tested"]
+    details += ["forecast_month", "next_forecast"]
     is_baseline = F.col("model") == BASELINE
     picked_earlier = F.min(F.struct("older_mae", "candidate", "newest_mae"))["newest_mae"]
     holdout_ratio = F.try_divide(picked_earlier, F.min(F.when(is_baseline, F.col("newest_mae"))))

@@ -150,13 +150,34 @@ def test_tuning_picks_the_family_that_fits(spark):
             ("flat", "previous month", 12, 0.0, 7.0, None),
             ("yearly", "a year ago", 12, 0.0, float(year[0]), 1.0),
             ("rising", "trend and yearly wave", 4, 0.0, 340.0, None),
+            ("short", "trend and yearly wave", 11, 0.0, 330.0, 1.0),
         ],
     )
 
 
+def test_every_series_gets_the_best_model_that_it_can_support(spark):
+    scores = tuning.model_scores(series(spark, one=[4], six=[0, 6] * 3, long=RAMP)).cache()
+    best = tuning.best_models(scores).where("product_id != 'long'")
+    assert_rows(
+        best.select("product_id", "model", "n_tested", "mae", "forecast_month", "next_forecast"),
+        [
+            ("one", "previous month", 0, None, month(1), 4.0),
+            ("six", "last 3", 3, 4.0, month(6), 4.0),
+        ],
+    )
+    shipped = scores.where("model = '100 trees, depth 4, rate 0.1'")
+    assert_rows(shipped.select("product_id", "forecast_month"), [("long", month(24))])
+
+
 def test_a_tuning_fold_equals_a_backtest_that_ends_there(spark):
     known = noisy(2)
     scores = tuning.model_scores(series(spark, a=known), folds=2, fold_size=6, grid=[Boosting()])
     folds = backtest.boosted_backtest(series(spark, a=known, b=known[:-6])).collect()
     expected = fmean(abs(row.prediction - row.actual) for row in folds)
     assert column(scores.where("family = 'boosting'"), "mae") == [pytest.approx(expected)]
+
+
+def test_the_top_products_are_forecast_about_as_well_as_naively(spark, medium_dir):
+    results = marts.forecast_top_products(spark, medium_dir)
+    model, naive = results.agg(F.median("mape_model"), F.median("mape_naive")).first()
+    assert model < 1.5 * naive
