@@ -29,16 +29,22 @@ FLAT_SHAPE_WEIGHT = 100.0
 RIDGE_PENALTY = 1e-4
 
 
-def _departure(log_value: str) -> Column:
-    bounded = f"greatest(-{MAX_DEPARTURE}D, least({MAX_DEPARTURE}D, {log_value} - level))"
+def _departure(log_value: str, limit: float) -> Column:
+    bounded = f"greatest(-{limit}D, least({limit}D, {log_value} - level))"
     return F.expr(f"if({log_value} IS NULL, NULL, {bounded})")
 
 
-def examples(series: DataFrame, keys: list[str], horizons: Sequence[int] = (1,)) -> DataFrame:
+def examples(
+    series: DataFrame,
+    keys: list[str],
+    horizons: Sequence[int] = (1,),
+    max_departure: float = MAX_DEPARTURE,
+) -> DataFrame:
     """One example per point and horizon: what was known in that month, and what followed.
 
     ``series`` has one ``consumption`` per ``keys`` and calendar month, and a ``category``.
     ``actual`` is the consumption in ``target_month``, and null where that is not known (yet).
+    Inputs and outcomes are distances from the level in log units, clamped to ``max_departure``.
     """
     calendar = Window.partitionBy(keys).orderBy("index")
     log_demand = F.when(F.col("consumption") >= 0, F.log1p("consumption"))
@@ -64,8 +70,8 @@ def examples(series: DataFrame, keys: list[str], horizons: Sequence[int] = (1,))
             "level",
             F.month("month").alias("month_num"),
             F.add_months("month", "horizon").alias("target_month"),
-            _departure("log_actual").alias("outcome"),
-            *(_departure(name).cast("float").alias(name) for name in RECENT),
+            _departure("log_actual", max_departure).alias("outcome"),
+            *(_departure(name, max_departure).cast("float").alias(name) for name in RECENT),
         )
     )
 

@@ -51,7 +51,7 @@ def _with_cluster(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     laid_out = vectors.repartition(tasks, "product_id").sortWithinPartitions("product_id")
     training = checkpointed(laid_out)
     fits = [
-        partial(KMeans(k=k, seed=seed + start, maxIter=50, tol=2e-3).fit, training)
+        partial(KMeans(k=k, seed=seed + start, maxIter=50).fit, training)
         for start in range(STARTS)
     ]
     models = run_together(profiles.sparkSession, *fits)
