@@ -1,10 +1,11 @@
 """Transfers from districts with stock to spare to the nearest districts that have run out."""
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +13,10 @@ from stocklens.functions.numeric import is_finite
 from stocklens.operators.joins import with_districts
 from stocklens.operators.months import recent_months
 from stocklens.operators.records import settled
-from stocklens.session import ship_with_tasks
+from stocklens.session import ship_with_tasks, task_count
 
 EARTH_RADIUS_KM = 6371.0
+ROUTES_AT_ONCE = 1_000_000
 TRANSFERS = (
     "product_id string, from_district_id string, to_district_id string, "
     "units bigint, distance_km double"
@@ -40,6 +42,7 @@ def stock_redistribution(
         .withColumn("balance", F.col("stock_end") - F.col("consumption") * months_of_cover)
         .where((balance > 0) | ((balance < 0) & (F.col("stock_end") == 0)))
         .transform(with_districts, located, "inner")
+        .repartition(task_count(records.sparkSession), "product_id")
         .groupBy("product_id")
         .agg(
             F.sort_array(F.collect_list(site)).alias("sites"),
@@ -52,48 +55,60 @@ def stock_redistribution(
 
 def _plan_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        transfers = [
-            {"product_id": product["product_id"], **transfer}
-            for product in batch.to_pylist()
-            for transfer in _closest_first(product["sites"])
-        ]
-        if transfers:
-            yield pa.RecordBatch.from_pylist(transfers)
+        most_sites = pc.max(pc.list_value_length(batch["sites"])).as_py() or 1
+        step = max(4 * ROUTES_AT_ONCE // most_sites**2, 1)
+        for start in range(0, len(batch), step):
+            yield _plan(batch.slice(start, step))
+
+
+def _plan(products: pa.RecordBatch) -> pa.RecordBatch:
+    """The transfers of many products at once. Sites are sorted by id, so positions break ties."""
+    sites = products["sites"].flatten()
+    owner = pc.list_parent_indices(products["sites"]).to_numpy()
+    lat, lon = (np.radians(sites.field(name).to_numpy()) for name in ("lat", "lon"))
+    balance = sites.field("balance").to_numpy()
+
+    givers, receivers = (
+        pd.DataFrame({"owner": owner[role], "site": np.flatnonzero(role)})
+        for role in (balance > 0, balance < 0)
+    )
+    routes = givers.merge(receivers, on="owner", suffixes=("_from", "_to"))
+    giver, receiver = routes["site_from"].to_numpy(), routes["site_to"].to_numpy()
+    distance = _great_circle_km(lat[giver], lon[giver], lat[receiver], lon[receiver])
+    order = np.lexsort((receiver, giver, distance))
+    units = _closest_first(giver[order], receiver[order], np.abs(balance))
+    used = order[units > 0]
+    return pa.record_batch(
+        {
+            "product_id": products["product_id"].take(owner[giver[used]]),
+            "from_district_id": sites.field("district_id").take(giver[used]),
+            "to_district_id": sites.field("district_id").take(receiver[used]),
+            "units": units[units > 0],
+            "distance_km": distance[used],
+        }
+    )
 
 
-def _closest_first(sites: list[dict]) -> Iterator[dict]:
-    """The transfers among ``sites``, which are sorted by district id so that positions break ties.
+def _closest_first(giver: np.ndarray, receiver: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The units moved on each route, if routes are served in order while both ends have any left.
 
-    No table of all couples is built. A heap holds one candidate per receiver, its nearest giver,
-    and the receiver looks again when that giver has nothing left.
+    A route that comes first for both of its ends is affected by no other, so all such routes are
+    served at once.
     """
-    lat, lon = np.radians([(site["lat"], site["lon"]) for site in sites]).T
-    balance = np.array([site["balance"] for site in sites])
-
-    def candidate(receiver: int) -> tuple[float, int, int]:
-        givers = np.flatnonzero(balance > 0)
-        distances = _great_circle_km(lat[givers], lon[givers], lat[receiver], lon[receiver])
-        nearest = distances.argmin()
-        return float(distances[nearest]), givers[nearest], receiver
-
-    waiting = sorted(candidate(receiver) for receiver in np.flatnonzero(balance < 0))
-    while waiting:
-        distance, giver, receiver = heapq.heappop(waiting)
-        units = int(min(balance[giver], -balance[receiver]))
-        if units:
-            balance[giver] -= units
-            balance[receiver] += units
-            yield {
-                "from_district_id": sites[giver]["district_id"],
-                "to_district_id": sites[receiver]["district_id"],
-                "units": units,
-                "distance_km": distance,
-            }
-        if balance[receiver] < 0 < balance.max():
-            heapq.heappush(waiting, candidate(receiver))
-
-
-def _great_circle_km(lat: np.ndarray, lon: np.ndarray, to_lat: float, to_lon: float) -> np.ndarray:
+    units, routes = np.zeros(len(giver), np.int64), np.arange(len(giver))
+    while len(routes):
+        waits = pd.Index(giver[routes]).duplicated() | pd.Index(receiver[routes]).duplicated()
+        due = routes[~waits]
+        units[due] = np.minimum(left[giver[due]], left[receiver[due]])
+        left[giver[due]] -= units[due]
+        left[receiver[due]] -= units[due]
+        routes = routes[(left[giver[routes]] > 0) & (left[receiver[routes]] > 0)]
+    return units
+
+
+def _great_circle_km(
+    lat: np.ndarray, lon: np.ndarray, to_lat: np.ndarray, to_lon: np.ndarray
+) -> np.ndarray:
     """Haversine distances to the metre, from coordinates in radians."""
     north_south = np.sin((to_lat - lat) / 2) ** 2
     east_west = np.cos(lat) * np.cos(to_lat) * np.sin((to_lon - lon) / 2) ** 2
