@@ -4,33 +4,72 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
+from stocklens.functions.risk import HIGH, MEDIUM
+from stocklens.operators.slices import Slice
 from stocklens.queries import all_queries
+from stocklens.queries.streams import Feed
 from stocklens.session import build_session
 
+EVERY_LEVEL = "all"
+
+# The options that set each parameter that a query may have.
+OPTIONS = {
+    "out_dir": {"--out-dir": {"help": "where the job keeps its tables"}},
+    "chosen": {
+        "--districts": {"nargs": "*", "metavar": "NAME", "help": "the district names to show"},
+        "--categories": {"nargs": "*", "metavar": "NAME", "help": "the categories to show"},
+        "--start": {"type": date.fromisoformat, "help": "the first date, or alone the only one"},
+        "--end": {"type": date.fromisoformat, "help": "the last date"},
+    },
+    "level": {"--level": {"choices": [HIGH, MEDIUM, EVERY_LEVEL], "help": "the alerts to show"}},
+    "part": {"--part": {"help": "the part of the dashboard to return"}},
+    "feed": {
+        "--inbox": {"help": "the folder in which files arrive, if not the table's own"},
+        "--files-per-batch": {"type": int, "default": Feed.files_per_batch},
+    },
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stocklens", description="Medicine stock analytics.")
     commands = parser.add_subparsers(required=True, metavar="query")
     for name, query in all_queries().items():
         summary = inspect.getdoc(query).splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(name, help=summary, description=inspect.getdoc(query))
         command.set_defaults(query=query)
         command.add_argument("data_dir", help="the folder with the input tables")
-        if "out_dir" in inspect.signature(query).parameters:
-            command.add_argument("--out-dir", help="where the job stores its tables")
+        for parameter in inspect.signature(query).parameters:
+            for flag, settings in OPTIONS.get(parameter, {}).items():
+                command.add_argument(flag, **settings)
         command.add_argument("--save", help="a new folder to write the result to, as Parquet")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     return parser
 
 
+def _query_arguments(options: argparse.Namespace) -> dict:
+    given = {name: value for name, value in vars(options).items() if value is not None}
+    arguments = {name: given[name] for name in ("out_dir", "level", "part") if name in given}
+    if given.get("level") == EVERY_LEVEL:
+        arguments["level"] = None
+    if "inbox" in options:
+        arguments["feed"] = Feed(options.inbox, options.files_per_batch)
+    if "districts" in options:
+        chosen = Slice(options.districts, end=None if options.start else Slice.end)
+        changes = {name: given[name] for name in ("categories", "start", "end") if name in given}
+        arguments["chosen"] = replace(chosen, **changes)
+    return arguments
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("stocklens").setLevel(logging.INFO)
-    placement = {"out_dir": options.out_dir} if "out_dir" in options else {}
-    result = options.query(build_session(options.master), options.data_dir, **placement)
+    spark = build_session(options.master)
+    result = options.query(spark, options.data_dir, **_query_arguments(options))
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -13,6 +13,9 @@ from stocklens.schemas import RECORD_KEY
 # A month is normally reported during the next one; from this many months on, a report is overdue.
 OVERDUE_MONTHS = 2
 
+_COUNTS = ("n_reports", "n_redelivered", "n_negative", "n_incomplete", "n_unlisted", "n_overdue")
+DAILY_FINDINGS = schemas.schema(report_day=schemas.DATE, **dict.fromkeys(_COUNTS, schemas.LONG))
+
 
 def count_deliveries(reports: DataFrame) -> DataFrame:
     """Each report once, with its UTC ``report_day`` and the number of its ``deliveries``."""
@@ -39,21 +42,28 @@ def enrich_reports(reports: DataFrame, products: DataFrame, districts: DataFrame
     )
 
 
-def daily_validation(delivered: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
-    """Count reports and findings per UTC day of issue, from batches of :func:`count_deliveries`."""
+def daily_validation(
+    delivered: DataFrame, known: DataFrame, products: DataFrame, districts: DataFrame
+) -> DataFrame:
+    """What :func:`count_deliveries` adds to the counts of each UTC day of issue.
+
+    A report whose id is among the ``known`` ones counts only as delivered again.
+    """
     reports = (
         without_nan(delivered)
-        .groupBy(*schemas.REPORTS.names, "report_day")
-        .agg(F.sum("deliveries").alias("deliveries"))
+        .join(known.withColumn("is_known", F.lit(True)), "report_id", "left")
         .transform(with_listed_flag, products, "product_id", "product_listed")
         .transform(with_listed_flag, districts, "district_id", "district_listed")
     )
-    months_late = month_index("report_day") - month_index("month")
+    is_new = F.isnull("is_known")
+    findings = {
+        "n_negative": F.col("consumption") < 0,
+        "n_incomplete": null_cells(schemas.RECORDS.names) > 0,
+        "n_unlisted": ~F.col("product_listed") | ~F.col("district_listed"),
+        "n_overdue": month_index("report_day") - month_index("month") >= OVERDUE_MONTHS,
+    }
     return reports.groupBy("report_day").agg(
-        F.count("*").alias("n_reports"),
-        F.sum(F.col("deliveries") - 1).alias("n_redelivered"),
-        F.count_if(F.col("consumption") < 0).alias("n_negative"),
-        F.count_if(null_cells(schemas.RECORDS.names) > 0).alias("n_incomplete"),
-        F.count_if(~F.col("product_listed") | ~F.col("district_listed")).alias("n_unlisted"),
-        F.count_if(months_late >= OVERDUE_MONTHS).alias("n_overdue"),
+        F.count_if(is_new).alias("n_reports"),
+        (F.sum("deliveries") - F.count_if(is_new)).alias("n_redelivered"),
+        *(F.count_if(is_new & found).alias(name) for name, found in findings.items()),
     )

@@ -7,21 +7,13 @@ list only while its size is under ``spark.sql.autoBroadcastJoinThreshold`` and s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.sources.workspace import checkpointed
-
-MAX_BROADCAST_ROWS = 500_000
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size that Spark knows for ``table`` is within its broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """Count a narrow, materialised table; broadcast it if it is short, and shuffle it if not."""
-    return table.hint("broadcast" if table.count() <= MAX_BROADCAST_ROWS else "merge")
+    """Measure a materialised table as JSON; broadcast it if that is few bytes, else shuffle it."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return table.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -61,20 +53,9 @@ def matched_facts(
 
 
 def with_listed_flag(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``master`` lists the row's ``key``, or null if the key is null.
-
-    If the list is too long to broadcast, the ids that it lacks are worked out first. They are
-    usually few enough to broadcast instead, and then the rows need not be shuffled.
-    """
+    """Add ``flag``: whether ``master`` lists the row's ``key``, or null if the key is null."""
     listed = master.select(key, F.lit(True).alias(flag)).dropna().distinct()
-    if fits_broadcast(listed):
-        verdicts, of_other_ids = listed, False
-    else:
-        used = rows.select(key).dropna().distinct().join(listed, key, "left")
-        unlisted = used.where(F.isnull(flag)).fillna({flag: False})
-        verdicts, of_other_ids = broadcast_if_few(checkpointed(unlisted)), True
-    is_listed = F.when(F.isnotnull(key), F.coalesce(flag, F.lit(of_other_ids)))
-    return lookup(rows, verdicts, key).withColumn(flag, is_listed)
+    return lookup(rows, listed, key).withColumn(flag, F.when(F.isnotnull(key), F.isnotnull(flag)))
 
 
 def orphans(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklens.operators.joins import fits_broadcast, lookup
+from stocklens.operators.joins import lookup
 from stocklens.schemas import PAIR
 from stocklens.session import task_count
 from stocklens.sources.workspace import checkpointed
@@ -55,23 +55,22 @@ def sort_with_copies(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order, *rows.columns, F.spark_partition_id())
 
 
-def in_even_ranges(records: DataFrame, day: str) -> DataFrame:
+def in_even_ranges(records: DataFrame, day: str, counted: DataFrame | None = None) -> DataFrame:
     """Give every task an equal stretch of ``records`` along the date column ``day``.
 
     Each date gets its share of the tasks from a count, which reads one column where a sampled range
     partitioning would read them all. The counts are broadcast; the calendar bounds their number.
     Within a date, records are spread by pair, and copies by the task that they come from. A table
-    too small for any task to lag is just grouped by date.
+    with the same dates that is cheaper to read may be ``counted`` instead.
     """
-    if fits_broadcast(records):
-        return records.hint("rebalance", day)
+    counted = records if counted is None else counted
     tasks = task_count(records.sparkSession)
     earlier = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     everything = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     per_task = F.sum("count").over(everything) / tasks
     start = (F.zeroifnull(F.sum("count").over(earlier)) / per_task).alias("_start")
     width = (F.col("count") / per_task).alias("_width")
-    stretches = records.groupBy(day).count().select(day, start, width)
+    stretches = counted.groupBy(day).count().select(day, start, width)
 
     place = F.hash(*PAIR, F.spark_partition_id()) / 2.0**32 + 0.5
     task = F.least((F.col("_start") + place * F.col("_width")).cast("int"), F.lit(tasks - 1))

@@ -1,18 +1,16 @@
 """Data checks. They report what is wrong and neither drop nor repair a record."""
 
-import string
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens import schemas
 from stocklens.functions import stock
 from stocklens.functions.aggregates import total
+from stocklens.functions.dates import month_index
 from stocklens.operators.joins import lookup, orphans, with_listed_flag
 from stocklens.operators.months import by_calendar_month
-from stocklens.operators.records import without_nan
-from stocklens.schemas import RECORD_KEY
+from stocklens.operators.records import settled, without_nan
+from stocklens.schemas import PAIR, RECORD_KEY
 
 
 def null_cells(names: list[str]) -> Column:
@@ -26,45 +24,57 @@ def as_findings(counts: DataFrame) -> DataFrame:
     return findings.withColumn("passed", F.col("violations") == 0)
 
 
+def record_faults() -> dict[str, Column]:
+    """What a single record without NaN adds to the findings, apart from being a repeat."""
+    negative = F.when(F.col("consumption") < 0, 1).otherwise(0)
+    return {"negative_rows": negative, "missing_cells": null_cells(schemas.RECORDS.names)}
+
+
 def _findings_per_key(records: DataFrame) -> DataFrame:
-    return (
-        without_nan(records)
-        .groupBy(RECORD_KEY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("consumption") < 0).alias("negative_rows"),
-            F.sum(null_cells(schemas.RECORDS.names)).alias("missing_cells"),
-            (F.count("*") - 1).alias("duplicate_rows"),
-        )
-    )
+    faults = (F.sum(fault).alias(name) for name, fault in record_faults().items())
+    per_key = without_nan(records).groupBy(RECORD_KEY).agg(F.count("*").alias("n_rows"), *faults)
+    return per_key.withColumn("duplicate_rows", F.col("n_rows") - 1)
 
 
-def _missing_attributes(records: DataFrame, master: DataFrame, key: str) -> DataFrame:
-    """Per id, the attribute cells that its records would lack after joining ``master``."""
-    attributes = [name for name in master.columns if name != key]
-    gaps = without_nan(master).select(key, null_cells(attributes).alias("gaps")).dropna()
-    per_record = F.coalesce("gaps", F.lit(len(attributes)))
-    per_id = lookup(records.groupBy(key).count(), gaps, key)
-    return per_id.select((F.col("count") * per_record).alias("missing_cells"))
+def _attribute_gaps(master: DataFrame, key: str) -> DataFrame:
+    """How many of its attributes each listed id lacks."""
+    gaps = without_nan(master).select(F.lit(key), key, null_cells(master.drop(key).columns))
+    return gaps.toDF("id_column", "id", "gaps").dropna()
 
 
 def validation_report(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
-    """Count negative consumption, missing cells and repeated keys in the joined table.
+    """Count negative consumption, missing cells and repeated keys in the joined table."""
+    return findings_from_tallies(_findings_per_key(records), products, districts)
+
+
+def findings_from_tallies(
+    per_key: DataFrame, products: DataFrame, districts: DataFrame
+) -> DataFrame:
+    """:func:`validation_report` from each key's ``n_rows`` and sums of :func:`record_faults`.
 
-    The table is never built: missing attributes are counted once per id and multiplied by the
-    number of its records.
+    The joined table is never built. The keys are summed per product and per district in one pass,
+    and an id's missing attributes are multiplied by the number of its records.
     """
-    parts = [
-        _findings_per_key(records),
-        _missing_attributes(records, products, "product_id"),
-        _missing_attributes(records, districts, "district_id"),
-    ]
-    findings = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    own = {"negative_rows": F.col("negative_rows"), "missing_cells": F.col("missing_cells")}
+    sums = own | {"n_rows": F.col("n_rows"), "duplicate_rows": F.col("n_rows") - 1}
+    per_id = (
+        per_key.unpivot([*own, "n_rows"], PAIR, "id_column", "id")
+        .groupBy("id_column", "id")
+        .agg(*(F.sum(amount).alias(name) for name, amount in sums.items()))
+    )
+    gaps = _attribute_gaps(products, "product_id").union(_attribute_gaps(districts, "district_id"))
+    is_product = F.col("id_column") == "product_id"
+    n_attributes = F.when(is_product, len(products.columns)).otherwise(len(districts.columns)) - 1
+    missing_attributes = total(F.col("n_rows") * F.coalesce("gaps", n_attributes))
+
+    def once(name: str) -> Column:
+        return total(F.when(is_product, F.col(name)))
+
     return as_findings(
-        findings.agg(
-            total("negative_rows").alias("negative_consumption"),
-            total("missing_cells").alias("missing_cells"),
-            total("duplicate_rows").alias("duplicate_keys"),
+        lookup(per_id, gaps, ["id_column", "id"]).agg(
+            once("negative_rows").alias("negative_consumption"),
+            (once("missing_cells") + missing_attributes).alias("missing_cells"),
+            once("duplicate_rows").alias("duplicate_keys"),
         )
     )
 
@@ -108,12 +118,17 @@ def orphan_rows(records: DataFrame, products: DataFrame, districts: DataFrame) -
     return without_nan(of_products.union(missing_from("districts", districts, "district_id")))
 
 
+def folded_id(key: str) -> Column:
+    """An id without the differences that typing makes: case and outer spaces."""
+    return F.lower(F.trim(key))
+
+
 def unlisted_id_matches(records: DataFrame, master: DataFrame, key: str) -> DataFrame:
     """Each unlisted id with its weight, and the listed id that was probably meant.
 
     That is the one which differs only in case or outer spaces, provided there is just one.
     """
-    folded = F.translate(F.trim(key), string.ascii_lowercase, string.ascii_uppercase)
+    folded = folded_id(key)
     only_one = F.when(F.count("*") == 1, F.min(key)).alias("probably_means")
     candidates = master.groupBy(folded.alias("folded")).agg(only_one)
     unlisted = (
@@ -187,3 +202,18 @@ def dataset_profile(records: DataFrame, products: DataFrame, districts: DataFram
         districts.agg(F.count("*")).scalar().alias("n_districts"),
         "*",
     )
+
+
+def opening_stock_breaks(records: DataFrame) -> DataFrame:
+    """The settled records that do not open with their pair's closing stock of the month before.
+
+    A negative ``difference`` is stock that vanished between the two reports.
+    """
+    month_before = Window.partitionBy(PAIR).orderBy(month_index("month")).rangeBetween(-1, -1)
+    previous = F.max("stock_end").over(month_before).alias("previous_stock_end")
+    return (
+        settled(records)
+        .select(*RECORD_KEY, "stock_beginning", previous)
+        .withColumn("difference", F.col("stock_beginning") - F.col("previous_stock_end"))
+        .where(F.col("difference") != 0)
+    )

@@ -1,10 +1,12 @@
 """Typing, enriching and settling stock records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from stocklens import schemas
 from stocklens.functions import csv_text, stock
+from stocklens.functions.dates import utc_date
 from stocklens.operators.joins import with_districts, with_products
 from stocklens.operators.months import by_calendar_month
 from stocklens.schemas import QUANTITIES, RECORD_KEY
@@ -19,23 +21,34 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats})
 
 
+def _from_text(name: str, kind: DataType) -> Column:
+    text = F.col(name)
+    value = csv_text.parse_value(text, kind)
+    if kind != schemas.DATE:
+        value = F.coalesce(value, text.try_cast(kind))
+    unreadable = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text))
+    return F.when(~text.isin(*csv_text.MISSING_MARKERS), F.coalesce(value, unreadable))
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give ``rows`` the declared columns and types of the input table named ``table``.
 
     An omitted quantity or stockout column becomes 0 and any other omitted column null. Nulls that
-    were sent stay null. A stockout flag may come as a boolean or as a number, and any value as the
-    text that a CSV upload would hold.
+    were sent stay null. A stockout flag may come as a boolean or as a number, a date as a timestamp
+    (read in UTC), and any value as the text that a CSV upload would hold. Unreadable text fails.
     """
-    sent = dict(rows.dtypes)
+    declared = schemas.INPUT_TABLES[table]
+    sent = {name: kind for name, kind in rows.dtypes if name in declared.names}
     columns = []
-    for field in schemas.INPUT_TABLES[table]:
+    for field in declared:
         name, kind = field.name, field.dataType
         value = F.col(name) if name in sent else F.lit(OMITTED_DEFAULTS.get(name))
         if sent.get(name) == "string" and kind in csv_text.NON_TEXT_TYPES:
-            parsed = F.coalesce(csv_text.parse_value(value, kind), value.cast(kind))
-            value = F.when(~value.isin(*csv_text.MISSING_MARKERS), parsed)
+            value = _from_text(name, kind)
+        elif sent.get(name) == "timestamp" and kind == schemas.DATE:
+            value = utc_date(value)
         columns.append(value.cast(kind).alias(name))
-    return without_nan(rows).select(columns)
+    return without_nan(rows.select(*sent)).select(columns)
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:

@@ -7,34 +7,38 @@ from stocklens import schemas
 from stocklens.functions.aggregates import total
 from stocklens.functions.dates import month_bit, month_from_index, month_indexes
 from stocklens.operators import tallies
-from stocklens.operators.joins import lookup, matched_facts, with_districts, with_products
+from stocklens.operators.joins import lookup, matched_facts, with_districts
 from stocklens.operators.months import by_calendar_month
-from stocklens.schemas import PAIR, RECORD_KEY
+from stocklens.schemas import PAIR
 
 PRODUCT_LABELS = ["product_name", "category", "criticality"]
 DIMENSIONS = ["district_name", "category", "month"]
 
 
-def district_month_figures(records: DataFrame, products: DataFrame) -> DataFrame:
-    """KPIs per district id and month value. Unlisted products count, without a value."""
-    per_key = tallies.tally(records.dropna(subset=["district_id", "month"]), *RECORD_KEY)
-    return (
-        tallies.priced(with_products(per_key, products))
-        .groupBy("district_id", "month")
-        .agg(
-            total("units").alias("total_consumption"),
-            total("value").alias("total_value"),
-            tallies.mean_fill_rate().alias("avg_fill_rate"),
-            total("flag_sum").alias("stockout_count"),
-            tallies.stockout_rate().alias("stockout_rate"),
-            F.count("product_id").alias("n_products"),
-        )
+def district_month_figures(priced: DataFrame, n_products: Column) -> DataFrame:
+    """KPIs per district id and month value from priced tallies, given how to count products."""
+    return priced.groupBy("district_id", "month").agg(
+        total("units").alias("total_consumption"),
+        total("value").alias("total_value"),
+        tallies.mean_fill_rate().alias("avg_fill_rate"),
+        total("flag_sum").alias("stockout_count"),
+        tallies.stockout_rate().alias("stockout_rate"),
+        n_products.alias("n_products"),
     )
 
 
 def district_monthly(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
     """KPIs per month for every listed district whose attributes are all known."""
-    figures = district_month_figures(records, products)
+    return districts_from_tallies(tallies.tally_by_product(records), products, districts)
+
+
+def districts_from_tallies(
+    per_key: DataFrame, products: DataFrame, districts: DataFrame
+) -> DataFrame:
+    """:func:`district_monthly` from one tally per key. Unlisted products count, without a value."""
+    dated = per_key.dropna(subset="month")
+    priced = tallies.priced(dated.join(products, "product_id", "left"))
+    figures = district_month_figures(priced, n_products=F.count("product_id"))
     described = with_districts(figures, districts.dropna(), "inner")
     return described.select(schemas.MARTS["district_monthly"].names)
 
@@ -44,7 +48,13 @@ def product_monthly(records: DataFrame, products: DataFrame, **more: Column) ->
 
     ``more`` names further aggregates of the records, which become the last columns.
     """
-    per_month = tallies.tally(records.dropna(subset="month"), "product_id", "month", **more)
+    per_month = tallies.tally(records, "product_id", "month", **more)
+    return products_from_tallies(per_month, products, *more)
+
+
+def products_from_tallies(per_month: DataFrame, products: DataFrame, *more: str) -> DataFrame:
+    """:func:`product_monthly` from one tally per product and month."""
+    per_month = per_month.dropna(subset="month")
     described = per_month.join(products.dropna(subset=PRODUCT_LABELS), "product_id")
     return tallies.priced(described).select(
         "product_id",
@@ -105,3 +115,38 @@ def kpi_cube(records: DataFrame, products: DataFrame, districts: DataFrame) -> D
     )
     cube = lookup(figures, _product_counts(records, products, districts), DIMENSIONS)
     return cube.select(*DIMENSIONS, "n_rows", "n_products", "kpis.*")
+
+
+def per_capita_demand(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
+    """Consumption per inhabitant by category and inhabited district, against the national rate.
+
+    A district that reports nothing of a category has a row for it too, with ``n_records`` 0. So
+    each category unfolds the district list, after the records have been reduced to those cells.
+    """
+    inhabited = districts.where(F.col("pop") > 0).withColumnRenamed("name", "district_name")
+    places = inhabited.agg(F.collect_list(F.struct("district_id", "district_name", "pop"))).scalar()
+    figures = F.struct(F.sum("n_rows").alias("n_rows"), total("units").alias("units"))
+    own = F.try_element_at("by_district", "district_id")
+    per_capita = F.zeroifnull(own["units"]) / F.col("pop")
+    return (
+        matched_facts(tallies.tally(records, *PAIR), products.dropna(subset="category"), inhabited)
+        .groupBy("category", "district_id")
+        .agg(figures.alias("figures"))
+        .groupBy("category")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("district_id", "figures"))),
+            F.sum("figures.units"),
+        )
+        .toDF("category", "by_district", "units")
+        .withColumn("national", F.col("units") / inhabited.agg(F.sum("pop")).scalar())
+        .withColumn("places", places)
+        .select("category", "by_district", "national", F.inline("places"))
+        .select(
+            *("district_id", "district_name", "category", "pop"),
+            F.zeroifnull(own["n_rows"]).alias("n_records"),
+            F.zeroifnull(own["units"]).alias("total_consumption"),
+            per_capita.alias("per_capita"),
+            F.col("national").alias("national_per_capita"),
+            F.try_divide(per_capita, "national").alias("ratio_to_national"),
+        )
+    )

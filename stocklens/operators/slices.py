@@ -1,6 +1,7 @@
 """What a dashboard shows for one filter of district names, categories and months."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,16 @@ from stocklens.operators import tallies
 DEFAULT_DISTRICT_COUNT = 5
 
 
+@dataclass(frozen=True)
+class Slice:
+    """A dashboard filter. Without ``district_names`` it takes the districts of the opening view."""
+
+    district_names: Sequence[str] | None = None
+    categories: Sequence[str] = ("Antiparasitaire", "Anti-infectieux")
+    start: date = date(2024, 1, 1)
+    end: date | None = date(2024, 12, 1)
+
+
 def in_use(master: DataFrame, records: DataFrame, key: str) -> DataFrame:
     """The rows of a master list that at least one record refers to."""
     return master.join(records.select(key).distinct(), key, "left_semi")
@@ -96,12 +107,14 @@ def slice_by_category(sliced: DataFrame) -> DataFrame:
 
 
 def dashboard_overview(enriched: DataFrame) -> DataFrame:
-    """The opening view: month, district and category panels over the default districts.
-
-    The slice is scanned once, into cells from which all three panels are summed.
-    """
+    """The opening view: the :func:`slice_panels` of the default districts."""
     chosen = F.col("name").isin(default_district_names(enriched)) & F.isnotnull("month")
-    cells = tallies.tally(enriched.where(chosen), "month", "name", "category")
+    return slice_panels(enriched.where(chosen))
+
+
+def slice_panels(sliced: DataFrame) -> DataFrame:
+    """A slice's month, district and category panels, summed from the cells of a single scan."""
+    cells = tallies.tally(sliced, "month", "name", "category")
     panels = {"month": F.col("month").cast("string"), "district": F.col("name")}
     panel_value = F.sum("total_value").over(Window.partitionBy("panel"))
     return (

@@ -10,9 +10,32 @@ from pyspark.sql import functions as F
 
 from stocklens.functions import stock
 from stocklens.functions.aggregates import total
+from stocklens.schemas import RECORD_KEY
 
 PRICED_FIGURES = ("n_rows", "units", "value", "fill_sum", "fill_count", "flag_sum", "flag_count")
 
+# A product is hot from about this many records, judged by a sample of this share of them.
+HOT_PRODUCT_RECORDS = 100_000
+SAMPLED_SHARE = 0.002
+MAX_HOT_PRODUCTS = 1000
+
+
+def _record_figures(records: DataFrame) -> dict[str, Column]:
+    """What a single record adds to a tally."""
+    fill = stock.record_fill_rate()
+    figures = {
+        "n_rows": F.lit(1),
+        "units": F.col("consumption"),
+        "fill_sum": fill,
+        "fill_count": fill.isNotNull().cast("int"),
+        "flag_sum": F.col("stockout"),
+        "flag_count": F.isnotnull("stockout").cast("int"),
+        "rows_out": F.col("stockout").eqNullSafe(1).cast("int"),
+    }
+    if "unit_cost_fcfa" in records.columns:
+        figures["value"] = stock.consumption_value(F.col("consumption"), F.col("unit_cost_fcfa"))
+    return figures
+
 
 def tally(records: DataFrame, *keys: Column | str, **more: Column) -> DataFrame:
     """Reduce ``records`` to one row of sums and counts per distinct ``keys``.
@@ -20,21 +43,31 @@ def tally(records: DataFrame, *keys: Column | str, **more: Column) -> DataFrame:
     Records that already carry their ``unit_cost_fcfa`` give priced tallies. ``more`` names further
     aggregates to take in the same pass.
     """
-    fill = stock.record_fill_rate()
-    figures = [
-        F.count("*").alias("n_rows"),
-        F.sum("consumption").alias("units"),
-        F.sum(fill).alias("fill_sum"),
-        F.count(fill).alias("fill_count"),
-        F.sum("stockout").alias("flag_sum"),
-        F.count("stockout").alias("flag_count"),
-        F.count_if(F.col("stockout") == 1).alias("rows_out"),
-        *(aggregate.alias(name) for name, aggregate in more.items()),
-    ]
-    if "unit_cost_fcfa" in records.columns:
-        value = stock.consumption_value(F.col("consumption"), F.col("unit_cost_fcfa"))
-        figures.append(F.sum(value).alias("value"))
-    return records.groupBy(*keys).agg(*figures)
+    sums = {name: F.sum(figure) for name, figure in _record_figures(records).items()} | more
+    return records.groupBy(*keys).agg(*(column.alias(name) for name, column in sums.items()))
+
+
+def roll_up(tallies: DataFrame, *keys: str) -> DataFrame:
+    """Add up tallies by some parts of the record key."""
+    figures = tallies.drop(*RECORD_KEY).columns
+    return tallies.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
+
+
+def tally_by_product(records: DataFrame, **more: Column) -> DataFrame:
+    """One tally per record key, from a single shuffle that a join to the products can reuse.
+
+    Keys are nearly unique, so combining records before that shuffle would save nothing, except for
+    a hot product. Those, the null id included, are reduced to their keys on the way. The sample
+    that finds them decides nothing but this route. ``more`` names further amounts to add up.
+    """
+    figures = _record_figures(records) | more
+    rows = records.select(*RECORD_KEY, *(figure.alias(name) for name, figure in figures.items()))
+    sampled = records.select("product_id").sample(SAMPLED_SHARE, 0).groupBy("product_id").count()
+    frequent = sampled.where(F.col("count") >= HOT_PRODUCT_RECORDS * SAMPLED_SHARE)
+    if hot := [row[0] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_PRODUCTS)]:
+        is_hot = F.isnull("product_id") | F.col("product_id").isin(hot).eqNullSafe(True)
+        rows = rows.where(~is_hot).union(roll_up(rows.where(is_hot), *RECORD_KEY))
+    return roll_up(rows.repartition("product_id"), *RECORD_KEY)
 
 
 def priced(tallies: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,11 @@ from pyspark.sql import functions as F
 
 from stocklens import schemas
 from stocklens.forecasting.backtest import forecast_results
-from stocklens.operators import alerts, kpis, quality, rollups
-from stocklens.operators.joins import fits_broadcast
+from stocklens.operators import alerts, kpis, quality, rollups, tallies
 from stocklens.operators.months import fetch_greatest_month
 from stocklens.operators.ordering import in_even_ranges
-from stocklens.operators.records import enrich
-from stocklens.session import run_together
+from stocklens.operators.records import enrich, without_nan
+from stocklens.session import cached, run_together
 from stocklens.sources.marts import Marts
 from stocklens.sources.raw import RawFiles
 
@@ -35,8 +35,7 @@ def profile_raw_files(raw: RawFiles) -> DataFrame:
     return profile("csv").union(profile("parquet"))
 
 
-def _log_findings(records: DataFrame, products: DataFrame, districts: DataFrame) -> dict[str, int]:
-    report = quality.validation_report(records, products, districts)
+def _log_findings(report: DataFrame) -> dict[str, int]:
     findings = {row["check_name"]: row["violations"] for row in report.collect()}
     log.log(logging.WARNING if any(findings.values()) else logging.INFO, "validation: %s", findings)
     return findings
@@ -47,44 +46,65 @@ def _write_together(marts: Marts, tables: dict[str, DataFrame], only: Collection
     run_together(marts.spark, *writes)
 
 
-def _rollups(records: DataFrame, products: DataFrame, districts: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "district_monthly": rollups.district_monthly(records, products, districts),
-        "product_monthly": rollups.product_monthly(records, products),
+def _rollups(per_key: DataFrame, products: DataFrame, districts: DataFrame) -> dict[str, DataFrame]:
+    per_month = tallies.roll_up(per_key, "product_id", "month")
+    tables = {
+        "district_monthly": rollups.districts_from_tallies(per_key, products, districts),
+        "product_monthly": rollups.products_from_tallies(per_month, products),
     }
+    return {name: rows.hint("rebalance", "month") for name, rows in tables.items()}
+
+
+def _enriched_by_month(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
+    return in_even_ranges(enrich(records, products, districts), "month", counted=records)
 
 
 def store_enriched(
     records: DataFrame, products: DataFrame, districts: DataFrame, marts: Marts
 ) -> None:
-    """Store the enriched mart, gathered by month. A large month is split across tasks.
+    """Store the enriched mart, gathered by month. A large month is split across tasks."""
+    marts.write("enriched", _enriched_by_month(records, products, districts))
 
-    Broadcast joins leave rows where they are, so small master lists are joined after the shuffle,
-    which then carries 9 columns instead of 25.
-    """
-    if fits_broadcast(products) and fits_broadcast(districts):
-        enriched = enrich(in_even_ranges(records, "month"), products, districts)
-    else:
-        enriched = enrich(records, products, districts).hint("rebalance", "month")
-    marts.write("enriched", enriched)
+
+def store_rollups(
+    records: DataFrame,
+    products: DataFrame,
+    districts: DataFrame,
+    marts: Marts,
+    only: Collection[str] = ROLLUPS,
+) -> None:
+    """Store one or both monthly rollups."""
+    _write_together(marts, _rollups(tallies.tally_by_product(records), products, districts), only)
 
 
 def clean(
-    records: DataFrame, products: DataFrame, districts: DataFrame, marts: Marts
+    records: DataFrame,
+    products: DataFrame,
+    districts: DataFrame,
+    marts: Marts,
+    some_months: bool = False,
 ) -> dict[str, int]:
     """Store the enriched records and both monthly rollups.
 
-    The validation findings are logged and returned. They neither stop the stage nor drop a row.
+    The rollups and the checks share one tally per record key. The findings are logged and returned;
+    they neither stop the stage nor drop a row. With ``some_months``, the records are all those of
+    some months, and the marts' other months stay as they are.
     """
-    star = (records, products, districts)
     marts.mark_all_outdated()
-    *_, findings = run_together(
-        marts.spark,
-        lambda: store_enriched(*star, marts),
-        lambda: _write_together(marts, _rollups(*star), ROLLUPS),
-        lambda: _log_findings(*star),
-    )
-    return findings
+    write = marts.restate if some_months else marts.write
+
+    def summarise() -> dict[str, int]:
+        per_key = tallies.tally_by_product(without_nan(records), **quality.record_faults())
+        with cached(per_key):
+            tables = _rollups(per_key, products, districts)
+            report = quality.findings_from_tallies(per_key, products, districts)
+            writes = (partial(write, name, rows) for name, rows in tables.items())
+            return run_together(marts.spark, partial(_log_findings, report), *writes)[0]
+
+    def store_records() -> None:
+        write("enriched", _enriched_by_month(records, products, districts))
+
+    return run_together(marts.spark, summarise, store_records)[0]
 
 
 def restore_rollups(marts: Marts, only: Collection[str] = ROLLUPS) -> None:
@@ -93,13 +113,15 @@ def restore_rollups(marts: Marts, only: Collection[str] = ROLLUPS) -> None:
     records = enriched.select(schemas.RECORDS.names)
     products = enriched.select(schemas.PRODUCTS.names).distinct()
     districts = enriched.select(schemas.DISTRICTS.names).distinct()
-    _write_together(marts, _rollups(records, products, districts), only)
+    store_rollups(records, products, districts, marts, only)
 
 
-def compute_kpis(marts: Marts, only: Collection[str] = KPI_MARTS) -> None:
+def compute_kpis(
+    marts: Marts, only: Collection[str] = KPI_MARTS, latest: date | None = None
+) -> None:
     """Store the latest month's national KPIs and their breakdown by category."""
     enriched = marts.read("enriched")
-    latest = fetch_greatest_month(enriched)
+    latest = latest or fetch_greatest_month(enriched)
     tables = {
         "global_kpis": kpis.global_kpis(enriched, as_of=latest),
         "category_kpis": kpis.category_kpis(enriched, as_of=latest),
@@ -112,9 +134,10 @@ def forecast(marts: Marts) -> None:
     marts.write("forecast_results", forecast_results(marts.read("product_monthly")))
 
 
-def raise_alerts(marts: Marts) -> dict[str, int]:
+def raise_alerts(marts: Marts, latest: date | None = None) -> dict[str, int]:
     """Store the latest month's alerts, the most urgent first; log and return their counts."""
-    marts.write("alerts", alerts.most_urgent_first(alerts.alerts(marts.read("enriched"))))
+    raised = alerts.alerts(marts.read("enriched"), as_of=latest)
+    marts.write("alerts", alerts.most_urgent_first(raised))
     counts = alerts.alert_counts(marts.read("alerts")).first().asDict()
     log.info("alerts: %s", counts)
     return counts

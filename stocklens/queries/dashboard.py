@@ -1,28 +1,14 @@
 """The data behind a dashboard: filter choices, one filter's panels, and all saved filters'."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.operators import rollups, selections, slices
 from stocklens.operators.joins import with_districts
 from stocklens.operators.records import enrich
+from stocklens.operators.slices import Slice
 from stocklens.sources.inputs import Inputs
 
-
-@dataclass(frozen=True)
-class Slice:
-    """A dashboard filter. Without ``district_names`` it takes the districts of the opening view."""
-
-    district_names: Sequence[str] | None = None
-    categories: Sequence[str] = ("Antiparasitaire", "Anti-infectieux")
-    start: date = date(2024, 1, 1)
-    end: date | None = date(2024, 12, 1)
-
-
 DEFAULT_SLICE = Slice()
 
 

@@ -113,3 +113,8 @@ def approx_category_preview(spark: SparkSession, data_dir: str, fraction: float
     data = Inputs(spark, data_dir)
     sample = estimates.sample_stored_rows(data.records, fraction)
     return estimates.category_preview(sample, data.products)
+
+
+def per_capita_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption per inhabitant by district and category, against the national rate."""
+    return rollups.per_capita_demand(*Inputs(spark, data_dir).star)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens import schemas
-from stocklens.operators import corrections, quality, uploads
+from stocklens.operators import catalogue, corrections, prices, quality, uploads
 from stocklens.operators.months import by_calendar_month, fetch_greatest_month
 from stocklens.operators.records import OMITTED_DEFAULTS
 from stocklens.plans import loads, merges
 from stocklens.sources.formats import stored
 from stocklens.sources.inputs import Inputs
+from stocklens.sources.merged import catalogue_table
 from stocklens.sources.partitioned import PartitionedTable, RecordTable
 from stocklens.sources.workspace import output_folder
 
@@ -87,19 +88,44 @@ def upsert_consumption_reports(
 def upsert_product_master(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply uploaded changes and new products to the master list, under its constraints."""
-    data, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    return loads.update_catalogue(data.products, data.read("product_files"), f"{folder}/catalogue")
+    """Apply uploaded changes and new products to the stored master list, under its constraints."""
+    data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/catalogue"
+    table = catalogue_table(spark, f"{folder}/products")
+    loads.update_catalogue(table, data.read("product_files"), f"{folder}/quarantine", data.products)
+    return catalogue.with_status(table.read(), data.products)
+
+
+def value_at_historic_prices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep each product's price history, and value the reports at the prices then and now."""
+    data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/price_history"
+    periods = loads.update_price_history(data.products, data.read("product_files"), folder)
+    return prices.value_reports(data.reports, periods)
+
+
+def repair_stock_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Mend ids, dates, copies and balances, log every change and quarantine what is beyond help."""
+    folder = f"{output_folder(spark, out_dir)}/repairs"
+    return loads.repair_records(*Inputs(spark, data_dir).star, folder)
 
 
 def refresh_product_monthly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored product-by-month mart from the reports, storing it first if need be."""
+    """Update the stored product-by-month mart from the reports, storing it first if need be.
+
+    The merged records are kept beside the mart, so each delivery builds on the earlier ones.
+    """
     data, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
     mart = PartitionedTable(spark, f"{folder}/current_product_monthly", merges.REFRESHABLE_MART)
-    mart.create_if_missing(merges.refreshable_rows(data.records, data.products))
-    merges.refresh_product_monthly(mart, data.records, data.reports, data.products)
+    records = RecordTable(spark, f"{mart.path}_records", schemas.MERGED_RECORDS)
+    records.create_if_missing(corrections.mergeable(data.records))
+    mart.create_if_missing(merges.refreshable_rows(records.read(), data.products))
+    months = merges.upsert_reports(records, data.reports, f"{folder}/quarantined_reports")
+    merges.refresh_product_monthly(mart, records.read(months), data.reports, data.products)
     return mart.read()
 
 

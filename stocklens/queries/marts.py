@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.forecasting.backtest import best_model_first
-from stocklens.operators import alerts, rollups, slices
-from stocklens.plans import build, exports, stages
+from stocklens.operators import alerts, slices
+from stocklens.operators.months import fetch_greatest_month
+from stocklens.operators.slices import Slice
+from stocklens.plans import build, deliveries, exports, stages
+from stocklens.plans.dashboard import dashboard_parts
 from stocklens.schemas import MARTS
+from stocklens.sources import files
 from stocklens.sources import marts as stored_marts
 from stocklens.sources.inputs import Inputs
 from stocklens.sources.marts import Marts, mart_sizes
@@ -15,11 +19,11 @@ from stocklens.sources.workspace import output_folder
 
 
 def _with_enriched(spark: SparkSession, data_dir: str, out_dir: str | None) -> Marts:
-    """The marts in ``out_dir``, after building ``enriched`` if it is not there yet."""
+    """The marts in ``out_dir``, after building ``enriched`` unless it is current."""
     marts = Marts(spark, output_folder(spark, out_dir))
-    if not marts.is_stored("enriched"):
+    if not marts.is_current("enriched"):
         marts.mark_all_outdated()
-        stages.store_enriched(*Inputs(spark, data_dir).star, marts)
+        stages.store_enriched(*build.restart_tables(Inputs(spark, data_dir), marts), marts)
     return marts
 
 
@@ -39,6 +43,19 @@ def clean_and_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return marts.read("enriched")
 
 
+def clean_raw_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean a folder of loosely typed raw files into the enriched mart and both monthly rollups.
+
+    It holds products.csv, districts.csv and consumption_monthly.parquet, which are only read. The
+    months are read first, so that an unreadable one stops the job before it replaces any mart.
+    """
+    records, products, districts = RawFiles(spark, data_dir).conformed()
+    fetch_greatest_month(records)
+    marts = Marts(spark, output_folder(spark, out_dir))
+    stages.clean(records, products, districts, marts)
+    return marts.read("enriched")
+
+
 def compute_global_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -53,8 +70,11 @@ def forecast_top_products(
 ) -> DataFrame:
     """Store the backtest of a boosted model for each of the 20 most consumed products."""
     inputs, marts = Inputs(spark, data_dir), Marts(spark, output_folder(spark, out_dir))
-    if not marts.is_stored("product_monthly"):
-        marts.write("product_monthly", rollups.product_monthly(inputs.records, inputs.products))
+    if not marts.is_current("product_monthly"):
+        if marts.is_current("enriched"):
+            stages.restore_rollups(marts, ["product_monthly"])
+        else:
+            stages.store_rollups(*build.restart_tables(inputs, marts), marts, ["product_monthly"])
     stages.forecast(marts)
     return best_model_first(marts.read("forecast_results"))
 
@@ -85,17 +105,31 @@ def build_missing_marts(
     return sizes.withColumn("was_built", F.col("mart").isin(built))
 
 
-def load_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Make the marts queryable by name in SQL and list them; a missing mart reads as empty.
+def update_all_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge a delivery of reports and catalogue uploads into all marts; returns control totals.
 
-    If the folder holds no mart at all, the cleaning stage runs first.
+    The data folder needs the districts and either or both kinds of delivery. Its records and
+    products are read only by the first run on ``out_dir``.
     """
-    marts = Marts(spark, output_folder(spark, out_dir))
-    if not any(map(marts.is_stored, MARTS)):
-        stages.clean(*Inputs(spark, data_dir).star, marts)
-    stored_marts.load_marts(spark, marts.root)
-    is_stored = F.col("mart").isin(list(filter(marts.is_stored, MARTS))).alias("is_stored")
+    inputs, marts = Inputs(spark, data_dir), Marts(spark, output_folder(spark, out_dir))
+    deliveries.begin_deliveries(inputs, marts)
+    reports, product_files = (
+        inputs.read(table) if files.exists(spark, inputs.path(table)) else None
+        for table in ("consumption_reports", "product_files")
+    )
+    deliveries.deliver(marts, inputs.districts, reports, product_files)
+    return stored_marts.mart_totals(marts)
+
+
+def load_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the marts of a folder queryable by name in SQL and list them, writing nothing.
+
+    A missing or outdated mart reads as empty, and a folder without any current mart is an error.
+    """
+    stored_marts.load_marts(spark, data_dir)
+    current = list(filter(Marts(spark, data_dir).is_current, MARTS))
     sizes = mart_sizes({name: spark.table(name) for name in MARTS})
+    is_stored = F.col("mart").isin(current).alias("is_stored")
     return sizes.select("mart", is_stored, "n_rows", "n_columns")
 
 
@@ -110,3 +144,26 @@ def product_risk_report(
 def dashboard_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The dashboard's three opening panels, answered from the stored enriched mart."""
     return slices.dashboard_overview(_with_enriched(spark, data_dir, out_dir).read("enriched"))
+
+
+def dashboard_from_marts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    chosen: Slice = Slice(),
+    level: str | None = None,
+    part: str = "panels",
+) -> DataFrame:
+    """A whole dashboard for chosen districts, categories, dates and risk level, from the marts.
+
+    The marts are built first only if there is no current enriched mart. Besides the panels there
+    are the parts kpis, forecasts, forecast_summary, alert_counts and critical_alerts. One is
+    returned, and each is also a view named dashboard_<part>.
+    """
+    marts = Marts(spark, output_folder(spark, out_dir))
+    if not marts.is_current("enriched"):
+        build.build_marts(Inputs(spark, data_dir), marts, if_missing=True)
+    parts = dashboard_parts(marts, chosen, level)
+    for name, rows in parts.items():
+        rows.createOrReplaceTempView(f"dashboard_{name}")
+    return parts[part]

@@ -59,3 +59,8 @@ def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of its usual products each district reported each month; silence hides stockouts."""
     data = Inputs(spark, data_dir)
     return panel.reporting_completeness(data.records, data.districts)
+
+
+def opening_stock_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records whose opening stock is not their pair's closing stock of the month before."""
+    return quality.opening_stock_breaks(Inputs(spark, data_dir).records)

@@ -5,6 +5,7 @@ are put in front of the statements that use them.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 
@@ -22,14 +23,20 @@ def _steps_behind(text: str, shared: dict[str, str]) -> dict[str, str]:
     return steps
 
 
+@cache
+def _shared_steps() -> dict[str, str]:
+    return _texts(files(__name__) / "shared")
+
+
+def with_shared_steps(text: str) -> str:
+    """Make a statement self-contained by putting the shared steps that it reads in front."""
+    needed = _steps_behind(text, _shared_steps())
+    if not needed:
+        return text
+    rest = f",{text.removeprefix('WITH')}" if text.startswith("WITH") else f"\n{text}"
+    return "WITH " + ",\n".join(f"{name} AS (\n{body}\n)" for name, body in needed.items()) + rest
+
+
 def statements() -> dict[str, str]:
     """A self-contained statement per query name, over views named like the input tables."""
-    shared = _texts(files(__name__) / "shared")
-    complete = {}
-    for query, text in _texts(files(__name__)).items():
-        steps = [f"{name} AS (\n{body}\n)" for name, body in _steps_behind(text, shared).items()]
-        if steps:
-            rest = f",{text.removeprefix('WITH')}" if text.startswith("WITH") else f"\n{text}"
-            text = "WITH " + ",\n".join(steps) + rest
-        complete[query] = text
-    return complete
+    return {query: with_shared_steps(text) for query, text in _texts(files(__name__)).items()}

@@ -1,70 +1,87 @@
-"""Backfills: each runs a streaming job over an archived table and returns what it stored.
+"""Streaming jobs that catch up with a growing table and return what they have stored.
 
-Given the ``out_dir`` of a stopped run, a backfill carries on from that run's saved progress.
+The table is followed where it lies, or in ``inbox`` if that is given, at most ``files_per_batch``
+files at a time. It grows by new files; a file is read once. Given the ``out_dir`` of an earlier
+run, a job carries on from that run's saved progress.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stocklens.schemas import INPUT_TABLES
 from stocklens.sources.inputs import Inputs
 from stocklens.sources.workspace import output_folder
 from stocklens.streaming import reports, stockouts, uploads
-from stocklens.streaming.backfill import replay
-from stocklens.streaming.job import StreamJob
+from stocklens.streaming.job import MAX_FILES_PER_BATCH, read_inbox
+
 
+@dataclass(frozen=True)
+class Feed:
+    """Where a job's files arrive, if not in the data folder, and how many make a batch."""
 
-def _backfill(job: StreamJob, data: Inputs, table: str = "consumption_reports") -> DataFrame:
-    return job.catch_up(replay(data, table, f"{job.folder}/inbox"))
+    inbox: str | None = None
+    files_per_batch: int = MAX_FILES_PER_BATCH
+
+    def of(self, data: Inputs, table: str = "consumption_reports") -> DataFrame:
+        path = self.inbox or data.path(table)
+        return read_inbox(data.spark, path, INPUT_TABLES[table], self.files_per_batch)
 
 
 def stream_enrich_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Enrich reports as they arrive and append each exactly once."""
     data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/enrich_stream"
-    return _backfill(reports.EnrichedReports(spark, folder, data.products, data.districts), data)
+    job = reports.EnrichedReports(spark, folder, data.products, data.districts)
+    return job.catch_up(feed.of(data))
 
 
 def stream_upsert_consumption(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep a current table of records, with corrections replacing earlier figures."""
     data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/upsert_stream"
-    return _backfill(reports.CurrentRecords(spark, folder), data)
+    return reports.CurrentRecords(spark, folder).catch_up(feed.of(data))
 
 
 def stream_district_monthly(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep each district's monthly KPIs current, taking back figures that a correction replaces."""
     data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/district_stream"
-    return _backfill(reports.DistrictFigures(spark, folder, data.products, data.districts), data)
+    job = reports.DistrictFigures(spark, folder, data.products, data.districts)
+    return job.catch_up(feed.of(data))
 
 
 def stream_daily_validation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Run the data checks on arriving reports and count the findings per day."""
     data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/validation_stream"
-    return _backfill(reports.DailyValidation(spark, folder, data.products, data.districts), data)
+    job = reports.DailyValidation(spark, folder, data.products, data.districts)
+    return job.catch_up(feed.of(data))
 
 
 def stream_stockout_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Raise and clear alerts as reports arrive, keeping the list of open alerts current."""
     data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/alert_stream"
-    return _backfill(stockouts.OpenAlerts(spark, folder, data.products), data)
+    return stockouts.OpenAlerts(spark, folder, data.products).catch_up(feed.of(data))
 
 
 def stream_open_stockouts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Track which pairs are still out of stock, and for how many months running."""
     data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/stockout_stream"
-    return _backfill(stockouts.OpenStockouts(spark, folder), data)
+    return stockouts.OpenStockouts(spark, folder).catch_up(feed.of(data))
 
 
-def stream_csv_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_csv_uploads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Load consumption CSV files as they are uploaded, each distinct file once, with a load log."""
     data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/upload_stream"
-    return _backfill(uploads.UploadLoader(spark, folder), data, "consumption_files")
+    return uploads.UploadLoader(spark, folder).catch_up(feed.of(data, "consumption_files"))

@@ -76,6 +76,9 @@ INPUT_TABLES = {
 # Records after a merge. Both added columns are null unless a report supplied the row.
 MERGED_RECORDS = schema(RECORDS, report_id=LONG, reported_at=TIMESTAMP)
 
+# Products after a merge. The added columns name the uploaded line that last set the row, if any.
+MERGED_PRODUCTS = schema(PRODUCTS, uploaded_at=TIMESTAMP, file_id=LONG, line_no=INT)
+
 MARTS = {
     "enriched": schema(
         RECORDS,

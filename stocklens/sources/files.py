@@ -3,7 +3,7 @@
 They go through Hadoop, so a path may name any store that the cluster can reach.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -44,6 +44,7 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(store.listStatus(location)) if store.exists(location) else 0
 
 
-def count_input_files(rows: DataFrame) -> int:
-    """How many files a table has, without fetching their names."""
-    return len(rows._jdf.inputFiles())
+def remove_marker(spark: SparkSession, path: str) -> None:
+    """Remove a marker file that this run made with :func:`touch`."""
+    store, location = _locate(spark, path)
+    store.delete(location, False)

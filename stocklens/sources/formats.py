@@ -56,11 +56,15 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files that must match ``schema``; a wrong header or a malformed value fails."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read CSV files that must match ``schema``; a wrong header or a malformed value fails.
+
+    Without a schema, the columns are those of the header, as text.
+    """
     strict = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, **strict)
-    return reader.csv(path, multiLine=True, nullValue=UNUSED_NULL_MARKER).select(schema.names)
+    reader = spark.read.options(**CSV_DIALECT, **strict)
+    rows = reader.csv(path, schema, multiLine=True, nullValue=UNUSED_NULL_MARKER)
+    return rows if schema is None else rows.select(schema.names)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

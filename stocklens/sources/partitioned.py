@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocklens.functions.dates import month_start, utc_date
@@ -25,11 +24,7 @@ class Layout:
 
 BY_MONTH = Layout("calendar_month", lambda: month_start("month"))
 BY_ISSUE_MONTH = Layout("issue_month", lambda: month_start(utc_date("reported_at")))
-
-
-def by_district_bucket(buckets: int) -> Layout:
-    """Districts hashed into a fixed number of folders, for tables with one row per pair."""
-    return Layout("bucket", lambda: F.pmod(F.xxhash64("district_id"), buckets))
+BY_UPLOAD_MONTH = Layout("upload_month", lambda: month_start(utc_date("uploaded_at")))
 
 
 @dataclass(frozen=True)
@@ -67,7 +62,7 @@ class PartitionedTable:
         if not files.is_complete(self.spark, self.path):
             self.overwrite(rows)
 
-    def append_new(self, rows: DataFrame, key: str, partitions: list) -> None:
+    def append_new(self, rows: DataFrame, key: str | list[str], partitions: list) -> None:
         """Add the rows whose ``key`` is not yet in the ``partitions`` that they fall into."""
         new_rows = rows.join(self.read(partitions).select(key), key, "left_anti")
         self._writer(self._gathered(new_rows), "static").parquet(self.path, mode="append")
@@ -76,17 +71,6 @@ class PartitionedTable:
         """Replace the partitions that ``rows`` fall into and leave the others' files alone."""
         self._writer(self._gathered(rows), "dynamic").parquet(self.path, mode="overwrite")
 
-    def put_batch(self, rows: DataFrame, batch_id: int) -> list[str]:
-        """Add a numbered batch, replacing any earlier attempt at it; returns its partitions."""
-        numbered = self._gathered(rows).withColumn("batch", F.lit(batch_id))
-        self._writer(numbered, "dynamic", "batch").parquet(self.path, mode="overwrite")
-        prefix = f"{self.layout.name}="
-        return [
-            name.removeprefix(prefix)
-            for name in files.names_in(self.spark, self.path, prefix)
-            if files.exists(self.spark, f"{self.path}/{name}/batch={batch_id}")
-        ]
-
     def update(self, partitions: list, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace ``partitions`` by an idempotent ``change`` of their own rows.
 
@@ -94,12 +78,12 @@ class PartitionedTable:
         lose rows that exist nowhere else. So the new rows are first staged in a hidden folder, and
         the next update finishes publishing them if this one does not get to.
         """
-        self._publish_staged()
+        self.publish_staged()
         if not partitions:
             return
         self._staged.overwrite(change(self.read(partitions)))
         self._log_step("staged")
-        self._publish_staged()
+        self.publish_staged()
         for partition in partitions:
             emptied = not files.exists(self.spark, self._staged.folder(partition))
             if emptied and files.exists(self.spark, self.folder(partition)):
@@ -115,8 +99,8 @@ class PartitionedTable:
     def _log_step(self, step: str) -> None:
         files.touch(self.spark, f"{self.path}/_update/log/{self._steps_logged():08d}-{step}")
 
-    def _publish_staged(self) -> None:
-        # The log alternates between "staged" and "published".
+    def publish_staged(self) -> None:
+        """Complete the last update, if need be. The log alternates "staged" and "published"."""
         if self._steps_logged() % 2:
             rows = self._with_partition(self._staged.read())
             self._writer(rows, "dynamic").parquet(self.path, mode="overwrite")

@@ -1,0 +1,87 @@
+"""A keyed table that a stream keeps current by writing only the rows that each batch changes."""
+
+from dataclasses import dataclass
+from itertools import count, takewhile
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stocklens import schemas
+from stocklens.operators.joins import lookup
+from stocklens.sources import files
+from stocklens.sources.formats import no_rows, read_parquet, write_parquet
+
+BUCKETS = 4096
+BATCHES_PER_SNAPSHOT = 50
+SNAPSHOT_MARKER = "_BEFORE_BATCH_"
+
+
+@dataclass(frozen=True)
+class ChangeTable:
+    """One Parquet folder per batch, in which a key's row replaces its rows in earlier batches.
+
+    Every ``BATCHES_PER_SNAPSHOT`` batches the current rows are copied into the older of two
+    snapshot folders, so a reader opens one snapshot and the few batches since. Files are sorted by
+    a hash of the first key column, which lets a small batch skip the pages of all other keys.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    key: list[str]
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._newest(self._entries(None)).select(self.schema.names)
+
+    def before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
+        """The rows, as they were before a batch, that agree with a row of ``wanted``.
+
+        ``wanted`` has some of the key columns, the first among them.
+        """
+        buckets = [row[0] for row in wanted.select(self._bucket()).distinct().collect()]
+        nearby = self._entries(batch_id).where(f"bucket IN ({', '.join(map(str, [-1, *buckets]))})")
+        matching = lookup(nearby, wanted.distinct(), wanted.columns, "left_semi")
+        return self._newest(matching).select(self.schema.names)
+
+    def put(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows, one per key, in place of any earlier attempt; returns them."""
+        if batch_id % BATCHES_PER_SNAPSHOT == 0 and self._snapshot()[0] < batch_id:
+            folder = f"{self.path}/snapshot-{batch_id // BATCHES_PER_SNAPSHOT % 2}"
+            current = self._newest(self._entries(batch_id))
+            write_parquet(current.sortWithinPartitions("bucket"), folder)
+            files.touch(self.spark, f"{folder}/{SNAPSHOT_MARKER}{batch_id}")
+        labels = {"bucket": self._bucket(), "batch": F.lit(batch_id).cast("long")}
+        entries = rows.to(self.schema).withColumns(labels).sortWithinPartitions("bucket")
+        write_parquet(entries, self._folder(batch_id))
+        return read_parquet(self.spark, self._folder(batch_id), self.schema)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), BUCKETS)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch-{batch_id}"
+
+    def _snapshot(self) -> tuple[int, list[str]]:
+        """The first batch that the newest snapshot lacks, and its folder if there is one."""
+        marked = [
+            (int(name.removeprefix(SNAPSHOT_MARKER)), [folder])
+            for folder in (f"{self.path}/snapshot-0", f"{self.path}/snapshot-1")
+            for name in files.names_in(self.spark, folder, SNAPSHOT_MARKER)
+        ]
+        return max(marked, default=(0, []))
+
+    def _entries(self, before: int | None) -> DataFrame:
+        first, folders = self._snapshot()
+        batches = map(self._folder, count(first) if before is None else range(first, before))
+        folders += takewhile(lambda folder: files.is_complete(self.spark, folder), batches)
+        schema = schemas.schema(self.schema, bucket=schemas.LONG, batch=schemas.LONG)
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        values = [name for name in entries.columns if name not in self.key]
+        newest = F.max_by(F.struct(values), "batch").alias("newest")
+        return entries.groupBy(self.key).agg(newest).select(*self.key, "newest.*")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stocklens.session import SHUFFLE_PARTITIONS, task_count
+from stocklens.sources import files
 
 MAX_FILES_PER_BATCH = 1_000
 
@@ -24,9 +25,16 @@ STATE_SETTINGS = {
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream of bounded batches."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that arrive in ``folder``, or a single file, in bounded batches.
+
+    Spark follows a single file only if a pattern names it, and by default it passes over files
+    that are dated a week before the newest.
+    """
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"there is nothing to stream at {folder}")
+    parent, slash, name = folder.rstrip("/").rpartition("/")
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
 
 
 @contextmanager

@@ -1,29 +1,25 @@
-"""Streams of stock reports whose memory is a stored table, partitioned by month.
+"""Streams of stock reports whose memory is a stored table.
 
 These jobs must remember every report for good. In Spark's state store that memory would weigh on
-the executors for ever. In a table, a batch reads only the months that it touches and the rest of
-history costs nothing. All copies of a report are equal, so they always fall into the same month.
+the executors for ever. In a table, a batch looks up what it touches and writes what it changes.
 """
 
-from abc import abstractmethod
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens import schemas
-from stocklens.functions.dates import month_start
-from stocklens.operators import corrections, feed
-from stocklens.operators.joins import lookup, with_districts
-from stocklens.operators.rollups import district_month_figures
+from stocklens.functions.aggregates import total
+from stocklens.operators import corrections, feed, rollups, tallies
+from stocklens.operators.joins import with_districts, with_products
 from stocklens.plans.merges import quarantine_keyless
-from stocklens.session import run_together
-from stocklens.sources import files
+from stocklens.schemas import LONG, MERGED_RECORDS, RECORD_KEY
+from stocklens.session import cached, run_together
 from stocklens.sources.formats import no_rows
-from stocklens.sources.partitioned import BY_ISSUE_MONTH, BY_MONTH, Layout, PartitionedTable
+from stocklens.sources.partitioned import BY_ISSUE_MONTH, PartitionedTable
+from stocklens.streaming.changes import ChangeTable
 from stocklens.streaming.job import StreamJob
 
-JOURNAL = schemas.schema(schemas.REPORTS, report_day=schemas.DATE, deliveries=schemas.LONG)
+DISTRICT_MONTH = ["district_id", "month"]
 
 
 class EnrichedReports(StreamJob):
@@ -43,92 +39,83 @@ class EnrichedReports(StreamJob):
         return self.table.read()
 
 
-class MonthlyView(StreamJob):
-    """A table whose every row is a function of the reports that share its ``key``.
+class CurrentRecords(StreamJob):
+    """The newest report of every key, with the number of versions that were sent for it.
 
-    Each batch is added to a journal, and the rows that it touches are derived again from there,
-    which takes back whatever a correction replaces. The other rows of their months are carried
-    over. A stop may leave such a month half written, so a second attempt derives it in full.
+    Reports that lack part of their key go to ``<folder>/quarantine``.
     """
 
-    table_name: str
-    key: list[str]
-    journal_layout = table_layout = BY_MONTH
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.journal = PartitionedTable(spark, f"{folder}/journal", JOURNAL, self.journal_layout)
-        schema = self.derive(no_rows(spark, JOURNAL)).schema
-        path = f"{folder}/{self.table_name}"
-        self.table = PartitionedTable(spark, path, schema, self.table_layout)
+        key, schema = [*RECORD_KEY, "report_id"], schemas.schema(MERGED_RECORDS, n_versions=LONG)
+        self.versions = ChangeTable(spark, f"{folder}/versions", schemas.REPORTS, key)
+        self.table = ChangeTable(spark, f"{folder}/consumption", schema, RECORD_KEY)
 
-    @abstractmethod
-    def derive(self, journal: DataFrame) -> DataFrame:
-        """The table's rows for those keys of which ``journal`` holds all the reports."""
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        sent = self.versions.put(batch_id, batch.where(corrections.has_whole_key()).distinct())
+        versions = self.versions.before(batch_id + 1, sent.select(RECORD_KEY))
+        n_versions = F.count("*").alias("n_versions")
+        self.table.put(batch_id, corrections.winning_reports(versions, n_versions))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        delivered = feed.count_deliveries(batch)
-        months = self.journal.put_batch(delivered, batch_id)
-        journal = self.journal.read(months)
-        if files.touch(self.spark, f"{self.folder}/attempted_batches/{batch_id}"):
-            touched = delivered.select(self.key).distinct()
-            kept = lookup(self.table.read(months), touched, self.key, "left_anti")
-            rows = kept.union(self.derive(lookup(journal, touched, self.key, "left_semi")))
-        else:
-            rows = self.derive(journal)
-        self.table.replace_partitions(rows)
+        run_together(
+            self.spark,
+            lambda: self._merge(batch, batch_id),
+            lambda: quarantine_keyless(batch, f"{self.folder}/quarantine"),
+        )
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class CurrentRecords(MonthlyView):
-    """The newest report of every key, with the number of versions that were sent for it.
+class DistrictFigures(StreamJob):
+    """Each listed district's monthly KPIs over the newest report of every key.
 
-    Reports that lack part of their key go to ``<folder>/quarantine``.
+    The table holds sums and counts. A batch adds its winners to them and takes out the winners that
+    they replace, at the price at which those went in.
     """
 
-    table_name = "consumption"
-    key = schemas.RECORD_KEY
-
-    def derive(self, journal: DataFrame) -> DataFrame:
-        versions = journal.select(schemas.REPORTS.names).distinct()
-        return corrections.winning_reports(versions, F.count("*").alias("n_versions"))
+    def __init__(self, spark: SparkSession, folder: str, products: DataFrame, districts: DataFrame):
+        super().__init__(spark, folder)
+        self.prices, self.districts = products.select("product_id", "unit_cost_fcfa"), districts
+        priced = schemas.schema(MERGED_RECORDS, unit_cost_fcfa=LONG)
+        sums = schemas.schema(tallies.tally(no_rows(spark, priced), *DISTRICT_MONTH).schema)
+        self.winners = ChangeTable(spark, f"{folder}/winners", priced, RECORD_KEY)
+        self.table = ChangeTable(spark, f"{folder}/district_monthly", sums, DISTRICT_MONTH)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            self.spark,
-            partial(super().store, batch, batch_id),
-            partial(quarantine_keyless, batch, f"{self.folder}/quarantine"),
-        )
-
+        replaced = self.winners.before(batch_id, batch.select(RECORD_KEY))
+        winners = corrections.winning_reports(batch.unionByName(replaced.drop("unit_cost_fcfa")))
+        winners = self.winners.put(batch_id, with_products(winners, self.prices))
 
-class DistrictFigures(MonthlyView):
-    """Each listed district's monthly KPIs over the newest report of every key."""
+        so_far = self.table.before(batch_id, winners.select(DISTRICT_MONTH))
+        added, removed = (tallies.tally(rows, *DISTRICT_MONTH) for rows in (winners, replaced))
+        figures = added.drop(*DISTRICT_MONTH).columns
+        parts = so_far.union(added).union(removed.withColumns({f: -F.col(f) for f in figures}))
+        self.table.put(batch_id, tallies.roll_up(parts, *DISTRICT_MONTH))
 
-    table_name = "district_monthly"
-    key = ["district_id", "month"]
-
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame, districts: DataFrame):
-        self.products, self.districts = products, districts
-        super().__init__(spark, folder)
-
-    def derive(self, journal: DataFrame) -> DataFrame:
-        figures = district_month_figures(corrections.winning_reports(journal), self.products)
-        return with_districts(figures, self.districts, "left_semi")
+    def result(self) -> DataFrame:
+        listed = with_districts(self.table.read(), self.districts, "left_semi")
+        return rollups.district_month_figures(listed, n_products=F.sum("n_rows"))
 
 
-class DailyValidation(MonthlyView):
+class DailyValidation(StreamJob):
     """The findings of the data checks per day of issue. A finding never stops the stream."""
 
-    table_name = "daily_validation"
-    key = ["report_day"]
-    journal_layout = BY_ISSUE_MONTH
-    table_layout = Layout(BY_ISSUE_MONTH.name, lambda: month_start("report_day"))
-
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, districts: DataFrame):
-        self.products, self.districts = products, districts
         super().__init__(spark, folder)
+        self.masters = (products, districts)
+        ids = schemas.schema(report_id=LONG)
+        self.seen = ChangeTable(spark, f"{folder}/seen_reports", ids, ["report_id"])
+        self.table = ChangeTable(spark, f"{folder}/findings", feed.DAILY_FINDINGS, ["report_day"])
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(feed.count_deliveries(batch)) as delivered:
+            known = self.seen.before(batch_id, self.seen.put(batch_id, delivered))
+            so_far = self.table.before(batch_id, delivered.select("report_day"))
+            parts = so_far.unionByName(feed.daily_validation(delivered, known, *self.masters))
+            sums = [total(name).alias(name) for name in parts.columns[1:]]
+            self.table.put(batch_id, parts.groupBy("report_day").agg(*sums))
 
-    def derive(self, journal: DataFrame) -> DataFrame:
-        return feed.daily_validation(journal, self.products, self.districts)
+    def result(self) -> DataFrame:
+        return self.table.read()

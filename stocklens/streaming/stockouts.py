@@ -1,14 +1,12 @@
 """Streams that follow each pair's present state.
 
 A pair's present depends on reports of any month, so these jobs keep the winning reports in Spark's
-state store. Only the winners that a batch touches come out of it, to be merged into the table.
+state store. Only the winners that a batch touches come out of it, and only their pairs are written.
 """
 
-from abc import abstractmethod
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from stocklens import schemas
 from stocklens.functions.dates import month_index, month_start
@@ -18,11 +16,9 @@ from stocklens.operators.corrections import PRECEDENCE, has_whole_key
 from stocklens.operators.joins import with_products
 from stocklens.schemas import DATE, INT, LONG, PAIR, QUANTITIES, RECORD_KEY, TEXT
 from stocklens.sources.formats import stored
-from stocklens.sources.partitioned import PartitionedTable, by_district_bucket
+from stocklens.streaming.changes import ChangeTable
 from stocklens.streaming.job import StreamJob
 
-DISTRICT_BUCKETS = 8
-
 OPEN_ALERTS = schemas.schema(
     product_id=TEXT,
     district_id=TEXT,
@@ -43,62 +39,32 @@ PAIR_RUNS = schemas.schema(
 )
 
 
-class PairTable(StreamJob):
-    """A table with at most one row per pair, into which each batch's winners are merged.
-
-    Only the ``buckets`` of districts that a batch touches are rewritten. Their number must stay
-    the same for the life of the folder.
-    """
-
-    table_name: str
-    schema: StructType
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DISTRICT_BUCKETS):
-        super().__init__(spark, folder)
-        path = f"{folder}/{self.table_name}"
-        self.table = PartitionedTable(spark, path, self.schema, by_district_bucket(buckets))
-
-    @abstractmethod
-    def merge(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
-        """The stored ``rows`` of some partitions, after taking in ``winners``."""
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Computing the batch updates the state, so it is computed once and read back from a file.
-        winners = stored(batch, f"{self.folder}/last_batch")
-        self.table.update(self.table.partitions_of(winners), lambda rows: self.merge(rows, winners))
-
-
-class OpenAlerts(PairTable):
+class OpenAlerts(StreamJob):
     """The pairs whose newest report is an alert. A newer, healthier report removes the alert.
 
     The state holds one report per pair, so it does not grow with time.
     """
 
-    table_name = "open_alerts"
-    schema = OPEN_ALERTS
-
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         products: DataFrame,
         policy: RiskPolicy = STANDARD_POLICY,
-        buckets: int = DISTRICT_BUCKETS,
     ):
-        super().__init__(spark, folder, buckets)
+        super().__init__(spark, folder)
         self.products, self.policy = products, policy
+        self.table = ChangeTable(spark, f"{folder}/open_alerts", OPEN_ALERTS, PAIR)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         newest = F.max(F.struct("month", *PRECEDENCE, *QUANTITIES, "stockout")).alias("newest")
         return stream.where(has_whole_key()).groupBy(PAIR).agg(newest).select(*PAIR, "newest.*")
 
-    def merge(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
-        is_alert = F.col("risk_score") > self.policy.alert_above
-        raised = with_products(scored_records(winners, self.policy).where(is_alert), self.products)
-        return rows.join(winners, PAIR, "left_anti").union(raised.select(OPEN_ALERTS.names))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.put(batch_id, with_products(scored_records(batch, self.policy), self.products))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where(F.col("risk_score") > self.policy.alert_above)
 
 
 def _months_running(dates_out: Column, last_month: Column) -> Column:
@@ -107,7 +73,7 @@ def _months_running(dates_out: Column, last_month: Column) -> Column:
     return F.array_min(F.array_except(F.sequence(F.lit(0), F.array_size(dates_out)), ages))
 
 
-class OpenStockouts(PairTable):
+class OpenStockouts(StreamJob):
     """The pairs that are out of stock in their own latest month, and since when.
 
     The table has a row for every pair, with the dates on which it was out. A late report or a
@@ -115,14 +81,21 @@ class OpenStockouts(PairTable):
     other reports.
     """
 
-    table_name = "stockout_runs"
-    schema = PAIR_RUNS
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = ChangeTable(spark, f"{folder}/stockout_runs", PAIR_RUNS, PAIR)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         flag = F.max(F.struct(*PRECEDENCE, "stockout"))["stockout"].alias("stockout")
         return stream.where(has_whole_key()).groupBy(RECORD_KEY).agg(flag)
 
-    def merge(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        # Computing the batch updates the state, so it is computed once and read back from a file.
+        winners = stored(batch, f"{self.folder}/last_batch")
+        runs = self.table.before(batch_id, winners.select(PAIR))
+        self.table.put(batch_id, self._edited(runs, winners))
+
+    def _edited(self, runs: DataFrame, winners: DataFrame) -> DataFrame:
         edits = winners.groupBy(PAIR).agg(
             F.collect_list("month").alias("restated"),
             F.collect_list(F.when(F.col("stockout") == 1, F.col("month"))).alias("restated_out"),
@@ -134,7 +107,7 @@ class OpenStockouts(PairTable):
         }
         length = F.col("n_months")
         return (
-            rows.join(edits, PAIR, "full")
+            edits.join(runs, PAIR, "left")
             .withColumns(edited)
             .withColumn("n_months", _months_running(F.col("dates_out"), F.col("last_month")))
             .withColumn("since_month", F.when(length > 0, F.add_months("last_month", 1 - length)))

@@ -1,12 +1,13 @@
 """Properties of the physical plans that decide whether a query survives large and skewed input."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stocklens.operators import risk_report, rollups
+from stocklens.operators import joins, quality, risk_report, rollups, tallies
 from stocklens.operators.corrections import merge_reports
-from stocklens.operators.joins import fits_broadcast
 from stocklens.operators.ordering import in_even_ranges
 from stocklens.operators.records import enrich
 from stocklens.plans import stages
@@ -68,6 +69,44 @@ def test_a_hot_key_is_split_across_tasks(spark, skewed, query):
         assert_rows(rows.collect(), expected)
 
 
+def final_plan(rows) -> str:
+    return executed_plan(rows).partition("Initial Plan")[0]
+
+
+def test_validation_scans_the_records_once(spark, small_dir):
+    with settings(spark, FULL_PLANS):
+        plan = final_plan(quality.validation_report(*Inputs(spark, small_dir).star))
+    assert plan.count("consumption_monthly.parquet") == 1
+
+
+def test_district_figures_shuffle_the_records_once(spark, small_dir):
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = final_plan(rollups.district_monthly(*Inputs(spark, small_dir).star))
+    # One of the two is the product list's own.
+    assert len(re.findall(r"Exchange hashpartitioning\(.*product_id", plan)) == 2
+
+
+def test_a_hot_product_is_reduced_before_it_is_gathered(skewed, monkeypatch):
+    expected = rollups.district_monthly(*skewed.star).collect()
+    monkeypatch.setattr(tallies, "HOT_PRODUCT_RECORDS", 30_000)
+    figures = rollups.district_monthly(*skewed.star)
+    assert re.search(r"hashpartitioning\(product_id#\d+, district_id", final_plan(figures))
+    assert_rows(figures.collect(), expected)
+
+
+def test_a_broadcast_is_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5000)
+    for width, is_broadcast in ((10, True), (10_000, False)):
+        table = frame(spark, [record("P" * width)])
+        joined = table.join(joins.broadcast_if_few(table), "product_id")
+        assert ("BroadcastExchange" in executed_plan(joined)) == is_broadcast
+
+
+def test_transfers_are_planned_on_every_core(spark, small_dir):
+    transfers = QUERIES["stock_redistribution"](spark, small_dir)
+    assert transfers.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_a_month_full_of_copies_is_spread_for_writing(spark):
     day = F.add_months(F.lit(month(0)), F.least(F.col("id") % 30, F.lit(15)).cast("int"))
     pair = [F.lit("P1").alias("product_id"), F.lit("D1").alias("district_id")]
@@ -81,9 +120,9 @@ def test_a_month_full_of_copies_is_spread_for_writing(spark):
 
 def test_the_enriched_mart_is_the_same_when_master_lists_are_large(spark, awkward_dir, tmp_path):
     inputs, marts = Inputs(spark, awkward_dir), Marts(spark, str(tmp_path))
-    assert fits_broadcast(inputs.products)
+    assert "BroadcastExchange" in executed_plan(enrich(*inputs.star))
     with settings(spark, LARGE_DATA):
-        assert not fits_broadcast(inputs.products)
+        assert "BroadcastExchange" not in executed_plan(enrich(*inputs.star))
         stages.store_enriched(*inputs.star, marts)
     assert_rows(marts.read("enriched"), enrich(*inputs.star))
     with settings(spark, FULL_PLANS):
