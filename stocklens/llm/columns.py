@@ -15,6 +15,7 @@ ship_with_tasks(__name__)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+ASIDE = "aside:"
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
 
@@ -69,14 +70,16 @@ def with_fields(rows: DataFrame, result: Column, kind: pa.StructType) -> DataFra
 
 
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
-    """Fold the caller's columns into the struct ``row``, so that no working column clashes."""
-    return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))
+    """Add working columns, and rename the caller's so that none can clash with them."""
+    return rows.select("*", *working.values()).toDF(*(ASIDE + c for c in rows.columns), *working)
 
 
 def restore(rows: DataFrame, *results: str) -> DataFrame:
-    """Unfold what :func:`set_aside` folded and put the columns ``results`` after it."""
-    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(*(F.col("row")[name].alias(name) for name in own), *results)
+    """The columns that were :func:`set_aside`, under their own names, and then ``results``."""
+    names = [name.removeprefix(ASIDE) for name in rows.columns if name.startswith(ASIDE)]
+    own = [name for name in names if name.lower() not in results]
+    quoted = [f"`{ASIDE}{name.replace('`', '``')}`" for name in own]
+    return rows.select(*quoted, *results).toDF(*own, *results)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple[str, ...]], *names: str) -> DataFrame:

@@ -185,4 +185,4 @@ def scan_licenses(
     own = declared.select("file", _finding("declared", F.col("file.path")).alias("declared"))
     rows = lookup(rows, _inheritance(rows.select("directory"), declared), "directory")
     rows = lookup(rows, own, "file").withColumn("found", F.coalesce("declared", "inherited"))
-    return restore(rows.select("row", "found.*"), "license", "similarity", "origin", "license_path")
+    return restore(rows.select("*", "found.*"), "license", "similarity", "origin", "license_path")

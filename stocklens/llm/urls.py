@@ -73,7 +73,7 @@ def segment_addresses(urls: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     The tokens are the words of the host and then those of the path.
     """
-    addresses = set_aside(urls, **url_parts("url")).drop("row").distinct()
+    addresses = urls.select("url").withColumns(url_parts("url")).drop("url").distinct()
     runs = F.array(letter_runs(F.col("host")), letter_runs(F.col("path")))
     names = addresses.select("address", F.posexplode(runs).alias("part", "names"))
     names = names.select("address", "part", F.posexplode("names").alias("place", "name"))

@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from random import Random
 
@@ -57,6 +59,13 @@ def by_id(rows: DataFrame) -> list:
     return sorted(rows.collect(), key=lambda row: row[0])
 
 
+def shuffled_columns(rows: DataFrame) -> str:
+    """What the plan of ``rows`` lists as the input of its shuffles."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return " ".join(re.findall(r"\) Exchange\nInput (.*)", plan.getvalue()))
+
+
 def words(text: str | None) -> list[str]:
     return re.findall(WORD, text or "")
 

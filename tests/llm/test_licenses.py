@@ -9,7 +9,8 @@ import pytest
 from stocklens.llm.columns import literal_table
 from stocklens.llm.license_templates import PROPRIETARY
 from stocklens.llm.licenses import UNRECOGNISED, match_passages, scan_licenses
-from tests.helpers import assert_rows, executed_plan
+from tests.helpers import assert_rows, executed_plan, settings
+from tests.llm.corpus import shuffled_columns
 
 MIT_FILE = """Copyright (c) 2020 Example Author
 
@@ -118,3 +119,9 @@ def test_the_plan_is_native(spark):
     files = literal_table(spark, [("LICENSE", MIT_FILE)], "path", "text")
     plan = executed_plan(scan_licenses(files))
     assert not any(node in plan for node in ("Python", "Arrow", "ExistingRDD", "NestedLoop"))
+
+
+def test_texts_that_the_caller_drops_are_not_shuffled(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_columns(scan(spark, [("LICENSE", MIT_FILE)]).drop("text"))
+    assert "aside:path" in shuffled and "text" not in shuffled

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stocklens.llm import mixing, queries
 from tests.helpers import assert_rows, executed_plan, frame, settings, tuples
-from tests.llm.corpus import DOCUMENTS, by_id, document, documents, words
+from tests.llm.corpus import DOCUMENTS, by_id, document, documents, shuffled_columns, words
 
 
 def reshared(sizes: dict, weights: dict, budget: float, max_epochs: int) -> dict:
@@ -74,6 +74,7 @@ def test_named_weights_and_tied_rows(spark):
 
 def test_the_plan_is_native_and_shuffles_no_text(spark, small_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = executed_plan(queries.source_mix(spark, small_dir)).partition("Initial Plan")[0]
+        mix = queries.source_mix(spark, small_dir)
+        shuffled, plan = shuffled_columns(mix), executed_plan(mix)
     assert "Python" not in plan and "Arrow" not in plan
-    assert "text" not in plan.partition("Exchange")[0]
+    assert "doc_id" in shuffled and "text" not in shuffled
