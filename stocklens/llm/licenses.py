@@ -81,10 +81,13 @@ def match_passages(passages: DataFrame, templates: DataFrame, min_similarity: fl
     index = broadcast_if_few(_template_index(templates))
     product = F.col("weight") / F.col("own_length") * F.col("entry.weight") / F.col("entry.length")
     evidence = F.round(F.col("similarity") * F.col("length"), 6).alias("evidence")
-    return (
-        lookup(_term_frequencies(passages, "passage"), index, "term")
+    vectors = (
+        lookup(_term_frequencies(passages, "passage"), index.drop("entries"), "term")
         .withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
         .withColumn("own_length", _length("passage"))
+    )
+    return (
+        lookup(vectors, index.drop("idf"), "term", "inner")
         .withColumn("entry", F.explode("entries"))
         .groupBy("passage", "entry.template", "entry.license", "entry.length")
         .agg(F.round(F.sum(product), 9).alias("similarity"))
