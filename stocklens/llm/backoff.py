@@ -36,7 +36,8 @@ def _score_block(
         starts, ngrams = words.ngrams(n)
         found = spread_counts(ngrams, distinct_counts)
         if own_corpus:
-            found = np.maximum(found - occurrences(ngrams, words.owner[starts]), 0)
+            listed = np.flatnonzero(found)
+            found[listed] -= occurrences(ngrams[listed], words.owner[starts[listed]])
         seen, ends = found > 0, starts + n - 1
         if n == 1:
             corpus_size = n_words - own_corpus * words.counts[words.owner]

@@ -1,9 +1,10 @@
 """The words of a run of texts as NumPy arrays, and rolling hashes of their n-grams."""
 
+from functools import cached_property
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from stocklens.session import ship_with_tasks
@@ -13,6 +14,9 @@ ship_with_tasks(__name__)
 # Odd, so that multiplying by it loses no bits modulo 2**64.
 HASH_BASE = np.int64(0x5851F42D4C957F2D)
 
+FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+LONG_WORD_BYTES = 64
+
 
 def roll(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The 64-bit polynomial hashes of sequences after one more element each."""
@@ -25,27 +29,64 @@ def occurrences(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return np.bincount(codes)[codes]
 
 
+def _scramble(bits: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64: one to one, and each input bit moves every output bit."""
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return bits ^ (bits >> 31)
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """64-bit hashes of stretches of bytes, read eight at a time. Very long ones go one by one."""
+    eight_from = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    hashes = _scramble(eight_from[starts] & FIRST_BYTES[np.minimum(sizes, 8)])
+    longer = np.flatnonzero(sizes > 8)
+    for offset in range(8, LONG_WORD_BYTES, 8):
+        mask = FIRST_BYTES[np.minimum(sizes[longer] - offset, 8)]
+        hashes[longer] = _scramble(hashes[longer] ^ (eight_from[starts[longer] + offset] & mask))
+        longer = longer[sizes[longer] > offset + 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + sizes[word]])
+    return _scramble(hashes + sizes.view(np.uint64)).view(np.int64)
+
+
 class Words:
     """The stretches between ASCII white space of all texts, end to end.
 
-    ``counts`` has an entry per text. The other arrays have one per word: its 64-bit hash, its
-    length in code points, the text that owns it, and the ``room`` from it to that text's end.
+    ``counts`` has an entry per text. The other arrays have one per word: the text that is its
+    ``owner``, its hash, its length, and the ``room`` from it to that text's end.
     """
 
     def __init__(self, texts: pa.Array):
-        pieces = pc.ascii_split_whitespace(texts)
-        coded = pc.dictionary_encode(pieces.flatten())
-        spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        codes = coded.indices.to_numpy()
-        lengths = pc.utf8_length(coded.dictionary).to_numpy()[codes]
-        is_word = lengths > 0
-
-        self.hashes = hashes.view(np.int64)[codes[is_word]]
-        self.lengths = lengths[is_word]
-        self.owner = pc.list_parent_indices(pieces).to_numpy()[is_word]
-        self.counts = np.bincount(self.owner, minlength=len(texts))
-        self.room = np.repeat(np.cumsum(self.counts), self.counts) - np.arange(len(self.owner))
+        texts = texts.cast(pa.large_binary())
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        self._data = data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
+
+        in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+        joined = np.zeros(len(data) + 1, bool)
+        joined[1:-1] = in_word[1:] & in_word[:-1]
+        joined[offsets] = False
+        self._starts = np.flatnonzero(in_word & ~joined[:-1])
+        self._sizes = np.flatnonzero(in_word & ~joined[1:]) + 1 - self._starts
+        self.counts = np.diff(np.searchsorted(self._starts, offsets))
+        self.owner = np.repeat(np.arange(len(texts)), self.counts)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return _hash_spans(self._data, self._starts, self._sizes)
+
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """In code points, which are the bytes less those that continue a character."""
+        continuing = np.flatnonzero(self._data >> 6 == 0b10)
+        word = np.searchsorted(self._starts, continuing) - 1
+        return self._sizes - np.bincount(word, minlength=len(self._sizes))
+
+    @cached_property
+    def room(self) -> np.ndarray:
+        return np.cumsum(self.counts)[self.owner] - np.arange(len(self.owner))
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Where each run of ``n`` words within one text starts, and its hash."""
