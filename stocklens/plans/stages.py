@@ -91,17 +91,24 @@ def clean(
     some months, and the marts' other months stay as they are.
     """
     marts.mark_all_outdated()
-    write = marts.restate if some_months else marts.write
+
+    def store_rollup(name: str, rows: DataFrame, per_key: DataFrame) -> None:
+        if some_months:
+            emptied = per_key.select("month").distinct().subtract(rows.select("month").distinct())
+            marts.restate(name, rows, [row["month"] for row in emptied.collect()])
+        else:
+            marts.write(name, rows)
 
     def summarise() -> dict[str, int]:
         per_key = tallies.tally_by_product(without_nan(records), **quality.record_faults())
         with cached(per_key):
             tables = _rollups(per_key, products, districts)
             report = quality.findings_from_tallies(per_key, products, districts)
-            writes = (partial(write, name, rows) for name, rows in tables.items())
+            writes = (partial(store_rollup, name, rows, per_key) for name, rows in tables.items())
             return run_together(marts.spark, partial(_log_findings, report), *writes)[0]
 
     def store_records() -> None:
+        write = marts.restate if some_months else marts.write
         write("enriched", _enriched_by_month(records, products, districts))
 
     return run_together(marts.spark, summarise, store_records)[0]

@@ -139,6 +139,14 @@ def test_updated_marts_equal_a_full_rebuild(spark, tables, out, monkeypatch):
     assert column(spark.read.parquet(f"{out}/quarantine/reports"), "report_id") == [2]
 
 
+def test_a_month_that_loses_its_last_product_is_emptied(spark, tables, out):
+    uncategorised = upload(1, "product_id,product_name,category\nP1,One,")
+    records = [record("P1", at=0), record("P2", at=1)]
+    data_dir = tables(consumption_monthly=records, product_files=[uncategorised])
+    totals = queries.update_all_marts(spark, data_dir, out).where("mart = 'product_monthly'")
+    assert tuples(totals) == [("product_monthly", month(1), 1, 100, 1000)]
+
+
 def test_a_raw_folder_is_cleaned_and_its_dashboard_served(spark, tmp_path, out):
     def write_records(months: list) -> None:
         loose = {"month": months, "consumption": [3.0, nan], "stockout": [True, None]}
