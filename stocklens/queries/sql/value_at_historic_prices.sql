@@ -3,7 +3,7 @@ WITH prices AS (
     WHERE length(product_id) <= 10 AND length(product_name) <= 100
       AND coalesce(length(category), 0) <= 50 AND 'unit_cost_fcfa' IN header
       AND coalesce(criticality, 'Vital') IN ('Vital', 'Essentiel', 'Non-essentiel')
-    UNION ALL SELECT product_id, unit_cost_fcfa, '-infinity', 0, 0 FROM products
+    UNION ALL SELECT product_id, unit_cost_fcfa, '-infinity'::TIMESTAMPTZ, 0, 0 FROM products
 ), priced AS (
     SELECT product_id, district_id, month, report_id, consumption,
            last(price ORDER BY uploaded_at, file_id, line_no)
