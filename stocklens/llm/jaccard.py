@@ -62,7 +62,7 @@ def _contested(index: DataFrame) -> DataFrame:
 
 
 def _entry(*more: str) -> Column:
-    return F.struct(*more, "node", "component", "size", "matches", "rest")
+    return F.struct(*more, "node", "component", "size", "n_shared", "matches", "rest")
 
 
 def _meet_leaders(index: DataFrame, priority: Column) -> DataFrame:
@@ -72,13 +72,23 @@ def _meet_leaders(index: DataFrame, priority: Column) -> DataFrame:
     return lookup(index.select("shingle", _entry().alias("b")), leaders, "shingle", "inner")
 
 
-def _meet_all(contested: DataFrame) -> DataFrame:
-    """Every probing entry beside every other entry of its list, once. Long lists are salted."""
-    salts = F.ceil(F.col("length") / ENTRIES_PER_SALT)
-    every_salt, own_salt = F.explode(F.sequence(F.lit(0), salts - 1)), F.pmod(F.hash("node"), salts)
-    probing = contested.where("probes").select("shingle", every_salt, _entry())
-    listed = contested.select("shingle", own_salt, _entry("probes"))
-    keys = ["shingle", "salt"]
+def _meet_all(contested: DataFrame, ratio: Fraction) -> DataFrame:
+    """Every probing entry beside every other entry of its list that has a possible size, once.
+
+    A list is cut into cells by the size of the sets, and a long cell is salted.
+    """
+    salts = F.ceil(F.count("*") / ENTRIES_PER_SALT).alias("salts")
+    listed = contested.withColumn("cell", F.col("size"))
+    cells = listed.groupBy("shingle", "cell").agg(salts)
+    best_overlap = F.least(F.col("rest") + F.col("matches") - 1, "n_shared", "cell")
+    probing = (
+        lookup(contested.where("probes"), cells, "shingle", "inner")
+        .where(_is_similar(best_overlap, F.col("size") + F.col("cell"), ratio))
+        .select("shingle", "cell", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)), _entry())
+    )
+    listed = lookup(listed, cells, ["shingle", "cell"], "inner")
+    listed = listed.select("shingle", "cell", F.pmod(F.hash("node"), "salts"), _entry("probes"))
+    keys = ["shingle", "cell", "salt"]
     met = probing.toDF(*keys, "a").join(listed.toDF(*keys, "b"), keys)
     return met.where(~F.col("b.probes") | (F.col("a.node") < F.col("b.node")))
 
@@ -91,7 +101,7 @@ def _candidates(met: DataFrame, ratio: Fraction) -> DataFrame:
     """
     matches = F.least("a.matches", "b.matches")
     best_overlap = F.least("a.rest", "b.rest").cast("long") + matches - 1
-    best_overlap = F.least(best_overlap, "a.size", "b.size")
+    best_overlap = F.least(best_overlap, "a.n_shared", "b.n_shared")
     return (
         met.where(F.col("a.component") != F.col("b.component"))
         .where(_is_similar(best_overlap, F.col("a.size") + F.col("b.size"), ratio))
@@ -142,7 +152,7 @@ def _components(sets: DataFrame, ratio: Fraction) -> DataFrame:
         if n_pairs <= AFFORDABLE_PAIRS_PER_ENTRY * n_entries or n_pairs > pairs_before / 2:
             break
         pairs_before = n_pairs
-    return as_stars(stars.union(_links(_meet_all(entries), sets, ratio).drop("jaccard")))
+    return as_stars(stars.union(_links(_meet_all(entries, ratio), sets, ratio).drop("jaccard")))
 
 
 def _texts_by_component(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -203,7 +213,7 @@ def similarity_join(
     """
     sets = shingle_sets(docs, similarity)
     entries = _contested(_prefix_index(sets).withColumn("component", F.col("node")))
-    pairs = _links(_meet_all(entries), sets, similarity.ratio)
+    pairs = _links(_meet_all(entries, similarity.ratio), sets, similarity.ratio)
     for end in ("high", "low"):
         pairs = lookup(pairs, sets.select("node", "first_id").toDF(end, f"{end}_id"), end)
     ids = F.array_sort(F.array("high_id", "low_id"))

@@ -58,16 +58,18 @@ class Similarity:
         places = np.searchsorted(owner, short)
         return np.insert(hashes, places, whole), np.insert(owner, places, short)
 
-    def cheapest_matches(self, frequencies: np.ndarray, overlap: int) -> int:
-        """How many prefix matches a text should demand, given its shared shingles' frequencies.
+    def cheapest_matches(self, frequencies: np.ndarray, size: int) -> int:
+        """How many prefix matches a set should demand, given its shared shingles' frequencies.
 
-        A partner shares at least ``overlap`` shingles, so it has one among all but the last
-        ``overlap - 1``, and one more for each shingle by which that prefix grows. Every shingle
-        added costs its list of other texts, while at most one in ``m`` of all list entries can be
-        a candidate that matches ``m`` times and has to be verified.
+        A partner that shares ``overlap`` shingles has one among all but the last ``overlap - 1``,
+        and one more for each shingle by which that prefix grows. Every shingle added costs its list
+        of other texts, while at most one in ``m`` of all list entries can be a candidate that
+        matches ``m`` times and has to be verified. Partners are taken to be of the same size.
         """
-        entries = np.cumsum(frequencies - 1)[len(frequencies) - overlap :][: self.max_matches]
-        matches = np.arange(1, len(entries) + 1)
+        overlap = ceil(2 * self.ratio / (1 + self.ratio) * size)
+        matches = np.arange(1, min(self.max_matches, ceil(self.ratio * size)) + 1)
+        prefixes = np.maximum(len(frequencies) - overlap + matches, 0)
+        entries = np.append(0, np.cumsum(frequencies - 1))[prefixes]
         candidates = np.minimum(entries[0], entries / matches)
         return int(matches[np.argmin(entries + self.verify_cost * len(frequencies) * candidates)])
 
@@ -84,11 +86,11 @@ class Similarity:
         may_link = (sizes > 0) & (n_shared * ratio.denominator >= sizes * ratio.numerator)
         shared, (matches, prefix) = [None] * len(rows), np.zeros((2, len(rows)), np.int32)
         for text in np.flatnonzero(may_link):
-            own, overlap = slice(bounds[text], bounds[text + 1]), ceil(ratio * int(sizes[text]))
+            own, size = slice(bounds[text], bounds[text + 1]), int(sizes[text])
             rarest_first = np.lexsort((hashes[own], frequencies[own]))
             shared[text] = hashes[own][rarest_first]
-            matches[text] = self.cheapest_matches(frequencies[own][rarest_first], overlap)
-            prefix[text] = n_shared[text] - overlap + matches[text]
+            matches[text] = self.cheapest_matches(frequencies[own][rarest_first], size)
+            prefix[text] = n_shared[text] - ceil(ratio * size) + matches[text]
         return pa.table(
             {
                 "digest": rows["digest"],
