@@ -23,11 +23,11 @@ def without_nan(rows: DataFrame) -> DataFrame:
 
 def _from_text(name: str, kind: DataType) -> Column:
     text = F.col(name)
-    value = csv_text.parse_value(text, kind)
-    if kind != schemas.DATE:
-        value = F.coalesce(value, text.try_cast(kind))
+    # A cast would take a cut-off date such as "2023" for the first of January.
     unreadable = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text))
-    return F.when(~text.isin(*csv_text.MISSING_MARKERS), F.coalesce(value, unreadable))
+    otherwise = unreadable if kind == schemas.DATE else text.cast(kind)
+    value = F.coalesce(csv_text.parse_value(text, kind), otherwise)
+    return F.when(~text.isin(*csv_text.MISSING_MARKERS), value)
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:

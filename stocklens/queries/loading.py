@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens import schemas
-from stocklens.operators import catalogue, corrections, prices, quality, uploads
+from stocklens.operators import corrections, prices, quality, uploads
 from stocklens.operators.months import by_calendar_month, fetch_greatest_month
 from stocklens.operators.records import OMITTED_DEFAULTS
 from stocklens.plans import loads, merges
 from stocklens.sources.formats import stored
 from stocklens.sources.inputs import Inputs
-from stocklens.sources.merged import catalogue_table
 from stocklens.sources.partitioned import PartitionedTable, RecordTable
 from stocklens.sources.workspace import output_folder
 
@@ -90,9 +89,7 @@ def upsert_product_master(
 ) -> DataFrame:
     """Apply uploaded changes and new products to the stored master list, under its constraints."""
     data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/catalogue"
-    table = catalogue_table(spark, f"{folder}/products")
-    loads.update_catalogue(table, data.read("product_files"), f"{folder}/quarantine", data.products)
-    return catalogue.with_status(table.read(), data.products)
+    return loads.update_catalogue(data.products, data.read("product_files"), folder)
 
 
 def value_at_historic_prices(
