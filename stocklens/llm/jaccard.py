@@ -61,6 +61,11 @@ def _contested(index: DataFrame) -> DataFrame:
     return as_table(entries.drop("top"))
 
 
+def _reach() -> Column:
+    """The greatest overlap for which an entry can count as a match."""
+    return F.least(F.col("rest").cast("long") + F.col("matches") - 1, "n_shared")
+
+
 def _entry(*more: str) -> Column:
     return F.struct(*more, "node", "component", "size", "n_shared", "matches", "rest")
 
@@ -80,7 +85,7 @@ def _meet_all(contested: DataFrame, ratio: Fraction) -> DataFrame:
     salts = F.ceil(F.count("*") / ENTRIES_PER_SALT).alias("salts")
     listed = contested.withColumn("cell", F.col("size"))
     cells = listed.groupBy("shingle", "cell").agg(salts)
-    best_overlap = F.least(F.col("rest") + F.col("matches") - 1, "n_shared", "cell")
+    best_overlap = F.least(_reach(), "cell")
     probing = (
         lookup(contested.where("probes"), cells, "shingle", "inner")
         .where(_is_similar(best_overlap, F.col("size") + F.col("cell"), ratio))
@@ -138,21 +143,25 @@ def _components(sets: DataFrame, ratio: Fraction) -> DataFrame:
     near copies in linear work, and goes on while it halves the pairs left. At last all candidates
     that are still in different components are verified, so no connection is missed.
     """
+
+    def verified(met: DataFrame) -> DataFrame:
+        return _links(met, sets, ratio).drop("jaccard")
+
     index = _prefix_index(sets)
     entries = index.withColumn("component", F.col("node"))
-    stars, pairs_before = sets.select("node", "node").toDF("high", "low").limit(0), inf
+    links = as_table(verified(_meet_leaders(entries, F.col("node"))))
+    known, pairs_before = links.groupBy("high").agg(F.min("low")), inf
     for attempt in count():
-        priority = F.xxhash64("node", F.lit(attempt))
-        priority = priority if attempt else -F.col("n_shared") / F.col("size")
-        links = _links(_meet_leaders(entries, priority), sets, ratio)
-        stars = as_stars(stars.union(links.drop("jaccard")))
-        entries = _contested(_with_component(entries.select(index.columns), stars))
-        pairs = F.zeroifnull(F.sum(F.when(F.col("probes"), F.col("length").cast("double"))))
+        entries = _contested(_with_component(entries.select(index.columns), known))
+        likely = F.col("probes") & _is_similar(_reach(), 2 * F.col("size"), ratio)
+        pairs = F.zeroifnull(F.sum(F.when(likely, F.col("length").cast("double"))))
         n_entries, n_pairs = entries.agg(F.count("*"), pairs).first()
         if n_pairs <= AFFORDABLE_PAIRS_PER_ENTRY * n_entries or n_pairs > pairs_before / 2:
             break
+        drawn = _meet_leaders(entries, F.xxhash64("node", F.lit(attempt)))
+        links = known = as_stars(links.union(verified(drawn)))
         pairs_before = n_pairs
-    return as_stars(stars.union(_links(_meet_all(entries, ratio), sets, ratio).drop("jaccard")))
+    return as_stars(links.union(verified(_meet_all(entries, ratio))))
 
 
 def _texts_by_component(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -114,7 +114,7 @@ def shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     ``shared`` lists the shingles that any other text has too, by the number of such texts over the
     whole corpus; the others cannot be in an intersection. It is null if they are too few for a
     link, which rules out most texts at once. A partner must have ``matches`` of the first
-    ``prefix`` of them.
+    ``prefix`` of them. The less of its own a text has, the lower is its node number.
     """
     texts = docs.groupBy(plain_text("text").alias("text")).agg(F.min("doc_id").alias("first_id"))
     blocks = pack_blocks(texts.withColumn("digest", text_digest("text")))
@@ -124,4 +124,6 @@ def shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         "shared array<long>, matches int, prefix int"
     )
     sets = map_blocks(blocks, [frequencies], similarity.describe, schema)
-    return as_table(sets.withColumn("node", F.monotonically_increasing_id()))
+    own_percent = F.ceil(100 - 100 * F.try_divide(F.array_size("shared"), "size"))
+    node = F.shiftleft(F.coalesce(own_percent, F.lit(100)), 56) + F.monotonically_increasing_id()
+    return as_table(sets.withColumn("node", node))
