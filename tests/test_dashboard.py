@@ -49,5 +49,5 @@ def test_selections_give_the_same_when_the_cells_are_too_many_to_broadcast(
     spark, awkward_dir, monkeypatch
 ):
     broadcast = tuples(dashboard.selection_trends(spark, awkward_dir))
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     assert_rows(dashboard.selection_trends(spark, awkward_dir), broadcast)
