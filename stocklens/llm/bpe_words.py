@@ -35,10 +35,11 @@ def _word_pattern(steps: list[dict]) -> str:
 
 
 def _is_recent(character: str) -> bool:
-    """Whether it depends on the version of Unicode how a character is ordered, cased or classed."""
-    if unicodedata.combining(character):
-        return unicodedata.ucd_3_2_0.category(character) == "Cn"
-    return unicodedata.category(character) == "Cn"
+    """Whether it depends on the version of Unicode how a character is normalised or classed."""
+    category = unicodedata.category(character)
+    if category.startswith("M"):
+        category = unicodedata.ucd_3_2_0.category(character)
+    return category == "Cn"
 
 
 class WordSplitter:
