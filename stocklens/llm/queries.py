@@ -1,6 +1,7 @@
 """Ready-made corpus queries: functions of a session and a data folder that return a DataFrame."""
 
 import os
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ URL_RULES = {
     "net/fr/": "block",
 }
 
+NEAR_DUPLICATES_SQL = (files("stocklens.llm") / "near_duplicates.sql").read_text("utf-8")
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
