@@ -4,7 +4,6 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +14,20 @@ from pyspark.sql import functions as F
 
 from stocklens.llm.bpe_merges import Merger
 from stocklens.llm.bpe_words import WordSplitter
-from stocklens.llm.columns import SLICE_ROWS, list_array, per_text, struct_array, with_fields
+from stocklens.llm.columns import (
+    SLICE_ROWS,
+    broadcast_model,
+    list_array,
+    per_text,
+    struct_array,
+    with_fields,
+)
 from stocklens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 MAX_KNOWN_WORDS = 1 << 19
+LONGEST_KNOWN_WORD = 48
 
 # Tokenizer files spell the printable bytes as themselves and the others, in order, from U+0100.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -32,20 +39,26 @@ ENCODED = pa.struct([("token_ids", pa.list_(pa.int32())), ("n_tokens", pa.int64(
 
 
 class WordTable(dict):
-    """The packed ids of the words that a task has met, so that it merges each word only once."""
+    """The packed ids of the words met lately. Both their number and their length are bounded."""
 
     def __init__(self, merger: Merger, word_end: int):
         self.merger, self.word_end = merger, word_end
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_KNOWN_WORDS:
-            self.clear()
         raw = word.encode()
         symbols = raw[:-1].decode("latin-1") + chr(raw[-1] + self.word_end)
-        self[word] = ids = array("i", self.merger.encode(symbols)).tobytes()
+        ids = array("i", self.merger.encode(symbols)).tobytes()
+        if len(raw) <= LONGEST_KNOWN_WORD:
+            if len(self) >= MAX_KNOWN_WORDS:
+                self.clear()
+            self[word] = ids
         return ids
 
 
+def _little_endian(lists: pa.ListArray) -> list[bytes]:
+    return [ids.values.to_numpy().astype("<u4").tobytes() for ids in lists]
+
+
 class Encoder:
     """Texts to ids. A symbol is a byte, plus 256 at the end of a word if the file marks those."""
 
@@ -116,20 +129,11 @@ class Decoder:
 
 
 def load_tokenizer(path: str | Path) -> tuple[Encoder, Decoder]:
-    """Read a tokenizer file on the submitting machine; its tables travel with the tasks."""
+    """Read a tokenizer file on the submitting machine; the vocabulary bounds what is sent on."""
     spec = json.loads(Path(path).read_text("utf-8"))
     return Encoder(spec), Decoder(spec)
 
 
-def _per_list(compute: Callable[[pa.Array], pa.Array], returns: str, ids: Column | str) -> Column:
-    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            for start in range(0, len(lists), SLICE_ROWS):
-                yield compute(lists[start : start + SLICE_ROWS])
-
-    return F.arrow_udf(in_slices, returns)(F.coalesce(ids, F.array().cast("array<int>")))
-
-
 def encode_documents(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """Add the ``token_ids`` of each ``text`` and ``n_tokens``, without a shuffle.
 
@@ -137,7 +141,9 @@ def encode_documents(docs: DataFrame, encoder: Encoder) -> DataFrame:
     have no tokens, and nothing is truncated. Where a merge could apply at overlapping places, the
     leftmost wins. Repeated rows, empty tables and other columns follow the rules of the package.
     """
-    return with_fields(docs, per_text(encoder.encode, ENCODED, "text"), ENCODED)
+    shared = broadcast_model(docs.sparkSession, encoder)
+    encoded = per_text(lambda texts: shared.value.encode(texts), ENCODED, "text")
+    return with_fields(docs, encoded, ENCODED)
 
 
 def decoded(ids: Column | str, decoder: Decoder) -> Column:
@@ -145,14 +151,33 @@ def decoded(ids: Column | str, decoder: Decoder) -> Column:
 
     Null and unknown ids are skipped, and bytes that are no UTF-8 become the replacement character.
     """
-    return F.make_valid_utf8(_per_list(decoder.decode, "binary", ids).cast("string"))
 
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for start in range(0, len(lists), SLICE_ROWS):
+                yield decoder.decode(lists[start : start + SLICE_ROWS])
+
+    utf8 = F.arrow_udf(in_slices, "binary")(F.coalesce(ids, F.array().cast("array<int>")))
+    return F.make_valid_utf8(utf8.cast("string"))
 
-def ids_sha256(ids: Column | str) -> Column:
-    """The SHA-256 in hex of ids as little-endian 32-bit integers, as token files store them."""
 
-    def digests(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([sha256(ids).hexdigest() for ids in packed], pa.string())
+def round_trip(
+    docs: DataFrame, encoder: Encoder, decoder: Decoder, packed: bool = False
+) -> DataFrame:
+    """:func:`encode_documents` and the :func:`decoded` text of the ids, in one pass through Python.
 
-    return _per_list(digests, "string", ids)
+    With ``packed``, ``token_ids`` is binary: little-endian 32-bit integers, as token files store
+    them. Odd rows are treated as in those two functions.
+    """
+    ids_field = pa.field("token_ids", pa.binary()) if packed else ENCODED.field("token_ids")
+    kind = pa.struct([ids_field, ENCODED.field("n_tokens"), ("decoded", pa.binary())])
+    shared = broadcast_model(docs.sparkSession, (encoder, decoder))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        encoder, decoder = shared.value
+        ids, n_tokens = encoder.encode(texts).flatten()
+        stored = _little_endian(ids) if packed else ids
+        return struct_array(kind, token_ids=stored, n_tokens=n_tokens, decoded=decoder.decode(ids))
+
+    rows = with_fields(docs, per_text(there_and_back, kind, "text"), kind)
+    return rows.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))

@@ -1,10 +1,12 @@
 """Applying Python to a text column, and adding results to rows whatever columns they have."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -49,6 +51,21 @@ def per_text(
     return F.arrow_udf(in_slices, from_arrow_type(returns))(plain_text(text))
 
 
+class _WithItsCode:
+    """Unpickles as the model itself. A plain broadcast would only name the model's classes."""
+
+    def __init__(self, model: object):
+        self.model = model
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.model),)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model of bounded size to each Python worker once, to be kept from task to task."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def struct_array(kind: pa.StructType, **values) -> pa.StructArray:
     """An Arrow array of structs from one array or list per field."""
     arrays = [pa.array(values[field.name], field.type) for field in kind]

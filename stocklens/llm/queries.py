@@ -65,11 +65,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, with checksums of its ids and of their decoded text."""
     encoder, decoder = bpe.load_tokenizer(tokenizer or default_tokenizer())
-    return bpe.encode_documents(read_documents(spark, data_dir), encoder).select(
+    return bpe.round_trip(read_documents(spark, data_dir), encoder, decoder, packed=True).select(
         "doc_id",
         "n_tokens",
-        bpe.ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", decoder), 256).alias("decoded_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
