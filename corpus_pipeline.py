@@ -46,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row into token ids, none for a null text, with a checksum of their decoded text."""
     encoder, decoder = bpe.load_tokenizer(default_tokenizer())
-    checksum = F.sha2(bpe.decoded("token_ids", decoder), 256).alias("decoded_sha256")
-    encoded = bpe.encode_documents(docs, encoder)
+    checksum = F.sha2("decoded", 256).alias("decoded_sha256")
+    encoded = bpe.round_trip(docs, encoder, decoder)
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", checksum)
 
 
