@@ -43,25 +43,35 @@ def _attribute_gaps(master: DataFrame, key: str) -> DataFrame:
 
 
 def validation_report(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
-    """Count negative consumption, missing cells and repeated keys in the joined table."""
-    return findings_from_tallies(_findings_per_key(records), products, districts)
+    """Count negative consumption, missing cells and repeated keys in the joined table.
+
+    Keys are nearly unique, so grouping by them would reduce nothing. Instead each month is one bit
+    in a word per pair and day of the month, and the bits that are set count the distinct keys.
+    """
+    index = month_index("month")
+    word = F.shiftright(index, 6).alias("word"), F.dayofmonth("month").alias("day")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.zeroifnull(index), 64))
+    amounts = {name: F.sum(fault) for name, fault in record_faults().items()}
+    amounts |= {"n_rows": F.count("*"), "n_keys": F.bit_count(F.bit_or(bit))}
+    per_id = (
+        without_nan(records)
+        .groupBy(*PAIR, *word)
+        .agg(*(amount.alias(name) for name, amount in amounts.items()))
+        .unpivot(list(amounts), PAIR, "id_column", "id")
+    )
+    return findings_from_tallies(per_id, products, districts)
 
 
 def findings_from_tallies(
-    per_key: DataFrame, products: DataFrame, districts: DataFrame
+    tallies: DataFrame, products: DataFrame, districts: DataFrame
 ) -> DataFrame:
-    """:func:`validation_report` from each key's ``n_rows`` and sums of :func:`record_faults`.
+    """:func:`validation_report` from tallies that hold each record once under each of its two ids.
 
-    The joined table is never built. The keys are summed per product and per district in one pass,
-    and an id's missing attributes are multiplied by the number of its records.
+    They have an ``id_column``, an ``id``, ``n_rows``, ``n_keys`` and sums of :func:`record_faults`.
+    The joined table is never built: an id's missing attributes count once for each of its records.
     """
-    own = {"negative_rows": F.col("negative_rows"), "missing_cells": F.col("missing_cells")}
-    sums = own | {"n_rows": F.col("n_rows"), "duplicate_rows": F.col("n_rows") - 1}
-    per_id = (
-        per_key.unpivot([*own, "n_rows"], PAIR, "id_column", "id")
-        .groupBy("id_column", "id")
-        .agg(*(F.sum(amount).alias(name) for name, amount in sums.items()))
-    )
+    amounts = ["n_rows", "n_keys", *record_faults()]
+    per_id = tallies.groupBy("id_column", "id").agg(*(F.sum(name).alias(name) for name in amounts))
     gaps = _attribute_gaps(products, "product_id").union(_attribute_gaps(districts, "district_id"))
     is_product = F.col("id_column") == "product_id"
     n_attributes = F.when(is_product, len(products.columns)).otherwise(len(districts.columns)) - 1
@@ -74,7 +84,7 @@ def findings_from_tallies(
         lookup(per_id, gaps, ["id_column", "id"]).agg(
             once("negative_rows").alias("negative_consumption"),
             (once("missing_cells") + missing_attributes).alias("missing_cells"),
-            once("duplicate_rows").alias("duplicate_keys"),
+            (once("n_rows") - once("n_keys")).alias("duplicate_keys"),
         )
     )
 

@@ -29,16 +29,13 @@ def district_month_figures(priced: DataFrame, n_products: Column) -> DataFrame:
 
 def district_monthly(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
     """KPIs per month for every listed district whose attributes are all known."""
-    return districts_from_tallies(tallies.tally_by_product(records), products, districts)
+    per_key = tallies.priced_keys(tallies.tally_by_product(records), products)
+    return districts_from_tallies(per_key, districts)
 
 
-def districts_from_tallies(
-    per_key: DataFrame, products: DataFrame, districts: DataFrame
-) -> DataFrame:
-    """:func:`district_monthly` from one tally per key. Unlisted products count, without a value."""
-    dated = per_key.dropna(subset="month")
-    priced = tallies.priced(dated.join(products, "product_id", "left"))
-    figures = district_month_figures(priced, n_products=F.count("product_id"))
+def districts_from_tallies(priced: DataFrame, districts: DataFrame) -> DataFrame:
+    """:func:`district_monthly` from priced tallies that count their ``n_products``."""
+    figures = district_month_figures(priced.dropna(subset="month"), total("n_products"))
     described = with_districts(figures, districts.dropna(), "inner")
     return described.select(schemas.MARTS["district_monthly"].names)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions import stock
 from stocklens.functions.aggregates import total
-from stocklens.schemas import RECORD_KEY
+from stocklens.schemas import PAIR, RECORD_KEY
 
 PRICED_FIGURES = ("n_rows", "units", "value", "fill_sum", "fill_count", "flag_sum", "flag_count")
 
@@ -76,6 +76,31 @@ def priced(tallies: DataFrame) -> DataFrame:
     return tallies.withColumn("value", value)
 
 
+def priced_keys(per_key: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``value``, ``n_keys`` and ``n_products`` to the result of :func:`tally_by_product`.
+
+    An unlisted product counts, without a value. The join needs no further shuffle of the tallies.
+    """
+    costed = per_key.join(products.select("product_id", "unit_cost_fcfa"), "product_id", "left")
+    counts = {"n_keys": F.lit(1), "n_products": F.isnotnull("product_id").cast("int")}
+    return priced(costed).drop("unit_cost_fcfa").withColumns(counts)
+
+
+def by_id_and_month(per_key: DataFrame) -> DataFrame:
+    """Add up tallies per product and month, and per district and month, in one pass.
+
+    ``id_column`` says whether a row's ``id`` is a ``product_id`` or a ``district_id``.
+    """
+    figures = per_key.drop(*RECORD_KEY).columns
+    both = per_key.unpivot(["month", *figures], PAIR, "id_column", "id")
+    return both.groupBy("id_column", "id", "month").agg(*(F.sum(n).alias(n) for n in figures))
+
+
+def of_id(per_id: DataFrame, id_column: str) -> DataFrame:
+    """The products' or the districts' part of :func:`by_id_and_month`."""
+    return per_id.where(F.col("id_column") == id_column).withColumnRenamed("id", id_column)
+
+
 def mean_fill_rate() -> Column:
     """The mean fill rate over the records behind a group of tallies."""
     return F.try_divide(F.sum("fill_sum"), F.sum("fill_count"))

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens import schemas
@@ -46,11 +46,16 @@ def _write_together(marts: Marts, tables: dict[str, DataFrame], only: Collection
     run_together(marts.spark, *writes)
 
 
-def _rollups(per_key: DataFrame, products: DataFrame, districts: DataFrame) -> dict[str, DataFrame]:
-    per_month = tallies.roll_up(per_key, "product_id", "month")
+def _monthly_tallies(records: DataFrame, products: DataFrame, **more: Column) -> DataFrame:
+    per_key = tallies.tally_by_product(records, **more)
+    return tallies.by_id_and_month(tallies.priced_keys(per_key, products))
+
+
+def _rollups(monthly: DataFrame, products: DataFrame, districts: DataFrame) -> dict[str, DataFrame]:
+    of_products, of_districts = (tallies.of_id(monthly, name) for name in schemas.PAIR)
     tables = {
-        "district_monthly": rollups.districts_from_tallies(per_key, products, districts),
-        "product_monthly": rollups.products_from_tallies(per_month, products),
+        "district_monthly": rollups.districts_from_tallies(of_districts, districts),
+        "product_monthly": rollups.products_from_tallies(of_products, products),
     }
     return {name: rows.hint("rebalance", "month") for name, rows in tables.items()}
 
@@ -74,7 +79,8 @@ def store_rollups(
     only: Collection[str] = ROLLUPS,
 ) -> None:
     """Store one or both monthly rollups."""
-    _write_together(marts, _rollups(tallies.tally_by_product(records), products, districts), only)
+    with cached(_monthly_tallies(records, products)) as monthly:
+        _write_together(marts, _rollups(monthly, products, districts), only)
 
 
 def clean(
@@ -86,25 +92,26 @@ def clean(
 ) -> dict[str, int]:
     """Store the enriched records and both monthly rollups.
 
-    The rollups and the checks share one tally per record key. The findings are logged and returned;
-    they neither stop the stage nor drop a row. With ``some_months``, the records are all those of
-    some months, and the marts' other months stay as they are.
+    The rollups and the checks share one pass over the record keys, of which only the sums per id
+    and month are kept. The findings are logged and returned; they neither stop the stage nor drop a
+    row. With ``some_months``, the records are all those of some months, and the marts' other months
+    stay as they are.
     """
     marts.mark_all_outdated()
 
-    def store_rollup(name: str, rows: DataFrame, per_key: DataFrame) -> None:
+    def store_rollup(name: str, rows: DataFrame, monthly: DataFrame) -> None:
         if some_months:
-            emptied = per_key.select("month").distinct().subtract(rows.select("month").distinct())
+            emptied = monthly.select("month").distinct().subtract(rows.select("month").distinct())
             marts.restate(name, rows, [row["month"] for row in emptied.collect()])
         else:
             marts.write(name, rows)
 
     def summarise() -> dict[str, int]:
-        per_key = tallies.tally_by_product(without_nan(records), **quality.record_faults())
-        with cached(per_key):
-            tables = _rollups(per_key, products, districts)
-            report = quality.findings_from_tallies(per_key, products, districts)
-            writes = (partial(store_rollup, name, rows, per_key) for name, rows in tables.items())
+        monthly = _monthly_tallies(without_nan(records), products, **quality.record_faults())
+        with cached(monthly):
+            tables = _rollups(monthly, products, districts)
+            report = quality.findings_from_tallies(monthly, products, districts)
+            writes = (partial(store_rollup, name, rows, monthly) for name, rows in tables.items())
             return run_together(marts.spark, partial(_log_findings, report), *writes)[0]
 
     def store_records() -> None:

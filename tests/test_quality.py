@@ -46,6 +46,14 @@ def test_settling_merges_copies_and_drops_contradictions(spark):
     assert column(settled(frame(spark, rows)), "month") == [month(0)]
 
 
+def test_only_equal_dates_make_a_repeated_key(spark, edge):
+    days = [*map(month, range(130)), date(2023, 1, 2), date(1, 1, 1), date(9999, 12, 31), None]
+    keys = [(p, d, day) for p in ("P1", None) for d in ("D1", None) for day in days]
+    rows = frame(spark, [record(*key) for key in [*keys, *keys[::7], keys[-1], keys[-1]]])
+    report = quality.validation_report(rows, edge.products, edge.districts)
+    assert ("duplicate_keys", len(keys[::7]) + 2, False) in tuples(report)
+
+
 def test_validation_report(spark, edge):
     clean = quality.validation_report(*edge.star)
     assert column(clean, "passed") == [True, True, True]

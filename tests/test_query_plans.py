@@ -12,7 +12,8 @@ from stocklens.operators.ordering import in_even_ranges
 from stocklens.operators.records import enrich
 from stocklens.plans import stages
 from stocklens.queries import all_queries, sql
-from stocklens.schemas import RECORDS
+from stocklens.schemas import PAIR, RECORDS
+from stocklens.session import cached
 from stocklens.sources.formats import stored
 from stocklens.sources.inputs import Inputs
 from stocklens.sources.marts import Marts
@@ -86,6 +87,18 @@ def test_district_figures_shuffle_the_records_once(spark, small_dir):
     assert len(re.findall(r"Exchange hashpartitioning\(.*product_id", plan)) == 2
 
 
+def test_cleaning_caches_only_sums_per_id_and_month(spark, small_dir, tmp_path, monkeypatch):
+    inputs, sizes = Inputs(spark, small_dir), []
+
+    def counted(rows):
+        sizes.append(rows.count())
+        return cached(rows)
+
+    monkeypatch.setattr(stages, "cached", counted)
+    stages.clean(*inputs.star, Marts(spark, str(tmp_path)))
+    assert sizes == [sum(inputs.records.select(key, "month").distinct().count() for key in PAIR)]
+
+
 def test_a_hot_product_is_reduced_before_it_is_gathered(skewed, monkeypatch):
     expected = rollups.district_monthly(*skewed.star).collect()
     monkeypatch.setattr(tallies, "HOT_PRODUCT_RECORDS", 30_000)
