@@ -2,8 +2,11 @@
 
 A row for every n-gram of a corpus would shuffle many times the corpus. So texts travel in *blocks*
 of a few megabytes, and a block's n-grams in *pieces*: one row per block and hash range (*shard*)
-that holds the distinct n-grams as an array. A block names an n-gram once however often it has it,
-so the most frequent n-gram weighs on its shard no more than once per block.
+that holds the distinct n-grams. A block names an n-gram once however often it has it, so the most
+frequent n-gram weighs on its shard no more than once per block.
+
+Count tables hold arrays that SQL can explode. Pieces are only ever in transit, so they hold their
+64-bit numbers as bytes, which Spark moves in one copy where it would convert an array by element.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.llm.columns import list_array, slices
+from stocklens.llm.columns import slices
 from stocklens.llm.steps import as_checkpoint, as_table
 from stocklens.session import ship_with_tasks, task_count
 
@@ -65,6 +68,17 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def _as_bytes(sizes: np.ndarray, numbers: np.ndarray) -> pa.BinaryArray:
+    """Binary values that take ``sizes`` of the ``numbers`` in turn."""
+    offsets = pa.array(8 * np.append(0, np.cumsum(sizes)), pa.int32()).buffers()[1]
+    data = pa.py_buffer(numbers.astype("<i8", copy=False))
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, data])
+
+
+def _numbers(pieces: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(pieces.to_pylist()), "<i8")
+
+
 def explode_ngrams(blocks: Blocks, ngrams_of: NgramsOf, n_shards: int) -> DataFrame:
     """The pieces ``(block, shard, ngrams, counts)``. Hashes ascend within and across shards."""
 
@@ -75,10 +89,10 @@ def explode_ngrams(blocks: Blocks, ngrams_of: NgramsOf, n_shards: int) -> DataFr
                 shard_of = (((ngrams >> 32) + 2**31) * n_shards) >> 32
                 shards, sizes = np.unique(shard_of, return_counts=True)
                 keys = {"block": pa.repeat(block, len(shards)), "shard": shards}
-                pieces = {"ngrams": list_array(sizes, ngrams), "counts": list_array(sizes, counts)}
+                pieces = {"ngrams": _as_bytes(sizes, ngrams), "counts": _as_bytes(sizes, counts)}
                 yield pa.record_batch(keys | pieces)
 
-    schema = "block long, shard long, ngrams array<long>, counts array<long>"
+    schema = "block long, shard long, ngrams binary, counts binary"
     tasks = task_count(blocks.table.sparkSession)
     return blocks.table.mapInArrow(explode, schema).repartition(tasks, "shard")
 
@@ -87,8 +101,8 @@ def count_table(pieces: DataFrame, min_count: int = 1) -> DataFrame:
     """One row ``(shard, ngrams, counts)`` per shard, with the totals over all blocks."""
 
     def add_up(shard: pa.Table) -> pa.Table:
-        codes, ngrams = pd.factorize(_flat(shard["ngrams"]))
-        counts = np.bincount(codes, _flat(shard["counts"])).astype(np.int64)
+        codes, ngrams = pd.factorize(_numbers(shard["ngrams"]))
+        counts = np.bincount(codes, _numbers(shard["counts"])).astype(np.int64)
         listed = counts >= min_count
         totals = {"ngrams": [ngrams[listed]], "counts": [counts[listed]]}
         return pa.table({"shard": shard["shard"][:1]} | totals)
@@ -101,13 +115,13 @@ def join_counts(pieces: DataFrame, table: DataFrame) -> DataFrame:
     """Left-join n-grams to a count table: ``(block, shard, counts)``, 0 where it has no entry."""
 
     def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-        places = pd.Index(_flat(known["ngrams"])).get_indexer(_flat(asked["ngrams"]))
+        places = pd.Index(_flat(known["ngrams"])).get_indexer(_numbers(asked["ngrams"]))
         counts = np.append(_flat(known["counts"]), 0)[places]
-        sizes = pc.list_value_length(asked["ngrams"]).to_numpy()
-        return asked.select(["block", "shard"]).append_column("counts", list_array(sizes, counts))
+        sizes = pc.binary_length(asked["ngrams"]).to_numpy() // 8
+        return asked.select(["block", "shard"]).append_column("counts", _as_bytes(sizes, counts))
 
     both = pieces.toDF(*pieces.columns).groupBy("shard").cogroup(table.groupBy("shard"))
-    return both.applyInArrow(look_up, "block long, shard long, counts array<long>")
+    return both.applyInArrow(look_up, "block long, shard long, counts binary")
 
 
 def corpus_counts(blocks: Blocks, ngrams_of: NgramsOf, corpus: Blocks | None = None) -> DataFrame:
@@ -143,7 +157,7 @@ def map_blocks(
     def with_counts(block: pa.Table, pieces: pa.Table) -> pa.Table:
         pieces = pieces.sort_by("shard")
         parts = [pieces["counts"].filter(pc.equal(pieces["part"], i)) for i in range(n_parts)]
-        return compute(_unpack(block["rows"][0]), [_flat(part) for part in parts])
+        return compute(_unpack(block["rows"][0]), [_numbers(part) for part in parts])
 
     numbered = (part.withColumn("part", F.lit(i)) for i, part in enumerate(counted))
     pieces = reduce(DataFrame.unionByName, numbered)
