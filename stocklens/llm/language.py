@@ -97,16 +97,17 @@ class Profiler:
         codes, distinct = pd.factorize(keys[starts])
         example = np.empty(len(distinct), np.int64)
         example[codes] = starts
-        owner = owner[starts]
+        cells, counts = np.unique(codes * len(texts) + owner[starts], return_counts=True)
+        bits = np.frexp(counts)[1].astype(np.float32)
 
+        # The cells are in the order of their n-grams, so each product reads only its own stretch.
         bundled = np.zeros((len(texts if groups is None else groups), self.dimensions))
         for first in range(0, len(distinct), NGRAMS_PER_PRODUCT):
             places = example[first : first + NGRAMS_PER_PRODUCT, None] + np.arange(self.n)
-            inside = (codes >= first) & (codes < first + len(places))
-            cells = owner[inside] * len(places) + (codes[inside] - first)
-            counts = np.bincount(cells, minlength=len(texts) * len(places))
-            bits = np.frexp(counts.astype(np.float32))[1]
-            weights = bits.astype(np.float32).reshape(len(texts), -1)
+            weights, corner = np.zeros(len(places) * len(texts), np.float32), first * len(texts)
+            own = slice(*np.searchsorted(cells, [corner, corner + len(weights)]))
+            weights[cells[own] - corner] = bits[own]
+            weights = weights.reshape(len(places), -1).T
             weights = weights if groups is None else groups.astype(np.float32) @ weights
             bundled += weights @ self._bind(alphabet, symbols[places])
         return bundled
