@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     # With one application per JVM, its streams and batch jobs can share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregation of a task takes at least one page, which is otherwise up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # A checkpoint is dropped once no DataFrame reads from it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Ten years of monthly folders are listed faster directly than by a Spark job.
