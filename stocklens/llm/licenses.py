@@ -5,11 +5,10 @@ vectors of words and word pairs. A file that declares nothing inherits from the
 nearest directory above it.
 """
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stocklens.llm.columns import literal_table, plain_text, restore, set_aside
@@ -19,8 +18,8 @@ from stocklens.operators.joins import broadcast_if_few, lookup
 
 UNRECOGNISED = "NOASSERTION"
 
-# A passage can be a notice only if it has one of these, in any case.
-LEGAL_WORDS = ("licen", "rights", "permission", "redistribut", "public domain", "creative commons")
+# Similarities are rounded, so their upper bounds are given this much room.
+ROUNDING_SLACK = 1e-6
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?\z"
 
@@ -28,25 +27,31 @@ LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|l
 PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|(?<=[.!?]) +(?=\p{Lu})")
 
 
-def _is_legal(text: Column) -> Column:
-    return F.exists(
-        F.array(F.lower(text)), lambda lowered: reduce(or_, map(lowered.contains, LEGAL_WORDS))
-    )
+def _given(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """``compute(value)``, with ``value`` evaluated once however often it is used."""
+    return F.transform(F.array(value), compute)[0]
 
 
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped count ``tf`` of each word and pair of words in each ``text``.
+def _terms(text: Column) -> Column:
+    """All words of a text and all pairs of neighbouring words.
 
     Spellings of a version are made alike: "v3", "version 3" and "3.0" are all "3".
     """
-    text = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
+
+    def with_pairs(words: Column) -> Column:
+        following = F.slice(words, 2, F.size(words))
+        pairs = F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.concat(words, F.filter(pairs, lambda pair: pair.isNotNull()))
+
+    text = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
     text = F.regexp_replace(text, r"(version |v\.? ?)(?=[0-9])|(?<=[0-9])\.0\b", " ")
-    words = F.regexp_extract_all(text, F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0)
-    following = F.slice("words", 2, F.size("words"))
-    pairs = F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b))
+    return _given(F.regexp_extract_all(text, F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0), with_pairs)
+
+
+def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
+    """The damped count ``tf`` of each word and pair of words in each ``text``."""
     return (
-        texts.select(*keys, words.alias("words"))
-        .select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
+        texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
         .groupBy(*keys, "term")
         .agg((1 + F.log(F.count("*"))).alias("tf"))
     )
@@ -71,6 +76,51 @@ def _template_index(templates: DataFrame) -> DataFrame:
     )
 
 
+def _key_terms(index: list[Row], min_similarity: float) -> list[str]:
+    """Terms of which a passage needs at least one to be near enough to any template.
+
+    A cosine is at most the length of the shared part of the template's unit vector. So a template
+    gives terms until the rest is too short: first the heavy and long ones, which prose seldom has.
+    """
+    vectors, keys = defaultdict(dict), set()
+    for row in index:
+        for entry in row.entries:
+            vectors[entry.template][row.term] = entry.weight / entry.length
+    for vector in vectors.values():
+        squares = 0.0
+        for term, weight in sorted(vector.items(), key=lambda item: (item[1] * len(item[0]), item)):
+            squares += weight**2
+            if squares**0.5 >= min_similarity - ROUNDING_SLACK:
+                keys.add(term)
+    return sorted(keys)
+
+
+def _similarity_bound(terms: Column, index: list[Row]) -> Column:
+    """No template is nearer to these ``terms``: each counts as in the template it weighs most in.
+
+    Terms of no template count once each, which can only shorten the passage's vector.
+    """
+    vocabulary = [row.term for row in index]
+    peaks = [max(entry.weight / entry.length for entry in row.entries) for row in index]
+    names = F.lit(vocabulary).cast("array<string>")
+    idf, peak = (
+        F.map_from_arrays(names, F.lit(values).cast("array<double>"))
+        for values in ([row.idf for row in index], peaks)
+    )
+
+    def bound(known: Column) -> Column:
+        def weight(term: Column) -> Column:
+            return (1 + F.log(F.size(known) - F.size(F.array_remove(known, term)))) * idf[term]
+
+        def total(of: Callable[[Column], Column]) -> Column:
+            return F.aggregate(F.array_distinct(known), F.lit(0.0), lambda sum_, t: sum_ + of(t))
+
+        squares = F.size(F.array_except(terms, known)) + total(lambda term: weight(term) ** 2)
+        return F.try_divide(total(lambda term: weight(term) * peak[term]), F.sqrt(squares))
+
+    return _given(F.filter(terms, lambda term: term.isin(vocabulary)), bound)
+
+
 def match_passages(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """The nearest template of each ``(passage, text)``, if it is near enough.
 
@@ -78,7 +128,15 @@ def match_passages(passages: DataFrame, templates: DataFrame, min_similarity: fl
     the length of the template's vector. A term of no template weighs like one of all templates, so
     an author's name in a notice costs little.
     """
-    index = broadcast_if_few(_template_index(templates))
+    return _nearest(passages, _template_index(templates), min_similarity, F.lit(True))
+
+
+def _nearest(
+    passages: DataFrame, index: DataFrame, min_similarity: float, one_word_suffices: Column
+) -> DataFrame:
+    """Unless ``one_word_suffices``, a match shares several terms with its template, or all."""
+    index = broadcast_if_few(index)
+    is_wording = (F.count("*") > 1) | F.bool_or(F.col("entry.weight") >= F.col("entry.length"))
     product = F.col("weight") / F.col("own_length") * F.col("entry.weight") / F.col("entry.length")
     evidence = F.round(F.col("similarity") * F.col("length"), 6).alias("evidence")
     vectors = (
@@ -90,8 +148,8 @@ def match_passages(passages: DataFrame, templates: DataFrame, min_similarity: fl
         lookup(vectors, index.drop("idf"), "term", "inner")
         .withColumn("entry", F.explode("entries"))
         .groupBy("passage", "entry.template", "entry.license", "entry.length")
-        .agg(F.round(F.sum(product), 9).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        .agg(F.round(F.sum(product), 9).alias("similarity"), is_wording.alias("is_wording"))
+        .where((F.col("similarity") >= min_similarity) & (F.col("is_wording") | one_word_suffices))
         .groupBy("passage")
         .agg(_first(-F.col("similarity"), "license", "similarity", evidence))
         .select("passage", "first.license", "first.similarity", "first.evidence")
@@ -112,16 +170,30 @@ def _strongest(findings: DataFrame, per: str, *more: str) -> DataFrame:
 
 def _declarations(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """The licence that each ``file`` declares itself. Equal passages are compared only once."""
+    index = _template_index(templates)
+    entries = index.collect()
+    keys = _key_terms(entries, min_similarity)
+
+    def has_key(terms: Column) -> Column:
+        return F.exists(terms, lambda term: term.isin(keys))
+
+    def may_match(terms: Column) -> Column:
+        is_within_reach = _similarity_bound(terms, entries) >= min_similarity - ROUNDING_SLACK
+        return has_key(terms) & is_within_reach
+
     is_license_file = F.col("file.path").rlike(LICENSE_FILE)
     whole = F.when(is_license_file, F.array("text")).otherwise(F.array())
-    parts = F.concat(*(F.filter(F.split("text", breaks), _is_legal) for breaks in PASSAGE_BREAKS))
+    parts = F.array_distinct(F.concat(*(F.split("text", breaks) for breaks in PASSAGE_BREAKS)))
+    parts = F.filter(parts, lambda part: _given(_terms(part), may_match))
+    digest = F.unhex(F.sha2("text", 224)).alias("digest")
+    is_on_licensing = (is_license_file | F.lower("text").contains("licen")).alias("is_on_licensing")
     passages = as_table(
-        files.where(is_license_file | _is_legal(F.col("text")))
-        .select("file", F.explode(F.array_distinct(F.concat(whole, parts))).alias("text"))
-        .withColumn("passage", F.unhex(F.sha2("text", 224)))
+        files.where(is_license_file | has_key(_terms(F.col("text"))))
+        .select("file", F.explode(F.array_union(whole, parts)).alias("text"))
+        .withColumn("passage", F.struct(digest, is_on_licensing))
     )
     distinct = passages.select("passage", "text").dropDuplicates(["passage"])
-    matches = match_passages(distinct, templates, min_similarity)
+    matches = _nearest(distinct, index, min_similarity, F.col("passage.is_on_licensing"))
     findings = (
         lookup(passages.drop("text"), matches, "passage")
         .where(F.isnotnull("license") | is_license_file)
@@ -174,6 +246,9 @@ def scan_licenses(
     "all rights reserved", then the longer and closer match, then the first by name and path. A
     licence file that matches nothing is NOASSERTION, and so is what it covers.
 
+    One word of a longer template, such as the German "mit", is no notice by itself. It counts only
+    in a licence file or in a passage that speaks of a licence.
+
     A null or empty text declares nothing, and a null path inherits nothing. Rows that share a path
     are judged each by its own text. Long texts, repeated rows, empty tables and other columns
     follow the rules of the package.

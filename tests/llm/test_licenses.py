@@ -3,11 +3,12 @@
 from collections import Counter
 from itertools import pairwise
 from math import hypot, log
+from random import Random
 
 import pytest
 
 from stocklens.llm.columns import literal_table
-from stocklens.llm.license_templates import PROPRIETARY
+from stocklens.llm.license_templates import PROPRIETARY, standard_templates
 from stocklens.llm.licenses import UNRECOGNISED, match_passages, scan_licenses
 from tests.helpers import assert_rows, executed_plan, settings
 from tests.llm.corpus import shuffled_columns
@@ -35,8 +36,8 @@ int main(void) { return 0; }
 PROSE = "Nothing in this sentence is of any legal interest. " * 200
 
 
-def scan(spark, files: list[tuple]):
-    return scan_licenses(spark.createDataFrame(files, "path string, text string"))
+def scan(spark, files: list[tuple], **options):
+    return scan_licenses(spark.createDataFrame(files, "path string, text string"), **options)
 
 
 def test_notices_anywhere_in_a_text(spark):
@@ -59,6 +60,47 @@ def test_notices_anywhere_in_a_text(spark):
     assert {row.text: row.license for row in found.collect()} == cases
 
 
+def test_every_template_is_found_in_an_ordinary_file(spark):
+    templates = {f"{i}.c": template for i, template in enumerate(standard_templates())}
+    files = [(path, f"// {text}\nint x;") for path, (_, text) in templates.items()]
+    found = scan(spark, [("LICENSE", MIT_FILE), *files]).where("path != 'LICENSE'")
+    expected = [(path, name, "declared") for path, (name, _) in templates.items()]
+    assert_rows(found.select("path", "license", "origin"), expected)
+
+
+def test_own_templates_need_no_legal_word(spark):
+    templates = [("Closed", "Proprietary and confidential"), ("Internal", "Vertraulich")]
+    found = scan(spark, [(name, f"{PROSE}\n# {t}") for name, t in templates], templates=templates)
+    assert_rows(found.select("path", "license"), [(name, name) for name, _ in templates])
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.65])
+def test_a_scan_finds_what_scoring_every_passage_finds(spark, min_similarity):
+    random, texts = Random(0), set()
+    for _, template in standard_templates() * 3:
+        words = [word for word in template.lower().split() if random.random() < 0.7]
+        texts.add(" ".join([*words, "licensing", *random.choices("abcxyz", k=random.randrange(9))]))
+    scored = match_passages(
+        spark.createDataFrame(zip(texts, texts), "passage string, text string"),
+        literal_table(spark, standard_templates(), "license", "text"),
+        min_similarity,
+    ).collect()
+    found = scan(spark, [("a.c", text) for text in texts], min_similarity=min_similarity)
+    assert 100 < len(scored) < len(texts)
+    assert_rows(found.dropna().select("text", "license", "similarity"), [r[:3] for r in scored])
+
+
+def test_one_word_of_prose_is_no_notice(spark):
+    cases = [
+        ("a.txt", "Wir gehen aus. Mit Freunden.", None),
+        ("b.txt", "KOMM!! MIT!!", None),
+        ("c.txt", "Unlicense", "Unlicense"),
+        ("d.txt", "under MIT", "MIT"),
+        ("lib/LICENSE", "MIT", "MIT"),
+    ]
+    assert_rows(scan(spark, [case[:2] for case in cases]).select("path", "text", "license"), cases)
+
+
 def test_the_nearest_licence_file_is_inherited(spark):
     apache, top, nested = "Apache License\nVersion 2.0", "app/LICENSE", "app/lib/COPYING.txt"
     cases = [
