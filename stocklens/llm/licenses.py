@@ -128,13 +128,13 @@ def match_passages(passages: DataFrame, templates: DataFrame, min_similarity: fl
     the length of the template's vector. A term of no template weighs like one of all templates, so
     an author's name in a notice costs little.
     """
-    return _nearest(passages, _template_index(templates), min_similarity, F.lit(True))
+    return _nearest(passages, _template_index(templates), min_similarity, F.lit(True)).drop("terms")
 
 
 def _nearest(
     passages: DataFrame, index: DataFrame, min_similarity: float, one_word_suffices: Column
 ) -> DataFrame:
-    """Unless ``one_word_suffices``, a match shares several terms with its template, or all."""
+    """Unless ``one_word_suffices``, a match shares several ``terms`` with its template, or all."""
     index = broadcast_if_few(index)
     is_wording = (F.count("*") > 1) | F.bool_or(F.col("entry.weight") >= F.col("entry.length"))
     product = F.col("weight") / F.col("own_length") * F.col("entry.weight") / F.col("entry.length")
@@ -148,11 +148,15 @@ def _nearest(
         lookup(vectors, index.drop("idf"), "term", "inner")
         .withColumn("entry", F.explode("entries"))
         .groupBy("passage", "entry.template", "entry.license", "entry.length")
-        .agg(F.round(F.sum(product), 9).alias("similarity"), is_wording.alias("is_wording"))
+        .agg(
+            F.round(F.sum(product), 9).alias("similarity"),
+            is_wording.alias("is_wording"),
+            F.sort_array(F.collect_list("term")).alias("terms"),
+        )
         .where((F.col("similarity") >= min_similarity) & (F.col("is_wording") | one_word_suffices))
         .groupBy("passage")
-        .agg(_first(-F.col("similarity"), "license", "similarity", evidence))
-        .select("passage", "first.license", "first.similarity", "first.evidence")
+        .agg(_first(-F.col("similarity"), "license", "similarity", evidence, "terms"))
+        .select("passage", "first.license", "first.similarity", "first.evidence", "first.terms")
     )
 
 
@@ -160,16 +164,35 @@ def _first(*order: Column | str) -> Column:
     return F.min(F.struct(*order)).alias("first")
 
 
-def _strongest(findings: DataFrame, per: str, *more: str) -> DataFrame:
-    """One finding per key: a grant before a reservation of rights, then the most evidence."""
+def _strongest(findings: DataFrame, per: str, licenses: Column, *more: str) -> DataFrame:
+    """One finding per key: a grant before a reservation of rights, then the most evidence.
+
+    The aggregate ``licenses`` gives the licences to list beside it.
+    """
     fields = ["license", "similarity", "evidence", *more]
     is_weak = F.col("license").isin(PROPRIETARY, UNRECOGNISED)
-    chosen = findings.groupBy(per).agg(_first(is_weak, -F.col("evidence"), *fields))
-    return chosen.select(per, *(f"first.{field}" for field in fields))
+    first = _first(is_weak, -F.col("evidence"), *fields)
+    chosen = findings.groupBy(per).agg(first, licenses.alias("licenses"))
+    listed = F.sort_array(F.array_union("licenses", F.array("first.license"))).alias("licenses")
+    return chosen.select(per, *(f"first.{field}" for field in fields), listed)
+
+
+def _separate_licenses(matches: Column) -> Column:
+    """The licences of the matches that are no mere fragment of another.
+
+    A line of a wrapped GPL header fits every version of the GPL, but its terms are the header's.
+    """
+
+    def is_part(match: Column, other: Column) -> Column:
+        is_shorter = F.size(match["terms"]) < F.size(other["terms"])
+        return is_shorter & (F.size(F.array_except(match["terms"], other["terms"])) == 0)
+
+    separate = F.filter(matches, lambda match: ~F.exists(matches, lambda m: is_part(match, m)))
+    return separate["license"]
 
 
 def _declarations(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The licence that each ``file`` declares itself. Equal passages are compared only once."""
+    """The licences that each ``file`` declares itself. Equal passages are compared only once."""
     index = _template_index(templates)
     entries = index.collect()
     keys = _key_terms(entries, min_similarity)
@@ -198,8 +221,10 @@ def _declarations(files: DataFrame, templates: DataFrame, min_similarity: float)
         lookup(passages.drop("text"), matches, "passage")
         .where(F.isnotnull("license") | is_license_file)
         .fillna({"license": UNRECOGNISED, "evidence": 0.0})
+        .withColumn("terms", F.coalesce("terms", F.array()))
     )
-    return as_table(_strongest(findings, "file"))
+    licenses = _separate_licenses(F.collect_set(F.struct("license", "terms")))
+    return as_table(_strongest(findings, "file", licenses))
 
 
 def _directory(path: Column) -> Column:
@@ -218,7 +243,8 @@ def _inheritance(directories: DataFrame, declared: DataFrame) -> DataFrame:
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size("directory"))))
         .withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
     )
-    licensed = _strongest(license_files, "ancestor", "license_path")
+    licenses = F.flatten(F.collect_set("licenses"))
+    licensed = _strongest(license_files, "ancestor", licenses, "license_path")
     return (
         lookup(ancestors, licensed, "ancestor", "inner")
         .groupBy("directory")
@@ -228,7 +254,7 @@ def _inheritance(directories: DataFrame, declared: DataFrame) -> DataFrame:
 
 def _finding(origin: str, path: Column) -> Column:
     source = F.lit(origin).alias("origin"), path.alias("license_path")
-    return F.struct("license", "similarity", *source)
+    return F.struct("license", "similarity", *source, "licenses")
 
 
 def scan_licenses(
@@ -239,8 +265,9 @@ def scan_licenses(
     """Add the ``license`` of each file, given its ``path`` and ``text``.
 
     ``origin`` is "declared" or "inherited", ``license_path`` names the file that declares it, and
-    ``similarity`` is the cosine there. All four are null without a licence. ``templates`` are pairs
-    of a licence and its wording, by default the standard ones.
+    ``similarity`` is the cosine there. ``licenses`` lists by name all that the file declares, or
+    else all that the licence files of that directory do. All five are null without a licence.
+    ``templates`` are pairs of a licence and its wording, by default the standard ones.
 
     Notices are sought in the whole text. Of several in one file or directory, a grant wins over
     "all rights reserved", then the longer and closer match, then the first by name and path. A
@@ -263,4 +290,5 @@ def scan_licenses(
     own = declared.select("file", _finding("declared", F.col("file.path")).alias("declared"))
     rows = lookup(rows, _inheritance(rows.select("directory"), declared), "directory")
     rows = lookup(rows, own, "file").withColumn("found", F.coalesce("declared", "inherited"))
-    return restore(rows.select("*", "found.*"), "license", "similarity", "origin", "license_path")
+    results = ["license", "similarity", "origin", "license_path", "licenses"]
+    return restore(rows.select("*", "found.*"), *results)

@@ -4,11 +4,12 @@ from collections import Counter
 from itertools import pairwise
 from math import hypot, log
 from random import Random
+from textwrap import fill
 
 import pytest
 
 from stocklens.llm.columns import literal_table
-from stocklens.llm.license_templates import PROPRIETARY, standard_templates
+from stocklens.llm.license_templates import PARAGRAPHS, PROPRIETARY, standard_templates
 from stocklens.llm.licenses import UNRECOGNISED, match_passages, scan_licenses
 from tests.helpers import assert_rows, executed_plan, settings
 from tests.llm.corpus import shuffled_columns
@@ -121,7 +122,23 @@ def test_the_nearest_licence_file_is_inherited(spark):
         (None, "code", None, None, None),
         (None, MIT_FILE, "MIT", "declared", None),
     ]
-    assert_rows(scan(spark, [case[:2] for case in cases]).drop("similarity"), cases)
+    assert_rows(scan(spark, [case[:2] for case in cases]).drop("similarity", "licenses"), cases)
+
+
+def test_all_licences_of_a_file_or_directory_are_listed(spark):
+    cases = [
+        ("both.c", "// License: MIT\n// Released under the GPL-3.0", ["GPL-3.0", "MIT"]),
+        ("versions.c", "License: GPL-2.0\n\nLicense: GPL-3.0", ["GPL-2.0", "GPL-3.0"]),
+        ("header.c", LGPL_HEADER, ["LGPL-2.1", PROPRIETARY]),
+        ("dual/LICENSE-MIT", MIT_FILE, ["MIT"]),
+        ("dual/LICENSE-APACHE", "Apache License\nVersion 2.0", ["Apache-2.0"]),
+        ("dual/src/main.c", "code", ["Apache-2.0", "MIT"]),
+        ("plain.c", "code", None),
+    ]
+    for width in (50, 72, 100):
+        cases += [(f"{name}-{width}.c", fill(t, width), [name]) for name, t in PARAGRAPHS.items()]
+    found = scan(spark, [case[:2] for case in cases]).collect()
+    assert {row.path: row.licenses for row in found} == {path: names for path, _, names in cases}
 
 
 def test_a_licence_at_the_root_covers_every_path(spark):
