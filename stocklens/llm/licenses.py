@@ -5,8 +5,10 @@ vectors of words and word pairs. A file that declares nothing inherits from the
 nearest directory above it.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -32,20 +34,34 @@ def _given(value: Column, compute: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), compute)[0]
 
 
-def _terms(text: Column) -> Column:
-    """All words of a text and all pairs of neighbouring words.
+def _normalised(text: Column) -> Column:
+    """Lower case, with spellings of a version made alike: "v3", "version 3" and "3.0" are "3"."""
+    text = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.regexp_replace(text, r"v(?:ersion |\.? ?)(?=[0-9])|\.(?<=[0-9]\.)0\b", " ")
 
-    Spellings of a version are made alike: "v3", "version 3" and "3.0" are all "3".
-    """
+
+def _terms(text: Column) -> Column:
+    """All words of a text and all pairs of neighbouring words."""
 
     def with_pairs(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
         pairs = F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))
         return F.concat(words, F.filter(pairs, lambda pair: pair.isNotNull()))
 
-    text = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    text = F.regexp_replace(text, r"(version |v\.? ?)(?=[0-9])|(?<=[0-9])\.0\b", " ")
-    return _given(F.regexp_extract_all(text, F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0), with_pairs)
+    words = F.regexp_extract_all(_normalised(text), F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0)
+    return _given(words, with_pairs)
+
+
+def _any_of(terms: list[str]) -> str:
+    """A pattern found in each normalised text with one of the terms, cheaper than splitting it."""
+
+    def rest(term: str) -> str:
+        words = r"[^\p{L}0-9]*+".join(map(re.escape, term[1:].split(" ")))
+        return words + ("(?![a-z])" if term[-1].isalpha() else "")
+
+    by_initial = groupby(sorted(terms), lambda term: term[0])
+    choices = [f"{initial}(?:{'|'.join(map(rest, group))})" for initial, group in by_initial]
+    return f"(?<![a-z](?![0-9]))(?:{'|'.join(choices)})"
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
@@ -80,18 +96,16 @@ def _key_terms(index: list[Row], min_similarity: float) -> list[str]:
     """Terms of which a passage needs at least one to be near enough to any template.
 
     A cosine is at most the length of the shared part of the template's unit vector. So a template
-    gives terms until the rest is too short: first the heavy and long ones, which prose seldom has.
+    can spare terms while their part is too short: first the short and common ones, which prose has.
     """
-    vectors, keys = defaultdict(dict), set()
-    for row in index:
+    spared, keys = defaultdict(float), set()
+    for row in sorted(index, key=lambda row: (len(row.term) * row.idf, row.term)):
         for entry in row.entries:
-            vectors[entry.template][row.term] = entry.weight / entry.length
-    for vector in vectors.values():
-        squares = 0.0
-        for term, weight in sorted(vector.items(), key=lambda item: (item[1] * len(item[0]), item)):
-            squares += weight**2
-            if squares**0.5 >= min_similarity - ROUNDING_SLACK:
-                keys.add(term)
+            squares = spared[entry.template] + (entry.weight / entry.length) ** 2
+            if squares**0.5 < min_similarity - ROUNDING_SLACK:
+                spared[entry.template] = squares
+            else:
+                keys.add(row.term)
     return sorted(keys)
 
 
@@ -195,24 +209,23 @@ def _declarations(files: DataFrame, templates: DataFrame, min_similarity: float)
     """The licences that each ``file`` declares itself. Equal passages are compared only once."""
     index = _template_index(templates)
     entries = index.collect()
-    keys = _key_terms(entries, min_similarity)
+    keys = _any_of(_key_terms(entries, min_similarity))
 
-    def has_key(terms: Column) -> Column:
-        return F.exists(terms, lambda term: term.isin(keys))
+    def has_key(text: Column) -> Column:
+        return _normalised(text).rlike(keys)
 
-    def may_match(terms: Column) -> Column:
-        is_within_reach = _similarity_bound(terms, entries) >= min_similarity - ROUNDING_SLACK
-        return has_key(terms) & is_within_reach
+    def may_match(text: Column) -> Column:
+        bound = _given(_terms(text), lambda terms: _similarity_bound(terms, entries))
+        return has_key(text) & (bound >= min_similarity - ROUNDING_SLACK)
 
     is_license_file = F.col("file.path").rlike(LICENSE_FILE)
     whole = F.when(is_license_file, F.array("text")).otherwise(F.array())
     parts = F.array_distinct(F.concat(*(F.split("text", breaks) for breaks in PASSAGE_BREAKS)))
-    parts = F.filter(parts, lambda part: _given(_terms(part), may_match))
     digest = F.unhex(F.sha2("text", 224)).alias("digest")
     is_on_licensing = (is_license_file | F.lower("text").contains("licen")).alias("is_on_licensing")
     passages = as_table(
-        files.where(is_license_file | has_key(_terms(F.col("text"))))
-        .select("file", F.explode(F.array_union(whole, parts)).alias("text"))
+        files.where(is_license_file | has_key(F.col("text")))
+        .select("file", F.explode(F.array_union(whole, F.filter(parts, may_match))).alias("text"))
         .withColumn("passage", F.struct(digest, is_on_licensing))
     )
     distinct = passages.select("passage", "text").dropDuplicates(["passage"])
