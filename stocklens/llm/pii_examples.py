@@ -49,6 +49,8 @@ HARMLESS = [
     *("^^^^^^^^-^^^^-4^^^-^^^^-^^^^^^^^^^^^", "^^:^^:^^:^^:^^:^^", "~/~/~#/~_~", "~-~-~-20##-~"),
     *("~ at ~.com", "~ @ %#.##", "~: ~~", "~ = ~_~", "https://~.org/~/~", "~::add"),
 ]
+# A cue also stands in prose, as in "the password is required".
+PROSE_AFTER_CUE = ["{cue} {word}", "{cue} is {word}"]
 LEAD_INS = ["{cue} ", "{cue}: ", "{cue} is ", "{cue}=", '{cue} = "', "my_{cue}: '", '"{cue}": "']
 
 
@@ -84,6 +86,12 @@ def _draw_value(random: Random) -> tuple[str | None, str, str | None]:
     return kind if cue == kind else None, value, cue
 
 
+def _cue_in_prose(random: Random) -> str:
+    word = _fill(random.choice(["~", "~~", "~-~", "~!", "~?", "~)"]), random)
+    word, cue = random.choice([word, word.capitalize()]), random.choice(CUES["secret"].split())
+    return random.choice(PROSE_AFTER_CUE).format(cue=cue, word=word)
+
+
 def _plant(words: list[str], random: Random) -> tuple[str, list[Span]]:
     kind, value, cue = _draw_value(random)
     lead_in = ""
@@ -93,6 +101,8 @@ def _plant(words: list[str], random: Random) -> tuple[str, list[Span]]:
     closing = lead_in[-1] if lead_in.endswith(("'", '"')) else random.choice(["", "", ","])
     cut = random.randint(0, len(words))
     before, after = " ".join([*words[:cut], lead_in]), " ".join([closing, *words[cut:]])
+    if random.random() < 0.1:
+        after += f" {_cue_in_prose(random)}"
     spans = [Span(kind, len(before), len(before) + len(value))] if kind else []
     return before + value + after, spans
 

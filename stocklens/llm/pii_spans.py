@@ -84,11 +84,6 @@ _GENERATORS = [
     ("secret", r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}"),
     ("secret", r"""(?<=[:=] ?["']?)[^\s"':=,;]{6,}+"""),
 ]
-GENERATORS = [(kind, regex.compile(pattern)) for kind, pattern in _GENERATORS]
-
-# No span crosses a line end, and a line without any of these is not worth searching.
-_SIGN = re.compile(r"[0-9@:=\[(]")
-_SPELLED_DOTS = (" dot ", " DOT ")
 
 # Words that announce each kind of value, and words that announce harmless numbers and codes.
 CUES = {
@@ -104,9 +99,23 @@ CUES = {
 }
 CUE_WORDS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
 
+# The word after a cue such as "password" or "password is", without a closing full stop.
+_AFTER_SECRET_CUE = (
+    rf"(?i)(?<!\p{{L}})(?:{'|'.join(CUES['secret'].split())})(?:[ \t]++is)?[ \t]++"
+    r"""["']?(?P<value>[^\s"':=,;]{5,}[^\s"':=,;.])"""
+)
+GENERATORS = [
+    (kind, regex.compile(pattern))
+    for kind, pattern in [*_GENERATORS, ("secret", _AFTER_SECRET_CUE)]
+]
+
+# No span crosses a line end, and a line without any of these, in any case, is not worth searching.
+_SIGN = re.compile(r"[0-9@:=\[(]")
+_SIGN_WORDS = (" dot ", *CUE_WORDS["secret"])
+
 
 def _has_sign(text: str) -> bool:
-    return bool(_SIGN.search(text)) or any(dot in text for dot in _SPELLED_DOTS)
+    return bool(_SIGN.search(text)) or any(map(text.lower().__contains__, _SIGN_WORDS))
 
 
 def propose_spans(text: str) -> tuple[list[Span], list[Span]]:
@@ -119,7 +128,8 @@ def propose_spans(text: str) -> tuple[list[Span], list[Span]]:
                 certain += [Span(kind, start + m.start(), start + m.end()) for m in found]
             for kind, pattern in GENERATORS:
                 for match in pattern.finditer(line, overlapped=True):
-                    candidates[Span(kind, start + match.start(), start + match.end())] = None
+                    first, last = match.span(pattern.groupindex.get("value", 0))
+                    candidates[Span(kind, start + first, start + last)] = None
         start += len(line) + 1
     return certain, list(candidates)
 

@@ -82,6 +82,9 @@ def test_the_query_on_supplied_and_odd_texts(spark, medium_dir, tmp_path):
         ("from 2001:db8::8a2e:370:7334 again", "from [IP] again"),
         ('api_key = "0123456789abcdef0123456789abcdef"', 'api_key = "[SECRET]"'),
         ("password: hunter22! is mine", "password: [SECRET] is mine"),
+        ("my password is hunter22! for now", "my password is [SECRET] for now"),
+        ("Password hunter22! works", "Password [SECRET] works"),
+        ("write to Jane At Example Dot Com today", "write to [EMAIL] today"),
         ("mail 10.0.0.1@example.org now", "mail [EMAIL] now"),
     ],
 )
@@ -96,6 +99,7 @@ def test_redactions(detector, text, expected):
         "commit 0123456789abcdef0123456789abcdef01234567 fixes it",
         "We met at 12:30:45 on 2024-01-15, as in 1999 2000 2001 2002.",
         "Find it at example.com or https://example.com/docs/page",
+        "The password is required, and the key ingredient is a secret between friends.",
         "Note: nothing here is private, and the total is 1234567890.",
     ],
 )
@@ -103,6 +107,11 @@ def test_lookalikes_stay(detector, text):
     assert redact(detector, text) == text
 
 
+def test_the_word_after_a_cue_is_proposed_on_a_line_without_digits():
+    assert propose_spans("so\nmy PASSWORD is xKqzTrwp.")[1] == [("secret", 18, 26)]
+    assert propose_spans("monkey business")[1] == []
+
+
 def test_accuracy_on_fresh_examples(spark, medium_dir, detector):
     docs = queries.read_documents(spark, medium_dir)
     texts, labels = zip(*planted_examples(docs, 2000, seed=1))
