@@ -9,8 +9,9 @@ Using Random Indexing", 2016).
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from hashlib import shake_128
+from math import log2
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,13 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 NGRAMS_PER_PRODUCT = 2048
 
+# A text's length band is the number of bits in its count of distinct n-grams.
+MIN_TEXTS_PER_BAND = 5
+SCORE_STEPS = 100
+SHARE_OF_USUAL_SCORE = 0.5
+
 PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
+RATING = pa.struct([*PREDICTION, ("size", pa.int64())])
 
 
 def _spell(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -88,6 +95,12 @@ class Profiler:
         An n-gram weighs the number of bits in its count, so no repeated word takes a profile over.
         Profiles are whole numbers, and so the same in whatever order they are added.
         """
+        return self.profiles_and_sizes(texts, groups)[0]
+
+    def profiles_and_sizes(
+        self, texts: pa.Array, groups: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The :meth:`profiles`, and the number of distinct n-grams in each text."""
         alphabet, symbols, owner = _spell(texts)
         n_windows = max(len(symbols) - self.n + 1, 0)
         keys = np.zeros(n_windows, np.int64)
@@ -110,37 +123,55 @@ class Profiler:
             weights = weights.reshape(len(places), -1).T
             weights = weights if groups is None else groups.astype(np.float32) @ weights
             bundled += weights @ self._bind(alphabet, symbols[places])
-        return bundled
+        return bundled, np.bincount(cells % len(texts), minlength=len(texts))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One prototype per language, in the order of the language names."""
+    """One prototype per language, in the order of their names, and its usual score per band."""
 
     profiler: Profiler
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    usual_scores: dict[tuple[str | None, int], float] = field(default_factory=dict)
 
     @property
     def chance_score(self) -> float:
         """Three standard deviations of the cosine between vectors that share no n-gram."""
         return 3 / self.profiler.dimensions**0.5
 
+    def _usual_score(self, language: str, band: int) -> float:
+        """That of the language, else of all languages, else of a shorter band."""
+        keys = ((name, shorter) for shorter in range(band, 0, -1) for name in (language, None))
+        return next((self.usual_scores[key] for key in keys if key in self.usual_scores), 0.0)
+
+    def least_score(self, language: str, size: int) -> float:
+        """The cut for ``size`` distinct n-grams, interpolated between the middles of two bands."""
+        band, part = divmod(log2(max(size, 1)) + 0.5, 1)
+        below, above = (self._usual_score(language, int(band) + step) for step in (0, 1))
+        return max(SHARE_OF_USUAL_SCORE * (below + part * (above - below)), self.chance_score)
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The nearest language of each text and the cosine to it."""
+        rated = self.rate(texts)
+        return struct_array(PREDICTION, **{name: rated.field(name) for name in PREDICTION.names})
+
+    def rate(self, texts: pa.Array) -> pa.StructArray:
+        """The prediction for each text, and its number of distinct n-grams."""
+        sizes = np.zeros(len(texts), np.int64)
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            profiles = self.profiler.profiles(texts)
+            profiles, sizes = self.profiler.profiles_and_sizes(texts)
             norms = np.sqrt(np.einsum("ij,ij->i", profiles, profiles))
             spelled = norms > 0
             lengths = np.outer(norms[spelled], np.linalg.norm(self.prototypes, axis=1))
             cosines = (profiles @ self.prototypes.T)[spelled] / lengths
             names[spelled] = np.array(self.languages, object)[cosines.argmax(axis=1)]
             scores[spelled] = cosines.max(axis=1).clip(0, 1)
-        return struct_array(PREDICTION, lang_pred=names, score=scores)
+        return struct_array(RATING, lang_pred=names, score=scores, size=sizes)
 
 
-def fit_languages(labelled: DataFrame, profiler: Profiler = Profiler()) -> LanguageModel:
+def fit_prototypes(labelled: DataFrame, profiler: Profiler = Profiler()) -> LanguageModel:
     """Bundle the ``text`` of all rows into a prototype per ``lang``.
 
     Rows with a null language or without a letter teach nothing, and repeated rows count each time.
@@ -180,6 +211,28 @@ def fit_languages(labelled: DataFrame, profiler: Profiler = Profiler()) -> Langu
     return LanguageModel(profiler, tuple(languages[learned]), prototypes[learned])
 
 
+def fit_languages(labelled: DataFrame, profiler: Profiler = Profiler()) -> LanguageModel:
+    """:func:`fit_prototypes`, and the median score of all labelled texts per language and band.
+
+    Copies of a text say nothing of how others score, so a median needs ``MIN_TEXTS_PER_BAND``
+    different scores.
+    """
+    model = fit_prototypes(labelled, profiler)
+    texts = labelled.where(F.isnotnull("lang")).select("text")
+    step = F.floor(F.col("score") * SCORE_STEPS)
+    medians = (
+        with_fields(texts, per_text(model.rate, RATING, "text"), RATING)
+        .groupBy("lang_pred", F.length(F.bin("size")).alias("band"), "score")
+        .count()
+        .rollup("band", "lang_pred")
+        .agg(F.percentile(step, 0.5, F.col("count")).alias("median"), F.count("*").alias("n"))
+        .where(F.col("n") >= MIN_TEXTS_PER_BAND)
+        .collect()
+    )
+    usual = {(row.lang_pred, row.band): row.median / SCORE_STEPS for row in medians if row.band}
+    return replace(model, usual_scores=usual)
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, a cosine from 0 to 1. Only ``text`` is read.
 
@@ -191,12 +244,19 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def in_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of :func:`identify_language` that are closer to a language than chance explains.
+    """The rows of :func:`identify_language` that score like texts of the learned languages.
 
-    Texts without a letter go, as do those in a script or gibberish that no prototype has seen.
+    A text needs half the usual score at its length, and more than chance explains. So letterless
+    texts, gibberish and unlearned languages go, unless they are very short or a close relative.
     A model that has learned nothing has no grounds to reject a text with a letter.
     """
-    identified = identify_language(docs, model)
     if not model.languages:
-        return identified.where(plain_text("text").rlike(r"\p{L}"))
-    return identified.where(F.col("score") >= model.chance_score)
+        return identify_language(docs, model).where(plain_text("text").rlike(r"\p{L}"))
+
+    def predict_if_known(texts: pa.Array) -> pa.StructArray:
+        names, scores, sizes = map(np.asarray, model.rate(texts).flatten())
+        names = np.where(scores >= list(map(model.least_score, names, sizes)), names, None)
+        return struct_array(PREDICTION, lang_pred=names, score=scores)
+
+    identified = with_fields(docs, per_text(predict_if_known, PREDICTION, "text"), PREDICTION)
+    return identified.where(F.isnotnull("lang_pred"))

@@ -37,7 +37,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language; the quarter that is ``held_out`` shows the accuracy."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
-    model = language.fit_languages(docs.where(~F.col("held_out")))
+    model = language.fit_prototypes(docs.where(~F.col("held_out")))
     identified = language.identify_language(docs, model)
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 

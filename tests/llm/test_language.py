@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +55,24 @@ def test_unseen_sentences_and_texts_without_letters(spark):
     assert sorted(column(in_known_languages(docs, model), "doc_id")) == [0, 1, 2]
 
 
+def test_unlearned_languages_and_gibberish_go_and_short_texts_stay(spark, medium_dir):
+    # The sentences and the random letters are made up for the test.
+    random = Random(0)
+    noise = ["".join(random.choices(ascii_lowercase, k=random.randint(2, 9))) for _ in range(2000)]
+    foreign = [
+        "La casa si trova sulla collina e i bambini giocano con i loro amici nel giardino",
+        "Talo on mäellä ja lapset leikkivät ystäviensä kanssa koulun pihalla joka päivä",
+        " ".join(noise[:300]),
+        " ".join(noise),
+    ]
+    short = ["And that is the end.", "Der und die.", "The."]
+    corpus = queries.read_documents(spark, medium_dir)
+    model, docs = fit_languages(corpus), documents(spark, foreign + short)
+    assert min(column(identify_language(docs, model), "score")) > model.chance_score
+    assert sorted(column(in_known_languages(docs, model), "text")) == short
+    assert in_known_languages(corpus, model).count() == corpus.count()
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = frame(spark, [document(1, "same", lang=lang) for lang in ("zz", "aa")], DOCUMENTS)
     assert column(identify_language(twins, fit_languages(twins)), "lang_pred") == ["aa", "aa"]
