@@ -1,13 +1,26 @@
 """Ready-made corpus queries: functions of a session and a data folder that return a DataFrame."""
 
 import os
+from hashlib import sha256
 from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklens.llm import backoff, bpe, jaccard, language, mixing, pii, repetition, urls
+from stocklens.llm import (
+    backoff,
+    bpe,
+    clustering,
+    decontamination,
+    jaccard,
+    language,
+    mixing,
+    pii,
+    repetition,
+    search,
+    urls,
+)
 from stocklens.llm.pii_spans import CERTAIN
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -21,6 +34,8 @@ URL_RULES = {
 }
 
 NEAR_DUPLICATES_SQL = (files("stocklens.llm") / "near_duplicates.sql").read_text("utf-8")
+BENCHMARK_RANKINGS_SQL = (files("stocklens.llm") / "benchmark_rankings.sql").read_text("utf-8")
+BENCHMARK_OVERLAP_SQL = (files("stocklens.llm") / "benchmark_overlap.sql").read_text("utf-8")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +43,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``benchmark``: ``item_id`` and ``text``."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
 def default_tokenizer() -> Path:
     """The word-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
     return Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
@@ -104,3 +124,39 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, named by the lowest id in it."""
     grouped = jaccard.near_duplicate_groups(read_documents(spark, data_dir))
     return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    index = search.build_index(read_documents(spark, data_dir))
+    return search.search(index, read_benchmark(spark, data_dir))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among eight, with the inertias and a checksum of its centroid."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    clusters = clustering.fit_clusters(embeddings)
+    spelled = (",".join(map(str, centroid)) for centroid in clusters.centroids)
+    digests = [sha256(centroid.encode()).hexdigest() for centroid in spelled]
+    return clustering.assign_clusters(embeddings, clusters).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        F.get(F.lit([*clusters.inertias]).cast("array<long>"), "cluster").alias("cluster_inertia"),
+        F.lit(sum(clusters.inertias)).cast("long").alias("inertia"),
+        F.get(F.lit(digests).cast("array<string>"), "cluster").alias("centroid_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in benchmark passages, and a checksum of the items."""
+    docs, benchmark = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
+    listed = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return decontamination.find_contamination(docs.select("doc_id", "text"), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )

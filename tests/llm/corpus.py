@@ -11,10 +11,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from stocklens.llm.columns import WORD
+from stocklens.llm.terms import TERM
 from stocklens.schemas import LONG, TEXT, schema
 from tests.helpers import arrow_table, frame
 
 DOCUMENTS = schema(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG)
+BENCHMARK = schema(item_id=LONG, text=TEXT)
 
 ODD_TEXTS = [
     None,
@@ -40,6 +42,10 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, (document(i, text) for i, text in enumerate(texts)), DOCUMENTS)
 
 
+def benchmark(spark: SparkSession, items: Iterable[tuple]) -> DataFrame:
+    return frame(spark, (dict(zip(BENCHMARK.names, item)) for item in items), BENCHMARK)
+
+
 def write_documents(folder: Path, rows: Iterable[dict]) -> str:
     pq.write_table(arrow_table(rows, DOCUMENTS), folder / "documents.parquet")
     return str(folder)
@@ -74,5 +80,9 @@ def lower_words(text: str | None) -> list[str]:
     return [word.encode().lower().decode() for word in words(text)]
 
 
+def terms(text: str | None) -> list[str]:
+    return re.findall(TERM, (text or "").encode().lower().decode())
+
+
 def random_words(random: Random, n_words: int, vocabulary: int = 10**6) -> list[str]:
     return [f"w{random.randrange(vocabulary)}" for _ in range(n_words)]

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stocklens.llm import backoff, bpe, jaccard, language, licenses, merkle, mixing, pii, urls
+from stocklens.llm.decontamination import find_contamination
 from stocklens.llm.queries import URL_RULES, default_tokenizer
 from stocklens.llm.repetition import judge_quality
 from tests.helpers import frame, tuples
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, document, random_words
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, benchmark, document, random_words
 
 SENTENCE = "the quick brown fox jumps over the lazy dog and then it sleeps"
 ROWS = [
@@ -44,6 +45,10 @@ def scan_files(docs):
     return licenses.scan_licenses(files).drop("path")
 
 
+def find_sentence(docs):
+    return find_contamination(docs, benchmark(docs.sparkSession, [(1, SENTENCE)]))
+
+
 # Each operator, one of its result columns, and that column's value for a row of nulls.
 OPERATORS = {
     "language": (lambda d: language.identify_language(d, language.fit_languages(d)), "score", 0),
@@ -55,6 +60,7 @@ OPERATORS = {
     "fingerprints": (merkle.fingerprint_documents, "sections", []),
     "groups": (jaccard.near_duplicate_groups, "n_shingles", 0),
     "licences": (scan_files, "license", None),
+    "contamination": (find_sentence, "contaminated", False),
 }
 
 

@@ -1,8 +1,10 @@
-"""The near-duplicate query against its restatement in SQL."""
+"""The corpus queries that SQL can state, against those statements."""
 
 from random import Random
 
 import duckdb
+import pyarrow as pa
+import pytest
 
 from stocklens.llm import queries
 from tests.helpers import assert_rows
@@ -20,3 +22,22 @@ def test_near_duplicates_on_supplied_odd_and_chained_texts(spark, small_dir, tmp
         expected = sorted(connection.sql(queries.NEAR_DUPLICATES_SQL).fetchall())
     assert expected[:5] == [(0, 45, 0), (1, 45, 0), (2, 45, 0), (3, 45, 0), (4, 45, 4)]
     assert_rows(queries.near_duplicates(spark, folder), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.benchmark_rankings, queries.BENCHMARK_RANKINGS_SQL),
+        (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL),
+    ],
+    ids=["rankings", "overlap"],
+)
+def test_benchmark_queries_on_supplied_tables(spark, medium_dir, query, statement):
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{medium_dir}/{table}.parquet'")
+        expected = pa.table(connection.sql(statement))
+    actual = query(spark, medium_dir).toArrow()
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types and len(actual) > 100
+    assert_rows(actual, expected)
