@@ -76,6 +76,18 @@ def examples(
     )
 
 
+def for_totals(rows: DataFrame, total: Column, months: Column) -> DataFrame:
+    """Aim :func:`examples` at the ``total`` of the next ``months``. Forecasts are then per month."""
+    aimed = {"horizon": months, "actual": total, "target_month": F.add_months("month", months)}
+    outcome = _departure("log1p(actual / horizon)", MAX_DEPARTURE)
+    return rows.withColumns(aimed).withColumn("outcome", outcome)
+
+
+def size_band() -> Column:
+    """A number shared by the :func:`examples` whose levels lie within a factor of about three."""
+    return F.floor("level")
+
+
 def _against_shapes(rows: DataFrame, shapes: DataFrame) -> DataFrame:
     """Add ``features``: how far each recent point lay from its season's usual shape."""
     surprises = ", ".join(f"coalesce({name} - coalesce(usual_{name}, 0), 0)" for name in RECENT)

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+# No two dates with four-digit years lie further apart.
+LONGEST_SPAN_MONTHS = 120_000
 
 
 def month_start(day: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stocklens.functions.numeric import at_least, round_even
+from stocklens.functions.numeric import at_least, round_even, whole_quotient
 
 DAYS_PER_MONTH = 30
 
@@ -35,6 +35,11 @@ def days_of_stock(closing: Column, used: Column) -> Column:
     return round_even(cover_days(closing, used), 1)
 
 
+def lead_months(lead_time_days: Column) -> Column:
+    """The lead time in months, rounded up; null unless it is positive."""
+    return F.when(lead_time_days > 0, whole_quotient(lead_time_days - 1, F.lit(DAYS_PER_MONTH)) + 1)
+
+
 def consumption_value(used: Column, unit_cost: Column) -> Column:
     """What the consumed units cost, in whole FCFA and 64 bits."""
     return used.cast("long") * unit_cost
