@@ -66,6 +66,24 @@ def products_from_tallies(per_month: DataFrame, products: DataFrame, *more: str)
     )
 
 
+def product_lifetimes(records: DataFrame, products: DataFrame) -> DataFrame:
+    """All-time figures of each listed product with records: its reach, span, units and value.
+
+    Every step is keyed by the product alone, so tables bucketed by it are not shuffled at all.
+    """
+    figures = records.groupBy("product_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("district_id").alias("n_districts"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        total("consumption").alias("total_consumption"),
+        F.avg("stockout").alias("stockout_rate"),
+    )
+    value = F.zeroifnull(F.col("total_consumption") * F.col("unit_cost_fcfa")).alias("total_value")
+    listed = figures.join(products, "product_id")
+    return listed.select("product_id", "product_name", *figures.columns[1:-1], value, "stockout_rate")
+
+
 def labelled(rows: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
     """The rows that a dashboard filter can reach: those with a district name and a category."""
     names = districts.select("district_id", F.col("name").alias("district_name")).dropna()
