@@ -26,6 +26,8 @@ OPTIONS = {
     },
     "level": {"--level": {"choices": [HIGH, MEDIUM, EVERY_LEVEL], "help": "the alerts to show"}},
     "part": {"--part": {"help": "the part of the dashboard to return"}},
+    "service_level": {"--service-level": {"type": float, "help": "how often stock should last"}},
+    "budget_fcfa": {"--budget-fcfa": {"type": int, "help": "the money to share among the orders"}},
     "feed": {
         "--inbox": {"help": "the folder in which files arrive, if not the table's own"},
         "--files-per-batch": {"type": int, "default": Feed.files_per_batch},
@@ -52,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _query_arguments(options: argparse.Namespace) -> dict:
     given = {name: value for name, value in vars(options).items() if value is not None}
-    arguments = {name: given[name] for name in ("out_dir", "level", "part") if name in given}
+    arguments = {name: given[name] for name in OPTIONS if name in given}
     if given.get("level") == EVERY_LEVEL:
         arguments["level"] = None
     if "inbox" in options:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocklens.functions.risk import MEDIUM
-from stocklens.operators import alert_history, alerts
+from stocklens.operators import alert_history, alerts, allocation
 from stocklens.operators.records import enrich
 from stocklens.plans import exports
 from stocklens.sources.inputs import Inputs
@@ -42,6 +42,15 @@ def reorder_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.reorder_budget(alerts.priced_orders(data.records, data.products))
 
 
+def orders_within_budget(
+    spark: SparkSession, data_dir: str, budget_fcfa: int | None = None
+) -> DataFrame:
+    """Share a budget, by default half of what is asked, among the orders for the most benefit."""
+    data = Inputs(spark, data_dir)
+    needs = allocation.weighted_needs(alerts.priced_orders(data.records, data.products))
+    return allocation.fund_orders(needs, budget_fcfa)
+
+
 def export_district_order_lists(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

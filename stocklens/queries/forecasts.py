@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.forecasting import backtest, classical, features, seasons, tuning
+from stocklens.forecasting import backtest, classical, features, intermittent, seasons, tuning
 from stocklens.operators import demand, rollups
-from stocklens.plans import forecasts
+from stocklens.plans import forecasts, replenishment
 from stocklens.sources.formats import stored
 from stocklens.sources.inputs import Inputs
 from stocklens.sources.workspace import output_folder
@@ -60,6 +60,11 @@ def smoothed_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return classical.smoothed_demand_forecast(Inputs(spark, data_dir).records)
 
 
+def slow_mover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the pairs with many empty months from how often and how much they ask for."""
+    return intermittent.slow_mover_forecast(Inputs(spark, data_dir).records)
+
+
 def forecast_coming_months(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -84,6 +89,31 @@ def forecast_driven_orders(
     return forecasts.order_from_forecast(*Inputs(spark, data_dir).star, folder)
 
 
+def safety_stock_levels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, service_level: float = 0.95
+) -> DataFrame:
+    """Each pair's safety stock and reorder point, to cover its lead time at the service level."""
+    data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/safety_stock"
+    return replenishment.plan_safety_stock(*data.star, folder, service_level)[0]
+
+
+def safety_stock_coverage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, service_level: float = 0.95
+) -> DataFrame:
+    """How often the reorder points would have sufficed in held-out months, per lead time."""
+    data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/safety_stock"
+    coverage = replenishment.plan_safety_stock(*data.star, folder, service_level)[1]
+    return coverage.orderBy("lead_months")
+
+
+def reconciled_forecasts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Next month's district and national forecasts, adjusted so that the districts add up."""
+    folder = f"{output_folder(spark, out_dir)}/reconciliation"
+    return replenishment.reconcile_forecasts(*Inputs(spark, data_dir).star, folder)
+
+
 def predict_next_month_stockout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.operators import demand, inventory, redistribution
+from stocklens.forecasting import level_shifts
+from stocklens.operators import demand, inventory, joint_stockouts, policies, redistribution
 from stocklens.sources.inputs import Inputs
 
 
@@ -35,6 +36,18 @@ def stock_redistribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return redistribution.stock_redistribution(data.records, data.districts)
 
 
+def reorder_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay each pair's demand under the alerts' reorder rule and under monthly top-ups."""
+    data = Inputs(spark, data_dir)
+    return policies.reorder_policy_backtest(data.records, data.products)
+
+
+def top_joint_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs and triples of products of one category that most often run out together."""
+    data = Inputs(spark, data_dir)
+    return joint_stockouts.top_joint_stockouts(data.records, data.products)
+
+
 def product_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's month-over-month and year-over-year demand growth, by the calendar."""
     data = Inputs(spark, data_dir)
@@ -52,6 +65,11 @@ def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_spikes(Inputs(spark, data_dir).records)
 
 
+def demand_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's history as steady periods, with the lasting shifts in demand between them."""
+    return level_shifts.demand_level_shifts(Inputs(spark, data_dir).records)
+
+
 def rainfall_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each pair's demand follows the rain."""
     data = Inputs(spark, data_dir)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens import schemas
-from stocklens.operators import corrections, prices, quality, uploads
+from stocklens.operators import corrections, prices, quality, rollups, uploads
 from stocklens.operators.months import by_calendar_month, fetch_greatest_month
 from stocklens.operators.records import OMITTED_DEFAULTS
 from stocklens.plans import loads, merges
+from stocklens.sources.bucketed import bucket_count, write_bucketed
 from stocklens.sources.formats import stored
 from stocklens.sources.inputs import Inputs
 from stocklens.sources.partitioned import PartitionedTable, RecordTable
@@ -73,6 +74,15 @@ def store_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+def store_by_product(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store records and products in matching buckets; returns all-time figures, made unshuffled."""
+    data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/by_product"
+    layout = "product_id", bucket_count(data.records)
+    records = write_bucketed(data.records, f"{folder}/records", *layout, ["district_id"])
+    products = write_bucketed(data.products, f"{folder}/products", *layout, ["product_name"])
+    return rollups.product_lifetimes(records, products)
+
+
 def upsert_consumption_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.operators import constraints, panel, quality
+from stocklens.operators import constraints, namesakes, panel, quality
 from stocklens.sources.inputs import Inputs
 
 
@@ -64,3 +64,8 @@ def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def opening_stock_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose opening stock is not their pair's closing stock of the month before."""
     return quality.opening_stock_breaks(Inputs(spark, data_dir).records)
+
+
+def duplicate_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the catalogue entries that may be one product under several ids or spellings."""
+    return namesakes.duplicate_product_groups(Inputs(spark, data_dir).products)

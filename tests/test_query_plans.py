@@ -213,8 +213,11 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir):
         "alert_threshold_backtest",
         "carried_stock_balance",
         "complete_panel",
+        "orders_within_budget",
+        "reorder_policy_backtest",
         "reporting_completeness",
         "selection_trends",
+        "slow_mover_forecast",
         "smoothed_demand_forecast",
         "trend_season_forecast",
     ],
