@@ -89,8 +89,9 @@ def clean(
     districts: DataFrame,
     marts: Marts,
     some_months: bool = False,
+    only: Collection[str] = ROLLUPS,
 ) -> dict[str, int]:
-    """Store the enriched records and both monthly rollups.
+    """Store the enriched records and both monthly rollups, or ``only`` those named.
 
     The rollups and the checks share one pass over the record keys, of which only the sums per id
     and month are kept. The findings are logged and returned; they neither stop the stage nor drop a
@@ -111,7 +112,7 @@ def clean(
         with cached(monthly):
             tables = _rollups(monthly, products, districts)
             report = quality.findings_from_tallies(monthly, products, districts)
-            writes = (partial(store_rollup, name, rows, monthly) for name, rows in tables.items())
+            writes = (partial(store_rollup, n, tables[n], monthly) for n in tables if n in only)
             return run_together(marts.spark, partial(_log_findings, report), *writes)[0]
 
     def store_records() -> None:

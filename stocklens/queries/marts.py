@@ -39,6 +39,7 @@ def clean_and_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = N
     inputs, marts = Inputs(spark, data_dir), Marts(spark, output_folder(spark, out_dir))
     raw = RawFiles(spark, f"{marts.root}/raw")
     raw.land_master_lists(inputs.products, inputs.districts)
+    build.discard_deliveries(marts)
     stages.clean(inputs.records, raw.products(), raw.districts(), marts)
     return marts.read("enriched")
 
@@ -52,6 +53,7 @@ def clean_raw_folder(spark: SparkSession, data_dir: str, out_dir: str | None = N
     records, products, districts = RawFiles(spark, data_dir).conformed()
     fetch_greatest_month(records)
     marts = Marts(spark, output_folder(spark, out_dir))
+    build.discard_deliveries(marts)
     stages.clean(records, products, districts, marts)
     return marts.read("enriched")
 
@@ -109,7 +111,7 @@ def update_all_marts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Merge a delivery of reports and catalogue uploads into all marts; returns control totals.
 
     The data folder needs the districts and either or both kinds of delivery. Its records and
-    products are read only by the first run on ``out_dir``.
+    products are read only by the first run on ``out_dir``, and by the first after a full build.
     """
     inputs, marts = Inputs(spark, data_dir), Marts(spark, output_folder(spark, out_dir))
     deliveries.begin_deliveries(inputs, marts)
