@@ -7,7 +7,7 @@ from stocklens import schemas
 from stocklens.functions.aggregates import total
 from stocklens.functions.dates import month_bit, month_from_index, month_indexes
 from stocklens.operators import tallies
-from stocklens.operators.joins import lookup, matched_facts, with_districts
+from stocklens.operators.joins import lookup, matched_facts, with_districts, with_products
 from stocklens.operators.months import by_calendar_month
 from stocklens.schemas import PAIR
 
@@ -28,9 +28,12 @@ def district_month_figures(priced: DataFrame, n_products: Column) -> DataFrame:
 
 
 def district_monthly(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
-    """KPIs per month for every listed district whose attributes are all known."""
-    per_key = tallies.priced_keys(tallies.tally_by_product(records), products)
-    return districts_from_tallies(per_key, districts)
+    """KPIs per month for every listed district whose attributes are all known.
+
+    The records are read once and shuffled at most once, by a join in which a hot product is split.
+    """
+    priced = with_products(records, products.select("product_id", "unit_cost_fcfa"))
+    return districts_from_tallies(tallies.by_district_and_month(priced), districts)
 
 
 def districts_from_tallies(priced: DataFrame, districts: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions import stock
 from stocklens.functions.aggregates import total
+from stocklens.functions.dates import month_bit
 from stocklens.schemas import PAIR, RECORD_KEY
 
 PRICED_FIGURES = ("n_rows", "units", "value", "fill_sum", "fill_count", "flag_sum", "flag_count")
@@ -47,6 +48,12 @@ def tally(records: DataFrame, *keys: Column | str, **more: Column) -> DataFrame:
     return records.groupBy(*keys).agg(*(column.alias(name) for name, column in sums.items()))
 
 
+def weighted(records: DataFrame, weight: Column, *keys: Column | str) -> DataFrame:
+    """Each record as a tally of its own, times ``weight``. A weight of -1 takes a record back."""
+    figures = _record_figures(records).items()
+    return records.select(*keys, *((figure * weight).alias(name) for name, figure in figures))
+
+
 def roll_up(tallies: DataFrame, *keys: str) -> DataFrame:
     """Add up tallies by some parts of the record key."""
     figures = tallies.drop(*RECORD_KEY).columns
@@ -86,6 +93,30 @@ def priced_keys(per_key: DataFrame, products: DataFrame) -> DataFrame:
     return priced(costed).drop("unit_cost_fcfa").withColumns(counts)
 
 
+def by_district_and_month(priced_records: DataFrame) -> DataFrame:
+    """Priced tallies and exact ``n_products``, both to be summed per district and month value.
+
+    Counting distinct products would shuffle every record. Instead one aggregation yields the sums
+    and, beside them, the months of each pair as twelve bits per year and day of the month.
+    """
+    when = [F.year("month").alias("year"), F.day("month").alias("day")]
+    rows = weighted(priced_records, F.lit(1), *PAIR, *when, month_bit("month").alias("bit"))
+    place, figures = ["district_id", "year", "day"], PRICED_FIGURES
+    return (
+        rows.withColumn("bits", F.col("bit"))
+        .groupingSets([[*place, "bit"], [*place, "product_id"]], *place, "bit", "product_id")
+        .agg(F.bit_or("bits").alias("bits"), *(F.sum(name).alias(name) for name in figures))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .where(F.bit_get("bits", F.col("number") - 1) == 1)
+        .select(
+            "district_id",
+            F.make_date("year", "number", "day").alias("month"),
+            F.isnotnull("product_id").cast("int").alias("n_products"),
+            *(F.when(F.isnotnull("bit"), F.col(name)).alias(name) for name in figures),
+        )
+    )
+
+
 def by_id_and_month(per_key: DataFrame) -> DataFrame:
     """Add up tallies per product and month, and per district and month, in one pass.
 

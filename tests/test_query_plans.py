@@ -58,8 +58,9 @@ def skewed(spark, awkward_dir, tmp_path_factory) -> Inputs:
         lambda data: risk_report.product_risk(enrich(data.records, data.products)),
         lambda data: rollups.kpi_cube(*data.star),
         lambda data: merge_reports(data.records, data.reports).groupBy().sum("consumption"),
+        lambda data: rollups.district_monthly(*data.star),
     ],
-    ids=["aggregate on the join key", "two master lists", "join to an aggregate"],
+    ids=["aggregate on the join key", "two master lists", "join to an aggregate", "distinct count"],
 )
 def test_a_hot_key_is_split_across_tasks(spark, skewed, query):
     expected = query(skewed).collect()
@@ -74,19 +75,38 @@ def final_plan(rows) -> str:
     return executed_plan(rows).partition("Initial Plan")[0]
 
 
+def district_figures_of_the_build(data: Inputs):
+    per_key = tallies.priced_keys(tallies.tally_by_product(data.records), data.products)
+    return rollups.districts_from_tallies(per_key, data.districts)
+
+
 def test_validation_scans_the_records_once(spark, small_dir):
     with settings(spark, FULL_PLANS):
         plan = final_plan(quality.validation_report(*Inputs(spark, small_dir).star))
     assert plan.count("consumption_monthly.parquet") == 1
 
 
-def test_district_figures_shuffle_the_records_once(spark, small_dir):
+def test_tallies_for_the_build_shuffle_the_records_once(spark, small_dir):
     with settings(spark, NOTHING_IS_SMALL):
-        plan = final_plan(rollups.district_monthly(*Inputs(spark, small_dir).star))
+        plan = final_plan(district_figures_of_the_build(Inputs(spark, small_dir)))
     # One of the two is the product list's own.
     assert len(re.findall(r"Exchange hashpartitioning\(.*product_id", plan)) == 2
 
 
+def test_district_figures_scan_the_records_once_and_plan_without_a_job(spark, small_dir):
+    tracker = spark.sparkContext.statusTracker()
+    drain = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    drain()
+    jobs = set(tracker.getJobIdsForGroup())
+    figures = rollups.district_monthly(*Inputs(spark, small_dir).star)
+    drain()
+    assert set(tracker.getJobIdsForGroup()) <= jobs
+    with settings(spark, FULL_PLANS):
+        plan = final_plan(figures)
+    assert plan.count("consumption_monthly.parquet") == 1
+    assert not re.search(r"Exchange hashpartitioning\(.*product_id.*month#", plan)
+
+
 def test_cleaning_caches_only_sums_per_id_and_month(spark, small_dir, tmp_path, monkeypatch):
     inputs, sizes = Inputs(spark, small_dir), []
 
@@ -102,7 +122,7 @@ def test_cleaning_caches_only_sums_per_id_and_month(spark, small_dir, tmp_path,
 def test_a_hot_product_is_reduced_before_it_is_gathered(skewed, monkeypatch):
     expected = rollups.district_monthly(*skewed.star).collect()
     monkeypatch.setattr(tallies, "HOT_PRODUCT_RECORDS", 30_000)
-    figures = rollups.district_monthly(*skewed.star)
+    figures = district_figures_of_the_build(skewed)
     assert re.search(r"hashpartitioning\(product_id#\d+, district_id", final_plan(figures))
     assert_rows(figures.collect(), expected)
 
