@@ -17,12 +17,6 @@ _COUNTS = ("n_reports", "n_redelivered", "n_negative", "n_incomplete", "n_unlist
 DAILY_FINDINGS = schemas.schema(report_day=schemas.DATE, **dict.fromkeys(_COUNTS, schemas.LONG))
 
 
-def count_deliveries(reports: DataFrame) -> DataFrame:
-    """Each report once, with its UTC ``report_day`` and the number of its ``deliveries``."""
-    report_day = utc_date("reported_at").alias("report_day")
-    return reports.groupBy(*schemas.REPORTS.names, report_day).agg(F.count("*").alias("deliveries"))
-
-
 def enrich_reports(reports: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
     """Each report's main figures with its labels and stock measures."""
     return enrich(reports, products, districts).select(
@@ -42,28 +36,28 @@ def enrich_reports(reports: DataFrame, products: DataFrame, districts: DataFrame
     )
 
 
-def daily_validation(
-    delivered: DataFrame, known: DataFrame, products: DataFrame, districts: DataFrame
-) -> DataFrame:
-    """What :func:`count_deliveries` adds to the counts of each UTC day of issue.
+def daily_validation(reports: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
+    """Count a table's or a stream's reports, repeats and findings per UTC day of issue.
 
-    A report whose id is among the ``known`` ones counts only as delivered again.
+    The findings take each report once, however often it was delivered.
     """
-    reports = (
-        without_nan(delivered)
-        .join(known.withColumn("is_known", F.lit(True)), "report_id", "left")
-        .transform(with_listed_flag, products, "product_id", "product_listed")
-        .transform(with_listed_flag, districts, "district_id", "district_listed")
-    )
-    is_new = F.isnull("is_known")
+    dated = without_nan(reports).withColumn("report_day", utc_date("reported_at"))
     findings = {
         "n_negative": F.col("consumption") < 0,
         "n_incomplete": null_cells(schemas.RECORDS.names) > 0,
         "n_unlisted": ~F.col("product_listed") | ~F.col("district_listed"),
         "n_overdue": month_index("report_day") - month_index("month") >= OVERDUE_MONTHS,
     }
-    return reports.groupBy("report_day").agg(
-        F.count_if(is_new).alias("n_reports"),
-        (F.sum("deliveries") - F.count_if(is_new)).alias("n_redelivered"),
-        *(F.count_if(is_new & found).alias(name) for name, found in findings.items()),
+    checked = (
+        dated.dropDuplicates(["report_id"])
+        .transform(with_listed_flag, products, "product_id", "product_listed")
+        .transform(with_listed_flag, districts, "district_id", "district_listed")
+        .select("report_day", "report_id", *(found.alias(name) for name, found in findings.items()))
+    )
+    # Every delivery adds a row without an id.
+    rows = checked.unionByName(dated.select("report_day"), allowMissingColumns=True)
+    return rows.groupBy("report_day").agg(
+        F.count("report_id").alias("n_reports"),
+        (F.count_if(F.isnull("report_id")) - F.count("report_id")).alias("n_redelivered"),
+        *(F.count_if(name).alias(name) for name in findings),
     )

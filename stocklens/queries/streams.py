@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocklens.schemas import INPUT_TABLES
 from stocklens.sources.inputs import Inputs
+from stocklens.sources.marts import Marts
 from stocklens.sources.workspace import output_folder
-from stocklens.streaming import reports, stockouts, uploads
+from stocklens.streaming import marts, reports, stockouts, uploads
 from stocklens.streaming.job import MAX_FILES_PER_BATCH, read_inbox
 
 
@@ -79,6 +80,14 @@ def stream_open_stockouts(
     return stockouts.OpenStockouts(spark, folder).catch_up(feed.of(data))
 
 
+def stream_update_marts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
+    """Keep all seven marts current, with each batch as one delivery; returns control totals."""
+    data, stored_marts = Inputs(spark, data_dir), Marts(spark, output_folder(spark, out_dir))
+    return marts.MartUpdates(data, stored_marts).catch_up(feed.of(data))
+
+
 def stream_csv_uploads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:

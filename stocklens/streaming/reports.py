@@ -1,23 +1,22 @@
-"""Streams of stock reports whose memory is a stored table.
+"""Streams of stock reports: the current records, district figures and data checks.
 
-These jobs must remember every report for good. In Spark's state store that memory would weigh on
-the executors for ever. In a table, a batch looks up what it touches and writes what it changes.
+What a job must remember is in Spark's state store, and a batch writes only the rows that it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens import schemas
-from stocklens.functions.aggregates import total
-from stocklens.operators import corrections, feed, rollups, tallies
+from stocklens.operators import feed, rollups, tallies
+from stocklens.operators.corrections import PRECEDENCE, has_whole_key
 from stocklens.operators.joins import with_districts, with_products
-from stocklens.plans.merges import quarantine_keyless
-from stocklens.schemas import LONG, MERGED_RECORDS, RECORD_KEY
-from stocklens.session import cached, run_together
-from stocklens.sources.formats import no_rows
+from stocklens.operators.records import without_nan
+from stocklens.schemas import LONG, MERGED_RECORDS, QUANTITIES, RECORD_KEY, RECORD_VALUES
+from stocklens.sources.formats import no_rows, stored
 from stocklens.sources.partitioned import BY_ISSUE_MONTH, PartitionedTable
-from stocklens.streaming.changes import ChangeTable
+from stocklens.streaming.batches import BatchFolders
 from stocklens.streaming.job import StreamJob
+from stocklens.streaming.winners import changing_winners
 
 DISTRICT_MONTH = ["district_id", "month"]
 
@@ -47,56 +46,63 @@ class CurrentRecords(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        key, schema = [*RECORD_KEY, "report_id"], schemas.schema(MERGED_RECORDS, n_versions=LONG)
-        self.versions = ChangeTable(spark, f"{folder}/versions", schemas.REPORTS, key)
-        self.table = ChangeTable(spark, f"{folder}/consumption", schema, RECORD_KEY)
-
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        sent = self.versions.put(batch_id, batch.where(corrections.has_whole_key()).distinct())
-        versions = self.versions.before(batch_id + 1, sent.select(RECORD_KEY))
-        n_versions = F.count("*").alias("n_versions")
-        self.table.put(batch_id, corrections.winning_reports(versions, n_versions))
+        schema = schemas.schema(MERGED_RECORDS, n_versions=LONG)
+        self.table = BatchFolders(spark, f"{folder}/consumption", schema)
+        self.quarantine = BatchFolders(spark, f"{folder}/quarantine", schemas.REPORTS)
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        # A report without a whole key is a group of its own, and so comes out exactly once.
+        keyless = F.when(~has_whole_key(), F.col("report_id"))
+        winner = F.max(F.struct(*PRECEDENCE, *RECORD_VALUES)).alias("winner")
+        return (
+            stream.dropDuplicates(["report_id"])
+            .groupBy(*RECORD_KEY, keyless)
+            .agg(winner, F.count("*").alias("n_versions"))
+            .select(*RECORD_KEY, "winner.*", "n_versions")
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            self.spark,
-            lambda: self._merge(batch, batch_id),
-            lambda: quarantine_keyless(batch, f"{self.folder}/quarantine"),
-        )
+        # Computing the batch updates the state, so it is computed once and read back from a file.
+        rows = stored(batch, f"{self.folder}/last_batch")
+        self.quarantine.write(batch_id, rows.where(~has_whole_key()))
+        self.table.write(batch_id, without_nan(rows.where(has_whole_key())))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.newest(RECORD_KEY)
 
 
 class DistrictFigures(StreamJob):
     """Each listed district's monthly KPIs over the newest report of every key.
 
-    The table holds sums and counts. A batch adds its winners to them and takes out the winners that
+    The state holds sums and counts. A batch adds its winners to them and takes out the winners that
     they replace, at the price at which those went in.
     """
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, districts: DataFrame):
         super().__init__(spark, folder)
         self.prices, self.districts = products.select("product_id", "unit_cost_fcfa"), districts
-        priced = schemas.schema(MERGED_RECORDS, unit_cost_fcfa=LONG)
-        sums = schemas.schema(tallies.tally(no_rows(spark, priced), *DISTRICT_MONTH).schema)
-        self.winners = ChangeTable(spark, f"{folder}/winners", priced, RECORD_KEY)
-        self.table = ChangeTable(spark, f"{folder}/district_monthly", sums, DISTRICT_MONTH)
+        mart = no_rows(spark, schemas.MARTS["district_monthly"]).drop(*schemas.DISTRICTS.names[1:])
+        self.table = BatchFolders(spark, f"{folder}/district_monthly", mart.schema)
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        priced = with_products(with_districts(stream, self.districts, "left_semi"), self.prices)
+        moves = F.create_map(
+            *(F.lit(1), F.array_except("after", "before")),
+            *(F.lit(-1), F.array_except("before", "after")),
+        )
+        moved = (
+            changing_winners(priced, [*QUANTITIES, "stockout", "unit_cost_fcfa"], "append")
+            .select("district_id", F.explode(moves).alias("sign", "winners"))
+            .select("district_id", "sign", F.inline("winners"))
+        )
+        signed = tallies.weighted(moved, F.col("sign"), *DISTRICT_MONTH)
+        return rollups.district_month_figures(signed, n_products=F.sum("n_rows"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        replaced = self.winners.before(batch_id, batch.select(RECORD_KEY))
-        winners = corrections.winning_reports(batch.unionByName(replaced.drop("unit_cost_fcfa")))
-        winners = self.winners.put(batch_id, with_products(winners, self.prices))
-
-        so_far = self.table.before(batch_id, winners.select(DISTRICT_MONTH))
-        added, removed = (tallies.tally(rows, *DISTRICT_MONTH) for rows in (winners, replaced))
-        figures = added.drop(*DISTRICT_MONTH).columns
-        parts = so_far.union(added).union(removed.withColumns({f: -F.col(f) for f in figures}))
-        self.table.put(batch_id, tallies.roll_up(parts, *DISTRICT_MONTH))
+        self.table.write(batch_id, batch)
 
     def result(self) -> DataFrame:
-        listed = with_districts(self.table.read(), self.districts, "left_semi")
-        return rollups.district_month_figures(listed, n_products=F.sum("n_rows"))
+        return self.table.newest(DISTRICT_MONTH)
 
 
 class DailyValidation(StreamJob):
@@ -105,17 +111,13 @@ class DailyValidation(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, districts: DataFrame):
         super().__init__(spark, folder)
         self.masters = (products, districts)
-        ids = schemas.schema(report_id=LONG)
-        self.seen = ChangeTable(spark, f"{folder}/seen_reports", ids, ["report_id"])
-        self.table = ChangeTable(spark, f"{folder}/findings", feed.DAILY_FINDINGS, ["report_day"])
+        self.table = BatchFolders(spark, f"{folder}/findings", feed.DAILY_FINDINGS)
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return feed.daily_validation(stream, *self.masters)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(feed.count_deliveries(batch)) as delivered:
-            known = self.seen.before(batch_id, self.seen.put(batch_id, delivered))
-            so_far = self.table.before(batch_id, delivered.select("report_day"))
-            parts = so_far.unionByName(feed.daily_validation(delivered, known, *self.masters))
-            sums = [total(name).alias(name) for name in parts.columns[1:]]
-            self.table.put(batch_id, parts.groupBy("report_day").agg(*sums))
+        self.table.write(batch_id, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.newest(["report_day"])

@@ -6,7 +6,6 @@ state store. Only the winners that a batch touches come out of it, and only thei
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from stocklens import schemas
 from stocklens.functions.dates import month_index, month_start
@@ -14,10 +13,10 @@ from stocklens.functions.risk import STANDARD_POLICY, RiskPolicy
 from stocklens.operators.alerts import scored_records
 from stocklens.operators.corrections import PRECEDENCE, has_whole_key
 from stocklens.operators.joins import with_products
-from stocklens.schemas import DATE, INT, LONG, PAIR, QUANTITIES, RECORD_KEY, TEXT
-from stocklens.sources.formats import stored
-from stocklens.streaming.changes import ChangeTable
+from stocklens.schemas import DATE, INT, LONG, PAIR, QUANTITIES, TEXT
+from stocklens.streaming.batches import BatchFolders
 from stocklens.streaming.job import StreamJob
+from stocklens.streaming.winners import changing_winners
 
 OPEN_ALERTS = schemas.schema(
     product_id=TEXT,
@@ -30,12 +29,7 @@ OPEN_ALERTS = schemas.schema(
     recommended_order=LONG,
 )
 PAIR_RUNS = schemas.schema(
-    product_id=TEXT,
-    district_id=TEXT,
-    since_month=DATE,
-    last_month=DATE,
-    n_months=INT,
-    dates_out=ArrayType(DATE),
+    product_id=TEXT, district_id=TEXT, since_month=DATE, last_month=DATE, n_months=INT
 )
 
 
@@ -54,17 +48,17 @@ class OpenAlerts(StreamJob):
     ):
         super().__init__(spark, folder)
         self.products, self.policy = products, policy
-        self.table = ChangeTable(spark, f"{folder}/open_alerts", OPEN_ALERTS, PAIR)
+        self.table = BatchFolders(spark, f"{folder}/open_alerts", OPEN_ALERTS)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         newest = F.max(F.struct("month", *PRECEDENCE, *QUANTITIES, "stockout")).alias("newest")
         return stream.where(has_whole_key()).groupBy(PAIR).agg(newest).select(*PAIR, "newest.*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.put(batch_id, with_products(scored_records(batch, self.policy), self.products))
+        self.table.write(batch_id, with_products(scored_records(batch, self.policy), self.products))
 
     def result(self) -> DataFrame:
-        return self.table.read().where(F.col("risk_score") > self.policy.alert_above)
+        return self.table.newest(PAIR).where(F.col("risk_score") > self.policy.alert_above)
 
 
 def _months_running(dates_out: Column, last_month: Column) -> Column:
@@ -76,42 +70,26 @@ def _months_running(dates_out: Column, last_month: Column) -> Column:
 class OpenStockouts(StreamJob):
     """The pairs that are out of stock in their own latest month, and since when.
 
-    The table has a row for every pair, with the dates on which it was out. A late report or a
-    correction edits those dates, so it can lengthen, shorten or end a run without a look at the
-    other reports.
+    A pair's run is worked out anew from its winning flags whenever one of them changes, so a late
+    report or a correction can lengthen, shorten or end it. A run of 0 months records that end.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = ChangeTable(spark, f"{folder}/stockout_runs", PAIR_RUNS, PAIR)
+        self.table = BatchFolders(spark, f"{folder}/stockout_runs", PAIR_RUNS)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        flag = F.max(F.struct(*PRECEDENCE, "stockout"))["stockout"].alias("stockout")
-        return stream.where(has_whole_key()).groupBy(RECORD_KEY).agg(flag)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Computing the batch updates the state, so it is computed once and read back from a file.
-        winners = stored(batch, f"{self.folder}/last_batch")
-        runs = self.table.before(batch_id, winners.select(PAIR))
-        self.table.put(batch_id, self._edited(runs, winners))
-
-    def _edited(self, runs: DataFrame, winners: DataFrame) -> DataFrame:
-        edits = winners.groupBy(PAIR).agg(
-            F.collect_list("month").alias("restated"),
-            F.collect_list(F.when(F.col("stockout") == 1, F.col("month"))).alias("restated_out"),
-        )
-        kept_out = F.array_except(F.coalesce("dates_out", F.array()), "restated")
-        edited = {
-            "dates_out": F.coalesce(F.sort_array(F.concat(kept_out, "restated_out")), "dates_out"),
-            "last_month": F.greatest("last_month", month_start(F.array_max("restated"))),
-        }
+        dates_out = F.filter("after", lambda winner: winner["stockout"] == 1)["month"]
         length = F.col("n_months")
         return (
-            edits.join(runs, PAIR, "left")
-            .withColumns(edited)
-            .withColumn("n_months", _months_running(F.col("dates_out"), F.col("last_month")))
+            changing_winners(stream, ["stockout"], "update")
+            .withColumn("last_month", month_start(F.array_max("after.month")))
+            .withColumn("n_months", _months_running(dates_out, F.col("last_month")))
             .withColumn("since_month", F.when(length > 0, F.add_months("last_month", 1 - length)))
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.write(batch_id, batch)
+
     def result(self) -> DataFrame:
-        return self.table.read().where(F.col("n_months") > 0).drop("dates_out")
+        return self.table.newest(PAIR).where(F.col("n_months") > 0)

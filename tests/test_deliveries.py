@@ -7,16 +7,18 @@ from math import nan
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stocklens.__main__ import main
 from stocklens.plans import stages
 from stocklens.plans.build import StageError
-from stocklens.queries import loading
+from stocklens.queries import loading, streams
 from stocklens.queries import marts as queries
-from stocklens.schemas import MARTS
+from stocklens.schemas import MARTS, REPORTS
 from stocklens.sources.inputs import Inputs
-from stocklens.sources.marts import Marts, MissingMartError, load_marts
+from stocklens.sources.marts import Marts, MissingMartError, load_marts, mart_totals
 from tests.helpers import (
+    arrow_table,
     assert_rows,
     column,
     district,
@@ -139,6 +141,71 @@ def test_updated_marts_equal_a_full_rebuild(spark, tables, out, monkeypatch):
     assert column(spark.read.parquet(f"{out}/quarantine/reports"), "report_id") == [2]
 
 
+def test_a_full_build_replaces_earlier_deliveries_for_good(spark, tables, out):
+    def consumption() -> list[int]:
+        return sorted(column(marts.read("enriched"), "consumption"))
+
+    marts, first = Marts(spark, out), [report(1, 1, at=1, used=5)]
+    old = tables(consumption_monthly=[record(used=100)], consumption_reports=first)
+    queries.update_all_marts(spark, old, out)
+    assert consumption() == [5, 100]
+
+    second = [report(2, 2, at=2, used=6)]
+    corrected = tables(consumption_monthly=[record(used=777)], consumption_reports=second)
+    queries.build_all_marts(spark, corrected, out)
+    assert consumption() == [777]
+    marts.mark_all_outdated()
+    queries.build_missing_marts(spark, corrected, out)
+    assert consumption() == [777]
+    queries.update_all_marts(spark, corrected, out)
+    assert consumption() == [6, 777]
+    queries.update_all_marts(spark, old, out)
+    assert consumption() == [5, 6, 777]
+
+
+def test_a_catalogue_line_costs_what_it_changes(spark, tables, out):
+    def rewritten_by(file_id: int, header: str, line: str) -> set[tuple[str, str]]:
+        before, uploads = file_times(out), [upload(file_id, header + line, hour=file_id)]
+        data_dir = tables(consumption_monthly=records, product_files=uploads)
+        queries.update_all_marts(spark, data_dir, out)
+        written = (path for path, _ in file_times(out).items() - before.items())
+        return {path.parts[-3:-1] for path in written if path.suffix == ".parquet"}
+
+    records = [record("P1", at=0), record("P2", at=0), record("P2", at=1)]
+    rewritten_by(1, PRICES, "P1,One,99")
+    assert rewritten_by(1, PRICES, "P1,One,99") == set()
+    bucket = rewritten_by(2, PRICES, "P1,One,99")
+    assert {table for table, _ in bucket} == {"products", "rows"} and len(bucket) == 2
+    slower = rewritten_by(3, "product_id,product_name,lead_time_days\n", "P1,One,60")
+    assert slower == bucket | {("enriched", f"month={month(0)}")}
+
+
+def test_streamed_marts_equal_a_rebuild_across_a_stop(spark, tables, out, tmp_path, monkeypatch):
+    def catch_up(data_dir: str, *reports: dict):
+        path = inbox / f"{len(list(inbox.iterdir()))}.parquet"
+        pq.write_table(arrow_table(reports, REPORTS), path)
+        return streams.stream_update_marts(spark, data_dir, out, streams.Feed(str(inbox)))
+
+    (inbox := tmp_path / "inbox").mkdir()
+    marts, rebuilt = Marts(spark, out), Marts(spark, f"{out}-rebuilt")
+    catch_up(tables(), report(1, 5, at=3, used=5), report(2, 1, None))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(stages, "clean", lambda *_, **__: 1 / 0)
+        catch_up(tables(), report(3, 0, at=3, used=6), report(4, 2, "P2", at=26, used=900))
+    assert not any(map(marts.is_current, MARTS))
+    totals = catch_up(tables(), report(2, 1, None))
+
+    records = [*HISTORY[:3], record(at=3, used=5), *HISTORY[4:], record("P2", at=26, used=900)]
+    queries.build_all_marts(spark, tables(consumption_monthly=records), rebuilt.root)
+    for name in MARTS:
+        assert_rows(marts.read(name), rebuilt.read(name))
+    assert_rows(totals, mart_totals(rebuilt))
+    assert column(spark.read.parquet(f"{out}/quarantine/reports"), "report_id") == [2]
+
+    queries.build_all_marts(spark, tables(), out)
+    assert_rows(catch_up(tables()), mart_totals(rebuilt))
+
+
 def test_a_month_that_loses_its_last_product_is_emptied(spark, tables, out):
     uncategorised = upload(1, "product_id,product_name,category\nP1,One,")
     records = [record("P1", at=0), record("P2", at=1)]
