@@ -6,7 +6,7 @@ nearest directory above it.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from itertools import groupby
 
@@ -22,6 +22,8 @@ UNRECOGNISED = "NOASSERTION"
 
 # Similarities are rounded, so their upper bounds are given this much room.
 ROUNDING_SLACK = 1e-6
+SAMPLED_SHARE = 0.005
+ON_LICENSING = "licen"
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?\z"
 
@@ -52,7 +54,7 @@ def _terms(text: Column) -> Column:
     return _given(words, with_pairs)
 
 
-def _any_of(terms: list[str]) -> str:
+def _any_of(terms: set[str]) -> str:
     """A pattern found in each normalised text with one of the terms, cheaper than splitting it."""
 
     def rest(term: str) -> str:
@@ -77,13 +79,16 @@ def _length(per: str) -> Column:
     return F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(per)))
 
 
+def _numbered(templates: DataFrame) -> DataFrame:
+    return templates.distinct().withColumn("template", F.xxhash64("license", "text"))
+
+
 def _template_index(templates: DataFrame) -> DataFrame:
     """Per term, its ``idf`` over the licences and its weights in the templates that have it."""
     n_licenses = templates.select("license").distinct().count()
-    numbered = templates.distinct().withColumn("template", F.xxhash64("license", "text"))
     having = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     return as_table(
-        _term_frequencies(numbered, "license", "template")
+        _term_frequencies(_numbered(templates), "license", "template")
         .withColumn("idf", 1 + F.log(n_licenses / having))
         .withColumn("weight", F.col("tf") * F.col("idf"))
         .withColumn("length", _length("template"))
@@ -92,21 +97,39 @@ def _template_index(templates: DataFrame) -> DataFrame:
     )
 
 
-def _key_terms(index: list[Row], min_similarity: float) -> list[str]:
-    """Terms of which a passage needs at least one to be near enough to any template.
+def _key_terms(index: list[Row], min_similarity: float) -> set[str]:
+    """Terms of which a passage that is not on licensing needs at least one to match any template.
 
     A cosine is at most the length of the shared part of the template's unit vector. So a template
-    can spare terms while their part is too short: first the short and common ones, which prose has.
+    can spare terms, in the order of ``index``, while their part is too short. It can always spare
+    the first of several, since one word is no match in such a passage.
     """
     spared, keys = defaultdict(float), set()
-    for row in sorted(index, key=lambda row: (len(row.term) * row.idf, row.term)):
+    for row in index:
         for entry in row.entries:
             squares = spared[entry.template] + (entry.weight / entry.length) ** 2
-            if squares**0.5 < min_similarity - ROUNDING_SLACK:
+            is_first = not spared[entry.template] and entry.weight < entry.length
+            if is_first or squares**0.5 < min_similarity - ROUNDING_SLACK:
                 spared[entry.template] = squares
             else:
                 keys.add(row.term)
-    return sorted(keys)
+    return {key for key in keys if " " not in key or keys.isdisjoint(key.split())}
+
+
+def _gates(files: DataFrame, index: list[Row], min_similarity: float) -> list[str]:
+    """Two patterns, both of which are found in each normalised passage that matches a template.
+
+    The first spares the terms that are most frequent in a sample of the files. The second spares
+    those that the first had to keep. The sample decides how much is filtered out, but no result.
+    """
+    sampled = files.sample(SAMPLED_SHARE, 0).select(F.explode(_terms(F.col("text"))).alias("term"))
+    known = sampled.where(F.col("term").isin([row.term for row in index]))
+    seen = Counter(dict(known.groupBy("term").count().collect()))
+    by_frequency = sorted(index, key=lambda r: (-seen[r.term], len(r.term) * r.idf, r.term))
+    first = _key_terms(by_frequency, min_similarity)
+    frequent_keys_first = sorted(by_frequency, key=lambda r: not (seen[r.term] and r.term in first))
+    second = _key_terms(frequent_keys_first, min_similarity)
+    return [_any_of(keys) for keys in (first, second)]
 
 
 def _similarity_bound(terms: Column, index: list[Row]) -> Column:
@@ -142,13 +165,14 @@ def match_passages(passages: DataFrame, templates: DataFrame, min_similarity: fl
     the length of the template's vector. A term of no template weighs like one of all templates, so
     an author's name in a notice costs little.
     """
-    return _nearest(passages, _template_index(templates), min_similarity, F.lit(True)).drop("terms")
+    index = _template_index(templates)
+    return _nearest(passages, index, min_similarity, F.lit(True)).drop("template")
 
 
 def _nearest(
     passages: DataFrame, index: DataFrame, min_similarity: float, one_word_suffices: Column
 ) -> DataFrame:
-    """Unless ``one_word_suffices``, a match shares several ``terms`` with its template, or all."""
+    """Unless ``one_word_suffices``, a match shares several terms with its template, or all."""
     index = broadcast_if_few(index)
     is_wording = (F.count("*") > 1) | F.bool_or(F.col("entry.weight") >= F.col("entry.length"))
     product = F.col("weight") / F.col("own_length") * F.col("entry.weight") / F.col("entry.length")
@@ -165,15 +189,20 @@ def _nearest(
         .agg(
             F.round(F.sum(product), 9).alias("similarity"),
             is_wording.alias("is_wording"),
-            F.sort_array(F.collect_list("term")).alias("terms"),
         )
         .where((F.col("similarity") >= min_similarity) & (F.col("is_wording") | one_word_suffices))
         .groupBy("passage")
-        .agg(_first(-F.col("similarity"), "license", "similarity", evidence, "terms"))
-        .select("passage", "first.license", "first.similarity", "first.evidence", "first.terms")
+        .agg(_first(-F.col("similarity"), "license", "similarity", evidence, "template"))
+        .select("passage", "first.license", "first.similarity", "first.evidence", "first.template")
     )
 
 
+def _with_shared_terms(matches: DataFrame, passages: DataFrame, templates: DataFrame) -> DataFrame:
+    wordings = _numbered(templates).select("template", _terms(F.col("text")).alias("wording"))
+    shared = F.sort_array(F.array_intersect("wording", _terms(F.col("text")))).alias("terms")
+    return matches.join(passages, "passage").join(wordings, "template").select(*matches.columns, shared)
+
+
 def _first(*order: Column | str) -> Column:
     return F.min(F.struct(*order)).alias("first")
 
@@ -209,14 +238,17 @@ def _declarations(files: DataFrame, templates: DataFrame, min_similarity: float)
     """The licences that each ``file`` declares itself. Equal passages are compared only once."""
     index = _template_index(templates)
     entries = index.collect()
-    keys = _any_of(_key_terms(entries, min_similarity))
+    first, second = _gates(files, entries, min_similarity)
+
+    def passes_gates(text: Column) -> Column:
+        return text.contains(ON_LICENSING) | (text.rlike(first) & text.rlike(second))
 
     def has_key(text: Column) -> Column:
-        return _normalised(text).rlike(keys)
+        return _given(_normalised(text), passes_gates)
 
     def may_match(text: Column) -> Column:
         bound = _given(_terms(text), lambda terms: _similarity_bound(terms, entries))
-        return has_key(text) & (bound >= min_similarity - ROUNDING_SLACK)
+        return (is_license_file | has_key(text)) & (bound >= min_similarity - ROUNDING_SLACK)
 
     is_license_file = F.col("file.path").rlike(LICENSE_FILE)
     whole = F.when(is_license_file, F.array("text")).otherwise(F.array())
@@ -230,6 +262,7 @@ def _declarations(files: DataFrame, templates: DataFrame, min_similarity: float)
     )
     distinct = passages.select("passage", "text").dropDuplicates(["passage"])
     matches = _nearest(distinct, index, min_similarity, F.col("passage.is_on_licensing"))
+    matches = _with_shared_terms(matches, distinct, templates)
     findings = (
         lookup(passages.drop("text"), matches, "passage")
         .where(F.isnotnull("license") | is_license_file)
