@@ -18,8 +18,8 @@ from stocklens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-LONGEST_NAME = 63
-LONGEST_WORD = 24
+# A word is looked up by at most this many first letters, and then compared whole.
+STEM_LETTERS = 24
 
 # Costs are negative log probabilities. One word in ten thousand is taken to be unknown, and is then
 # spelled at random. A word that the caller supplies is at least that frequent.
@@ -28,8 +28,8 @@ LETTER_COST = log(26)
 
 
 def letter_runs(text: Column) -> Column:
-    """The runs of letters in lower case; one longer than a host label goes on as a further run."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}{{1,{LONGEST_NAME}}}"), 0)
+    """The runs of letters in lower case, however long."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}++"), 0)
 
 
 def word_costs(texts: DataFrame, extra_words: Iterable[str] = ()) -> DataFrame:
@@ -48,14 +48,22 @@ def word_costs(texts: DataFrame, extra_words: Iterable[str] = ()) -> DataFrame:
 
 
 def cheapest_split(name: str, costs: dict[str, float]) -> list[str]:
-    """The words of ``name`` with the least total cost; on a tie, with the longer last word."""
+    """The words of ``name`` with the least total cost; on a tie, with the longer last word.
 
-    def cost(word: str) -> float:
-        return costs.get(word, RARE_WORD_COST + LETTER_COST * len(word))
+    An unknown word costs the same for every letter, so the best places to start one rank alike for
+    all ends. Keeping only the leaders makes the work linear in the length of the name.
+    """
 
-    best = [(0.0, 0)]
+    def via(start: int, end: int, known: dict[int, float]) -> tuple[float, int]:
+        return best[start][0] + known.get(start, RARE_WORD_COST + LETTER_COST * (end - start)), start
+
+    lengths, best, leaders = {len(word) for word in costs}, [(0.0, 0)], [(0.0, 0)]
     for end in range(1, len(name) + 1):
-        best.append(min((best[start][0] + cost(name[start:end]), start) for start in range(end)))
+        endings = ((end - n, name[end - n : end]) for n in lengths if n <= end)
+        known = {start: costs[word] for start, word in endings if word in costs}
+        unknown = [start for _, start in leaders if start not in known][:1]
+        best.append(min(via(start, end, known) for start in [*known, *unknown]))
+        leaders = sorted([*leaders, (best[end][0] - LETTER_COST * end, end)])[: len(lengths) + 1]
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])
@@ -70,14 +78,16 @@ def _split_all(names: pa.Array, known: pa.Array) -> pa.Array:
 
 def segment_names(names: DataFrame, costs: DataFrame) -> DataFrame:
     """One row ``(name, words)`` for each distinct ``name``, a run of letters."""
-    longest = F.least(F.length("name") - F.col("start") + 1, F.lit(LONGEST_WORD))
+    # Pieces carry a hash instead of the name. Names that share one merely fetch some words in vain.
+    names = names.select("name").distinct().withColumn("key", F.xxhash64("name"))
+    ahead = F.regexp_extract_all("name", F.lit(f"(?=(.{{1,{STEM_LETTERS}}}))."), 1)
     pieces = (
-        names.select("name")
-        .distinct()
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("name"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
-        .select("name", F.substr("name", "start", "length").alias("word"))
+        names.select("key", F.explode(F.array_distinct(ahead)).alias("ahead"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
+        .select("key", F.left("ahead", "length").alias("stem"))
     )
-    known = F.collect_list(F.when(F.isnotnull("cost"), F.struct("word", "cost"))).alias("known")
-    words = F.arrow_udf(_split_all, "array<string>")("name", "known").alias("words")
-    return lookup(pieces, costs, "word").groupBy("name").agg(known).select("name", words)
+    stems = costs.withColumn("stem", F.left("word", F.lit(STEM_LETTERS)))
+    known = F.collect_set(F.struct("word", "cost")).alias("known")
+    inside = lookup(pieces, stems, "stem", "inner").groupBy("key").agg(known)
+    words = F.arrow_udf(_split_all, "array<string>")("name", F.coalesce("known", F.array()))
+    return names.join(inside, "key", "left").select("name", words.alias("words"))

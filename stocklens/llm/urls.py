@@ -27,6 +27,7 @@ UNWANTED_WORDS = (
 )
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+WHOLE_SITE = r"^[^/.]+\.[^/]+/\z"
 
 
 def url_parts(url: Column | str) -> dict[str, Column]:
@@ -135,12 +136,16 @@ def fit_url_model(
 
 
 def weak_labels(addresses: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
-    """Examples for a crawl without labels: an address is blocked if its host has an unwanted word.
+    """Examples for a crawl without labels, from addresses with their ``rule`` and its ``ruling``.
 
-    The model then learns which other words keep them company.
+    A rule for a whole site labels that site. One for a section or a top-level domain says nothing
+    about a name, so there an address is blocked if its host has an unwanted word. That word is then
+    hidden from the model, which thus learns the words that keep it company, not its own labels.
     """
-    blocked = F.arrays_overlap("host_words", F.lit(list(unwanted)).cast("array<string>"))
-    return addresses.select("tokens", blocked.alias("blocked"))
+    seeds = F.array_intersect("host_words", F.lit(list(unwanted)).cast("array<string>"))
+    by_rule = F.when(F.col("rule").rlike(WHOLE_SITE), F.col("ruling") == "block")
+    shown = F.filter("tokens", lambda token: by_rule.isNotNull() | ~F.array_contains(seeds, token))
+    return addresses.select(shown, F.coalesce(by_rule, F.size(seeds) > 0)).toDF("tokens", "blocked")
 
 
 def filter_urls(
@@ -158,13 +163,13 @@ def filter_urls(
     package.
     """
     addresses = segment_addresses(pages, vocabulary)
+    addresses = as_table(addresses.join(_winning_rules(addresses, rules), "address", "left"))
     model = model or fit_url_model(weak_labels(addresses), suspects=UNWANTED_WORDS)
     predicted = F.when(model.prior + F.col("evidence") > 0, "block").otherwise("allow")
     log_odds = model.prior + F.zeroifnull("evidence")
     judged = (
-        addresses.select("address", "host_words")
+        addresses.select("address", "host_words", "rule", "ruling")
         .join(model.evidence(addresses), "address", "left")
-        .join(_winning_rules(addresses, rules), "address", "left")
         .withColumn("verdict", F.coalesce("ruling", predicted))
         .withColumn("block_probability", 0.5 + 0.5 * F.tanh(log_odds / 2))
     )

@@ -1,7 +1,10 @@
 """URL rules, host word segmentation and the classifier."""
 
+import re
+from collections import Counter
+from functools import cache
 from itertools import product
-from math import log
+from math import log, tanh
 
 import pytest
 from hypothesis import given
@@ -10,7 +13,7 @@ from hypothesis import strategies as st
 from stocklens.llm import host_words, queries, urls
 from stocklens.schemas import LONG, TEXT, schema
 from tests.helpers import frame, tuples
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, supplied
 
 PAGES = schema(page_id=LONG, url=TEXT, html=TEXT)
 PROSE = "<p>best free online news from essex about the garden and its roads and cheap tools</p>"
@@ -64,6 +67,60 @@ def test_unwanted_words_are_found_inside_names_but_not_inside_words(spark):
     assert [row.verdict for row in rows] == ["block"] * 3 + ["allow"] * len(harmless)
 
 
+def test_long_runs_and_long_words_are_read_whole(spark):
+    long_word = "supercalifragilisticexpialidocious"
+    addresses = [f"http://a.test/{'q' * n}casino" for n in (50, 60, 5000)]
+    addresses += [f"http://best{long_word}news.test/", f"http://a.test/{long_word}-{long_word}ly"]
+    pages = frame(spark, ({"url": url, "html": PROSE} for url in addresses), PAGES)
+    found = [row.tokens for row in urls.segment_addresses(pages, urls.page_vocabulary(pages)).collect()]
+    assert all(["a", "test", "q" * n, "casino"] in found for n in (50, 60, 5000))
+    assert ["best", long_word, "news", "test"] in found
+
+
+def test_hosts_without_any_seed_word_are_blocked_for_the_company_of_their_words(spark):
+    # All hosts are made up for the test.
+    seeded = [f"lucky-{word}-spins{i}" for word in ("casino", "poker") for i in range(10)]
+    listed = [f"replica-watch{i}" for i in range(20)]
+    harmless = ["adult-education", "garden-tools", *(f"online-news{i}" for i in range(300))]
+    held_out = ["spins-lucky", "watchreplica"]
+    rules = {f"{name}.test/": "block" for name in listed} | {"adult-education.test/": "allow"}
+    rows = judge(spark, [f"http://{n}.test/" for n in held_out + harmless + seeded + listed], rules)
+    assert [(row.rule, row.verdict) for row in rows[:2]] == [(None, "block")] * 2
+    assert {row.verdict for row in rows[2 : 2 + len(harmless)]} == {"allow"}
+
+
+def test_rules_and_verdicts_of_the_supplied_pages_equal_plain_python(spark, medium_dir):
+    def runs(text: str) -> list[str]:
+        return re.findall(r"[^\W\d_]+", text.lower())
+
+    pages, seeds = supplied(medium_dir, "pages"), urls.UNWANTED_WORDS
+    vocabulary = urls.page_vocabulary(spark.read.parquet(f"{medium_dir}/pages.parquet"))
+    costs = dict(tuples(vocabulary))
+    split = cache(lambda name: host_words.cheapest_split(name, costs))
+    parts = [re.search("://([^/?#]*)([^?#]*)", page["url"]).groups() for page in pages]
+    parts = [(host.encode().lower().decode(), path) for host, path in parts]
+    tokens = {part: [word for run in runs(" ".join(part)) for word in split(run)] for part in parts}
+    counts, n_rows = [Counter(), Counter()], [1, 1]
+    for (host, _), words in tokens.items():
+        hidden = {word for run in runs(host) for word in split(run) if word in seeds}
+        counts[bool(hidden)].update(word for word in words if word not in hidden)
+        n_rows[bool(hidden)] += 1
+    share = (counts[1].total() + 1) / (counts[0].total() + counts[1].total() + 2)
+    counts[1].update(seeds)
+
+    for row, (host, path) in zip(by_id(queries.url_verdicts(spark, medium_dir)), parts, strict=True):
+        cut = [rule.partition("/") for rule in queries.URL_RULES]
+        fits = [r for r in cut if f".{host}".endswith(f".{r[0]}") and path.startswith(r[1] + r[2])]
+        rule = max(map("".join, fits), key=len, default=None)
+        odds = log(n_rows[1] / n_rows[0]) + sum(
+            log((counts[1][word] / share + 1) / (counts[0][word] / (1 - share) + 1))
+            for word in tokens[host, path]
+        )
+        verdict = queries.URL_RULES.get(rule, "block" if odds > 0 else "allow")
+        assert row[1:5] == (host, path, rule, verdict)
+        assert row.block_probability == pytest.approx(0.5 + 0.5 * tanh(odds / 2))
+
+
 @given(
     st.text("ab", min_size=1, max_size=9),
     st.dictionaries(st.text("ab", min_size=1, max_size=3), st.floats(1, 20)),
