@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stocklens.llm.boosted_trees import BoostedTrees, fit_trees
 from stocklens.llm.columns import per_text, struct_array, with_fields
-from stocklens.llm.pii_examples import planted_examples
+from stocklens.llm.pii_examples import EXCERPT_CHARS, planted_examples
 from stocklens.llm.pii_spans import KINDS, Span, propose_spans, span_features
 from stocklens.session import ship_with_tasks
 
@@ -126,9 +126,12 @@ def fit_detector(
     return Detector(model, thresholds)
 
 
-def fit_on_planted(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> Detector:
-    """Learn from values planted into excerpts of at most ``max_examples`` of the documents."""
-    return fit_detector(planted_examples(docs, max_examples), max_examples)
+def fit_on_planted(
+    docs: DataFrame, max_examples: int = MAX_EXAMPLES, excerpt_chars: int = EXCERPT_CHARS
+) -> Detector:
+    """Learn from values planted into at most ``max_examples`` excerpts of ``excerpt_chars`` each."""
+    examples = planted_examples(docs, max_examples, excerpt_chars=excerpt_chars)
+    return fit_detector(examples, max_examples)
 
 
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:

@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.llm.columns import plain_text
-from stocklens.llm.pii_spans import CUES, Span, iban_remainder, passes_luhn
+from stocklens.llm.pii_spans import (
+    CUES,
+    PASSWORD_CUES,
+    POSSESSIVES,
+    PREDICATES,
+    Span,
+    iban_remainder,
+    passes_luhn,
+)
 
 EXCERPT_CHARS = 200
 
@@ -52,6 +60,11 @@ HARMLESS = [
 # A cue also stands in prose, as in "the password is required".
 PROSE_AFTER_CUE = ["{cue} {word}", "{cue} is {word}"]
 LEAD_INS = ["{cue} ", "{cue}: ", "{cue} is ", "{cue}=", '{cue} = "', "my_{cue}: '", '"{cue}": "']
+# A password may be a plain word, while a key or token in source code is mostly an expression.
+ASSIGNMENTS = ["{cue}: ", "{cue}=", "{cue} = ", '{cue} = "', "{cue}: '", '"{cue}": "']
+STATEMENT = "{owner} {cue} is "
+CODE = ["~_~[#]", "~[~]", "~.~(~)", "~(~)", "~_~()", "~.~", "~_~", "~_id#", "~_~#"]
+CODE_LEAD_INS = ["{cue} = ", "{cue}=", "primary key ", "foreign key "]
 
 
 def _fill(form: str, random: Random) -> str:
@@ -92,12 +105,28 @@ def _cue_in_prose(random: Random) -> str:
     return random.choice(PROSE_AFTER_CUE).format(cue=cue, word=word)
 
 
-def _plant(words: list[str], random: Random) -> tuple[str, list[Span]]:
+def _draw_phrase(random: Random) -> tuple[str | None, str, str]:
+    """A kind, or none for a harmless value; what leads up to the value; and the value."""
+    draw, owner, password = random.random(), random.choice(POSSESSIVES), random.choice(PASSWORD_CUES)
+    if draw < 0.06:
+        lead_in = random.choice([STATEMENT, random.choice(ASSIGNMENTS)])
+        word = "".join(random.choices(string.ascii_lowercase, k=random.randint(6, 16)))
+        word = random.choice([word, word, word.capitalize()])
+        return "secret", lead_in.format(owner=owner, cue=password), word
+    if draw < 0.08:
+        return None, STATEMENT.format(owner=owner, cue=password), random.choice(PREDICATES)
+    if draw < 0.14:
+        lead_in = random.choice(CODE_LEAD_INS).format(cue=random.choice(CUES["secret"].split()))
+        return None, lead_in, _fill(random.choice(CODE), random)
     kind, value, cue = _draw_value(random)
-    lead_in = ""
     if cue or random.random() < 0.2:
         word = random.choice(CUES[cue].split()) if cue else _fill("~", random)
-        lead_in = random.choice(LEAD_INS).format(cue=word)
+        return kind, random.choice(LEAD_INS).format(cue=word), value
+    return kind, "", value
+
+
+def _plant(words: list[str], random: Random) -> tuple[str, list[Span]]:
+    kind, lead_in, value = _draw_phrase(random)
     closing = lead_in[-1] if lead_in.endswith(("'", '"')) else random.choice(["", "", ","])
     cut = random.randint(0, len(words))
     before, after = " ".join([*words[:cut], lead_in]), " ".join([closing, *words[cut:]])
@@ -108,15 +137,19 @@ def _plant(words: list[str], random: Random) -> tuple[str, list[Span]]:
 
 
 def planted_examples(
-    docs: DataFrame, n_examples: int, seed: int = 0
+    docs: DataFrame, n_examples: int, seed: int = 0, excerpt_chars: int = EXCERPT_CHARS
 ) -> Iterator[tuple[str, list[Span]]]:
     """Texts with all their personal spans, made from excerpts of at most ``n_examples`` documents.
 
-    Only the plain words of an excerpt are used, so that it holds no personal data without a label.
+    An excerpt is ``excerpt_chars`` characters from a random place anywhere in its text. Only its
+    plain words are used, so that it holds no personal data without a label.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id", plain_text("text")) / 2.0**64 + 0.5
+    text = plain_text("text")
+    draw = F.xxhash64(F.lit(seed), "doc_id", text) / 2.0**64 + 0.5
+    n_places = F.greatest(F.length(text) - excerpt_chars, F.lit(0)) + 1
+    place = F.pmod(F.hash(F.lit(seed), "doc_id"), n_places) + 1
     excerpts = (
-        docs.select(draw.alias("draw"), F.left(plain_text("text"), F.lit(EXCERPT_CHARS)))
+        docs.select(draw.alias("draw"), F.substr(text, place, F.lit(excerpt_chars)))
         .where(F.col("draw") * docs.count() <= 2 * n_examples)
         .orderBy("draw")
         .limit(n_examples)

@@ -5,6 +5,7 @@ All patterns take time linear in the text, whatever it holds.
 
 import ipaddress
 import re
+from collections.abc import Collection
 from typing import NamedTuple
 
 import regex
@@ -99,6 +100,15 @@ CUES = {
 }
 CUE_WORDS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
 
+# The cues after which even a plain word can be the secret, the words that make it someone's own,
+# and what is commonly said about a password without giving it away.
+PASSWORD_CUES = ("password", "passwd", "pwd", "passwort", "contraseña")
+POSSESSIVES = ("my", "our", "his", "her", "their")
+PREDICATES = (
+    *("correct", "incorrect", "invalid", "missing", "optional", "secret", "secure", "strong"),
+    *("changed", "encrypted", "expired", "hashed", "needed", "required", "stored", "unknown"),
+)
+
 # The word after a cue such as "password" or "password is", without a closing full stop.
 _AFTER_SECRET_CUE = (
     rf"(?i)(?<!\p{{L}})(?:{'|'.join(CUES['secret'].split())})(?:[ \t]++is)?[ \t]++"
@@ -134,7 +144,7 @@ def propose_spans(text: str) -> tuple[list[Span], list[Span]]:
     return certain, list(candidates)
 
 
-def _words_since(cues: frozenset[str], words: list[str]) -> int:
+def _words_since(cues: Collection[str], words: list[str]) -> int:
     """How many words ago the last cue stood."""
     return next((ago for ago, word in enumerate(reversed(words)) if word in cues), CONTEXT_CHARS)
 
@@ -161,11 +171,15 @@ def span_features(text: str, span: Span) -> list[float]:
         bool(re.search(r"(?i)\bdot\b", value)),
         bool(re.fullmatch("[0-9A-Fa-f]+", value)),
         value not in (value.lower(), value.upper()),
+        value.isalpha() and value.lower() not in PREDICATES,
+        "_" in value,
     ]
     of_context = [
         own_cue,
         harmless_cue,
         own_cue < harmless_cue,
+        _words_since(PASSWORD_CUES, words),
+        _words_since(POSSESSIVES, words),
         bool(re.search(r"""[:=] ?["']?\Z""", before)),
         before.endswith(("'", '"')),
         bool(re.search(r"[0-9)][ .,/-]?\Z", before)),

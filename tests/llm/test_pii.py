@@ -14,7 +14,7 @@ from stocklens.llm import pii, queries
 from stocklens.llm.boosted_trees import fit_trees
 from stocklens.llm.pii_examples import planted_examples
 from stocklens.llm.pii_spans import propose_spans
-from tests.llm.corpus import ODD_TEXTS, by_id, supplied, write_texts
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, supplied, write_texts
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -84,6 +84,9 @@ def test_the_query_on_supplied_and_odd_texts(spark, medium_dir, tmp_path):
         ("password: hunter22! is mine", "password: [SECRET] is mine"),
         ("my password is hunter22! for now", "my password is [SECRET] for now"),
         ("Password hunter22! works", "Password [SECRET] works"),
+        ('password = "correcthorse"', 'password = "[SECRET]"'),
+        ("my password is sunshine", "my password is [SECRET]"),
+        ("user: admin, passwd: Letmein", "user: admin, passwd: [SECRET]"),
         ("write to Jane At Example Dot Com today", "write to [EMAIL] today"),
         ("mail 10.0.0.1@example.org now", "mail [EMAIL] now"),
     ],
@@ -100,6 +103,10 @@ def test_redactions(detector, text, expected):
         "We met at 12:30:45 on 2024-01-15, as in 1999 2000 2001 2002.",
         "Find it at example.com or https://example.com/docs/page",
         "The password is required, and the key ingredient is a secret between friends.",
+        "key = sorted_items[0]",
+        "primary key customer_id2",
+        "token = lexer.next()",
+        "It says that my password is incorrect again.",
         "Note: nothing here is private, and the total is 1234567890.",
     ],
 )
@@ -112,6 +119,12 @@ def test_the_word_after_a_cue_is_proposed_on_a_line_without_digits():
     assert propose_spans("monkey business")[1] == []
 
 
+def test_excerpts_come_from_all_parts_of_the_texts(spark):
+    docs = documents(spark, ["opening " * 500 + "middle " * 500 + "closing " * 500] * 60)
+    texts = [text for text, _ in planted_examples(docs, 60)]
+    assert all(sum(part in text for text in texts) > 8 for part in ("opening", "middle", "closing"))
+
+
 def test_accuracy_on_fresh_examples(spark, medium_dir, detector):
     docs = queries.read_documents(spark, medium_dir)
     texts, labels = zip(*planted_examples(docs, 2000, seed=1))
