@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.llm.columns import WORD, plain_text, restore, set_aside
-from stocklens.llm.components import as_stars
 from stocklens.llm.shingles import Similarity, shingle_sets, text_digest
 from stocklens.llm.steps import as_table
+from stocklens.operators.components import as_stars
 from stocklens.operators.joins import lookup
 
 ENTRIES_PER_SALT = 256
@@ -159,9 +159,9 @@ def _components(sets: DataFrame, ratio: Fraction) -> DataFrame:
         if n_pairs <= AFFORDABLE_PAIRS_PER_ENTRY * n_entries or n_pairs > pairs_before / 2:
             break
         drawn = _meet_leaders(entries, F.xxhash64("node", F.lit(attempt)))
-        links = known = as_stars(links.union(verified(drawn)))
+        links = known = as_stars(links.union(verified(drawn)), as_table)
         pairs_before = n_pairs
-    return as_stars(links.union(verified(_meet_all(entries, ratio))))
+    return as_stars(links.union(verified(_meet_all(entries, ratio))), as_table)
 
 
 def _texts_by_component(docs: DataFrame, similarity: Similarity) -> DataFrame:
