@@ -1,5 +1,8 @@
 """The wording by which common licences are recognised, under their SPDX identifiers."""
 
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+
 PROPRIETARY = "LicenseRef-Proprietary"
 
 # How people name each licence. Every name, and the identifier, is put into each of the NOTICES.
@@ -80,6 +83,71 @@ PARAGRAPHS = {
     PROPRIETARY: "All rights reserved.",
 }
 
+# The remaining wording of the short licences. The long ones are files in license_texts.
+_NO_WARRANTY = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING '
+    "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+    "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, "
+    "DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING "
+    "FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_MIT_CONDITION = (
+    "The above copyright notice and this permission notice shall be included in all copies or "
+    "substantial portions of the Software."
+)
+_ISC_DISCLAIMER = (
+    'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS '
+    "SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL "
+    "THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY "
+    "DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF "
+    "CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE "
+    "OR PERFORMANCE OF THIS SOFTWARE."
+)
+_BSD_CONDITIONS = (
+    f"{PARAGRAPHS['BSD-2-Clause']} Redistributions of source code must retain the above copyright "
+    "notice, this list of conditions and the following disclaimer. Redistributions in binary form "
+    "must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the "
+    "following acknowledgement: This product includes software developed by the copyright holder."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED "
+    "AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+    "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED "
+    "OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_BSD_ENDORSEMENT = PARAGRAPHS["BSD-3-Clause"]
+SHORT_LICENSES = {
+    "BSD-2-Clause": [_BSD_CONDITIONS, _BSD_DISCLAIMER],
+    "BSD-3-Clause": [_BSD_CONDITIONS, _BSD_ENDORSEMENT, _BSD_DISCLAIMER],
+    "BSD-4-Clause": [_BSD_CONDITIONS, _BSD_ADVERTISING, _BSD_ENDORSEMENT, _BSD_DISCLAIMER],
+    "ISC": [PARAGRAPHS["ISC"], _ISC_DISCLAIMER],
+    "MIT": [PARAGRAPHS["MIT"], _MIT_CONDITION, _NO_WARRANTY],
+}
+# What follows this line is advice on applying a licence, which many copies leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def texts_in(folder: Traversable) -> list[tuple[str, str]]:
+    """Pairs of a licence and its text, with and without appendix, from files ``<licence>.txt``."""
+    found = {f.name[:-4]: f.read_text("utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+    cut = {name: text.partition(END_OF_TERMS)[0] for name, text in found.items()}
+    return sorted({*found.items(), *cut.items()})
+
+
+def standard_texts() -> list[tuple[str, str]]:
+    """Pairs of a licence and its full text."""
+    short = [(name, "\n\n".join(paragraphs)) for name, paragraphs in SHORT_LICENSES.items()]
+    return [*short, *texts_in(files("stocklens.llm") / "license_texts")]
+
 
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of a licence and a text that declares it."""

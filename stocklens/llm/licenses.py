@@ -1,210 +1,50 @@
 """Licence scanning of files, in DataFrame operations only.
 
-Headers, notices and licence files are compared with templates by the cosine of sparse TF-IDF
-vectors of words and word pairs. A file that declares nothing inherits from the licence file in the
-nearest directory above it.
+A licence file is compared as a whole with the full texts of licences, and the passages of other
+files with the wording of notices, both by TF-IDF cosine. An SPDX tag is taken at its word. A file
+that declares nothing inherits from the licence file in the nearest directory above it.
 """
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable
-from itertools import groupby
+from collections.abc import Iterable
+from math import inf
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.llm import template_matching as matching
 from stocklens.llm.columns import literal_table, plain_text, restore, set_aside
-from stocklens.llm.license_templates import PROPRIETARY, standard_templates
+from stocklens.llm.license_templates import PROPRIETARY, standard_templates, standard_texts
 from stocklens.llm.steps import as_table
-from stocklens.operators.joins import broadcast_if_few, lookup
+from stocklens.operators.joins import lookup
 
 UNRECOGNISED = "NOASSERTION"
 
-# Similarities are rounded, so their upper bounds are given this much room.
-ROUNDING_SLACK = 1e-6
-SAMPLED_SHARE = 0.005
-ON_LICENSING = "licen"
-
-LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?\z"
+# Such as LICENSE, MIT-LICENSE, LICENSE-2.0.txt and COPYING.LESSER, but not license.py.
+LICENSE_FILE = (
+    r"(?i)(^|/)([^/]+[-_.])?((un)?licen[sc]e|copying)([-_0-9]([^/.]|\.(?=[0-9]))*+)?"
+    r"(\.(lesser|lib|mit|isc|(apache|bsd|cc|[al]?gpl|mpl)[-v0-9.]*))?(\.(txt|md|rst))?\z"
+)
 
 # A passage is a block between lines without letters or digits, a line, or a sentence of a line.
 PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|(?<=[.!?]) +(?=\p{Lu})")
 
+SPDX_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?"
+SPDX_TAG = (
+    rf"(?i)SPDX-License-Identifier:[ \t]*"
+    rf"(\(*{SPDX_ID}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{SPDX_ID}\)*)*+)"
+)
 
-def _given(value: Column, compute: Callable[[Column], Column]) -> Column:
-    """``compute(value)``, with ``value`` evaluated once however often it is used."""
-    return F.transform(F.array(value), compute)[0]
-
-
-def _normalised(text: Column) -> Column:
-    """Lower case, with spellings of a version made alike: "v3", "version 3" and "3.0" are "3"."""
-    text = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.regexp_replace(text, r"v(?:ersion |\.? ?)(?=[0-9])|\.(?<=[0-9]\.)0\b", " ")
-
-
-def _terms(text: Column) -> Column:
-    """All words of a text and all pairs of neighbouring words."""
-
-    def with_pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        pairs = F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))
-        return F.concat(words, F.filter(pairs, lambda pair: pair.isNotNull()))
-
-    words = F.regexp_extract_all(_normalised(text), F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0)
-    return _given(words, with_pairs)
-
-
-def _any_of(terms: set[str]) -> str:
-    """A pattern found in each normalised text with one of the terms, cheaper than splitting it."""
-
-    def rest(term: str) -> str:
-        words = r"[^\p{L}0-9]*+".join(map(re.escape, term[1:].split(" ")))
-        return words + ("(?![a-z])" if term[-1].isalpha() else "")
-
-    by_initial = groupby(sorted(terms), lambda term: term[0])
-    choices = [f"{initial}(?:{'|'.join(map(rest, group))})" for initial, group in by_initial]
-    return f"(?<![a-z](?![0-9]))(?:{'|'.join(choices)})"
-
-
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped count ``tf`` of each word and pair of words in each ``text``."""
-    return (
-        texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
-        .groupBy(*keys, "term")
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
-    )
-
-
-def _length(per: str) -> Column:
-    return F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(per)))
-
-
-def _numbered(templates: DataFrame) -> DataFrame:
-    return templates.distinct().withColumn("template", F.xxhash64("license", "text"))
-
-
-def _template_index(templates: DataFrame) -> DataFrame:
-    """Per term, its ``idf`` over the licences and its weights in the templates that have it."""
-    n_licenses = templates.select("license").distinct().count()
-    having = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    return as_table(
-        _term_frequencies(_numbered(templates), "license", "template")
-        .withColumn("idf", 1 + F.log(n_licenses / having))
-        .withColumn("weight", F.col("tf") * F.col("idf"))
-        .withColumn("length", _length("template"))
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("license", "template", "length", "weight")).alias("entries"))
-    )
-
-
-def _key_terms(index: list[Row], min_similarity: float) -> set[str]:
-    """Terms of which a passage that is not on licensing needs at least one to match any template.
-
-    A cosine is at most the length of the shared part of the template's unit vector. So a template
-    can spare terms, in the order of ``index``, while their part is too short. It can always spare
-    the first of several, since one word is no match in such a passage.
-    """
-    spared, keys = defaultdict(float), set()
-    for row in index:
-        for entry in row.entries:
-            squares = spared[entry.template] + (entry.weight / entry.length) ** 2
-            is_first = not spared[entry.template] and entry.weight < entry.length
-            if is_first or squares**0.5 < min_similarity - ROUNDING_SLACK:
-                spared[entry.template] = squares
-            else:
-                keys.add(row.term)
-    return {key for key in keys if " " not in key or keys.isdisjoint(key.split())}
-
-
-def _gates(files: DataFrame, index: list[Row], min_similarity: float) -> list[str]:
-    """Two patterns, both of which are found in each normalised passage that matches a template.
-
-    The first spares the terms that are most frequent in a sample of the files. The second spares
-    those that the first had to keep. The sample decides how much is filtered out, but no result.
-    """
-    sampled = files.sample(SAMPLED_SHARE, 0).select(F.explode(_terms(F.col("text"))).alias("term"))
-    known = sampled.where(F.col("term").isin([row.term for row in index]))
-    seen = Counter(dict(known.groupBy("term").count().collect()))
-    by_frequency = sorted(index, key=lambda r: (-seen[r.term], len(r.term) * r.idf, r.term))
-    first = _key_terms(by_frequency, min_similarity)
-    frequent_keys_first = sorted(by_frequency, key=lambda r: not (seen[r.term] and r.term in first))
-    second = _key_terms(frequent_keys_first, min_similarity)
-    return [_any_of(keys) for keys in (first, second)]
-
-
-def _similarity_bound(terms: Column, index: list[Row]) -> Column:
-    """No template is nearer to these ``terms``: each counts as in the template it weighs most in.
-
-    Terms of no template count once each, which can only shorten the passage's vector.
-    """
-    vocabulary = [row.term for row in index]
-    peaks = [max(entry.weight / entry.length for entry in row.entries) for row in index]
-    names = F.lit(vocabulary).cast("array<string>")
-    idf, peak = (
-        F.map_from_arrays(names, F.lit(values).cast("array<double>"))
-        for values in ([row.idf for row in index], peaks)
-    )
-
-    def bound(known: Column) -> Column:
-        def weight(term: Column) -> Column:
-            return (1 + F.log(F.size(known) - F.size(F.array_remove(known, term)))) * idf[term]
-
-        def total(of: Callable[[Column], Column]) -> Column:
-            return F.aggregate(F.array_distinct(known), F.lit(0.0), lambda sum_, t: sum_ + of(t))
-
-        squares = F.size(F.array_except(terms, known)) + total(lambda term: weight(term) ** 2)
-        return F.try_divide(total(lambda term: weight(term) * peak[term]), F.sqrt(squares))
-
-    return _given(F.filter(terms, lambda term: term.isin(vocabulary)), bound)
-
-
-def match_passages(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The nearest template of each ``(passage, text)``, if it is near enough.
-
-    Returns ``passage``, ``license``, ``similarity`` and ``evidence``, which is the similarity times
-    the length of the template's vector. A term of no template weighs like one of all templates, so
-    an author's name in a notice costs little.
-    """
-    index = _template_index(templates)
-    return _nearest(passages, index, min_similarity, F.lit(True)).drop("template")
-
-
-def _nearest(
-    passages: DataFrame, index: DataFrame, min_similarity: float, one_word_suffices: Column
-) -> DataFrame:
-    """Unless ``one_word_suffices``, a match shares several terms with its template, or all."""
-    index = broadcast_if_few(index)
-    is_wording = (F.count("*") > 1) | F.bool_or(F.col("entry.weight") >= F.col("entry.length"))
-    product = F.col("weight") / F.col("own_length") * F.col("entry.weight") / F.col("entry.length")
-    evidence = F.round(F.col("similarity") * F.col("length"), 6).alias("evidence")
-    vectors = (
-        lookup(_term_frequencies(passages, "passage"), index.drop("entries"), "term")
-        .withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
-        .withColumn("own_length", _length("passage"))
-    )
-    return (
-        lookup(vectors, index.drop("idf"), "term", "inner")
-        .withColumn("entry", F.explode("entries"))
-        .groupBy("passage", "entry.template", "entry.license", "entry.length")
-        .agg(
-            F.round(F.sum(product), 9).alias("similarity"),
-            is_wording.alias("is_wording"),
-        )
-        .where((F.col("similarity") >= min_similarity) & (F.col("is_wording") | one_word_suffices))
-        .groupBy("passage")
-        .agg(_first(-F.col("similarity"), "license", "similarity", evidence, "template"))
-        .select("passage", "first.license", "first.similarity", "first.evidence", "first.template")
-    )
+# A copy of a licence may differ by a title, a holder and a few words. That is much in a short text
+# and little in a long one, so the room is given as a squared length of about 150 rare terms. Long
+# relatives, such as the GNU licences, differ by more.
+MIN_TEXT_SIMILARITY = 0.8
+TEXT_ALLOWANCE = 1500
 
-
-def _with_shared_terms(matches: DataFrame, passages: DataFrame, templates: DataFrame) -> DataFrame:
-    wordings = _numbered(templates).select("template", _terms(F.col("text")).alias("wording"))
-    shared = F.sort_array(F.array_intersect("wording", _terms(F.col("text")))).alias("terms")
-    return matches.join(passages, "passage").join(wordings, "template").select(*matches.columns, shared)
-
-
-def _first(*order: Column | str) -> Column:
-    return F.min(F.struct(*order)).alias("first")
+# Unknown licences quote and resemble known ones. So in a licence file that is no known text, a
+# notice counts only if it is this close to its template, or this share of the file. Amid a text
+# that speaks of a licence, "all rights reserved" is a mere formula.
+VERBATIM = 0.98
+MAIN_SHARE = 1 / 3
 
 
 def _strongest(findings: DataFrame, per: str, licenses: Column, *more: str) -> DataFrame:
@@ -214,9 +54,10 @@ def _strongest(findings: DataFrame, per: str, licenses: Column, *more: str) -> D
     """
     fields = ["license", "similarity", "evidence", *more]
     is_weak = F.col("license").isin(PROPRIETARY, UNRECOGNISED)
-    first = _first(is_weak, -F.col("evidence"), *fields)
+    first = matching.first_by(is_weak, -F.col("evidence"), *fields)
     chosen = findings.groupBy(per).agg(first, licenses.alias("licenses"))
-    listed = F.sort_array(F.array_union("licenses", F.array("first.license"))).alias("licenses")
+    listed = F.when(F.size("licenses") > 0, F.col("licenses")).otherwise(F.array("first.license"))
+    listed = F.sort_array(F.array_distinct(listed)).alias("licenses")
     return chosen.select(per, *(f"first.{field}" for field in fields), listed)
 
 
@@ -234,42 +75,86 @@ def _separate_licenses(matches: Column) -> Column:
     return separate["license"]
 
 
-def _declarations(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The licences that each ``file`` declares itself. Equal passages are compared only once."""
-    index = _template_index(templates)
-    entries = index.collect()
-    first, second = _gates(files, entries, min_similarity)
+def _is_license_file() -> Column:
+    return F.col("file.path").rlike(LICENSE_FILE).eqNullSafe(True)
 
-    def passes_gates(text: Column) -> Column:
-        return text.contains(ON_LICENSING) | (text.rlike(first) & text.rlike(second))
 
-    def has_key(text: Column) -> Column:
-        return _given(_normalised(text), passes_gates)
+def _pieces(files: DataFrame, screen: matching.Screen) -> DataFrame:
+    """Store what is worth a closer look, by ``kind``: whole licence files, tags and passages."""
+    text, is_license_file = F.col("text"), F.col("is_license_file")
 
-    def may_match(text: Column) -> Column:
-        bound = _given(_terms(text), lambda terms: _similarity_bound(terms, entries))
-        return (is_license_file | has_key(text)) & (bound >= min_similarity - ROUNDING_SLACK)
+    def may_match(passage: Column) -> Column:
+        return (is_license_file | screen.may_hold_match(passage)) & screen.may_match(passage)
 
-    is_license_file = F.col("file.path").rlike(LICENSE_FILE)
-    whole = F.when(is_license_file, F.array("text")).otherwise(F.array())
-    parts = F.array_distinct(F.concat(*(F.split("text", breaks) for breaks in PASSAGE_BREAKS)))
-    digest = F.unhex(F.sha2("text", 224)).alias("digest")
-    is_on_licensing = (is_license_file | F.lower("text").contains("licen")).alias("is_on_licensing")
-    passages = as_table(
-        files.where(is_license_file | has_key(F.col("text")))
-        .select("file", F.explode(F.array_union(whole, F.filter(parts, may_match))).alias("text"))
-        .withColumn("passage", F.struct(digest, is_on_licensing))
+    untagged = F.regexp_replace(text, SPDX_TAG, "")
+    parts = F.array_distinct(F.concat(*(F.split(untagged, breaks) for breaks in PASSAGE_BREAKS)))
+    whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
+    by_kind = F.create_map(
+        *(F.lit("whole"), whole),
+        *(F.lit("tag"), F.array_distinct(F.regexp_extract_all(text, F.lit(SPDX_TAG), 1))),
+        *(F.lit("passage"), F.filter(F.array_union(whole, parts), may_match)),
+    )
+    says_license = F.lower(text).contains(matching.ON_LICENSING)
+    on_topic = (_is_license_file() | says_license).alias("on_topic")
+    passage = F.struct(F.unhex(F.sha2(text, 224)).alias("digest"), on_topic)
+    source = F.struct(F.octet_length(text).alias("size"), says_license.alias("says_license"))
+    return as_table(
+        files.withColumn("is_license_file", _is_license_file())
+        .where(is_license_file | screen.may_hold_match(text))
+        .withColumn("source", source)
+        .select("file", "source", F.explode(by_kind).alias("kind", "texts"))
+        .select("file", "source", "kind", F.explode("texts").alias("text"))
+        .withColumn("passage", passage)
     )
-    distinct = passages.select("passage", "text").dropDuplicates(["passage"])
-    matches = _nearest(distinct, index, min_similarity, F.col("passage.is_on_licensing"))
-    matches = _with_shared_terms(matches, distinct, templates)
+
+
+def _distinct(pieces: DataFrame) -> DataFrame:
+    return pieces.select("passage", "text").dropDuplicates(["passage"])
+
+
+def _known_texts(wholes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each licence file with the full text that it is a copy of, or as unrecognised."""
+    needed = F.greatest(F.lit(MIN_TEXT_SIMILARITY), 1 - TEXT_ALLOWANCE / F.col("length") ** 2)
+    index = matching.template_index(texts)
+    copies = matching.nearest(_distinct(wholes), index, needed, F.lit(True))
+    found = lookup(wholes.select("file", "passage"), copies, "passage")
+    found = found.withColumn("names", F.array_compact(F.array("license")))
+    return as_table(found.fillna({"license": UNRECOGNISED, "evidence": 0.0}))
+
+
+def _tagged(tags: DataFrame) -> DataFrame:
+    """Each SPDX expression as it is written, with the licences that it ``names``."""
+    operands = F.regexp_replace("text", rf"(?i)\s(?:WITH\s+{SPDX_ID}|AND\s|OR\s)", " ")
+    certain = F.lit(1.0).alias("similarity"), F.lit(inf).alias("evidence")
+    names = F.regexp_extract_all(operands, F.lit(SPDX_ID), 0).alias("names")
+    return tags.select("file", F.col("text").alias("license"), *certain, names)
+
+
+def _declarations(
+    files: DataFrame, templates: DataFrame, texts: DataFrame, min_similarity: float
+) -> DataFrame:
+    """The licences that each ``file`` declares itself. Equal pieces are compared only once."""
+    index = matching.template_index(templates)
+    pieces = _pieces(files, matching.Screen(files, index, min_similarity))
+    wholes, tags, passages = (pieces.where(F.col("kind") == k) for k in ("whole", "tag", "passage"))
+    known = _known_texts(wholes, texts)
+    passages = lookup(passages, known.dropna(subset="similarity"), "file", "left_anti")
+
+    distinct = _distinct(passages)
+    matches = matching.nearest(distinct, index, min_similarity, F.col("passage.on_topic"))
+    matches = matching.with_shared_terms(matches, distinct, templates)
+    is_main = ~_is_license_file() | (F.octet_length("text") >= F.col("source.size") * MAIN_SHARE)
+    notices = lookup(passages.withColumn("is_main", is_main), matches, "passage", "inner")
+    is_formula = (F.col("license") == PROPRIETARY) & F.col("source.says_license")
+    notices = notices.where(F.col("is_main") | ((F.col("similarity") >= VERBATIM) & ~is_formula))
+
     findings = (
-        lookup(passages.drop("text"), matches, "passage")
-        .where(F.isnotnull("license") | is_license_file)
-        .fillna({"license": UNRECOGNISED, "evidence": 0.0})
-        .withColumn("terms", F.coalesce("terms", F.array()))
+        notices.select("file", "license", "similarity", "evidence", "terms")
+        .unionByName(known, allowMissingColumns=True)
+        .unionByName(_tagged(tags), allowMissingColumns=True)
     )
-    licenses = _separate_licenses(F.collect_set(F.struct("license", "terms")))
+    noticed = F.collect_set(F.when(F.isnotnull("terms"), F.struct("license", "terms")))
+    licenses = F.concat(_separate_licenses(noticed), F.flatten(F.collect_set("names")))
     return as_table(_strongest(findings, "file", licenses))
 
 
@@ -281,7 +166,7 @@ def _directory(path: Column) -> Column:
 
 def _inheritance(directories: DataFrame, declared: DataFrame) -> DataFrame:
     """For each ``directory``, the finding of the nearest licence file in it or above it."""
-    license_files = declared.where(F.col("file.path").rlike(LICENSE_FILE)).withColumns(
+    license_files = declared.where(_is_license_file()).withColumns(
         {"ancestor": _directory(F.col("file.path")), "license_path": F.col("file.path")}
     )
     ancestors = (
@@ -307,17 +192,21 @@ def scan_licenses(
     files: DataFrame,
     templates: Iterable[tuple[str, str]] | None = None,
     min_similarity: float = 0.65,
+    texts: Iterable[tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Add the ``license`` of each file, given its ``path`` and ``text``.
 
     ``origin`` is "declared" or "inherited", ``license_path`` names the file that declares it, and
     ``similarity`` is the cosine there. ``licenses`` lists by name all that the file declares, or
     else all that the licence files of that directory do. All five are null without a licence.
-    ``templates`` are pairs of a licence and its wording, by default the standard ones.
+    ``templates`` and ``texts`` are pairs of a licence and the wording of a notice or its full text,
+    by default the standard ones.
 
-    Notices are sought in the whole text. Of several in one file or directory, a grant wins over
-    "all rights reserved", then the longer and closer match, then the first by name and path. A
-    licence file that matches nothing is NOASSERTION, and so is what it covers.
+    A licence file that is a copy of a full text has that licence, whichever others it mentions. One
+    that matches nothing is NOASSERTION, and so is what it covers. Tags and notices are sought in
+    the whole text. Of several in one file or directory, a tag wins, and a grant wins over "all
+    rights reserved"; then the longer and closer match, then the first by name and path. A tag's
+    ``license`` is its whole expression, such as "MIT OR Apache-2.0", known here or not.
 
     One word of a longer template, such as the German "mit", is no notice by itself. It counts only
     in a licence file or in a passage that speaks of a licence.
@@ -328,11 +217,13 @@ def scan_licenses(
     """
     templates = standard_templates() if templates is None else templates
     templates = literal_table(files.sparkSession, templates, "license", "text")
+    texts = standard_texts() if texts is None else texts
+    texts = literal_table(files.sparkSession, texts, "license", "text")
     path, text = F.col("path").cast("string"), plain_text("text")
     file = F.struct(path.alias("path"), F.xxhash64(text).alias("version"))
     rows = set_aside(files, file=file, text=text, directory=_directory(path))
 
-    declared = _declarations(rows.select("file", "text"), templates, min_similarity)
+    declared = _declarations(rows.select("file", "text"), templates, texts, min_similarity)
     own = declared.select("file", _finding("declared", F.col("file.path")).alias("declared"))
     rows = lookup(rows, _inheritance(rows.select("directory"), declared), "directory")
     rows = lookup(rows, own, "file").withColumn("found", F.coalesce("declared", "inherited"))

@@ -15,6 +15,8 @@ from stocklens.llm import (
     decontamination,
     jaccard,
     language,
+    licenses,
+    merkle,
     mixing,
     pii,
     repetition,
@@ -120,12 +122,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and tree, to be kept and compared with later versions."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return merkle.fingerprint_documents(docs).drop("text")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, named by the lowest id in it."""
     grouped = jaccard.near_duplicate_groups(read_documents(spark, data_dir))
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document declares or, if the table has a ``path`` column, inherits."""
+    docs = read_documents(spark, data_dir)
+    path = F.col("path") if "path" in docs.columns else F.lit(None).cast("string")
+    return licenses.scan_licenses(docs.select("doc_id", path.alias("path"), "text")).drop("text")
+
+
 def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, by BM25."""
     index = search.build_index(read_documents(spark, data_dir))

@@ -9,8 +9,14 @@ from textwrap import fill
 import pytest
 
 from stocklens.llm.columns import literal_table
-from stocklens.llm.license_templates import PARAGRAPHS, PROPRIETARY, standard_templates
-from stocklens.llm.licenses import UNRECOGNISED, match_passages, scan_licenses
+from stocklens.llm.license_templates import (
+    PARAGRAPHS,
+    PROPRIETARY,
+    standard_templates,
+    standard_texts,
+)
+from stocklens.llm.licenses import UNRECOGNISED, scan_licenses
+from stocklens.llm.template_matching import match_passages
 from tests.helpers import assert_rows, executed_plan, settings
 from tests.llm.corpus import shuffled_columns
 
@@ -141,6 +147,46 @@ def test_all_licences_of_a_file_or_directory_are_listed(spark):
     assert {row.path: row.licenses for row in found} == {path: names for path, _, names in cases}
 
 
+def test_a_full_text_has_its_own_licence_and_none_that_it_mentions(spark):
+    def personalised(text: str) -> str:
+        text = text.replace("copyright holder", "University").replace("COPYRIGHT HOLDER", "REGENT")
+        return f"Copyright (c) 1999 Example Authors.\nAll rights reserved.\n\n{text}"
+
+    texts = [(name, form(text)) for name, text in standard_texts() for form in (str, personalised)]
+    found = scan(spark, [(f"{i}/LICENSE", text) for i, (_, text) in enumerate(texts)])
+    expected = [(f"{i}/LICENSE", name, [name]) for i, (name, _) in enumerate(texts)]
+    assert_rows(found.select("path", "license", "licenses"), expected)
+
+
+def test_an_unknown_full_text_is_not_taken_for_a_relative(spark):
+    unknown = {"MPL-1.1", "Artistic-1.0-Perl", "GFDL-1.2", "GFDL-1.3", "LGPL-2.0", "GPL-1.0"}
+    files = [(f"{name}/LICENSE", text) for name, text in standard_texts() if name in unknown]
+    found = scan(spark, files, texts=[pair for pair in standard_texts() if pair[0] not in unknown])
+    assert_rows(found.select("path", "license"), [(path, UNRECOGNISED) for path, _ in files])
+
+
+def test_unknown_and_compound_tags_are_taken_at_their_word(spark):
+    tags = {
+        "SSPL-1.0": ["SSPL-1.0"],
+        "MIT-0": ["MIT-0"],
+        "MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "(GPL-2.0+ WITH Linux-syscall-note) AND ISC": ["GPL-2.0+", "ISC"],
+    }
+    files = [("a.html", f"<!-- SPDX-License-Identifier: {tag}-->\n<p>") for tag in tags]
+    found = scan(spark, [("LICENSE", MIT_FILE), *files]).where("path = 'a.html'")
+    assert_rows(found.select("license", "licenses"), tags.items())
+
+
+def test_which_file_names_pass_their_licence_down(spark):
+    passing = ["LICENSE.MIT", "MIT-LICENSE", "LICENSE-2.0.txt", "COPYING3", "COPYING.LESSER.md"]
+    others = ["license.py", "check_license.go", "license-2.py", "licensed", "LICENSE/notes.txt"]
+    names = [*passing, *others]
+    files = [(f"{i}/{name}", MIT_FILE) for i, name in enumerate(names)]
+    found = scan(spark, files + [(f"{i}/main.c", str(i)) for i in range(len(names))])
+    heirs = found.where("origin = 'inherited'").collect()
+    assert {names[int(row.text)] for row in heirs} == set(passing)
+
+
 def test_a_licence_at_the_root_covers_every_path(spark):
     found = scan(spark, [("LICENSE.md", MIT_FILE), ("a/b", ""), (None, "")])
     expected = [("LICENSE.md", "MIT"), ("a/b", "MIT"), (None, None)]
