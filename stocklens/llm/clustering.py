@@ -8,7 +8,7 @@ this bound cannot exclude are measured, in integers, so the rotation decides no
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import inf, isqrt, nan
+from math import inf, nan
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ ship_with_tasks(__name__)
 
 # Bounds are lowered by this share of the squared lengths involved, which covers their rounding.
 ROUNDING_SLACK = 1e-6
+# Between points of at most this length, squared distances fit into 64 bits.
+MAX_LENGTH = 1.5e9
 
 ASSIGNMENT = pa.struct({"cluster": pa.int32(), "distance": pa.int64()})
 
@@ -43,9 +45,10 @@ class Grid:
 
     def points(self, vectors: pa.Array) -> np.ndarray:
         points = np.floor(vectors.flatten().to_numpy().astype(np.float64) * self.scale)
-        if np.abs(points).max(initial=0) >= isqrt(2**61 // self.dimensions):
+        points = points.reshape(-1, self.dimensions)
+        if _squares(points).max(initial=0) > MAX_LENGTH**2:
             raise OverflowError("squared distances could pass 64 bits; choose a smaller scale")
-        return points.astype(np.int32).reshape(-1, self.dimensions)
+        return points.astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,7 @@ def lower_bounds(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Clusters:
-    """Integer ``centroids`` by number, with the ``sizes`` and ``inertias`` of the fitted vectors."""
+    """Integer ``centroids`` by number, with the ``sizes`` and ``inertias`` of their clusters."""
 
     grid: Grid
     rotation: Rotation
@@ -181,7 +184,7 @@ def fit_clusters(
     A vector that is null, of another size, or has a null or non-finite component is left out.
     Repeated rows all count. Among the seeds, null ids come last, and rows with the same id go by
     their vectors. Fewer than ``k`` vectors give as many centroids, so an empty table gives none.
-    Components too large for 64-bit distances are an error. Other columns are ignored.
+    Vectors too long for 64-bit distances are an error. Other columns are ignored.
     """
     kept = embeddings.where(grid.holds(F.col("embedding")))
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)

@@ -34,8 +34,9 @@ def plain_lloyd(rows: list[tuple]) -> list[tuple]:
     distances = all_distances(points, centroids)
     cluster, distance = distances.argmin(axis=1), distances.min(axis=1)
     digests = [sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    inertias = [distance[cluster == number].sum().item() for number in range(8)]
     return [
-        (vec_id, own, far, distance[cluster == own].sum().item(), distance.sum().item(), digests[own])
+        (vec_id, own, far, inertias[own], sum(inertias), digests[own])
         for (vec_id, _), own, far in zip(kept, cluster.tolist(), distance.tolist())
     ]
 
@@ -66,7 +67,7 @@ def test_ties_copies_empty_clusters_and_unfit_vectors(spark, tmp_path):
 
 
 def test_fewer_vectors_than_clusters(spark, tmp_path):
-    rows = [(5, [-0.0001] * 64), (None, [0.3] * 64)]
+    rows = [(5, [-0.0001] * 63 + [1e6]), (None, [0.3] * 64)]
     assert_rows(clustered(spark, tmp_path, rows), plain_lloyd(rows))
 
 
@@ -94,7 +95,8 @@ def test_neither_axes_nor_partitions_nor_other_columns_change_a_result(spark):
     table = spark.createDataFrame(vector_table([*enumerate(vectors)]))
     table = table.withColumns(dict.fromkeys(["CLUSTER", "draw", "point", "a.b c"], F.lit("mine")))
     one, other = (
-        fit_clusters(table.repartition(n), k=4, rounds=2, grid=Grid(5, 100), n_axes=n) for n in (1, 5)
+        fit_clusters(table.repartition(n), k=4, rounds=2, grid=Grid(5, 100), n_axes=n)
+        for n in (1, 5)
     )
     assert (one.centroids == other.centroids).all() and one.inertias == other.inertias
     assigned = assign_clusters(table, one)
