@@ -25,7 +25,7 @@ from stocklens.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 WINDOW_WORDS = 10
-# The hash set takes about ten times the bytes of its items; a row counts as its text plus this much.
+# The hash set takes about ten times the bytes of its items. A row counts as its text plus this.
 MAX_BENCHMARK_BYTES = 8 << 20
 ROW_BYTES = 32
 
@@ -199,7 +199,7 @@ def drop_contaminated(found: DataFrame, tolerated_share: float = 0.0) -> DataFra
 
 
 def remove_spans(found: DataFrame, replacement: str = "[removed]") -> DataFrame:
-    """Put ``replacement`` for each span of :func:`find_contamination`. Clean texts stay as they are.
+    """Put ``replacement`` for each span of :func:`find_contamination`. Clean texts do not change.
 
     The default is a word of its own, so the words around a span cannot join into a new window.
     """
@@ -211,5 +211,6 @@ def remove_spans(found: DataFrame, replacement: str = "[removed]") -> DataFrame:
     def cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(cut, texts.to_pylist(), spans.to_pylist()), pa.string())
 
-    cleaned = F.arrow_udf(cut_all, "string")(F.when(found.contaminated, plain_text("text")), "spans")
+    if_contaminated = F.when(F.col("contaminated"), plain_text("text"))
+    cleaned = F.arrow_udf(cut_all, "string")(if_contaminated, "spans")
     return found.withColumn("text", F.coalesce(cleaned, "text"))

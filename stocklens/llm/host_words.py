@@ -55,7 +55,8 @@ def cheapest_split(name: str, costs: dict[str, float]) -> list[str]:
     """
 
     def via(start: int, end: int, known: dict[int, float]) -> tuple[float, int]:
-        return best[start][0] + known.get(start, RARE_WORD_COST + LETTER_COST * (end - start)), start
+        cost = known.get(start, RARE_WORD_COST + LETTER_COST * (end - start))
+        return best[start][0] + cost, start
 
     lengths, best, leaders = {len(word) for word in costs}, [(0.0, 0)], [(0.0, 0)]
     for end in range(1, len(name) + 1):

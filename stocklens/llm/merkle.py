@@ -142,7 +142,8 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
     ``equal`` compares the roots. ``removed`` and ``added`` are the spans of the old and the new
     text, in code points with the end excluded, that have no counterpart in the other; of repeated
     passages, the later ones are the surplus. ``likeness`` is the share of both texts outside those
-    spans. It is 1 for two empty texts, and also where passages have only changed places.
+    spans. It is 1 for two empty texts, and also where passages have only changed places. A null
+    tree, as from an outer join, has no passages, and whether it is ``equal`` is null.
     """
 
     def compare_batches(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -129,7 +129,7 @@ def fit_detector(
 def fit_on_planted(
     docs: DataFrame, max_examples: int = MAX_EXAMPLES, excerpt_chars: int = EXCERPT_CHARS
 ) -> Detector:
-    """Learn from values planted into at most ``max_examples`` excerpts of ``excerpt_chars`` each."""
+    """Learn from values planted into at most ``max_examples`` excerpts of ``excerpt_chars``."""
     examples = planted_examples(docs, max_examples, excerpt_chars=excerpt_chars)
     return fit_detector(examples, max_examples)
 

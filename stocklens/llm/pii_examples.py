@@ -107,7 +107,8 @@ def _cue_in_prose(random: Random) -> str:
 
 def _draw_phrase(random: Random) -> tuple[str | None, str, str]:
     """A kind, or none for a harmless value; what leads up to the value; and the value."""
-    draw, owner, password = random.random(), random.choice(POSSESSIVES), random.choice(PASSWORD_CUES)
+    draw = random.random()
+    owner, password = random.choice(POSSESSIVES), random.choice(PASSWORD_CUES)
     if draw < 0.06:
         lead_in = random.choice([STATEMENT, random.choice(ASSIGNMENTS)])
         word = "".join(random.choices(string.ascii_lowercase, k=random.randint(6, 16)))

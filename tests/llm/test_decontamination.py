@@ -44,7 +44,8 @@ def compare_windows(text: str | None, items: list[tuple], window: int) -> tuple:
 def random_texts(random: Random, n_texts: int, shortest: int, longest: int) -> list[str]:
     vocabulary, gaps = ["a", "A", "b", "é", "É", "7", "😀x"], [" ", ", ", "_", "\n-"]
     sizes = (random.randint(shortest, longest) for _ in range(n_texts))
-    return ["".join(random.choice(vocabulary) + random.choice(gaps) for _ in range(n)) for n in sizes]
+    pieces = [word + gap for word in vocabulary for gap in gaps]
+    return ["".join(random.choices(pieces, k=size)) for size in sizes]
 
 
 def test_terms_are_the_same_in_spark_and_in_numpy(spark):

@@ -96,3 +96,20 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, medium_dir, tm
 
     masked = [doc | {"lang": "xx"} if row.held_out else doc for row, doc in zip(rows, docs)]
     assert by_id(queries.document_languages(spark, write_documents(tmp_path, masked[::-1]))) == rows
+
+
+def test_prototypes_predictions_and_scores_equal_plain_python(spark, small_dir):
+    def cosine(a: np.ndarray, b: np.ndarray) -> float:
+        return a @ b / np.linalg.norm(a) / np.linalg.norm(b)
+
+    profiler, rows = Profiler(dimensions=128), supplied(small_dir)[:60]
+    profiles = [plain_profile(profiler, row["text"]) for row in rows]
+    names = sorted({row["lang"] for row in rows[:40]} - {None})
+    bundles = [sum(p for p, row in zip(profiles, rows[:40]) if row["lang"] == n) for n in names]
+    model = language.fit_prototypes(frame(spark, rows[:40], DOCUMENTS).repartition(3), profiler)
+    assert list(model.languages) == names and np.array_equal(model.prototypes, bundles)
+
+    found = by_id(identify_language(frame(spark, rows, DOCUMENTS), model))
+    for row, profile in zip(found, profiles, strict=True):
+        score, name = max((cosine(profile, bundle), name) for bundle, name in zip(bundles, names))
+        assert (row.lang_pred, row.score) == (name, pytest.approx(max(score, 0)))

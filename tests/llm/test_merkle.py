@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stocklens.llm import merkle
+from stocklens.llm import merkle, queries
 from stocklens.sources.formats import stored
-from tests.llm.corpus import ODD_TEXTS, by_id, documents
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, supplied
 
 
 def compare(old: str, new: str) -> dict:
@@ -76,3 +76,27 @@ def test_a_stored_tree_locates_edits_without_its_text(spark, tmp_path):
     ((found,),) = stored(trees, str(tmp_path)).select(edits).collect()
     assert cut_out(old, found.removed) == ["Goes away.\n"]
     assert cut_out(new, found.added) == ["Is new.\n"]
+
+
+def test_the_likeness_of_stored_trees_to_later_versions_is_their_shared_sentences(spark, small_dir):
+    def sentences(text: str) -> Counter:
+        paragraphs = merkle.PARAGRAPH.findall(text)
+        return Counter(s for paragraph in paragraphs for s in merkle.SENTENCE.findall(paragraph))
+
+    # The edits are made up for the test: each text's second half comes from the text before it.
+    old = [doc["text"] for doc in supplied(small_dir)]
+    new = [text[: len(text) // 2] + old[i - 1][: len(text) // 2] for i, text in enumerate(old)]
+    ids = [doc["doc_id"] for doc in supplied(small_dir)]
+    later = spark.createDataFrame(zip(ids, new), ["doc_id", "text"])
+    both = queries.document_fingerprints(spark, small_dir).join(later, "doc_id")
+    compared = merkle.compare_trees(F.struct(merkle.TREE.names), merkle.merkle_tree("text"))
+    for row, one, other in zip(by_id(both.select("doc_id", compared)), old, new, strict=True):
+        shared = sum(map(len, (sentences(one) & sentences(other)).elements()))
+        assert row[1].likeness == pytest.approx(2 * shared / (len(one) + len(other)))
+
+
+def test_a_missing_tree_has_no_passages(spark):
+    trees = documents(spark, ["Some text."]).select(merkle.merkle_tree("text").alias("tree"))
+    missing = F.lit(None).cast(trees.schema["tree"].dataType)
+    (found,) = trees.select(merkle.compare_trees(missing, "tree")).first()
+    assert tuple(found) == (None, 0, [], [(0, 10)])

@@ -59,6 +59,7 @@ OPERATORS = {
     "mix": (lambda d: mixing.plan_mix(d, [3, 1]), "taken", 0),
     "fingerprints": (merkle.fingerprint_documents, "sections", []),
     "groups": (jaccard.near_duplicate_groups, "n_shingles", 0),
+    "members": (lambda d: jaccard.similarity_join(d)[1], "n_shingles", 0),
     "licences": (scan_files, "license", None),
     "contamination": (find_sentence, "contaminated", False),
 }
@@ -92,6 +93,13 @@ def test_every_row_is_scored(spark, odd):
     assert nothing.dtypes == scores.dtypes and nothing.collect() == []
 
 
+def test_only_different_texts_with_words_are_paired(spark, odd):
+    longer = frame(spark, [document(30, f"{SENTENCE} well")], DOCUMENTS)
+    pairs, _ = jaccard.similarity_join(odd.unionByName(longer, allowMissingColumns=True))
+    assert tuples(pairs) == [(22, 30, 0.9)]
+    assert jaccard.similarity_join(odd.limit(0))[0].collect() == []
+
+
 def test_invalid_utf8_is_read_as_replacement_characters(spark):
     # The broken bytes are made up for the test.
     docs = spark.range(1).select(F.unhex(F.lit("61FF2062")).cast("string").alias("text"))

@@ -98,7 +98,8 @@ def test_odd_rows_rank_alike_however_they_are_cut(spark, segment_bytes, terms_pe
     random = Random(0)
     prose = [" ".join(random_words(random, random.randrange(1, 40), 60)) for _ in range(300)]
     long = " ".join(random_words(random, 160_000, 70_000))
-    docs = [*enumerate([*prose, *ODD_TEXTS, *["Same, text!"] * 25, f"{long} ending", "ab" * 50_000])]
+    copies = ["Same, text!"] * 25
+    docs = [*enumerate([*prose, *ODD_TEXTS, *copies, f"{long} ending", "ab" * 50_000])]
     docs += [(None, "same text"), (None, None), (-1, "twice"), (-1, "twice"), (None, "twice")]
     random.shuffle(docs)
     items = [*enumerate([*prose[:9], *ODD_TEXTS, "SAME_same", "ending", "twice", "absent", long])]

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from stocklens.llm import host_words, queries, urls
 from stocklens.schemas import LONG, TEXT, schema
-from tests.helpers import frame, tuples
+from tests.helpers import column, frame, tuples
 from tests.llm.corpus import by_id, supplied
 
 PAGES = schema(page_id=LONG, url=TEXT, html=TEXT)
@@ -72,7 +72,7 @@ def test_long_runs_and_long_words_are_read_whole(spark):
     addresses = [f"http://a.test/{'q' * n}casino" for n in (50, 60, 5000)]
     addresses += [f"http://best{long_word}news.test/", f"http://a.test/{long_word}-{long_word}ly"]
     pages = frame(spark, ({"url": url, "html": PROSE} for url in addresses), PAGES)
-    found = [row.tokens for row in urls.segment_addresses(pages, urls.page_vocabulary(pages)).collect()]
+    found = column(urls.segment_addresses(pages, urls.page_vocabulary(pages)), "tokens")
     assert all(["a", "test", "q" * n, "casino"] in found for n in (50, 60, 5000))
     assert ["best", long_word, "news", "test"] in found
 
@@ -108,7 +108,8 @@ def test_rules_and_verdicts_of_the_supplied_pages_equal_plain_python(spark, medi
     share = (counts[1].total() + 1) / (counts[0].total() + counts[1].total() + 2)
     counts[1].update(seeds)
 
-    for row, (host, path) in zip(by_id(queries.url_verdicts(spark, medium_dir)), parts, strict=True):
+    rows = by_id(queries.url_verdicts(spark, medium_dir))
+    for row, (host, path) in zip(rows, parts, strict=True):
         cut = [rule.partition("/") for rule in queries.URL_RULES]
         fits = [r for r in cut if f".{host}".endswith(f".{r[0]}") and path.startswith(r[1] + r[2])]
         rule = max(map("".join, fits), key=len, default=None)
