@@ -20,7 +20,7 @@ CELLS_AT_ONCE = 500_000
 
 
 def _period_costs(series: np.ndarray, min_length: int) -> np.ndarray:
-    """Per series, the squared deviations from point ``i`` to before ``j``; infinite if too short."""
+    """Per series, the squared deviations from point ``i`` to before ``j``; infinite if few."""
     places = np.arange(series.shape[1] + 1)
     lengths = places - places[:, None]
     sums, squares = (np.pad(x.cumsum(axis=1), [(0, 0), (1, 0)]) for x in (series, series**2))
@@ -85,7 +85,8 @@ def demand_level_shifts(records: DataFrame, min_length: int = 6, penalty: float
         return F.slice("points", start + 1, stop - start)
 
     def mean(points: Column) -> Column:
-        return F.aggregate(points.consumption, F.lit(0.0), lambda s, x: s + x) / F.array_size(points)
+        units = F.aggregate(points.consumption, F.lit(0.0), lambda total, x: total + x)
+        return units / F.array_size(points)
 
     own, number = F.col("own"), F.col("number")
     return (

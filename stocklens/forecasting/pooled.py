@@ -77,7 +77,7 @@ def examples(
 
 
 def for_totals(rows: DataFrame, total: Column, months: Column) -> DataFrame:
-    """Aim :func:`examples` at the ``total`` of the next ``months``. Forecasts are then per month."""
+    """Aim :func:`examples` at the ``total`` of the next ``months``; forecasts stay monthly."""
     aimed = {"horizon": months, "actual": total, "target_month": F.add_months("month", months)}
     outcome = _departure("log1p(actual / horizon)", MAX_DEPARTURE)
     return rows.withColumns(aimed).withColumn("outcome", outcome)

@@ -29,7 +29,8 @@ def with_variances(forecasts: DataFrame, backtests: DataFrame, keys: list[str])
     errors = backtests.select(*keys, size_band().alias("band"), squared.alias("squared"))
     squares, n_tests = F.sum("squared").cast("double"), F.count("*")
     own = errors.groupBy(keys).agg(squares.alias("squares"), n_tests.alias("n_tests"))
-    bands = errors.groupBy("band").agg(((squares + PRIOR_SQUARED_ERROR) / (n_tests + 1)).alias("usual"))
+    usual = (squares + PRIOR_SQUARED_ERROR) / (n_tests + 1)
+    bands = errors.groupBy("band").agg(usual.alias("usual"))
     borrowed = F.coalesce("usual", F.lit(PRIOR_SQUARED_ERROR)) * BORROWED_BACKTESTS
     relative = (F.zeroifnull("squares") + borrowed) / (F.zeroifnull("n_tests") + BORROWED_BACKTESTS)
     return (

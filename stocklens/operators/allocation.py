@@ -40,7 +40,8 @@ def weighted_needs(orders: DataFrame, weights: Mapping[str, int] = WEIGHTS) -> D
 def _units_worth(threshold: Column | float) -> Column:
     """How many units of an order pass: unit ``j`` of ``n`` adds ``weight * (2 - (2j - 1) / n)``."""
     share = 1 - F.col("unit_cost_fcfa") / F.col("weight") * threshold / 2
-    return F.least(F.floor(F.greatest(share, F.lit(0.0)) * F.col("needed_units") + 0.5), "needed_units")
+    units = F.floor(F.greatest(share, F.lit(0.0)) * F.col("needed_units") + 0.5)
+    return F.least(units, "needed_units")
 
 
 def _cost(units: Column) -> Column:

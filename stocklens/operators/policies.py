@@ -56,7 +56,8 @@ def _replay(policy: Policy) -> Column:
             )
 
         # As an array's only element, the balance is worked out once however often it is used.
-        return F.transform(F.array(F.struct(waiting.alias("waiting"), left.alias("left"))), close)[0]
+        balance = F.struct(waiting.alias("waiting"), left.alias("left"))
+        return F.transform(F.array(balance), close)[0]
 
     start = F.struct(
         F.greatest(F.col("points")[0]["stock_beginning"], F.lit(0)).alias("stock"),

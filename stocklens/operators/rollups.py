@@ -83,8 +83,9 @@ def product_lifetimes(records: DataFrame, products: DataFrame) -> DataFrame:
         F.avg("stockout").alias("stockout_rate"),
     )
     value = F.zeroifnull(F.col("total_consumption") * F.col("unit_cost_fcfa")).alias("total_value")
-    listed = figures.join(products, "product_id")
-    return listed.select("product_id", "product_name", *figures.columns[1:-1], value, "stockout_rate")
+    return figures.join(products, "product_id").select(
+        "product_id", "product_name", *figures.columns[1:-1], value, "stockout_rate"
+    )
 
 
 def labelled(rows: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:

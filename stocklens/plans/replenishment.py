@@ -42,7 +42,7 @@ def plan_safety_stock(
     folder: str,
     service_level: float = 0.95,
 ) -> tuple[DataFrame, DataFrame]:
-    """Store and return the ``levels`` of the reporting pairs with a lead time, and the ``coverage``.
+    """Store and return the ``levels`` of reporting pairs with a lead time, and the ``coverage``.
 
     History is cut in three. The oldest part trains the model, the next year calibrates its margins,
     and the last months, which neither has seen, measure the coverage. The levels come from that

@@ -1,8 +1,8 @@
 """Tables that are stored ready for joins, aggregations and lookups on one key.
 
 Spark's own bucketing puts each key in a known file, so a join between tables with the same number
-of buckets needs no shuffle and a lookup opens one bucket. Within it, rows are sorted by the key, and
-Parquet's Bloom filters rule out the row groups whose range spans a value without holding it.
+of buckets needs no shuffle and a lookup opens one bucket. Within it, rows are sorted by the key,
+and Parquet's Bloom filters rule out the row groups whose range spans a value without holding it.
 """
 
 from collections.abc import Sequence
@@ -41,8 +41,9 @@ def write_bucketed(
     spark, path = rows.sparkSession, files.qualified(rows.sparkSession, path)
     filters = {f"parquet.bloom.filter.enabled#{name}": True for name in (key, *also_sought)}
     filters["parquet.bloom.filter.adaptive.enabled"] = True
-    gathered = rows.withColumn("_bucket", F.pmod(F.hash(key), n_buckets)).hint("rebalance", "_bucket")
-    writer = gathered.drop("_bucket").write.bucketBy(n_buckets, key).sortBy(key)
+    numbered = rows.withColumn("_bucket", F.pmod(F.hash(key), n_buckets))
+    gathered = numbered.hint("rebalance", "_bucket").drop("_bucket")
+    writer = gathered.write.bucketBy(n_buckets, key).sortBy(key)
     writer.saveAsTable(_table_name(path, n_buckets), "parquet", "overwrite", path=path, **filters)
     files.touch(spark, f"{path}/{BUCKETS_MARKER}{n_buckets}_{key}")
     return read_bucketed(spark, path, rows.schema)

@@ -14,7 +14,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its store, since the catalogue would look for a relative one in the warehouse."""
+    """The path with its store, since the catalogue would seek a relative one in the warehouse."""
     store, location = _locate(spark, path)
     return store.makeQualified(location).toString()
 

@@ -1,6 +1,6 @@
 """Streams of stock reports: the current records, district figures and data checks.
 
-What a job must remember is in Spark's state store, and a batch writes only the rows that it changes.
+What a job must remember is in Spark's state store, and a batch writes only what it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -38,7 +38,7 @@ def _update(pair: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
 
 
 def changing_winners(reports: DataFrame, values: list[str], output_mode: str) -> DataFrame:
-    """Per batch and changed pair, the ``month`` and ``values`` of its winners ``before`` and ``after``.
+    """The ``month`` and ``values`` of a changed pair's winners ``before`` and ``after`` a batch.
 
     A pair's state has one entry per month, however many reports it gets. The values pass through
     Python as JSON, since pandas would turn integers with nulls among them into floats. Spark wants

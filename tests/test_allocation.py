@@ -11,7 +11,9 @@ from stocklens.queries import alerts, sql
 from stocklens.schemas import INT, LONG, TEXT, schema
 from tests.helpers import assert_rows, column, frame, run_sql
 
-NEEDS = schema(product_id=TEXT, district_id=TEXT, weight=INT, needed_units=LONG, unit_cost_fcfa=LONG)
+NEEDS = schema(
+    product_id=TEXT, district_id=TEXT, weight=INT, needed_units=LONG, unit_cost_fcfa=LONG
+)
 COSTED_ORDERS = """SELECT product_id, district_id,
     CASE criticality WHEN 'Vital' THEN 3 WHEN 'Essentiel' THEN 2 ELSE 1 END, units, unit_cost_fcfa
 FROM pair_orders WHERE unit_cost_fcfa >= 0"""
@@ -46,8 +48,8 @@ def exhaustive_optimum(orders: list[tuple], budget: int) -> float:
 
 @pytest.mark.parametrize("share", [0, 0.03, 0.5, 0.999, 1])
 def test_the_plan_is_within_one_unit_of_the_optimum(spark, share):
-    random = Random(3)
-    orders = [(random.randint(1, 3), random.randint(1, 40), random.randrange(30)) for _ in range(60)]
+    draw = Random(3).randint
+    orders = [(draw(1, 3), draw(1, 40), draw(0, 29)) for _ in range(60)]
     budget = int(share * sum(needed * cost for _, needed, cost in orders))
     benefit = checked_benefit(fund_orders(needs(spark, orders), budget).collect(), budget)
     assert -1e-6 <= exhaustive_optimum(orders, budget) - benefit < 6

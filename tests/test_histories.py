@@ -19,7 +19,8 @@ from stocklens.operators.policies import POLICIES, reorder_policy_backtest
 from stocklens.queries import inventory, sql
 from tests.helpers import assert_rows, frame, month, product, record, run_sql, tuples
 
-HISTORIES = """SELECT product_id, district_id, list(month ORDER BY month), list(consumption ORDER BY month)
+HISTORIES = """SELECT product_id, district_id,
+    list(month ORDER BY month), list(consumption ORDER BY month)
 FROM settled WHERE consumption >= 0 GROUP BY ALL HAVING count(*) >= 12"""
 
 
@@ -45,7 +46,7 @@ def smooth(series: list[int], weight: float) -> tuple:
 @pytest.mark.parametrize("weight", [0.1, 0.35])
 def test_slow_movers_equal_a_plain_loop(spark, weight):
     random = Random(0)
-    series = {f"P{i}": random.choices([0, 0, 1, 4, 30], k=random.randint(1, 30)) for i in range(150)}
+    series = {f"P{i}": random.choices([0, 0, 1, 4, 30], k=1 + i % 30) for i in range(150)}
     series |= {"dies": [5] * 6 + [0] * 6, "late": [0] * 6 + [5] * 6, "just": [0] * 3 + [2] * 9}
     slow = {n: s for n, s in series.items() if 4 * s.count(0) >= len(s) >= 12 and any(s[:-6])}
     assert {"dies", "just"} <= slow.keys() and "late" not in slow
@@ -90,15 +91,17 @@ def test_level_shifts_of_whole_tables(spark, request, tables):
         before = None
         for i, j in pairwise(try_every_split(series)):
             mean = fmean(series[i:j])
-            expected.append((*pair, months[i], months[j - 1], j - i, mean, mean - before if i else None))
+            shift = mean - before if i else None
+            expected.append((*pair, months[i], months[j - 1], j - i, mean, shift))
             before = mean
     assert_rows(inventory.demand_level_shifts(spark, data_dir), expected)
 
 
 def test_a_lasting_step_is_a_shift_and_a_spike_is_not(spark):
     series = {"step": [10] * 8 + [40] * 7, "spike": [10] * 7 + [400] + [10] * 7, "short": [1] * 11}
-    found = demand_level_shifts(histories(spark, series)).select("product_id", "start_month", "shift")
-    assert_rows(found, [("step", month(0), None), ("step", month(8), 30.0), ("spike", month(0), None)])
+    found = demand_level_shifts(histories(spark, series))
+    expected = [("step", month(0), None), ("step", month(8), 30.0), ("spike", month(0), None)]
+    assert_rows(found.select("product_id", "start_month", "shift"), expected)
 
 
 def test_a_worked_replay_with_a_gap_and_a_policy_of_ones_own(spark):
@@ -107,5 +110,5 @@ def test_a_worked_replay_with_a_gap_and_a_policy_of_ones_own(spark):
     products = frame(spark, [product(lead_time_days=45)], schemas.PRODUCTS)
     found = reorder_policy_backtest(records, products, POLICIES | {"never": lambda *_: F.lit(0)})
     # The closing stocks are 0, 0, 15, 15 under the alerts and 0, 0, 25, 5 with top-ups.
-    expected = [("alert", 4, 2, 10, 40, 7.5), ("top_up", 4, 2, 10, 85, 7.5), ("never", 4, 4, 35, 0, 0.0)]
-    assert_rows(found.drop(*schemas.PAIR), expected)
+    expected = [("alert", 4, 2, 10, 40, 7.5), ("top_up", 4, 2, 10, 85, 7.5)]
+    assert_rows(found.drop(*schemas.PAIR), [*expected, ("never", 4, 4, 35, 0, 0.0)])

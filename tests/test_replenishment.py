@@ -54,14 +54,16 @@ def test_reorder_points_meet_the_service_level_later_on(spark, medium_dir, later
     for row in forecasts.safety_stock_levels(spark, medium_dir, str(tmp_path)).collect():
         months = [later_demand.get((*row[:2], ahead + 1)) for ahead in range(row.lead_months)]
         if None not in months:
-            cases.append((sum(months), row.reorder_point, 2 * row.lead_months * row.last_consumption))
+            doubled = 2 * row.lead_months * row.last_consumption
+            cases.append((sum(months), row.reorder_point, doubled))
     demand, learned, rule_of_thumb = np.array(cases).T
 
     def loss(stock: np.ndarray) -> int:
         return np.maximum(19 * (demand - stock), stock - demand).sum()
 
     assert 0.92 <= np.mean(demand <= learned) <= 0.98 and loss(learned) <= 0.6 * loss(rule_of_thumb)
-    report = spark.read.parquet(f"{tmp_path}/safety_stock/coverage").orderBy("lead_months").collect()
+    coverage = spark.read.parquet(f"{tmp_path}/safety_stock/coverage")
+    report = coverage.orderBy("lead_months").collect()
     assert 0.92 <= report[0].coverage <= 0.98
     assert report[0].n_cases == sum(row.n_cases for row in report[1:]) > 5000
 
@@ -129,7 +131,8 @@ def test_margins_are_the_conformal_quantiles_of_their_groups(spark, level):
     random, sizes = Random(1), {(1, 1): 400, (1, 2): 30, (2, 1): 50}
     scores = {key: [random.randrange(-64, 256) / 32 for _ in range(n)] for key, n in sizes.items()}
     rows = [(*key, 64.0 + 32 * score, 64.0, 32.0) for key in scores for score in scores[key]]
-    scaled = spark.createDataFrame(rows, ["horizon", "size_band", "actual", "lead_forecast", "scale"])
+    names = ["horizon", "size_band", "actual", "lead_forecast", "scale"]
+    scaled = spark.createDataFrame(rows, names)
     planned = safety_stock.with_reorder_points(scaled, safety_stock.calibrate(scaled, level), level)
 
     def reorder_point(*groups: tuple) -> int:
