@@ -102,16 +102,21 @@ def by_district_and_month(priced_records: DataFrame) -> DataFrame:
     when = [F.year("month").alias("year"), F.day("month").alias("day")]
     rows = weighted(priced_records, F.lit(1), *PAIR, *when, month_bit("month").alias("bit"))
     place, figures = ["district_id", "year", "day"], PRICED_FIGURES
+    sums = [F.sum(name).alias(name) for name in figures]
+    of_products = F.when(F.isnotnull("product_id"), F.col("bits"))
+    per_month = F.array([F.sum(F.bit_get(of_products, F.lit(number))) for number in range(12)])
     return (
         rows.withColumn("bits", F.col("bit"))
         .groupingSets([[*place, "bit"], [*place, "product_id"]], *place, "bit", "product_id")
-        .agg(F.bit_or("bits").alias("bits"), *(F.sum(name).alias(name) for name in figures))
-        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .where(F.bit_get("bits", F.col("number") - 1) == 1)
+        .agg(F.bit_or("bits").alias("bits"), *sums)
+        .groupBy(*place, "bit")
+        .agg(F.bit_or("bits").alias("bits"), per_month.alias("per_month"), *sums)
+        .select("*", F.posexplode("per_month").alias("number", "n_products"))
+        .where(F.bit_get("bits", "number") == 1)
         .select(
             "district_id",
-            F.make_date("year", "number", "day").alias("month"),
-            F.isnotnull("product_id").cast("int").alias("n_products"),
+            F.make_date("year", F.col("number") + 1, "day").alias("month"),
+            "n_products",
             *(F.when(F.isnotnull("bit"), F.col(name)).alias(name) for name in figures),
         )
     )
