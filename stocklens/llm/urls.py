@@ -142,10 +142,12 @@ def weak_labels(addresses: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS)
     about a name, so there an address is blocked if its host has an unwanted word. That word is then
     hidden from the model, which thus learns the words that keep it company, not its own labels.
     """
-    seeds = F.array_intersect("host_words", F.lit(list(unwanted)).cast("array<string>"))
+    seeds = F.lit(list(unwanted)).cast("array<string>")
+    by_seed = F.arrays_overlap("host_words", seeds)
     by_rule = F.when(F.col("rule").rlike(WHOLE_SITE), F.col("ruling") == "block")
-    shown = F.filter("tokens", lambda token: by_rule.isNotNull() | ~F.array_contains(seeds, token))
-    return addresses.select(shown, F.coalesce(by_rule, F.size(seeds) > 0)).toDF("tokens", "blocked")
+    others = F.filter("tokens", lambda token: ~F.array_contains(seeds, token))
+    shown = F.when(by_rule.isNull() & by_seed, others).otherwise(F.col("tokens"))
+    return addresses.select(shown.alias("tokens"), F.coalesce(by_rule, by_seed).alias("blocked"))
 
 
 def filter_urls(

@@ -102,7 +102,7 @@ def test_rules_and_verdicts_of_the_supplied_pages_equal_plain_python(spark, medi
     tokens = {part: [word for run in runs(" ".join(part)) for word in split(run)] for part in parts}
     counts, n_rows = [Counter(), Counter()], [1, 1]
     for (host, _), words in tokens.items():
-        hidden = {word for run in runs(host) for word in split(run) if word in seeds}
+        hidden = seeds if any(word in seeds for run in runs(host) for word in split(run)) else ()
         counts[bool(hidden)].update(word for word in words if word not in hidden)
         n_rows[bool(hidden)] += 1
     share = (counts[1].total() + 1) / (counts[0].total() + counts[1].total() + 2)
