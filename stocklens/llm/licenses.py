@@ -29,9 +29,11 @@ LICENSE_FILE = (
 PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|(?<=[.!?]) +(?=\p{Lu})")
 
 SPDX_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?"
+# Only the end of a comment may follow a tag. Anything else is read as an ordinary passage.
 SPDX_TAG = (
-    rf"(?i)SPDX-License-Identifier:[ \t]*"
-    rf"(\(*{SPDX_ID}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{SPDX_ID}\)*)*+)"
+    r"SPDX-License-Identifier:[ \t]*"
+    rf"(\(*{SPDX_ID}\)*(?:[ \t]+(?i:AND|OR|WITH)[ \t]+\(*{SPDX_ID}\)*)*+)"
+    r"(?![^\p{L}\p{N}\n]*+[\p{L}\p{N}])"
 )
 
 # A copy of a licence may differ by a title, a holder and a few words. That is much in a short text
