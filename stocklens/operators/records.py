@@ -51,6 +51,22 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return without_nan(rows.select(*sent)).select(columns)
 
 
+def conform_losses(rows: DataFrame, table: str) -> list[str]:
+    """What :func:`conform` would make up or cut off: omitted columns and fractions of units."""
+    declared, kinds = schemas.INPUT_TABLES[table], dict(rows.dtypes)
+    spellings = {name.strip().lower(): name for name in kinds}
+    losses = [
+        f"{name} is omitted" + (f", but {spellings[name]!r} is there" if name in spellings else "")
+        for name in declared.names
+        if name not in kinds
+    ]
+    whole = [field.name for field in declared if field.dataType in (schemas.INT, schemas.LONG)]
+    if loose := [n for n in whole if kinds.get(n, "").startswith(("double", "float", "decimal"))]:
+        cut = without_nan(rows.select(loose)).agg(*(F.count_if(F.col(n) % 1 != 0) for n in loose))
+        losses += [f"{name} has a fraction in {n} rows" for name, n in zip(loose, cut.first()) if n]
+    return losses
+
+
 def with_calendar(rows: DataFrame) -> DataFrame:
     """Read ``month`` as a date and add its ``year``, ``month_num`` and ``quarter``."""
     day = F.col("month").cast("date")

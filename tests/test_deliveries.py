@@ -17,6 +17,7 @@ from stocklens.queries import marts as queries
 from stocklens.schemas import MARTS, REPORTS
 from stocklens.sources.inputs import Inputs
 from stocklens.sources.marts import Marts, MissingMartError, load_marts, mart_totals
+from stocklens.sources.raw import RawFiles
 from tests.helpers import (
     arrow_table,
     assert_rows,
@@ -247,6 +248,19 @@ def test_a_raw_folder_is_cleaned_and_its_dashboard_served(spark, tmp_path, out):
     assert spark.table("dashboard_critical_alerts").isEmpty() and file_times(out) == stored
 
 
+def test_misspelt_columns_and_cut_fractions_are_reported(spark, tmp_path, caplog):
+    sent = [record(stock_end=closing) for closing in (12.7, 3.0, nan)]
+    table = pa.Table.from_pylist(sent).rename_columns({"consumption": "Consumption"})
+    pq.write_table(table, tmp_path / "consumption_monthly.parquet")
+    (tmp_path / "products.csv").write_text(",".join(product()))
+    (tmp_path / "districts.csv").write_text(",".join(district()))
+    RawFiles(spark, str(tmp_path)).conformed()
+    assert [entry.getMessage() for entry in caplog.records if entry.levelname == "WARNING"] == [
+        "consumption_monthly: consumption is omitted, but 'Consumption' is there",
+        "consumption_monthly: stock_end has a fraction in 1 rows",
+    ]
+
+
 def test_repairs_are_logged_and_accounted_for(spark, tables, out):
     broken = [
         record(" p1", "d1", month(0).replace(day=9), -4, 10, 5, stock_end=3, rainfall_mm=nan),
