@@ -30,6 +30,7 @@ NAMES = {
 }
 NOTICES = [
     "Licensed under {}",
+    "Licensed under the {}",
     "Released under the {}",
     "This work is licensed under the {}",
     "Distributed under the terms of the {}",
