@@ -139,7 +139,8 @@ def _numbered(docs: DataFrame) -> DataFrame:
     def with_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in slices(batch["text"], SLICE_BYTES, SLICE_ROWS):
-                yield batch[run].append_column("n_words", pa.array(Words(batch["text"][run]).counts))
+                sizes = Words(batch["text"][run]).counts
+                yield batch[run].append_column("n_words", pa.array(sizes))
 
     texts = docs.select("doc_id", plain_text("text")).toDF("doc_id", "text")
     sized = texts.mapInArrow(with_sizes, f"doc_id {texts.dtypes[0][1]}, text string, n_words long")
@@ -149,19 +150,9 @@ def _numbered(docs: DataFrame) -> DataFrame:
 def backoff_scores(
     docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, penalty: float = 0.4
 ) -> DataFrame:
-    """Score each ``text`` under the n-gram counts of all of ``corpus``.
+    """The result of :func:`backoff.backoff_scores`, odd rows included, from Spark's own joins.
 
-    Without a corpus, each row is scored under the counts of all *other* rows of ``docs``; with its
-    own n-grams counted, it would never back off. Copies and repeated rows thus vouch for each
-    other. Words are split at ASCII white space, with A-Z in lower case. A text's first words use
-    the context that they have, and an unknown word counts as ``penalty`` of one occurrence.
-
-    Returns a row per input row, whether or not its id is null or repeated, and no other columns:
-    ``doc_id``, ``n_words``, ``log10_score`` (the sum over the words), ``words_by_order`` (how many
-    were unknown, then how many matched at each order) and ``perplexity``. A null or empty text has
-    a score of 0 and a null perplexity, a long one is scored whole, and no rows give no rows.
-
-    The orders are counted and joined one after another, so only one is in shuffle files at a time.
+    No step holds a group in Python, at the price of several times the work and shuffle space.
     """
     if order < 1 or not 0 < penalty <= 1:
         raise ValueError("order must be at least 1, and penalty above 0 and at most 1")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.llm import (
-    backoff_joins,
+    backoff,
     bpe,
     clustering,
     decontamination,
@@ -74,7 +74,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score under the trigram counts of all other documents."""
-    return backoff_joins.backoff_scores(read_documents(spark, data_dir))
+    return backoff.backoff_scores(read_documents(spark, data_dir))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
