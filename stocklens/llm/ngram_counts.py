@@ -28,6 +28,7 @@ ship_with_tasks(__name__)
 
 BLOCK_BYTES = 4 << 20
 WORDS_PER_SHARD = 1_000_000
+SHARDS_PER_TASK = 8
 
 # Maps texts to the 64-bit hashes of their n-grams, one for each time that an n-gram is to count.
 NgramsOf = Callable[[pa.Array], np.ndarray]
@@ -93,7 +94,7 @@ def explode_ngrams(blocks: Blocks, ngrams_of: NgramsOf, n_shards: int) -> DataFr
                 yield pa.record_batch(keys | pieces)
 
     schema = "block long, shard long, ngrams binary, counts binary"
-    tasks = task_count(blocks.table.sparkSession)
+    tasks = max(n_shards // SHARDS_PER_TASK, task_count(blocks.table.sparkSession))
     return blocks.table.mapInArrow(explode, schema).repartition(tasks, "shard")
 
 
