@@ -8,7 +8,7 @@ for. A few aggregations narrow it down; no unit is ever listed and no order is c
 from collections.abc import Mapping
 from decimal import Decimal
 from fractions import Fraction
-from math import floor
+from math import ceil, floor, log2
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -48,6 +48,20 @@ def _cost(units: Column) -> Column:
     return exact("unit_cost_fcfa") * units
 
 
+def _benefit(units: Column) -> Column:
+    return F.col("weight") * units * (2 - units / F.col("needed_units"))
+
+
+def _extent(needs: DataFrame) -> tuple[Decimal, float | None, float | None]:
+    """The cost of all orders, and thresholds that every priced unit passes and that none does."""
+    worth = F.try_divide("weight", "unit_cost_fcfa")
+    return needs.agg(
+        F.zeroifnull(F.sum(_cost(F.col("needed_units")))),
+        F.min(worth / F.col("needed_units")) / 2,
+        F.max(worth) * 4,
+    ).first()
+
+
 def _narrow(needs: DataFrame, budget: int, low: float, high: float) -> tuple[float, float, int]:
     """Close in on the threshold from a ``low`` one, which overspends, and a ``high`` one.
 
@@ -89,12 +103,7 @@ def fund_orders(
     orders are funded in full, and the plan does not depend on how the rows are partitioned.
     """
     needs = checkpointed(needs)
-    worth = F.try_divide("weight", "unit_cost_fcfa")
-    total, below_all, above_all = needs.agg(
-        F.zeroifnull(F.sum(_cost(F.col("needed_units")))),
-        F.min(worth / F.col("needed_units")) / 2,
-        F.max(worth) * 4,
-    ).first()
+    total, below_all, above_all = _extent(needs)
     budget = floor(int(total) * budget_share) if budget_fcfa is None else budget_fcfa
     if budget < 0:
         raise ValueError("the budget must not be negative")
@@ -103,5 +112,37 @@ def fund_orders(
     else:
         plan = _funded(needs, *_narrow(needs, budget, below_all, above_all))
     funded = F.col("funded_units")
-    benefit = F.col("weight") * funded * (2 - funded / F.col("needed_units"))
-    return plan.withColumns({"cost_fcfa": funded * F.col("unit_cost_fcfa"), "benefit": benefit})
+    cost = funded * F.col("unit_cost_fcfa")
+    return plan.withColumns({"cost_fcfa": cost, "benefit": _benefit(funded)})
+
+
+def budget_frontier(needs: DataFrame, steps_per_doubling: int = 2) -> DataFrame:
+    """The most benefit that budgets from nothing to the cost of all orders can buy.
+
+    Each row is the plan for one threshold, and no plan of at most its cost does better (Everett,
+    "Generalized Lagrange Multiplier Method", 1963). A further FCFA would add no more than
+    ``marginal_benefit``. One aggregation yields all rows, and there are none without orders.
+    """
+    needs = checkpointed(needs)
+    _, *ends = _extent(needs)
+    low, high = (log2(end or 1) * steps_per_doubling for end in ends)
+    thresholds = [2 ** (step / steps_per_doubling) for step in range(floor(low), ceil(high) + 1)]
+    units, needed = F.col("units"), F.col("needed_units")
+    plans = (
+        needs.withColumn("threshold", F.explode(F.lit(thresholds)))
+        .withColumn("units", _units_worth(F.col("threshold")))
+        .groupBy(F.col("threshold").alias("marginal_benefit"))
+        .agg(
+            F.sum(_cost(units)).alias("budget_fcfa"),
+            F.try_divide(F.sum(_cost(units)), F.sum(_cost(needed)).cast("double")).alias(
+                "budget_share"
+            ),
+            F.sum(_benefit(units)).alias("benefit"),
+            F.try_divide(F.sum(_benefit(units)), F.sum(_benefit(needed))).alias("benefit_share"),
+            F.sum(units).alias("funded_units"),
+            F.count_if(units == needed).alias("n_full_orders"),
+            F.count_if(units == 0).alias("n_unfunded_orders"),
+        )
+    )
+    tightest = F.min_by(F.struct("*"), "marginal_benefit").alias("plan")
+    return plans.groupBy("budget_fcfa").agg(tightest).select("plan.*").orderBy("budget_fcfa")

@@ -51,6 +51,13 @@ def orders_within_budget(
     return allocation.fund_orders(needs, budget_fcfa)
 
 
+def budget_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the orders' benefit each size of budget can buy, and what one more FCFA adds."""
+    data = Inputs(spark, data_dir)
+    needs = allocation.weighted_needs(alerts.priced_orders(data.records, data.products))
+    return allocation.budget_frontier(needs)
+
+
 def export_district_order_lists(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,12 +1,13 @@
 """Budgets against an exhaustive optimum."""
 
+from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pytest
 
 from stocklens.__main__ import main
-from stocklens.operators.allocation import fund_orders
+from stocklens.operators.allocation import budget_frontier, fund_orders
 from stocklens.queries import alerts, sql
 from stocklens.schemas import INT, LONG, TEXT, schema
 from tests.helpers import assert_rows, column, frame, run_sql
@@ -87,3 +88,28 @@ def test_a_budget_can_be_given_on_the_command_line(spark, small_dir, tmp_path):
     assert 0 < sum(column(spark.read.parquet(f"{tmp_path}/plan"), "cost_fcfa")) <= 5000
     with pytest.raises(ValueError):
         alerts.orders_within_budget(spark, small_dir, -1)
+
+
+def test_every_point_of_the_frontier_is_the_optimum_for_its_budget(spark):
+    draw = Random(5).randint
+    orders = [(draw(1, 3), draw(1, 25), draw(0, 19)) for _ in range(30)]
+    frontier = budget_frontier(needs(spark, orders)).collect()
+    assert len(frontier) > 10
+    for row in frontier:
+        assert row.benefit == pytest.approx(exhaustive_optimum(orders, int(row.budget_fcfa)))
+    for less, more in pairwise(frontier):
+        gain = (more.benefit - less.benefit) / int(more.budget_fcfa - less.budget_fcfa)
+        assert more.marginal_benefit - 1e-9 <= gain <= less.marginal_benefit + 1e-9
+
+
+def test_the_frontier_runs_from_no_money_to_all_orders(spark, awkward_dir):
+    first, *_, last = alerts.budget_frontier(spark, awkward_dir).collect()
+    orders = run_sql(sql.with_shared_steps(COSTED_ORDERS), awkward_dir).to_pylist()
+    assert (first.budget_fcfa, last.budget_share, last.n_full_orders) == (0, 1, len(orders))
+    assert last.budget_fcfa == sum(order["units"] * order["unit_cost_fcfa"] for order in orders)
+
+
+def test_the_frontier_of_free_orders_and_of_none(spark, empty_dir):
+    (only,) = budget_frontier(needs(spark, [(3, 5, 0), (1, 2, 0)])).collect()
+    assert (only.budget_fcfa, only.budget_share, only.benefit) == (0, None, 17)
+    assert alerts.budget_frontier(spark, empty_dir).isEmpty()
