@@ -4,6 +4,8 @@ The two levels are forecast apart, so they disagree. Weighted least squares sett
 each forecast gives way in proportion to the squared error that its backtests lead one to expect.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +20,15 @@ BORROWED_BACKTESTS = 4
 PRIOR_SQUARED_ERROR = 0.25
 
 
-def with_variances(forecasts: DataFrame, backtests: DataFrame, keys: list[str]) -> DataFrame:
+def with_variances(
+    forecasts: DataFrame, backtests: DataFrame, keys: list[str], scope: Sequence[str] = ()
+) -> DataFrame:
     """Add the ``variance`` of each series' forecast, from ``backtests`` that have an ``actual``.
 
-    Errors are relative to the forecast, so the variance follows a series through its seasons.
+    Errors are relative to the forecast, so the variance follows a series through its seasons. A
+    forecast learns only from the backtests that agree with it in the ``scope`` columns.
     """
+    keys, band = [*keys, *scope], ["band", *scope]
     error = F.abs(F.col("actual") - F.col("forecast")) / (F.col("forecast") + 1)
     # Decimals add up alike in any order, so reruns give the same weights.
     squared = (F.least(error, F.lit(MAX_RELATIVE_ERROR)) ** 2).cast("decimal(8, 6)")
@@ -30,17 +36,17 @@ def with_variances(forecasts: DataFrame, backtests: DataFrame, keys: list[str])
     squares, n_tests = F.sum("squared").cast("double"), F.count("*")
     own = errors.groupBy(keys).agg(squares.alias("squares"), n_tests.alias("n_tests"))
     usual = (squares + PRIOR_SQUARED_ERROR) / (n_tests + 1)
-    bands = errors.groupBy("band").agg(usual.alias("usual"))
+    bands = errors.groupBy(band).agg(usual.alias("usual"))
     borrowed = F.coalesce("usual", F.lit(PRIOR_SQUARED_ERROR)) * BORROWED_BACKTESTS
     relative = (F.zeroifnull("squares") + borrowed) / (F.zeroifnull("n_tests") + BORROWED_BACKTESTS)
     return (
-        lookup(forecasts.withColumn("band", size_band()), bands, "band")
+        lookup(forecasts.withColumn("band", size_band()), bands, band)
         .join(own, keys, "left")
         .select(*forecasts.columns, (relative * (F.col("forecast") + 1) ** 2).alias("variance"))
     )
 
 
-def reconcile(bases: DataFrame) -> DataFrame:
+def reconcile(bases: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add the non-negative ``forecast`` nearest to ``base_forecast``, weighted by ``1 / variance``.
 
     A product has one row per district and one national row, whose ``district_id`` is null. At the
@@ -48,8 +54,10 @@ def reconcile(bases: DataFrame) -> DataFrame:
     moves the other way. If only some districts stay above 0, that multiple has a closed form.
     Districts reach 0 in the order of base over variance, and since the total is convex in the
     multiple, the right one is the least of the closed forms along that order.
+
+    Rows that differ in a ``scope`` column, such as the month, are reconciled apart.
     """
-    product, is_national = Window.partitionBy("product_id"), F.isnull("district_id")
+    product, is_national = Window.partitionBy("product_id", *scope), F.isnull("district_id")
     base, variance = F.col("base_forecast"), F.col("variance")
     firmest_first = product.orderBy(~is_national, (base / variance).desc(), "district_id")
     so_far = firmest_first.rowsBetween(Window.unboundedPreceding, 0)
@@ -61,3 +69,38 @@ def reconcile(bases: DataFrame) -> DataFrame:
         .withColumn("part", F.when(~is_national, moved))
         .select(*bases.columns, F.coalesce("part", F.sum("part").over(whole)).alias("forecast"))
     )
+
+
+def method_errors(bases: DataFrame) -> DataFrame:
+    """Per ``target_month`` and level, how far each way to make ``bases`` agree missed ``actual``.
+
+    ``bottom_up`` adds up the districts, ``top_down`` shares out the national forecast as theirs
+    stand, and ``weighted`` is :func:`reconcile`. ``base`` and ``last_month`` are the yardsticks.
+    Series without a usable ``actual`` take part in the sums but are not scored.
+    """
+    product, base = Window.partitionBy("product_id", "target_month"), F.col("base_forecast")
+    is_national = F.isnull("district_id")
+    part = F.when(~is_national, base)
+    parts, nation = F.sum(part).over(product), F.max(F.when(is_national, base)).over(product)
+    share = F.coalesce(F.try_divide(base, parts), 1 / F.count(part).over(product))
+    methods = {
+        "last_month": F.col("last_consumption").cast("double"),
+        "base": base,
+        "bottom_up": F.coalesce(part, parts),
+        "top_down": F.when(is_national, base).otherwise(nation * share),
+        "weighted": F.col("forecast"),
+    }
+    error = F.col("units") - F.col("actual")
+    return (
+        reconcile(bases, ["target_month"])
+        .withColumns(methods | {"level": F.when(is_national, "national").otherwise("district")})
+        .where(F.col("actual") >= 0)
+        .unpivot(["target_month", "level", "actual"], list(methods), "method", "units")
+        .groupBy("target_month", "level", "method")
+        .agg(
+            F.count("*").alias("n_series"),
+            F.sum(F.abs(error)).alias("absolute_error"),
+            F.try_divide(F.sum(F.abs(error)), F.sum("actual")).alias("relative_error"),
+            F.try_divide(F.sum(error), F.sum("actual")).alias("relative_bias"),
+        )
+    )

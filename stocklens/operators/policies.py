@@ -11,21 +11,33 @@ from stocklens.operators.demand import demand_histories
 from stocklens.operators.joins import matched_facts
 from stocklens.schemas import PAIR
 
-# The units to order, from the month's demand, the closing stock, the units on their way and the
+# The units to order, from the month's point, the closing stock, the units on their way and the
 # lead time in months.
 Policy = Callable[[Column, Column, Column, Column], Column]
 
-TOTALS = ("stockout_months", "unmet_units", "ordered_units", "stock_months")
+TOTALS = (
+    "n_months",
+    "demand_units",
+    "stockout_months",
+    "unmet_units",
+    "ordered_units",
+    "stock_months",
+)
 
 
-def order_when_out(demand: Column, stock: Column, pending: Column, lead: Column) -> Column:
+def order_when_out(point: Column, stock: Column, pending: Column, lead: Column) -> Column:
     """The rule behind the alerts: two months of demand, once the stock is gone."""
-    return F.when(stock == 0, 2 * demand).otherwise(0)
+    return F.when(stock == 0, 2 * point["consumption"]).otherwise(0)
 
 
-def top_up(demand: Column, stock: Column, pending: Column, lead: Column) -> Column:
+def top_up(point: Column, stock: Column, pending: Column, lead: Column) -> Column:
     """Every month, what lifts stock and open orders to the demand of the lead time and a month."""
-    return F.greatest((lead + 1) * demand - stock - pending, F.lit(0))
+    return F.greatest((lead + 1) * point["consumption"] - stock - pending, F.lit(0))
+
+
+def order_up_to(level: str) -> Policy:
+    """Every month, what lifts stock and open orders to the field ``level`` of its point."""
+    return lambda point, stock, pending, _: F.greatest(point[level] - stock - pending, F.lit(0))
 
 
 POLICIES = {"alert": order_when_out, "top_up": top_up}
@@ -35,9 +47,10 @@ def _units(orders: Column) -> Column:
     return F.aggregate(orders["units"], F.lit(0).cast("long"), lambda total, units: total + units)
 
 
-def _replay(policy: Policy) -> Column:
+def _outcome(policy: Policy, warm_up: bool) -> Column:
     """The ``TOTALS`` after a pair's ``points``, each a month of receiving, serving and ordering."""
     lead = F.col("lead_months")
+    counted_from = month_index(F.col("points")[0]["month"]) + lead * int(warm_up)
 
     def step(state: Column, point: Column) -> Column:
         now, demand = month_index(point["month"]), point["consumption"]
@@ -46,9 +59,10 @@ def _replay(policy: Policy) -> Column:
 
         def close(month: Column) -> Column:
             stock = F.greatest(month["left"], F.lit(0))
-            units = policy(demand, stock, _units(month["waiting"]), lead).cast("long")
+            units = policy(point, stock, _units(month["waiting"]), lead).cast("long")
             order = F.struct((now + lead).alias("due"), units.alias("units"))
-            added = (stock == 0).cast("long"), stock - month["left"], units, stock
+            amounts = 1, demand, (stock == 0).cast("long"), stock - month["left"], units, stock
+            added = [amount * (now >= counted_from).cast("long") for amount in amounts]
             return F.struct(
                 stock.alias("stock"),
                 F.array_append(month["waiting"], order).alias("orders"),
@@ -67,6 +81,45 @@ def _replay(policy: Policy) -> Column:
     return F.aggregate("points", start, step)
 
 
+def replay(
+    histories: DataFrame, policies: Mapping[str, Policy], warm_up: bool = False
+) -> DataFrame:
+    """The ``TOTALS`` and ``avg_stock`` per pair and policy, from ``points`` and ``lead_months``.
+
+    With ``warm_up``, the months before a first order can arrive are played but not counted, since
+    no policy can change them.
+    """
+    outcomes = [
+        F.struct(F.lit(name).alias("policy"), _outcome(policy, warm_up).alias("outcome"))
+        for name, policy in policies.items()
+    ]
+    return (
+        histories.select(*PAIR, F.inline(F.array(outcomes)))
+        .select(*PAIR, "policy", *(f"outcome.{name}" for name in TOTALS))
+        .withColumn("avg_stock", F.try_divide("stock_months", "n_months"))
+    )
+
+
+def service_against_stock(outcomes: DataFrame, products: DataFrame) -> DataFrame:
+    """Per criticality and policy of a :func:`replay`, the demand served and the money tied up.
+
+    Products without a price add to the stock in units only.
+    """
+    stock_value = F.col("avg_stock") * F.col("unit_cost_fcfa")
+    return (
+        matched_facts(outcomes.where(F.col("n_months") > 0), products)
+        .groupBy("criticality", "policy")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            (1 - F.sum("stockout_months") / F.sum("n_months")).alias("in_stock_rate"),
+            (1 - F.try_divide(F.sum("unmet_units"), F.sum("demand_units"))).alias("served_share"),
+            F.sum("unmet_units").alias("unmet_units"),
+            F.sum("avg_stock").alias("avg_stock"),
+            F.sum(stock_value).alias("avg_stock_fcfa"),
+        )
+    )
+
+
 def reorder_policy_backtest(
     records: DataFrame, products: DataFrame, policies: Mapping[str, Policy] = POLICIES
 ) -> DataFrame:
@@ -77,14 +130,5 @@ def reorder_policy_backtest(
     arrives in the first reported month after its lead time, and counts even if that never comes.
     """
     leads = products.select("product_id", lead_months(F.col("lead_time_days")).alias("lead_months"))
-    outcomes = [
-        F.struct(F.lit(name).alias("policy"), _replay(policy).alias("outcome"))
-        for name, policy in policies.items()
-    ]
-    return (
-        matched_facts(demand_histories(records, "stock_beginning"), leads.dropna())
-        .select(*PAIR, F.col("n_points").alias("n_months"), F.inline(F.array(outcomes)))
-        .select(*PAIR, "policy", "n_months", *(f"outcome.{name}" for name in TOTALS))
-        .withColumn("avg_stock", F.col("stock_months") / F.col("n_months"))
-        .drop("stock_months")
-    )
+    histories = matched_facts(demand_histories(records, "stock_beginning"), leads.dropna())
+    return replay(histories, policies).drop("demand_units", "stock_months")

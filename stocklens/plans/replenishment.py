@@ -1,6 +1,9 @@
 """Jobs that turn forecasts into figures to order by: reorder points, and totals that agree."""
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,17 +12,20 @@ from stocklens.forecasting import pooled, reconciliation, safety_stock
 from stocklens.forecasting.pooled import DemandModel
 from stocklens.functions.numeric import at_least
 from stocklens.functions.stock import lead_months
+from stocklens.operators import policies
 from stocklens.operators.months import fetch_last_calendar_month
 from stocklens.operators.records import settled_and_listed
 from stocklens.plans.forecasts import HOLDOUT_MONTHS
 from stocklens.schemas import PAIR, RECORD_KEY
-from stocklens.session import cached, run_together
+from stocklens.session import cached, run_together, task_count
 from stocklens.sources.formats import stored
 
 log = logging.getLogger(__name__)
 
 # A whole year, so that the margins have seen every season.
 CALIBRATION_MONTHS = 12
+REPLAYED_MONTHS = 12
+SERVICE_LEVELS = (0.8, 0.9, 0.95, 0.99)
 
 
 def _pair_series(
@@ -29,12 +35,29 @@ def _pair_series(
     is_current = (F.col("month") == last_month) & F.isnotnull("stock_end")
     series = settled_and_listed(records, products, districts).dropna(subset="consumption")
     return series.select(
-        *(*RECORD_KEY, "category", "consumption", "stock_end"),
+        *(*RECORD_KEY, "category", "consumption", "stock_beginning", "stock_end"),
         lead_months(F.col("lead_time_days")).alias("lead_months"),
         is_current.alias("is_current"),
     )
 
 
+@contextmanager
+def _lead_time_forecasts(
+    records: DataFrame, products: DataFrame, districts: DataFrame, folder: str, n_held_out: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Train on the oldest months. Give the forecasts to calibrate on, and those held out after."""
+    last_month = fetch_last_calendar_month(records)
+    learned_until = F.add_months(last_month, -n_held_out)
+    trained_until = F.add_months(learned_until, -CALIBRATION_MONTHS)
+    starts, ends = F.col("month"), F.col("target_month")
+    series = _pair_series(records, products, districts, last_month).dropna(subset="lead_months")
+    with cached(safety_stock.lead_time_examples(series)) as examples:
+        model = DemandModel.train(examples.where(ends <= trained_until), f"{folder}/model")
+        scaled = safety_stock.with_error_scale(model.predict(examples))
+        unseen = scaled.where((starts >= trained_until) & (ends <= learned_until))
+        yield unseen, scaled.where(starts >= learned_until)
+
+
 def plan_safety_stock(
     records: DataFrame,
     products: DataFrame,
@@ -48,18 +71,11 @@ def plan_safety_stock(
     and the last months, which neither has seen, measure the coverage. The levels come from that
     very model and those margins, so the coverage report describes them.
     """
-    last_month = fetch_last_calendar_month(records)
-    learned_until = F.add_months(last_month, -HOLDOUT_MONTHS)
-    trained_until = F.add_months(learned_until, -CALIBRATION_MONTHS)
-    starts, ends = F.col("month"), F.col("target_month")
-    series = _pair_series(records, products, districts, last_month).dropna(subset="lead_months")
-    with cached(safety_stock.lead_time_examples(series)) as examples:
-        model = DemandModel.train(examples.where(ends <= trained_until), f"{folder}/model")
-        scaled = safety_stock.with_error_scale(model.predict(examples))
-        unseen = scaled.where((starts >= trained_until) & (ends <= learned_until))
+    star = records, products, districts
+    with _lead_time_forecasts(*star, folder, HOLDOUT_MONTHS) as (unseen, held_out):
         margins = stored(safety_stock.calibrate(unseen, service_level), f"{folder}/margins")
-        planned = safety_stock.with_reorder_points(scaled, margins, service_level)
-        tested = safety_stock.coverage_report(planned.where(starts >= learned_until))
+        planned = safety_stock.with_reorder_points(held_out, margins, service_level)
+        tested = safety_stock.coverage_report(planned)
         current = planned.where("is_current").select(
             *(*PAIR, "lead_months"),
             F.col("consumption").alias("last_consumption"),
@@ -76,31 +92,75 @@ def plan_safety_stock(
     return levels, coverage
 
 
+def replay_service_levels(
+    records: DataFrame,
+    products: DataFrame,
+    districts: DataFrame,
+    folder: str,
+    service_levels: Sequence[float] = SERVICE_LEVELS,
+) -> DataFrame:
+    """Store how each pair would have fared in the last year, ordering up to its reorder points.
+
+    There is a policy for each service level, such as ``service_95``, beside the fixed rules. Model
+    and margins are learned before that year, and each month's reorder point uses only the demand
+    known by then. One model serves all levels. The points are stored in ``reorder_points``.
+    """
+    levels = {f"service_{100 * level:g}".replace(".", "_"): level for level in service_levels}
+    scoring = [*safety_stock.GROUPS[0], "actual", "lead_forecast", "scale"]
+    fields = ["month", "consumption", "stock_beginning", *levels]
+    star, spark = (records, products, districts), records.sparkSession
+    with _lead_time_forecasts(*star, folder, REPLAYED_MONTHS) as (unseen, planned):
+        scores = stored(unseen.select(scoring), f"{folder}/calibration")
+        calibrations = [
+            partial(stored, safety_stock.calibrate(scores, level), f"{folder}/margins/{name}")
+            for name, level in levels.items()
+        ]
+        for (name, level), margins in zip(levels.items(), run_together(spark, *calibrations)):
+            planned = safety_stock.with_reorder_points(planned, margins, level)
+            planned = planned.withColumnRenamed("reorder_point", name)
+        points = stored(planned.select(*PAIR, "lead_months", *fields), f"{folder}/reorder_points")
+    histories = (
+        points.where(F.col("consumption") >= 0)
+        .repartition(task_count(spark), *PAIR)
+        .groupBy(*PAIR, "lead_months")
+        .agg(F.sort_array(F.collect_list(F.struct(fields))).alias("points"))
+    )
+    tried = policies.POLICIES | {name: policies.order_up_to(name) for name in levels}
+    return stored(policies.replay(histories, tried, warm_up=True), f"{folder}/outcomes")
+
+
 def _base_forecasts(
-    series: DataFrame, keys: list[str], last_month: Column, folder: str
+    series: DataFrame, keys: list[str], last_month: Column, n_earlier: int, folder: str
 ) -> DataFrame:
-    """Forecast one level with a model of its own, whose last months are held out as backtests."""
+    """Forecast one level with a model of its own, whose last months are held out as backtests.
+
+    Forecasts are made in the last month and ``n_earlier`` ones. The variance of each rests on the
+    backtests whose outcome was known in its month.
+    """
     held_out = F.col("target_month") > F.add_months(last_month, -HOLDOUT_MONTHS)
     with cached(pooled.examples(series, keys)) as examples:
         model = DemandModel.train(examples.where(~held_out), f"{folder}/model")
         predicted = model.predict(examples.where(held_out)).drop(*pooled.RECENT)
         predicted = stored(predicted, f"{folder}/predictions")
-    coming, tested = predicted.where(F.col("month") == last_month), predicted.where("actual >= 0")
-    return reconciliation.with_variances(coming, tested, keys).select(
+    origins = F.array([F.add_months(last_month, -age) for age in range(n_earlier + 1)])
+    made = predicted.where(F.array_contains(origins, F.col("month")))
+    known = (
+        predicted.where(F.col("actual") >= 0)
+        .withColumn("month", F.explode(origins))
+        .where(F.col("target_month") <= F.col("month"))
+    )
+    return reconciliation.with_variances(made, known, keys, ["month"]).select(
         *keys,
         F.col("consumption").alias("last_consumption"),
         F.col("forecast").alias("base_forecast"),
-        "variance",
+        *("variance", "target_month", "actual"),
     )
 
 
-def reconcile_forecasts(
-    records: DataFrame, products: DataFrame, districts: DataFrame, folder: str
+def _both_levels(
+    records: DataFrame, products: DataFrame, districts: DataFrame, folder: str, n_earlier: int
 ) -> DataFrame:
-    """Store next month's forecasts of the reporting pairs and their products, made to agree.
-
-    A product's national series is the sum of those pairs' series. Its row has no ``district_id``.
-    """
+    """The :func:`_base_forecasts` of the reporting pairs, and of their sums per product."""
     last_month = fetch_last_calendar_month(records)
     reporting = (
         _pair_series(records, products, districts, last_month)
@@ -108,13 +168,36 @@ def reconcile_forecasts(
         .where("is_reporting")
         .select(*RECORD_KEY, "category", "consumption")
     )
+    forecast = partial(_base_forecasts, last_month=last_month, n_earlier=n_earlier)
     with cached(reporting) as pairs:
         months = pairs.groupBy("product_id", "month", "category")
         totals = months.agg(F.sum("consumption").alias("consumption"))
         local, national = run_together(
             records.sparkSession,
-            lambda: _base_forecasts(pairs, PAIR, last_month, f"{folder}/districts"),
-            lambda: _base_forecasts(totals, ["product_id"], last_month, f"{folder}/national"),
+            lambda: forecast(pairs, PAIR, folder=f"{folder}/districts"),
+            lambda: forecast(totals, ["product_id"], folder=f"{folder}/national"),
         )
-    bases = local.unionByName(national, allowMissingColumns=True)
-    return stored(reconciliation.reconcile(bases), f"{folder}/forecasts")
+    return local.unionByName(national, allowMissingColumns=True)
+
+
+def reconcile_forecasts(
+    records: DataFrame, products: DataFrame, districts: DataFrame, folder: str
+) -> DataFrame:
+    """Store next month's forecasts of the reporting pairs and their products, made to agree.
+
+    A product's national series is the sum of those pairs' series. Its row has no ``district_id``.
+    """
+    bases = _both_levels(records, products, districts, folder, n_earlier=0)
+    agreeing = reconciliation.reconcile(bases.drop("target_month", "actual"))
+    return stored(agreeing, f"{folder}/forecasts")
+
+
+def backtest_reconciliation(
+    records: DataFrame, products: DataFrame, districts: DataFrame, folder: str
+) -> DataFrame:
+    """Store the ``bases`` of the held-out months and score each way of making them agree.
+
+    The series are those of :func:`reconcile_forecasts`, so pairs that fell silent are not scored.
+    """
+    bases = _both_levels(records, products, districts, folder, HOLDOUT_MONTHS)
+    return reconciliation.method_errors(stored(bases, f"{folder}/bases"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocklens.forecasting import backtest, classical, features, intermittent, seasons, tuning
-from stocklens.operators import demand, rollups
+from stocklens.operators import demand, policies, rollups
 from stocklens.plans import forecasts, replenishment
 from stocklens.sources.formats import stored
 from stocklens.sources.inputs import Inputs
@@ -106,6 +106,15 @@ def safety_stock_coverage(
     return coverage.orderBy("lead_months")
 
 
+def service_level_tradeoff(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The shortages and stock value that each service level would have given in the last year."""
+    data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/service_levels"
+    outcomes = replenishment.replay_service_levels(*data.star, folder)
+    return policies.service_against_stock(outcomes, data.products).orderBy("criticality", "policy")
+
+
 def reconciled_forecasts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -114,6 +123,15 @@ def reconciled_forecasts(
     return replenishment.reconcile_forecasts(*Inputs(spark, data_dir).star, folder)
 
 
+def reconciliation_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The errors of bottom-up, top-down and weighted reconciliation in each held-out month."""
+    folder = f"{output_folder(spark, out_dir)}/reconciliation_backtest"
+    errors = replenishment.backtest_reconciliation(*Inputs(spark, data_dir).star, folder)
+    return errors.orderBy("target_month", "level", "method")
+
+
 def predict_next_month_stockout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
