@@ -7,7 +7,7 @@ with a Reservoir", 2006).
 """
 
 from collections.abc import Mapping, Sequence
-from math import isqrt
+from math import fsum, isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stocklens.llm.columns import WORD, plain_text, restore, set_aside
 from stocklens.llm.steps import as_table
 from stocklens.operators.joins import lookup
+from stocklens.operators.ordering import with_running_totals
 
 QUALITY_RANGE = (1e-6, 1e6)
 
@@ -28,15 +29,36 @@ def prose_quality(text: Column | str) -> Column:
     return F.pow(0.5, 10 * F.try_divide(others, F.length(text)))
 
 
-def _weight(weights: Weights) -> Column:
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0:
         raise ValueError("give at least one weight, and no negative one")
     if isinstance(weights, Mapping):
         named = [F.when(F.col("source").eqNullSafe(s), float(w)) for s, w in weights.items()]
-        return F.coalesce(*named, F.lit(0.0))
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in weights])[turn % len(weights)]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    order = [F.asc_nulls_last("source")]
+    numbered = with_running_totals(sources.withColumn("turn", F.lit(1)), order, "turn")
+    weight = F.lit([*map(float, weights)])[(F.col("running_turn") - 1) % len(weights)]
+    return numbered.select(*sources.columns, weight.alias("weight"))
+
+
+def _level(sources: DataFrame, budget: float) -> float:
+    """The words per unit of weight at which the sources, each within its ``room``, meet the budget.
+
+    A pass reshares what the full sources leave, and fetches two rows per distinct weight. This is
+    Newton's method: it halves the missing words or the open weight, so there are few passes.
+    """
+    level = 0.0
+    while True:
+        is_full = (F.col("room") <= F.col("weight") * level).alias("is_full")
+        sums = [F.sum(name).alias(name) for name in ("source_size", "room")]
+        groups = sources.groupBy("weight", is_full).agg(F.count("*").alias("n"), *sums).collect()
+        words_left = budget * sum(group.source_size for group in groups)
+        words_left -= sum(group.room for group in groups if group.is_full)
+        weight_left = fsum(group.weight * group.n for group in groups if not group.is_full)
+        if not weight_left or words_left / weight_left <= level:
+            return level
+        level = words_left / weight_left
 
 
 def source_targets(
@@ -44,24 +66,12 @@ def source_targets(
 ) -> DataFrame:
     """Add each ``source``'s ``target`` to a table with one row and a ``source_size`` for each.
 
-    Resharing the excess of full sources until none overflows ends at one level of words per unit
-    of weight. Sources fill up in the order of their room per weight. Supposing that those before a
-    given one are full never overstates the level and is right for one of them, so the level is the
-    highest that any such supposition gives.
+    No task sees all sources, so they may be as many as the web has domains.
     """
-    order = Window.orderBy(F.try_divide("room", "weight"), "source")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = budget * F.sum("source_size").over(everything) - _sum_over("room", before)
-    weight_left = F.sum("weight").over(everything) - _sum_over("weight", before)
-    room = F.when(F.col("weight") > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
-    return (
-        sources.withColumn("weight", _weight(weights))
-        .withColumn("room", room)
-        .withColumn("level", F.try_divide(words_left, weight_left))
-        .withColumn("target", F.least("room", F.col("weight") * F.max("level").over(everything)))
-        .select("source", "source_size", "target")
-    )
+    room = F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0)
+    weighted = as_table(_with_weights(sources, weights).withColumn("room", room))
+    target = F.least("room", F.col("weight") * _level(weighted, budget))
+    return weighted.select("source", "source_size", target.alias("target"))
 
 
 def _sum_over(name: str, window: Window) -> Column:

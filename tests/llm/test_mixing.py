@@ -78,3 +78,13 @@ def test_the_plan_is_native_and_shuffles_no_text(spark, small_dir):
         shuffled, plan = shuffled_columns(mix), executed_plan(mix)
     assert "Python" not in plan and "Arrow" not in plan
     assert "doc_id" in shuffled and "text" not in shuffled
+
+
+def test_thousands_of_sources_in_several_tasks_get_their_targets(spark):
+    random = Random(8)
+    sizes = {f"site-{i:05}": int(random.paretovariate(1.2) * 10) - 10 for i in range(5000)}
+    sources = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        targets = mixing.source_targets(sources, [3, 1, 2], 1.5, 2).drop("source_size")
+    expected = reshared(sizes, dict(zip(sizes, cycle([3, 1, 2]))), 1.5, 2)
+    assert dict(tuples(targets)) == pytest.approx(expected)
