@@ -112,6 +112,16 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
     return as_table(texts.mapInArrow(invert, schema))
 
 
+def index_more(index: DataFrame, docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+    """The segments to append to ``index`` so that it also covers ``docs``.
+
+    An index holds no corpus-wide figure, so its rows stay as they are, and searching both gives
+    what an index of all documents at once would. A document that is added again counts twice.
+    """
+    first_free = index.agg(F.max("segment") + 1).first()[0] or 0
+    return build_index(docs, segment_bytes).withColumn("segment", F.col("segment") + first_free)
+
+
 def _weighted_terms(asked: DataFrame, index: DataFrame, n_docs: int, n_blocks: int) -> DataFrame:
     """Per ``block`` of queries and ``term``: its ``weight`` and the ``items`` that ask for it."""
     held = lookup(index, broadcast_if_few(asked.select("term")), "term", "left_semi")

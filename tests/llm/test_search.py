@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stocklens.llm.interval_search import MAX_DOCUMENTS, PLACE_BITS, PostingLists
-from stocklens.llm.search import Bm25, build_index, search
+from stocklens.llm.search import Bm25, build_index, index_more, search
 from tests.helpers import assert_rows, frame, tuples
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -139,3 +139,15 @@ def test_nothing_to_search_or_to_search_for(spark, texts, items):
 def test_length_norms_do_not_overflow_on_a_huge_corpus():
     norms = Bm25().length_norms(np.array([10**7]), 10**11, 10**14)
     assert norms.tolist() == [10 + 90 * 10**4]
+
+
+def test_an_index_that_grew_by_appends_ranks_like_one_of_all_documents(spark, tmp_path):
+    random, folder = Random(9), str(tmp_path / "index")
+    texts = [" ".join(random_words(random, random.randrange(30), 25)) for _ in range(90)]
+    docs, items = documents(spark, texts), [(1, "w1 w2 w3"), (2, "w4 w20")]
+    build_index(docs.limit(0)).write.parquet(folder)
+    for part in range(3):
+        more = index_more(spark.read.parquet(folder), docs.where(F.col("doc_id") % 3 == part), 200)
+        more.write.parquet(folder, mode="append")
+    found = search(spark.read.parquet(folder), benchmark(spark, items))
+    assert_rows(found, rank_all(list(enumerate(texts)), items))
