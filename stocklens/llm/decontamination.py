@@ -19,6 +19,7 @@ from stocklens.llm import columns
 from stocklens.llm.columns import list_array, plain_text, restore, set_aside, struct_array
 from stocklens.llm.steps import as_table
 from stocklens.llm.terms import Terms, ranges
+from stocklens.operators.joins import lookup
 from stocklens.operators.ordering import with_running_totals
 from stocklens.session import ship_with_tasks
 
@@ -193,6 +194,20 @@ def find_contamination(
     return restore(rows, "n_words", "n_hit", "contaminated", "items", "spans")
 
 
+def leaks_per_item(found: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """For each ``item_id``, null included, how many rows of :func:`find_contamination` hold it.
+
+    ``first_doc_id`` is the least of their ids. Items with no such row are the ones that can still
+    test a model that was trained on the documents as they are.
+    """
+    leaks = (
+        found.select("doc_id", F.explode("items").alias("item_id"))
+        .groupBy("item_id")
+        .agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("first_doc_id"))
+    )
+    return lookup(benchmark.select("item_id").distinct(), leaks, "item_id").fillna(0, "n_documents")
+
+
 def drop_contaminated(found: DataFrame, tolerated_share: float = 0.0) -> DataFrame:
     """The rows of :func:`find_contamination` in which at most that share of the words is hit."""
     return found.where(F.col("n_hit") <= F.col("n_words") * tolerated_share)

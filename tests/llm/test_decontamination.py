@@ -15,10 +15,11 @@ from stocklens.llm.decontamination import (
     BenchmarkIndex,
     drop_contaminated,
     find_contamination,
+    leaks_per_item,
     remove_spans,
 )
 from stocklens.llm.terms import TERM, Terms, terms_of
-from tests.helpers import column, executed_plan
+from tests.helpers import assert_rows, column, executed_plan
 from tests.llm.corpus import ODD_TEXTS, benchmark, by_id, documents, random_words, terms
 
 QUESTION = "Which of these rivers flows through the old town of Évry in spring?"
@@ -105,3 +106,13 @@ def test_documents_are_scanned_once_and_not_shuffled(spark):
     found = find_contamination(documents(spark, [QUESTION]), benchmark(spark, [(1, QUESTION)]))
     plan = executed_plan(found.where(F.col("contaminated")))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+def test_each_item_is_listed_once_with_the_documents_that_hold_it(spark):
+    items = [(1, QUESTION), (1, QUESTION), (None, "red fox"), (2, "blue owl"), (3, None)]
+    docs = documents(spark, ["nothing", f"{QUESTION} {QUESTION}", None, f"A red fox. {QUESTION}"])
+    found = find_contamination(docs, benchmark(spark, items))
+    assert_rows(
+        leaks_per_item(found, benchmark(spark, items)),
+        [(1, 2, 1), (None, 1, 3), (2, 0, None), (3, 0, None)],
+    )
