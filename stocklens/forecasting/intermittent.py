@@ -5,10 +5,22 @@ between demands, and so learns nothing while none comes. The method of Teunter,
 (2011) learns the chance of a demand in every month, so its forecast fades when a product dies out.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.functions.stock import lead_months
 from stocklens.operators.demand import demand_histories
+from stocklens.operators.joins import with_products
+from stocklens.schemas import PAIR
+from stocklens.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Sizes are rounded up to this many steps of a pair's largest, so small ones stay exact.
+SIZE_STEPS = 256
+CHANCE_TOLERANCE = 1e-9
 
 STATE = ("position", "last_demand", "size", "interval", "chance", "croston_miss", "tsb_miss")
 
@@ -81,3 +93,67 @@ def slow_mover_forecast(
             ),
         )
     )
+
+
+def covering_units(sizes: list[int], chance: float, n_months: int, service_level: float) -> int:
+    """The fewest units that last ``n_months`` with a probability of ``service_level``.
+
+    Each month asks with ``chance`` for one of the ``sizes``. The distribution of their total is a
+    power of one month's Fourier transform, so nothing is simulated and reruns agree.
+    """
+    if not sizes:
+        return 0
+    step = -(-max(sizes) // SIZE_STEPS)
+    one_month = np.bincount([-(-size // step) for size in sizes]) * (chance / len(sizes))
+    one_month[0] = 1 - chance
+    n_cells = 1 << ((len(one_month) - 1) * n_months).bit_length()
+    total = np.fft.irfft(np.fft.rfft(one_month, n_cells) ** n_months, n_cells)
+    return step * int(np.argmax(total.cumsum() >= service_level - CHANCE_TOLERANCE))
+
+
+def slow_mover_reorder_points(
+    records: DataFrame,
+    products: DataFrame,
+    service_level: float = 0.95,
+    weight: float = 0.1,
+    min_points: int = 12,
+    min_zero_share: float = 0.25,
+    n_tested: int = 6,
+) -> DataFrame:
+    """The ``reorder_point`` of every pair with enough zeros whose history outlasts its lead time.
+
+    A mean plus a margin misjudges demand that is mostly 0 and sometimes large. So the point is
+    :func:`covering_units` for the pair's past sizes and its smoothed ``chance`` of a demand. It is
+    also worked out before each of the last ``n_tested`` lead times, from the points known by then;
+    ``n_covered`` of those ``n_cases`` had enough stock. Gaps in a series are not filled.
+    """
+    if not 0 < service_level < 1:
+        raise ValueError("the service level must lie between 0 and 1")
+
+    def cover_all(sizes: pa.Array, chances: pa.Array, spans: pa.Array) -> pa.Array:
+        cases = zip(sizes.to_pylist(), chances.to_pylist(), spans.to_pylist())
+        return pa.array([covering_units(*case, service_level) for case in cases], pa.int64())
+
+    demand, n_points, span = F.col("points.consumption"), F.col("n_points"), F.col("lead_months")
+    n_known, n_zeros = F.col("n_known"), n_points - F.size(F.array_remove(demand, 0))
+    origins = F.array(n_points, *(n_points - span - age for age in range(n_tested)))
+    known, is_tested = F.slice(demand, 1, n_known), n_known < n_points
+    point = F.arrow_udf(cover_all, "long")(F.array_remove(known, 0), "chance", span)
+    actual = F.aggregate(F.slice(demand, n_known + 1, span), F.lit(0.0), lambda sum_, x: sum_ + x)
+    leads = products.select("product_id", lead_months(F.col("lead_time_days")).alias("lead_months"))
+    return (
+        with_products(demand_histories(records), leads, "inner")
+        .where((n_points >= min_points) & (n_zeros >= n_points * min_zero_share))
+        .where(span < n_points)
+        .withColumn("n_known", F.explode(origins))
+        .where(n_known > 0)
+        .withColumn("chance", _smoothed(known, n_known, weight)["chance"])
+        .withColumns({"point": point, "actual": actual})
+        .groupBy(*PAIR, "lead_months", "n_points")
+        .agg(
+            F.max_by("chance", n_known).alias("chance"),
+            F.max_by("point", n_known).alias("reorder_point"),
+            F.count_if(is_tested).alias("n_cases"),
+            F.count_if(is_tested & (F.col("actual") <= F.col("point"))).alias("n_covered"),
+        )
+    )

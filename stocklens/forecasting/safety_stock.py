@@ -8,7 +8,7 @@ Margins are learned per lead time and size of pair, since small and slow pairs e
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.forecasting import pooled
@@ -26,6 +26,9 @@ MIN_GROUP_SCORES = 200
 MAX_SCORE = 100.0
 STEPS_PER_UNIT = 100
 
+# A distribution is kept as the midpoints of a hundred equally likely stretches.
+OUTCOMES = [(number + 0.5) / 100 for number in range(100)]
+
 # A pair's spread starts from this many imagined months that departed this far from its level.
 PRIOR_MONTHS = 4
 PRIOR_SPREAD = 0.3
@@ -71,6 +74,21 @@ def with_error_scale(predicted: DataFrame) -> DataFrame:
     )
 
 
+def _histograms(scaled: DataFrame) -> DataFrame:
+    """The ``count`` of the scores at each number of ``steps``, in each of the ``GROUPS``."""
+    score = (F.col("actual") - F.col("lead_forecast")) / F.col("scale")
+    return (
+        scaled.where(F.isnotnull("actual"))
+        .withColumn("steps", F.ceil(clip(score, -MAX_SCORE, MAX_SCORE) * STEPS_PER_UNIT))
+        .groupingSets([[*names, "steps"] for names in GROUPS], *GROUPS[0], "steps")
+        .count()
+    )
+
+
+def _has_enough_scores() -> Column:
+    return (F.col("n_scores") >= MIN_GROUP_SCORES) | F.isnull("horizon")
+
+
 def calibrate(scaled: DataFrame, service_level: float) -> DataFrame:
     """The ``margin`` and the mean score, or ``bias``, of each of the ``GROUPS``; null means "all".
 
@@ -80,14 +98,9 @@ def calibrate(scaled: DataFrame, service_level: float) -> DataFrame:
     """
     if not 0 < service_level < 1:
         raise ValueError("the service level must lie between 0 and 1")
-    score = (F.col("actual") - F.col("lead_forecast")) / F.col("scale")
-    steps = F.ceil(clip(score, -MAX_SCORE, MAX_SCORE) * STEPS_PER_UNIT)
     keys, group = GROUPS[0], Window.partitionBy(GROUPS[0])
     return (
-        scaled.where(F.isnotnull("actual"))
-        .withColumn("steps", steps)
-        .groupingSets([[*names, "steps"] for names in GROUPS], *keys, "steps")
-        .count()
+        _histograms(scaled)
         .withColumns(
             {
                 "rank": F.sum("count").over(group.orderBy("steps")),
@@ -96,37 +109,63 @@ def calibrate(scaled: DataFrame, service_level: float) -> DataFrame:
             }
         )
         .where(F.col("rank") >= (F.col("n_scores") + 1) * service_level)
-        .where((F.col("n_scores") >= MIN_GROUP_SCORES) | F.isnull("horizon"))
+        .where(_has_enough_scores())
         .withColumn("bias", F.col("all_steps") / F.col("n_scores") / STEPS_PER_UNIT)
         .groupBy(*keys, "n_scores", "bias")
         .agg((F.min("steps") / STEPS_PER_UNIT).alias("margin"))
     )
 
 
-def with_reorder_points(scaled: DataFrame, margins: DataFrame, service_level: float) -> DataFrame:
-    """Add ``expected_demand``, ``reorder_point`` and ``safety_stock``, none of them negative.
-
-    Where the history was too short to calibrate anything, errors are taken to be normal.
-    """
-    fit = F.struct("margin", "bias")
+def _with_fit(scaled: DataFrame, groups: DataFrame, fit: Column) -> DataFrame:
+    """Add the ``fit`` of the narrowest of a row's ``GROUPS`` that is among ``groups``."""
     for depth, names in enumerate(GROUPS):
         n_named = F.size(F.array_compact(F.array(GROUPS[0])))
-        own = margins.where(n_named == len(names)).select(*names, fit.alias(f"fit_{depth}"))
+        own = groups.where(n_named == len(names)).select(*names, fit.alias(f"fit_{depth}"))
         scaled = lookup(scaled, own, names) if names else scaled.withColumn("overall", own.scalar())
     fits = [*(f"fit_{depth}" for depth in range(len(GROUPS) - 1)), "overall"]
-    margin = F.coalesce(F.coalesce(*fits)["margin"], F.lit(NormalDist().inv_cdf(service_level)))
+    return scaled.withColumn("fit", F.coalesce(*fits)).drop(*fits)
+
+
+def _demand_at(score: Column) -> Column:
+    return F.round(F.greatest(F.col("lead_forecast") + score * F.col("scale"), F.lit(0.0)), 3)
+
 
-    def demand_at(score):
-        return F.round(F.greatest(F.col("lead_forecast") + score * F.col("scale"), F.lit(0.0)), 3)
+def with_reorder_points(scaled: DataFrame, margins: DataFrame, service_level: float) -> DataFrame:
+    """Add ``expected_demand``, ``reorder_point`` and ``safety_stock``, none of them negative.
 
+    Where the history was too short to calibrate anything, errors are taken to be normal.
+    """
+    margin = F.coalesce("fit.margin", F.lit(NormalDist().inv_cdf(service_level)))
     return (
-        scaled.withColumn("expected_demand", demand_at(F.zeroifnull(F.coalesce(*fits)["bias"])))
-        .withColumn("reorder_point", F.ceil(F.greatest(demand_at(margin), "expected_demand")))
+        _with_fit(scaled, margins, F.struct("margin", "bias"))
+        .withColumn("expected_demand", _demand_at(F.zeroifnull("fit.bias")))
+        .withColumn("reorder_point", F.ceil(F.greatest(_demand_at(margin), "expected_demand")))
         .withColumn("safety_stock", F.col("reorder_point") - F.col("expected_demand"))
-        .drop(*fits)
+        .drop("fit")
     )
 
 
+def score_quantiles(scaled: DataFrame) -> DataFrame:
+    """The whole error distribution of each of the ``GROUPS``: its ``scores`` at ``OUTCOMES``."""
+    scores = F.percentile(F.col("steps") / STEPS_PER_UNIT, OUTCOMES, F.col("count"))
+    return (
+        _histograms(scaled)
+        .groupBy(GROUPS[0])
+        .agg(F.sum("count").alias("n_scores"), scores.alias("scores"))
+        .where(_has_enough_scores())
+    )
+
+
+def with_likely_demands(scaled: DataFrame, quantiles: DataFrame) -> DataFrame:
+    """Add ``demands``: equally likely lead-time demands in whole units, smallest first.
+
+    Where the history was too short for any :func:`score_quantiles`, errors are taken to be normal.
+    """
+    scores = F.coalesce("fit", F.lit([*map(NormalDist().inv_cdf, OUTCOMES)]))
+    demands = F.transform(scores, lambda score: F.rint(_demand_at(score)).cast("long"))
+    return _with_fit(scaled, quantiles, F.col("scores")).withColumn("demands", demands).drop("fit")
+
+
 def coverage_report(planned: DataFrame) -> DataFrame:
     """How reorder points fared against the ``actual`` demand, per lead time and (null) overall."""
     short = F.col("actual") - F.col("reorder_point")

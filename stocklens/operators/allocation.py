@@ -14,109 +14,221 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.numeric import exact, whole_quotient
+from stocklens.functions.numeric import at_least, exact, whole_quotient
+from stocklens.operators.benefits import BenefitCurve, EvenDecline
+from stocklens.operators.joins import broadcast_if_few, lookup, with_districts
 from stocklens.operators.ordering import with_running_totals
 from stocklens.schemas import ESSENTIAL, PAIR, VITAL
 from stocklens.sources.workspace import checkpointed
 
 WEIGHTS = {VITAL: 3, ESSENTIAL: 2}
 OTHER_WEIGHT = 1
+HALF = Fraction(1, 2)
 
 THRESHOLDS_PER_PASS = 48
 # Units whose benefits per FCFA differ by less than this share count as equally good.
 PRECISION = 1e-5
 
 
-def weighted_needs(orders: DataFrame, weights: Mapping[str, int] = WEIGHTS) -> DataFrame:
-    """The priced orders whose cost is known and not negative, weighted by their criticality."""
+def _costed(rows: DataFrame, weights: Mapping[str, int]) -> DataFrame:
     weight = F.lit(OTHER_WEIGHT)
     for criticality, own_weight in weights.items():
         weight = F.when(F.col("criticality") == criticality, own_weight).otherwise(weight)
+    return rows.where(F.col("unit_cost_fcfa") >= 0).withColumn("weight", weight)
+
+
+def weighted_needs(orders: DataFrame, weights: Mapping[str, int] = WEIGHTS) -> DataFrame:
+    """The priced orders whose cost is known and not negative, weighted by their criticality."""
     needed = F.col("order_units").alias("needed_units")
-    costed = orders.where(F.col("unit_cost_fcfa") >= 0)
-    return costed.select(*PAIR, weight.alias("weight"), needed, "unit_cost_fcfa")
+    return _costed(orders, weights).select(*PAIR, "weight", needed, "unit_cost_fcfa")
+
+
+def uncertain_needs(outlook: DataFrame, weights: Mapping[str, int] = WEIGHTS) -> DataFrame:
+    """:func:`weighted_needs` for the curve ``ChanceOfUse``, from pairs with their products.
+
+    A pair is in need if its ``stock_end`` misses any of its equally likely ``demands``.
+    """
+    shortfalls = F.transform("demands", lambda demand: at_least(demand - F.col("stock_end"), 0))
+    return (
+        _costed(outlook, weights)
+        .withColumn("needed_units", F.array_max("demands") - F.col("stock_end"))
+        .where(F.col("needed_units") > 0)
+        .withColumn("shortfalls", F.sort_array(shortfalls, asc=False))
+        .select(*PAIR, "weight", "needed_units", "unit_cost_fcfa", "shortfalls")
+    )
 
 
-def _units_worth(threshold: Column | float) -> Column:
-    """How many units of an order pass: unit ``j`` of ``n`` adds ``weight * (2 - (2j - 1) / n)``."""
-    share = 1 - F.col("unit_cost_fcfa") / F.col("weight") * threshold / 2
-    units = F.floor(F.greatest(share, F.lit(0.0)) * F.col("needed_units") + 0.5)
-    return F.least(units, "needed_units")
+def _units_worth(threshold: Column | float, curve: BenefitCurve) -> Column:
+    """How many units of an order bring at least ``threshold`` of benefit per FCFA."""
+    return curve.units_adding(F.col("unit_cost_fcfa") / F.col("weight") * threshold)
 
 
 def _cost(units: Column) -> Column:
     return exact("unit_cost_fcfa") * units
 
 
-def _benefit(units: Column) -> Column:
-    return F.col("weight") * units * (2 - units / F.col("needed_units"))
+def _benefit(units: Column, curve: BenefitCurve) -> Column:
+    return F.col("weight") * curve.total(units)
 
 
-def _extent(needs: DataFrame) -> tuple[Decimal, float | None, float | None]:
+def _extent(needs: DataFrame, curve: BenefitCurve) -> tuple[Decimal, float | None, float | None]:
     """The cost of all orders, and thresholds that every priced unit passes and that none does."""
     worth = F.try_divide("weight", "unit_cost_fcfa")
     return needs.agg(
         F.zeroifnull(F.sum(_cost(F.col("needed_units")))),
-        F.min(worth / F.col("needed_units")) / 2,
+        F.min(worth * curve.least_gain()) / 2,
         F.max(worth) * 4,
     ).first()
 
 
-def _narrow(needs: DataFrame, budget: int, low: float, high: float) -> tuple[float, float, int]:
+def _budget(asked: Decimal, budget_fcfa: int | None, budget_share: Fraction) -> int:
+    budget = floor(int(asked) * budget_share) if budget_fcfa is None else budget_fcfa
+    if budget < 0:
+        raise ValueError("the budget must not be negative")
+    return budget
+
+
+def _narrow(
+    needs: DataFrame, curve: BenefitCurve, budget: int, low: float, high: float
+) -> dict[str, Column]:
     """Close in on the threshold from a ``low`` one, which overspends, and a ``high`` one.
 
-    Also returns the money that the high one leaves. At first it must buy nothing.
+    Also returns the money that the high one has ``left``. At first it must buy nothing.
     """
-    left = budget
+    left, cost = budget, _cost(_units_worth(F.col("threshold"), curve))
     while high > low * (1 + PRECISION):
         between = np.geomspace(low, high, THRESHOLDS_PER_PASS + 2)[1:-1].tolist()
         tried = needs.withColumn("threshold", F.explode(F.lit(between))).groupBy("threshold")
-        for threshold, spent in tried.agg(F.sum(_cost(_units_worth(F.col("threshold"))))).collect():
+        for threshold, spent in tried.agg(F.sum(cost)).collect():
             if spent > budget:
                 low = max(low, threshold)
             elif threshold < high:
                 high, left = threshold, budget - int(spent)
-    return low, high, left
+    return {"low": F.lit(low), "high": F.lit(high), "left": F.lit(Decimal(left))}
+
 
+def _narrow_each(needs: DataFrame, curve: BenefitCurve, budgets: DataFrame, key: str) -> DataFrame:
+    """:func:`_narrow` for all ``budgets`` in the same passes. Their thresholds stay in a table."""
+    low, high = (end or 1.0 for end in _extent(needs, curve)[1:])
+    found = budgets.withColumns({"high": F.lit(high), "left": F.col("budget_fcfa")})
+    left = F.col("budget_fcfa") - F.sum(_cost(_units_worth(F.col("threshold"), curve)))
+    width = high / low
+    while width >= 1 + PRECISION:
+        divisors = np.geomspace(1, width, THRESHOLDS_PER_PASS).tolist()
+        found = checkpointed(
+            lookup(needs, found, key)
+            .withColumn("divisor", F.explode(F.lit(divisors)))
+            .withColumn("threshold", F.col("high") / F.col("divisor"))
+            .groupBy(key, "budget_fcfa", "threshold")
+            .agg(left.alias("left"))
+            .where(F.col("left") >= 0)
+            .groupBy(key, "budget_fcfa")
+            .agg(F.min("threshold").alias("high"), F.min("left").alias("left"))
+        )
+        found, width = broadcast_if_few(found), divisors[1]
+    return found.withColumn("low", F.col("high") / (1 + PRECISION))
+
+
+def _funded(needs: DataFrame, curve: BenefitCurve, key: str | None = None) -> DataFrame:
+    """Buy the units above ``high``, then those above ``low``, by pair, while money is ``left``.
 
-def _funded(needs: DataFrame, low: float, high: float, left: int) -> DataFrame:
-    """Buy the units above ``high``, and then those above ``low``, by pair, while money is left."""
-    planned = needs.withColumns({"funded_units": _units_worth(high), "at_most": _units_worth(low)})
+    With a ``key``, each of its values spends its own money.
+    """
+    sure, at_most = (_units_worth(F.col(name), curve) for name in ("high", "low"))
+    planned = needs.withColumns({"funded_units": sure, "at_most": at_most})
     n_close = F.col("at_most") - F.col("funded_units")
     close = planned.where(n_close > 0).withColumn("asked", _cost(n_close))
-    close = with_running_totals(close, [*map(F.col, PAIR)], "asked")
-    available = F.lit(Decimal(left)) - F.col("running_asked") + F.col("asked")
-    granted = F.greatest(F.least(available, "asked"), F.lit(0))
+    close = with_running_totals(close, [F.col(name) for name in (key, *PAIR) if name], "asked")
+    ahead = F.col("running_asked") - F.col("asked")
+    if key:
+        close = lookup(close, close.groupBy(key).agg(F.min(ahead).alias("of_others")), key)
+        ahead -= F.col("of_others")
+    granted = F.greatest(F.least(F.col("left") - ahead, "asked"), F.lit(0))
     bought = F.col("funded_units") + whole_quotient(granted, exact("unit_cost_fcfa"))
     close = close.withColumn("funded_units", bought).select(planned.columns)
-    return planned.where(n_close == 0).union(close).drop("at_most")
+    return planned.where(n_close == 0).union(close).drop("at_most", "low", "high", "left")
+
+
+def _valued(plan: DataFrame, curve: BenefitCurve) -> DataFrame:
+    funded = F.col("funded_units")
+    cost = funded * F.col("unit_cost_fcfa")
+    return plan.withColumns({"cost_fcfa": cost, "benefit": _benefit(funded, curve)})
 
 
 def fund_orders(
-    needs: DataFrame, budget_fcfa: int | None = None, budget_share: Fraction = Fraction(1, 2)
+    needs: DataFrame,
+    budget_fcfa: int | None = None,
+    budget_share: Fraction = HALF,
+    curve: BenefitCurve = EvenDecline(),
 ) -> DataFrame:
     """Add ``funded_units``, ``cost_fcfa`` and ``benefit`` to :func:`weighted_needs`.
 
-    An order's benefit is ``weight * funded * (2 - funded / needed)``. The plan never exceeds the
-    budget, which by default is ``budget_share`` of the cost of all orders, rounded down. Its summed
-    benefit falls short of the best possible by less than one unit's, plus ``PRECISION``. Free
-    orders are funded in full, and the plan does not depend on how the rows are partitioned.
+    An order's benefit is its weight times the ``curve``'s total, by default ``weight * funded *
+    (2 - funded / needed)``. The plan never exceeds the budget, which by default is ``budget_share``
+    of the cost of all orders, rounded down. Its summed benefit falls short of the best possible by
+    less than one unit's, plus ``PRECISION``. Free orders are funded in full, and the plan does not
+    depend on how the rows are partitioned.
     """
     needs = checkpointed(needs)
-    total, below_all, above_all = _extent(needs)
-    budget = floor(int(total) * budget_share) if budget_fcfa is None else budget_fcfa
-    if budget < 0:
-        raise ValueError("the budget must not be negative")
+    total, below_all, above_all = _extent(needs, curve)
+    budget = _budget(total, budget_fcfa, budget_share)
     if budget >= total:
-        plan = needs.withColumn("funded_units", F.col("needed_units"))
-    else:
-        plan = _funded(needs, *_narrow(needs, budget, below_all, above_all))
-    funded = F.col("funded_units")
-    cost = funded * F.col("unit_cost_fcfa")
-    return plan.withColumns({"cost_fcfa": cost, "benefit": _benefit(funded)})
+        return _valued(needs.withColumn("funded_units", F.col("needed_units")), curve)
+    thresholds = _narrow(needs, curve, budget, below_all, above_all)
+    return _valued(_funded(needs.withColumns(thresholds), curve), curve)
+
+
+def fund_orders_by(
+    needs: DataFrame, budgets: DataFrame, key: str, curve: BenefitCurve = EvenDecline()
+) -> DataFrame:
+    """:func:`fund_orders` where each value of ``key``, null included, has a ``budget_fcfa``.
 
+    Several rows of one value add up. A missing, null or negative budget counts as 0. All budgets
+    are searched at once and none is fetched, so there may be one for every product.
+    """
+    needs = checkpointed(needs)
+    money = F.greatest(F.sum(exact("budget_fcfa")), F.lit(0)).alias("budget_fcfa")
+    own = lookup(needs.select(key).distinct(), budgets.select(key, "budget_fcfa"), key)
+    thresholds = _narrow_each(needs, curve, own.groupBy(key).agg(money), key)
+    return _valued(_funded(lookup(needs, thresholds, key), curve, key), curve)
+
+
+def budgets_by_population(
+    needs: DataFrame,
+    districts: DataFrame,
+    budget_fcfa: int | None = None,
+    budget_share: Fraction = HALF,
+) -> DataFrame:
+    """Give each listed district in need the same ``budget_fcfa`` per inhabitant, rounded down.
 
-def budget_frontier(needs: DataFrame, steps_per_doubling: int = 2) -> DataFrame:
+    No district gets more than its orders cost; what it leaves raises the rate of the others. If
+    the districts that ask least per head are served in full, that rate has a closed form, and the
+    right one is the greatest along that order. A district without a positive ``pop`` counts as one
+    of average size. The national budget is that of :func:`fund_orders`.
+    """
+    asked = F.sum(_cost(F.col("needed_units"))).alias("asked")
+    claims = checkpointed(needs.groupBy("district_id").agg(asked))
+    budget = _budget(claims.agg(F.sum("asked")).first()[0] or 0, budget_fcfa, budget_share)
+    counted = F.when(F.col("pop") > 0, F.col("pop"))
+    usual = districts.agg(F.ceil(F.avg(counted))).first()[0] or 1
+    people = districts.select("district_id", F.coalesce(counted, F.lit(usual)).alias("pop"))
+    claims = with_districts(claims, people.withColumn("pop", exact("pop")), "inner")
+
+    per_head = F.col("asked").cast("double") / F.col("pop")
+    claims = with_running_totals(claims, [per_head, F.col("district_id")], "asked", "pop")
+    money = F.lit(Decimal(budget)) - F.col("running_asked") + F.col("asked")
+    heads = F.col("overall_pop") - F.col("running_pop") + F.col("pop")
+    rate = F.max_by(F.array(money, heads), money.cast("double") / heads)
+    shared, among = map(F.lit, claims.agg(rate).first()[0] or (0, 1))
+    # Decimals keep a share exact where it passes 64 bits, which a whole quotient may not.
+    pooled = shared * F.col("pop")
+    share = ((pooled - pooled % among) / among).cast("decimal(38, 0)")
+    return claims.select("district_id", F.least("asked", share).alias("budget_fcfa"))
+
+
+def budget_frontier(
+    needs: DataFrame, steps_per_doubling: int = 2, curve: BenefitCurve = EvenDecline()
+) -> DataFrame:
     """The most benefit that budgets from nothing to the cost of all orders can buy.
 
     Each row is the plan for one threshold, and no plan of at most its cost does better (Everett,
@@ -124,21 +236,22 @@ def budget_frontier(needs: DataFrame, steps_per_doubling: int = 2) -> DataFrame:
     ``marginal_benefit``. One aggregation yields all rows, and there are none without orders.
     """
     needs = checkpointed(needs)
-    _, *ends = _extent(needs)
+    _, *ends = _extent(needs, curve)
     low, high = (log2(end or 1) * steps_per_doubling for end in ends)
     thresholds = [2 ** (step / steps_per_doubling) for step in range(floor(low), ceil(high) + 1)]
     units, needed = F.col("units"), F.col("needed_units")
+    benefit, full_benefit = F.sum(_benefit(units, curve)), F.sum(_benefit(needed, curve))
     plans = (
         needs.withColumn("threshold", F.explode(F.lit(thresholds)))
-        .withColumn("units", _units_worth(F.col("threshold")))
+        .withColumn("units", _units_worth(F.col("threshold"), curve))
         .groupBy(F.col("threshold").alias("marginal_benefit"))
         .agg(
             F.sum(_cost(units)).alias("budget_fcfa"),
             F.try_divide(F.sum(_cost(units)), F.sum(_cost(needed)).cast("double")).alias(
                 "budget_share"
             ),
-            F.sum(_benefit(units)).alias("benefit"),
-            F.try_divide(F.sum(_benefit(units)), F.sum(_benefit(needed))).alias("benefit_share"),
+            benefit.alias("benefit"),
+            F.try_divide(benefit, full_benefit).alias("benefit_share"),
             F.sum(units).alias("funded_units"),
             F.count_if(units == needed).alias("n_full_orders"),
             F.count_if(units == 0).alias("n_unfunded_orders"),

@@ -12,7 +12,9 @@ from stocklens.forecasting import pooled, reconciliation, safety_stock
 from stocklens.forecasting.pooled import DemandModel
 from stocklens.functions.numeric import at_least
 from stocklens.functions.stock import lead_months
-from stocklens.operators import policies
+from stocklens.operators import allocation, policies
+from stocklens.operators.benefits import ChanceOfUse
+from stocklens.operators.joins import with_products
 from stocklens.operators.months import fetch_last_calendar_month
 from stocklens.operators.records import settled_and_listed
 from stocklens.plans.forecasts import HOLDOUT_MONTHS
@@ -92,6 +94,38 @@ def plan_safety_stock(
     return levels, coverage
 
 
+def order_against_shortage(
+    records: DataFrame,
+    products: DataFrame,
+    districts: DataFrame,
+    folder: str,
+    budget_fcfa: int | None = None,
+) -> DataFrame:
+    """Store the ``orders`` within a budget that leave the least weighted shortage to be expected.
+
+    One service level for all wastes scarce money. Here each unit competes with its chance of being
+    needed within the lead time, so cheap and vital products end with the higher ``service_level``.
+    The ``outlook`` table holds each reporting pair's equally likely demands. Pairs whose stock
+    covers them all, or whose product has no usable price or lead time, order nothing and have no
+    row. By default the budget is half of what covering every outcome would cost.
+    """
+    with _lead_time_forecasts(records, products, districts, folder, 0) as (unseen, latest):
+        quantiles = stored(safety_stock.score_quantiles(unseen), f"{folder}/score_quantiles")
+        outlook = safety_stock.with_likely_demands(latest.where("is_current"), quantiles)
+        outlook = outlook.select(*PAIR, "lead_months", "stock_end", "demands")
+        outlook = stored(outlook, f"{folder}/outlook")
+    needs, curve = allocation.uncertain_needs(with_products(outlook, products)), ChanceOfUse()
+    funded, unaided = F.col("funded_units"), curve.total(F.col("needed_units"))
+    covered = F.filter("shortfalls", lambda shortfall: shortfall <= funded)
+    orders = allocation.fund_orders(needs, budget_fcfa, curve=curve).select(
+        *(*PAIR, "weight", "needed_units", "unit_cost_fcfa", "funded_units", "cost_fcfa"),
+        unaided.alias("shortage_without_order"),
+        (unaided - curve.total(funded)).alias("shortage_with_order"),
+        (F.size(covered) / F.size("shortfalls")).alias("service_level"),
+    )
+    return stored(orders, f"{folder}/orders")
+
+
 def replay_service_levels(
     records: DataFrame,
     products: DataFrame,

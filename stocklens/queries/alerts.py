@@ -6,6 +6,7 @@ from stocklens.functions.risk import MEDIUM
 from stocklens.operators import alert_history, alerts, allocation
 from stocklens.operators.records import enrich
 from stocklens.plans import exports
+from stocklens.session import cached
 from stocklens.sources.inputs import Inputs
 from stocklens.sources.workspace import output_folder
 
@@ -51,6 +52,17 @@ def orders_within_budget(
     return allocation.fund_orders(needs, budget_fcfa)
 
 
+def orders_within_district_budgets(
+    spark: SparkSession, data_dir: str, budget_fcfa: int | None = None
+) -> DataFrame:
+    """Share a budget among the districts by population, and each share among their own orders."""
+    data = Inputs(spark, data_dir)
+    orders = alerts.priced_orders(data.records, data.products)
+    with cached(allocation.weighted_needs(orders)) as needs:
+        budgets = allocation.budgets_by_population(needs, data.districts, budget_fcfa)
+        return allocation.fund_orders_by(needs, budgets, "district_id")
+
+
 def budget_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the orders' benefit each size of budget can buy, and what one more FCFA adds."""
     data = Inputs(spark, data_dir)

@@ -65,6 +65,14 @@ def slow_mover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return intermittent.slow_mover_forecast(Inputs(spark, data_dir).records)
 
 
+def slow_mover_reorder_points(
+    spark: SparkSession, data_dir: str, service_level: float = 0.95
+) -> DataFrame:
+    """The stock that carries each slow mover through its lead time, and how often it would have."""
+    data = Inputs(spark, data_dir)
+    return intermittent.slow_mover_reorder_points(data.records, data.products, service_level)
+
+
 def forecast_coming_months(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -106,6 +114,14 @@ def safety_stock_coverage(
     return coverage.orderBy("lead_months")
 
 
+def orders_against_shortage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget_fcfa: int | None = None
+) -> DataFrame:
+    """Spend a budget on the units most likely to be needed, for the least shortage to expect."""
+    data, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/shortage_orders"
+    return replenishment.order_against_shortage(*data.star, folder, budget_fcfa)
+
+
 def service_level_tradeoff(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
