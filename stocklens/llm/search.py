@@ -65,19 +65,19 @@ def _segments(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[lis
         yield runs
 
 
-def _inverted(segment: int, runs: list[tuple]) -> list[pa.RecordBatch]:
-    """The rows of one segment, as :func:`build_index` describes them."""
-    doc_ids, lengths, terms = zip(*runs)
-    doc_ids, lengths = pa.concat_arrays(doc_ids), np.concatenate(lengths)
-    terms = pa.concat_arrays(terms).dictionary_encode()
-    keys = terms.indices.to_numpy().astype(np.int64) << PLACE_BITS
-    keys, counts = np.unique(keys | np.repeat(np.arange(len(lengths)), lengths), return_counts=True)
-    sizes = np.bincount(keys >> PLACE_BITS)
-    postings = {
+def _segment_rows(
+    segment: int, doc_ids: pa.Array, lengths: np.ndarray, terms: pa.Array, postings: tuple
+) -> pa.Table:
+    """The rows of one segment, as :func:`build_index` describes them.
+
+    ``postings`` are the size of each term's list, and all lists' places and counts end to end.
+    """
+    sizes, places, counts = postings
+    lists = {
         "segment": np.full(len(sizes), segment),
-        "term": terms.dictionary.cast(pa.string()),
+        "term": terms.cast(pa.string()),
         "n_docs": sizes,
-        "places": list_array(sizes, (keys % MAX_DOCUMENTS).astype(np.int32)),
+        "places": list_array(sizes, places.astype(np.int32)),
         "counts": list_array(sizes, counts.astype(np.int32)),
     }
     documents = {
@@ -87,7 +87,17 @@ def _inverted(segment: int, runs: list[tuple]) -> list[pa.RecordBatch]:
         "doc_ids": list_array([len(doc_ids)], doc_ids),
         "lengths": list_array([len(lengths)], lengths),
     }
-    rows = pa.concat_tables(map(pa.table, (postings, documents)), promote_options="default")
+    return pa.concat_tables(map(pa.table, (lists, documents)), promote_options="default")
+
+
+def _inverted(segment: int, runs: list[tuple]) -> list[pa.RecordBatch]:
+    doc_ids, lengths, terms = zip(*runs)
+    doc_ids, lengths = pa.concat_arrays(doc_ids), np.concatenate(lengths)
+    terms = pa.concat_arrays(terms).dictionary_encode()
+    keys = terms.indices.to_numpy().astype(np.int64) << PLACE_BITS
+    keys, counts = np.unique(keys | np.repeat(np.arange(len(lengths)), lengths), return_counts=True)
+    postings = np.bincount(keys >> PLACE_BITS), keys % MAX_DOCUMENTS, counts
+    rows = _segment_rows(segment, doc_ids, lengths, terms.dictionary, postings)
     return rows.to_batches(max_chunksize=50_000)
 
 
@@ -122,6 +132,39 @@ def index_more(index: DataFrame, docs: DataFrame, segment_bytes: int = SEGMENT_B
     return build_index(docs, segment_bytes).withColumn("segment", F.col("segment") + first_free)
 
 
+def _without_places(rows: pa.Table, gone: pa.Table) -> pa.Table:
+    """One segment without the documents at some places; the others close up."""
+    documents, lists = rows.filter(rows["term"].is_null()), rows.filter(rows["term"].is_valid())
+    lengths, places = _flat(documents["lengths"]), _flat(lists["places"])
+    stays = ~np.isin(np.arange(len(lengths)), gone["place"].to_numpy())
+    kept, owners = stays[places], np.repeat(np.arange(len(lists)), lists["n_docs"].to_numpy())
+    still_held, sizes = np.unique(owners[kept], return_counts=True)
+    postings = sizes, np.cumsum(stays)[places[kept]] - 1, _flat(lists["counts"])[kept]
+    doc_ids = pc.list_flatten(documents["doc_ids"]).combine_chunks().filter(stays)
+    segment, terms = rows["segment"][0].as_py(), lists["term"].take(still_held).combine_chunks()
+    return _segment_rows(segment, doc_ids, lengths[stays], terms, postings)
+
+
+def index_without(index: DataFrame, removed: DataFrame) -> DataFrame:
+    """``index`` as if no document with a ``doc_id`` of ``removed`` had ever been in it.
+
+    Their ids and the terms that only they held are gone, and weights and lengths count only the
+    others. No text is needed, and only the segments that held such a document are rewritten. A null
+    id removes the documents without one. Repeated and unknown ids and other columns are ignored.
+    """
+    documents = index.where(F.isnull("term"))
+    placed = documents.select("segment", F.posexplode("doc_ids").alias("place", "doc_id"))
+    gone = as_table(lookup(placed, removed.select("doc_id"), "doc_id", "left_semi").drop("doc_id"))
+    touched = broadcast_if_few(gone.select("segment").distinct())
+    n_tasks = max(task_count(index.sparkSession), touched.count() // SEGMENTS_PER_TASK)
+    segments, places = (
+        side.repartition(n_tasks, "segment").groupBy("segment")
+        for side in (lookup(index, touched, "segment", "left_semi"), gone)
+    )
+    rewritten = segments.cogroup(places).applyInArrow(_without_places, index.schema)
+    return lookup(index, touched, "segment", "left_anti").unionByName(rewritten)
+
+
 def _weighted_terms(asked: DataFrame, index: DataFrame, n_docs: int, n_blocks: int) -> DataFrame:
     """Per ``block`` of queries and ``term``: its ``weight`` and the ``items`` that ask for it."""
     held = lookup(index, broadcast_if_few(asked.select("term")), "term", "left_semi")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stocklens.llm.interval_search import MAX_DOCUMENTS, PLACE_BITS, PostingLists
-from stocklens.llm.search import Bm25, build_index, index_more, search
+from stocklens.llm.search import Bm25, build_index, index_more, index_without, search
 from tests.helpers import assert_rows, frame, tuples
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -151,3 +151,20 @@ def test_an_index_that_grew_by_appends_ranks_like_one_of_all_documents(spark, tm
         more.write.parquet(folder, mode="append")
     found = search(spark.read.parquet(folder), benchmark(spark, items))
     assert_rows(found, rank_all(list(enumerate(texts)), items))
+
+
+@pytest.mark.parametrize("removed", [[], [*range(25), 40, 40, 999, None], [*range(70), None]])
+def test_an_index_without_some_documents_is_that_of_the_others(spark, tmp_path, removed):
+    random, items = Random(10), [(1, "w1 w2 w3"), (2, "w4 withdrawn")]
+    rows = [(i % 70, " ".join(random_words(random, random.randrange(30), 25))) for i in range(80)]
+    rows += [(40, "withdrawn"), (None, "w1 w1"), (3, None), (60, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = spark.createDataFrame([(i, 0) for i in removed], "doc_id long, segment long")
+    index_without(build_index(docs, 300), ids).write.parquet(str(tmp_path / "index"))
+    index = spark.read.parquet(str(tmp_path / "index"))
+
+    others = [row for row in rows if row[0] not in removed]
+    assert_rows(search(index, benchmark(spark, items)), rank_all(others, items))
+    assert_rows(index.select(F.explode("doc_ids")), [row[:1] for row in others])
+    held = {(term,) for _, text in others for term in terms(text)}
+    assert_rows(index.select("term").dropna().distinct(), held)
