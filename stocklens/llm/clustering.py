@@ -12,13 +12,14 @@ from math import inf, nan
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from stocklens.llm.columns import struct_array, with_fields
+from stocklens.llm.columns import list_array, struct_array, with_fields
 from stocklens.llm.steps import as_table
 from stocklens.session import ship_with_tasks
+from stocklens.sources.formats import read_parquet, write_parquet
 
 ship_with_tasks(__name__)
 
@@ -191,12 +192,21 @@ def fit_clusters(
     drawn = kept.select(draw.alias("draw"), "embedding")
     seeds = drawn.orderBy(F.asc_nulls_last("draw"), "embedding").take(k)
     starts = grid.points(pa.array([row[1] for row in seeds], pa.list_(pa.float64())))
-    vectors = kept.select("embedding")
-    clusters = Clusters(grid, fit_rotation(vectors, grid, n_axes), starts.astype(np.int64))
-    if not seeds:
-        return clusters
+    rotation = fit_rotation(kept.select("embedding"), grid, n_axes)
+    return refine_clusters(embeddings, Clusters(grid, rotation, starts.astype(np.int64)), rounds)
+
 
-    sketched = _store_sketches(vectors, grid, clusters.rotation)
+def refine_clusters(embeddings: DataFrame, clusters: Clusters, rounds: int) -> Clusters:
+    """Run more ``rounds`` of :func:`fit_clusters`, on the same table or on one that has changed.
+
+    The clusters keep their numbers. They also keep their rotation, whose bounds hold for any
+    vectors. Sizes and inertias are those of ``embeddings``, so 0 rounds just measure the fit, and
+    an empty table leaves every centroid where it is, with a size of 0.
+    """
+    if not len(clusters.centroids):
+        return clusters
+    vectors = embeddings.select("embedding").where(clusters.grid.holds(F.col("embedding")))
+    sketched = _store_sketches(vectors, clusters.grid, clusters.rotation)
     totals = _cluster_totals(sketched, clusters)
     for _ in range(rounds):
         sizes, sums = totals[:, :1], totals[:, 2:]
@@ -208,6 +218,29 @@ def fit_clusters(
     return replace(clusters, sizes=tuple(totals[:, 0]), inertias=tuple(totals[:, 1]))
 
 
+def store_clusters(spark: SparkSession, clusters: Clusters, path: str) -> None:
+    """Write the clusters as one Parquet row, to assign or refine with in a later job."""
+    lists = {
+        "mean": pa.array(clusters.rotation.mean),
+        "axes": pa.array(clusters.rotation.axes.ravel()),
+        "centroids": pa.array(clusters.centroids.ravel()),
+        "sizes": pa.array(clusters.sizes, pa.int64()),
+        "inertias": pa.array(clusters.inertias, pa.decimal128(38, 0)),
+    }
+    row = {name: list_array([len(values)], values) for name, values in lists.items()}
+    row |= {"dimensions": [clusters.grid.dimensions], "scale": [clusters.grid.scale]}
+    write_parquet(spark.createDataFrame(pa.table(row)), path)
+
+
+def load_clusters(spark: SparkSession, path: str) -> Clusters:
+    """Read exactly what :func:`store_clusters` wrote."""
+    row = read_parquet(spark, path).first()
+    rotation = Rotation(np.array(row.mean), np.reshape(row.axes, (row.dimensions, -1)))
+    centroids = np.array(row.centroids, np.int64).reshape(-1, row.dimensions)
+    totals = tuple(row.sizes), tuple(map(int, row.inertias))
+    return Clusters(Grid(row.dimensions, row.scale), rotation, centroids, *totals)
+
+
 def assign_clusters(embeddings: DataFrame, clusters: Clusters) -> DataFrame:
     """The rows whose ``embedding`` fits the grid, with its ``cluster`` and squared ``distance``.
 

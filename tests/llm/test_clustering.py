@@ -10,7 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocklens.llm import queries
-from stocklens.llm.clustering import Grid, assign_clusters, fit_clusters, fit_rotation, lower_bounds
+from stocklens.llm.clustering import (
+    Grid,
+    assign_clusters,
+    fit_clusters,
+    fit_rotation,
+    load_clusters,
+    lower_bounds,
+    refine_clusters,
+    store_clusters,
+)
 from tests.helpers import assert_rows, tuples
 from tests.llm.corpus import supplied
 
@@ -108,3 +117,31 @@ def test_neither_axes_nor_partitions_nor_other_columns_change_a_result(spark):
 def test_components_too_large_for_exact_distances_are_refused(spark, tmp_path):
     with pytest.raises(OverflowError):
         clustered(spark, tmp_path, [(1, [1e30] * 64)])
+
+
+@pytest.mark.parametrize("n_vectors", [0, 300])
+def test_a_fit_that_is_stored_and_resumed_equals_an_unbroken_one(spark, tmp_path, n_vectors):
+    vectors = np.random.default_rng(3).normal(size=(n_vectors, 5)).tolist()
+    table = spark.createDataFrame(vector_table([*enumerate(vectors)]))
+    begun, whole = (fit_clusters(table, 4, n, grid=Grid(5, 2 * 10**8), n_axes=2) for n in (1, 3))
+    store_clusters(spark, begun, str(tmp_path))
+    loaded = load_clusters(spark, str(tmp_path))
+    assert (loaded.grid, loaded.sizes, loaded.inertias) == (begun.grid, begun.sizes, begun.inertias)
+    resumed = refine_clusters(table, loaded, 2)
+    assert np.array_equal(resumed.centroids, whole.centroids) and resumed.inertias == whole.inertias
+    assert not n_vectors or 2**64 < sum(whole.inertias) < sum(begun.inertias)
+
+
+def test_clusters_follow_vectors_that_their_rotation_never_saw(spark):
+    random = np.random.default_rng(4)
+    old, new = random.normal(size=(100, 3)) * [9, 1, 1], random.normal(2, 1, (200, 3)) * [1, 1, 9]
+    before, after = (spark.createDataFrame(vector_table([*enumerate(v)])) for v in (old, new))
+    clusters = fit_clusters(before, k=3, rounds=1, grid=Grid(3, 100), n_axes=1)
+    points, expected = np.floor(new * 100).astype(np.int64), clusters.centroids.copy()
+    nearest = all_distances(points, expected).argmin(axis=1)
+    for number in set(nearest):
+        expected[number] = points[nearest == number].sum(axis=0) // (nearest == number).sum()
+    moved, idle = (refine_clusters(rows, clusters, 1) for rows in (after, after.limit(0)))
+    assert np.array_equal(moved.centroids, expected)
+    assert sum(moved.inertias) == all_distances(points, expected).min(axis=1).sum()
+    assert np.array_equal(idle.centroids, clusters.centroids) and idle.sizes == (0, 0, 0)
