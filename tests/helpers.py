@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
@@ -151,3 +152,8 @@ def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def n_shuffles(rows: DataFrame) -> int:
+    """Run a query and count the shuffles that it made."""
+    return len(re.findall(r"\bExchange ", executed_plan(rows).partition("Initial Plan")[0]))
