@@ -76,3 +76,13 @@ def test_bands_give_the_plain_join_in_small_tasks_despite_a_hot_product(spark, m
     assert_rows(joined, joins.with_products(records, products))
     tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("task")
     assert tasks.size().max() < 750 and tasks.month.nunique().max() <= 4
+
+
+def test_merged_records_start_as_a_compact_copy_without_a_shuffle(inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "in_even_ranges", lambda *_: 1 / 0)
+    marts = Marts(inputs.spark, f"{tmp_path}/out")
+    deliveries.begin_deliveries(inputs, marts)
+    assert_rows(MergedTables(inputs.spark, marts.root).read()[0], inputs.records)
+    for table in ("enriched", "merged/records"):
+        footers = map(pq.read_metadata, (tmp_path / "out" / table).rglob("*.parquet"))
+        assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
