@@ -91,7 +91,7 @@ class DistrictFigures(StreamJob):
             *(F.lit(-1), F.array_except("before", "after")),
         )
         moved = (
-            changing_winners(priced, [*QUANTITIES, "stockout", "unit_cost_fcfa"], "append")
+            changing_winners(priced, [*QUANTITIES, "stockout", "unit_cost_fcfa"])
             .select("district_id", F.explode(moves).alias("sign", "winners"))
             .select("district_id", "sign", F.inline("winners"))
         )

@@ -82,7 +82,7 @@ class OpenStockouts(StreamJob):
         dates_out = F.filter("after", lambda winner: winner["stockout"] == 1)["month"]
         length = F.col("n_months")
         return (
-            changing_winners(stream, ["stockout"], "update")
+            changing_winners(stream, ["stockout"])
             .withColumn("last_month", month_start(F.array_max("after.month")))
             .withColumn("n_months", _months_running(dates_out, F.col("last_month")))
             .withColumn("since_month", F.when(length > 0, F.add_months("last_month", 1 - length)))

@@ -1,56 +1,51 @@
 """A stateful step for jobs that must know what a correction replaces.
 
-Spark's own aggregates emit a key's new value but not the old one. This step keeps each pair's
-winning report per month in the state store, and emits both whenever a batch changes them.
+Spark's aggregates emit a key's new value but not the old one. So one aggregate keeps each key's
+winning report, stamped with the batch that brought it, and a second lists the reports of a pair
+that have ever won. The list without the present batch's stamp is what held before that batch.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
-
-from stocklens.operators.corrections import has_whole_key
-from stocklens.schemas import PAIR, TEXT, schema
-from stocklens.session import ship_with_tasks
 
-ship_with_tasks(__name__)
+from stocklens.operators.corrections import PRECEDENCE, has_whole_key
+from stocklens.schemas import PAIR, RECORD_KEY
 
-STATE = "days array<int>, issued array<long>, report_ids array<long>, values array<string>"
-CHANGE = schema(product_id=TEXT, district_id=TEXT, before=TEXT, after=TEXT)
 
+def _newest_per_month(winners: str, fields: list[str]) -> Column:
+    """The ``fields`` of each month's last entry in an array sorted by month and precedence."""
 
-def _listed(winners: dict[int, tuple]) -> str:
-    return f"[{','.join(values for _, _, values in winners.values())}]"
+    def is_last(winner: Column, position: Column) -> Column:
+        return ~winner["month"].eqNullSafe(F.get(winners, position + 1)["month"])
 
+    def chosen_fields(winner: Column) -> Column:
+        return F.struct([winner[name].alias(name) for name in fields])
 
-def _update(pair: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-    before = {day: tuple(winner) for day, *winner in zip(*state.get)} if state.exists else {}
-    after = dict(before)
-    for chunk in chunks:
-        for _, _, day, *report in chunk.to_numpy(object).tolist():
-            after[day] = max(after.get(day, ()), tuple(report))
-    if after != before:
-        state.update((list(after), *map(list, zip(*after.values()))))
-        yield pd.DataFrame([[*pair, _listed(before), _listed(after)]], columns=CHANGE.names)
+    return F.transform(F.filter(winners, is_last), chosen_fields)
 
 
-def changing_winners(reports: DataFrame, values: list[str], output_mode: str) -> DataFrame:
+def changing_winners(reports: DataFrame, values: list[str]) -> DataFrame:
     """The ``month`` and ``values`` of a changed pair's winners ``before`` and ``after`` a batch.
 
-    A pair's state has one entry per month, however many reports it gets. The values pass through
-    Python as JSON, since pandas would turn integers with nulls among them into floats. Spark wants
-    the ``output_mode`` "append" if an aggregation follows, and else "update".
+    A pair's state has one entry per month and one more for each batch that replaced that month's
+    winner, however many reports the batch held. The stream must run in the output mode "update".
     """
-    kind = ArrayType(reports.select("month", *values).schema)
-    rank = [F.unix_date("month"), F.unix_micros("reported_at"), "report_id"]
+    # In a stream this is the batch's own time. Negated, it lets a report's first delivery win.
+    stamp = -F.unix_micros(F.current_timestamp())
+    fields = ["month", *values]
     return (
         reports.where(has_whole_key())
-        .select(*PAIR, *rank, F.to_json(F.struct("month", *values)))
-        .toDF(*PAIR, "day", "issued", "report_id", "values")
+        .withColumn("stamp", stamp)
+        .groupBy(RECORD_KEY)
+        .agg(F.max(F.struct("month", *PRECEDENCE, "stamp", *values)).alias("winner"))
         .groupBy(PAIR)
-        .applyInPandasWithState(_update, CHANGE, STATE, output_mode, GroupStateTimeout.NoTimeout)
-        .withColumns({side: F.from_json(side, kind) for side in ("before", "after")})
+        .agg(F.sort_array(F.collect_set("winner")).alias("winners"))
+        .withColumn("now", stamp)
+        .withColumn("earlier", F.filter("winners", lambda winner: winner["stamp"] != F.col("now")))
+        .where(F.size("earlier") < F.size("winners"))
+        .select(
+            *PAIR,
+            _newest_per_month("earlier", fields).alias("before"),
+            _newest_per_month("winners", fields).alias("after"),
+        )
     )
