@@ -86,3 +86,10 @@ def test_merged_records_start_as_a_compact_copy_without_a_shuffle(inputs, tmp_pa
     for table in ("enriched", "merged/records"):
         footers = map(pq.read_metadata, (tmp_path / "out" / table).rglob("*.parquet"))
         assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_a_restartable_build_lands_the_records_as_compressed_csv(spark, inputs, tmp_path):
+    queries.build_missing_marts(spark, inputs.folder, f"{tmp_path}/out")
+    landed = RawFiles(spark, f"{tmp_path}/out/raw").records("csv")
+    assert all(path.endswith(".csv.gz") for path in landed.inputFiles())
+    assert_rows(landed, inputs.records)
