@@ -93,3 +93,9 @@ def test_a_restartable_build_lands_the_records_as_compressed_csv(spark, inputs,
     landed = RawFiles(spark, f"{tmp_path}/out/raw").records("csv")
     assert all(path.endswith(".csv.gz") for path in landed.inputFiles())
     assert_rows(landed, inputs.records)
+
+
+def test_a_dashboard_enriches_with_one_shuffle_and_only_once(spark, inputs, tmp_path, shuffles):
+    for _ in range(2):
+        queries.dashboard_from_marts(spark, inputs.folder, f"{tmp_path}/out")
+    assert shuffles == [2]
