@@ -99,3 +99,8 @@ def test_a_dashboard_enriches_with_one_shuffle_and_only_once(spark, inputs, tmp_
     for _ in range(2):
         queries.dashboard_from_marts(spark, inputs.folder, f"{tmp_path}/out")
     assert shuffles == [2]
+
+
+def test_the_tallies_of_a_build_get_more_tasks_with_more_records(inputs, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    assert tallies.tally_by_product(inputs.records).rdd.getNumPartitions() >= len(RECORDS)
