@@ -104,3 +104,9 @@ def test_a_dashboard_enriches_with_one_shuffle_and_only_once(spark, inputs, tmp_
 def test_the_tallies_of_a_build_get_more_tasks_with_more_records(inputs, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
     assert tallies.tally_by_product(inputs.records).rdd.getNumPartitions() >= len(RECORDS)
+
+
+def test_a_raw_folder_is_enriched_with_one_shuffle(spark, inputs, tmp_path, shuffles):
+    RawFiles(spark, f"{tmp_path}/raw").land(*inputs.star)
+    enriched = queries.clean_raw_folder(spark, f"{tmp_path}/raw", f"{tmp_path}/out")
+    assert shuffles == [2] and enriched.count() == len(RECORDS)
