@@ -110,3 +110,9 @@ def test_a_raw_folder_is_enriched_with_one_shuffle(spark, inputs, tmp_path, shuf
     RawFiles(spark, f"{tmp_path}/raw").land(*inputs.star)
     enriched = queries.clean_raw_folder(spark, f"{tmp_path}/raw", f"{tmp_path}/out")
     assert shuffles == [2] and enriched.count() == len(RECORDS)
+
+
+def test_cleaning_enriches_every_record_with_one_shuffle(spark, inputs, tmp_path, shuffles):
+    enriched = queries.clean_and_enrich(spark, inputs.folder, f"{tmp_path}/out")
+    assert shuffles == [2]
+    assert_rows(enriched.select(schemas.RECORDS.names), inputs.records)
