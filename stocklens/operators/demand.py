@@ -11,7 +11,6 @@ from stocklens.operators.months import by_calendar_month, recent_months
 from stocklens.operators.ordering import with_running_totals
 from stocklens.operators.records import settled
 from stocklens.schemas import CRITICALITIES, PAIR, RECORD_KEY
-from stocklens.session import task_count
 
 
 def calendar_totals(records: DataFrame, products: DataFrame) -> DataFrame:
@@ -28,13 +27,12 @@ def demand_histories(records: DataFrame, *more: str) -> DataFrame:
     """One row per pair with its ``n_points`` settled months of non-negative consumption.
 
     ``points`` lists them in order, with ``month``, ``consumption`` and ``more`` columns. The
-    calendar bounds that list. The pairs are spread over all cores, since what follows is a loop.
+    calendar bounds that list. Settling spreads the pairs over all cores for the loop that follows.
     """
     points = F.sort_array(F.collect_list(F.struct("month", "consumption", *more)))
     return (
         settled(records)
         .where(F.col("consumption") >= 0)
-        .repartition(task_count(records.sparkSession), *PAIR)
         .groupBy(PAIR)
         .agg(F.count("*").alias("n_points"), points.alias("points"))
     )
