@@ -48,3 +48,7 @@ def test_a_hot_product_is_settled_before_it_is_gathered(skewed):
     rows = settled(skewed)
     assert n_shuffles(rows) == 2 and rows.count() == 40 * 14 + 1
     assert_rows(rows.where(F.col("month") >= month(20)), [record(at=20).values()])
+
+
+def test_opening_stock_breaks_take_one_shuffle(records):
+    assert n_shuffles(quality.opening_stock_breaks(records)) == 1
