@@ -52,3 +52,7 @@ def test_a_hot_product_is_settled_before_it_is_gathered(skewed):
 
 def test_opening_stock_breaks_take_one_shuffle(records):
     assert n_shuffles(quality.opening_stock_breaks(records)) == 1
+
+
+def test_a_policy_backtest_takes_one_shuffle(records, products):
+    assert n_shuffles(policies.reorder_policy_backtest(records, F.broadcast(products))) == 1
