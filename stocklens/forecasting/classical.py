@@ -104,7 +104,6 @@ def smoothed_demand_forecast(
     return (
         settled(records)
         .dropna(subset="consumption")
-        .repartition(*PAIR)
         .groupBy(PAIR)
         .agg(
             F.count("*").alias("n_points"),

@@ -56,3 +56,7 @@ def test_opening_stock_breaks_take_one_shuffle(records):
 
 def test_a_policy_backtest_takes_one_shuffle(records, products):
     assert n_shuffles(policies.reorder_policy_backtest(records, F.broadcast(products))) == 1
+
+
+def test_smoothing_takes_one_shuffle(records):
+    assert n_shuffles(classical.smoothed_demand_forecast(records)) == 1
