@@ -1,6 +1,6 @@
 """Mending stock records: ids, dates, impossible quantities, copies and broken balances."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens import schemas
@@ -10,18 +10,26 @@ from stocklens.operators.joins import lookup
 from stocklens.operators.months import by_calendar_month
 from stocklens.operators.quality import folded_id, null_cells
 from stocklens.operators.records import without_nan
+from stocklens.operators.tallies import is_hot_product
 from stocklens.schemas import PAIR, QUANTITIES, RECORD_KEY, RECORD_VALUES
+from stocklens.session import tasks_for
 
 COLUMNS = schemas.RECORDS.names
 
+# Rows that carry this column, the folded product id, are partitioned by it.
+GATHERED = "gathered_by"
+
 
 def _with_listed_id(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
     """Respell ``key`` as the only listed id that it can mean, and add ``<key>_listed``."""
     spellings = master.groupBy(folded_id(key).alias("folded")).agg(F.collect_set(key).alias("ids"))
     meant = F.when(F.array_size("ids") == 1, F.get("ids", 0)).otherwise(F.col(key))
+    if key == "product_id" and GATHERED in rows.columns:
+        joined = rows.join(spellings, F.col(GATHERED) == F.col("folded"), "left")
+    else:
+        joined = lookup(rows.withColumn("folded", folded_id(key)), spellings, "folded")
     return (
-        lookup(rows.withColumn("folded", folded_id(key)), spellings, "folded")
-        .withColumn(key, meant)
+        joined.withColumn(key, meant)
         .withColumn(f"{key}_listed", F.array_contains("ids", F.col(key)).eqNullSafe(True))
         .drop("folded", "ids")
     )
@@ -37,8 +45,9 @@ def screen_records(records: DataFrame, products: DataFrame, districts: DataFrame
     Each has ``n_rows`` that became it, the ``original`` among them that needed the fewest changes,
     and a ``reason`` if it cannot be kept.
     """
+    kept = [GATHERED, *COLUMNS] if GATHERED in records.columns else COLUMNS
     mended = (
-        records.select(*COLUMNS, F.struct(COLUMNS).alias("original"))
+        records.select(*kept, F.struct(COLUMNS).alias("original"))
         .transform(_with_listed_id, products, "product_id")
         .transform(_with_listed_id, districts, "district_id")
         .transform(by_calendar_month)
@@ -49,16 +58,41 @@ def screen_records(records: DataFrame, products: DataFrame, districts: DataFrame
     closest = F.min(F.struct(n_changes, "original"))["original"].alias("original")
     faults = [F.when(F.isnull(name), f"missing {name}") for name in RECORD_KEY]
     faults += [F.when(~F.col(f"{key}_listed"), f"unlisted {key}") for key in PAIR]
-    return mended.groupBy(*COLUMNS, F.coalesce(*faults).alias("reason")).agg(
+    return mended.groupBy(*kept, F.coalesce(*faults).alias("reason")).agg(
         F.count("*").alias("n_rows"), closest
     )
 
 
 def reject_conflicts(screened: DataFrame) -> DataFrame:
     """Give a ``reason`` to all versions of a key that has several; nothing says which is right."""
-    contested = screened.groupBy(RECORD_KEY).count().where(F.col("count") > 1)
-    reason = F.coalesce("reason", F.when(F.isnotnull("count"), "conflicting versions"))
-    return lookup(screened, contested, RECORD_KEY).withColumn("reason", reason).drop("count")
+    is_contested = F.col("count") > 1
+    if GATHERED in screened.columns:
+        versions = Window.partitionBy(GATHERED, *RECORD_KEY)
+        counted = screened.withColumn("count", F.count("*").over(versions))
+    else:
+        contested = screened.groupBy(RECORD_KEY).count().where(is_contested)
+        counted = lookup(screened, contested, RECORD_KEY)
+    reason = F.coalesce("reason", F.when(is_contested, "conflicting versions"))
+    return counted.withColumn("reason", reason).drop("count")
+
+
+def judge_records(records: DataFrame, products: DataFrame, districts: DataFrame) -> DataFrame:
+    """:func:`screen_records` and :func:`reject_conflicts`, with one shuffle for most records.
+
+    Rows that can become copies or versions of each other have the same folded product id, so both
+    steps work within tasks that are gathered by it. Hot products are not gathered: each step
+    shuffles their rows in a way that can be split.
+    """
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return reject_conflicts(screen_records(rows, products, districts)).drop(GATHERED)
+
+    rows, n_records = records.withColumn(GATHERED, folded_id("product_id")), records.count()
+    tasks = tasks_for(records.sparkSession, n_records)
+    if (is_hot := is_hot_product(rows, n_records, GATHERED)) is None:
+        return judged(rows.repartition(tasks, GATHERED))
+    usual, hot = rows.where(~is_hot).repartition(tasks, GATHERED), rows.where(is_hot).drop(GATHERED)
+    return judged(usual).unionByName(judged(hot))
 
 
 def rebalance(records: DataFrame) -> DataFrame:

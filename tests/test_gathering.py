@@ -60,3 +60,15 @@ def test_a_policy_backtest_takes_one_shuffle(records, products):
 
 def test_smoothing_takes_one_shuffle(records):
     assert n_shuffles(classical.smoothed_demand_forecast(records)) == 1
+
+
+def test_repairs_shuffle_the_records_once(records, products, districts):
+    # Each master list is also shuffled once, to group its spellings.
+    assert n_shuffles(repairs.judge_records(records, products, districts)) == 3
+
+
+def test_gathered_and_hot_records_are_judged_alike(spark, skewed, products, districts):
+    misspelt = [record(" p1", at=20), record("p2", used=7), record(None), record("PX")]
+    rows = skewed.union(frame(spark, misspelt))
+    stepwise = repairs.reject_conflicts(repairs.screen_records(rows, products, districts))
+    assert_rows(repairs.judge_records(rows, products, districts), stepwise)
