@@ -43,42 +43,60 @@ def order_up_to(level: str) -> Policy:
 POLICIES = {"alert": order_when_out, "top_up": top_up}
 
 
-def _units(orders: Column) -> Column:
-    return F.aggregate(orders["units"], F.lit(0).cast("long"), lambda total, units: total + units)
-
-
-def _outcome(policy: Policy, warm_up: bool) -> Column:
-    """The ``TOTALS`` after a pair's ``points``, each a month of receiving, serving and ordering."""
-    lead = F.col("lead_months")
-    counted_from = month_index(F.col("points")[0]["month"]) + lead * int(warm_up)
-
-    def step(state: Column, point: Column) -> Column:
-        now, demand = month_index(point["month"]), point["consumption"]
-        waiting = F.filter(state["orders"], lambda order: order["due"] > now)
-        left = state["stock"] + _units(state["orders"]) - _units(waiting) - demand
-
-        def close(month: Column) -> Column:
-            stock = F.greatest(month["left"], F.lit(0))
-            units = policy(point, stock, _units(month["waiting"]), lead).cast("long")
-            order = F.struct((now + lead).alias("due"), units.alias("units"))
-            amounts = 1, demand, (stock == 0).cast("long"), stock - month["left"], units, stock
-            added = [amount * (now >= counted_from).cast("long") for amount in amounts]
+def _timed_points(warm_up: bool) -> Column:
+    """A pair's ``points`` with what all policies share, so that it is worked out only once.
+
+    ``n_arrived`` is the number of earlier months whose orders are in, and ``counts`` is 1 or 0.
+    """
+    lead, indexes = F.col("lead_months"), F.col("indexes")
+
+    def timed(point: Column, position: Column) -> Column:
+        now = indexes[position]
+        n_due = F.size(F.filter(indexes, lambda index: index + lead <= now))
+        return F.struct(
+            point.alias("point"),
+            F.least(n_due, position).alias("n_arrived"),
+            (now >= indexes[0] + lead * int(warm_up)).cast("long").alias("counts"),
+        )
+
+    return F.transform("points", timed)
+
+
+def _outcome(policy: Policy) -> Column:
+    """The ``TOTALS`` after a pair's ``timed`` points, each a month of receiving and ordering.
+
+    The state lists the running total of the units ``ordered``, so what has come in is one lookup.
+    """
+
+    def step(state: Column, month: Column) -> Column:
+        demand, arrived = month["point"]["consumption"], state["ordered"][month["n_arrived"]]
+        ordered = F.element_at(state["ordered"], -1)
+
+        def close(left: Column) -> Column:
+            stock = F.greatest(left, F.lit(0))
+            units = policy(month["point"], stock, ordered - arrived, F.col("lead_months"))
+            units = units.cast("long")
+            amounts = 1, demand, (stock == 0).cast("long"), stock - left, units, stock
+            added = [amount * month["counts"] for amount in amounts]
             return F.struct(
                 stock.alias("stock"),
-                F.array_append(month["waiting"], order).alias("orders"),
+                arrived.alias("arrived"),
+                F.array_append(state["ordered"], ordered + units).alias("ordered"),
                 *((state[name] + amount).alias(name) for name, amount in zip(TOTALS, added)),
             )
 
         # As an array's only element, the balance is worked out once however often it is used.
-        balance = F.struct(waiting.alias("waiting"), left.alias("left"))
+        balance = state["stock"] + (arrived - state["arrived"]) - demand
         return F.transform(F.array(balance), close)[0]
 
+    none = F.lit(0).cast("long")
     start = F.struct(
-        F.greatest(F.col("points")[0]["stock_beginning"], F.lit(0)).alias("stock"),
-        F.array().cast("array<struct<due: long, units: long>>").alias("orders"),
-        *(F.lit(0).cast("long").alias(name) for name in TOTALS),
+        F.greatest(F.col("timed")[0]["point"]["stock_beginning"], F.lit(0)).alias("stock"),
+        none.alias("arrived"),
+        F.array(none).alias("ordered"),
+        *(none.alias(name) for name in TOTALS),
     )
-    return F.aggregate("points", start, step)
+    return F.aggregate("timed", start, step)
 
 
 def replay(
@@ -90,11 +108,13 @@ def replay(
     no policy can change them.
     """
     outcomes = [
-        F.struct(F.lit(name).alias("policy"), _outcome(policy, warm_up).alias("outcome"))
+        F.struct(F.lit(name).alias("policy"), _outcome(policy).alias("outcome"))
         for name, policy in policies.items()
     ]
     return (
-        histories.select(*PAIR, F.inline(F.array(outcomes)))
+        histories.withColumn("indexes", F.transform("points.month", month_index))
+        .withColumn("timed", _timed_points(warm_up))
+        .select(*PAIR, F.inline(F.array(outcomes)))
         .select(*PAIR, "policy", *(f"outcome.{name}" for name in TOTALS))
         .withColumn("avg_stock", F.try_divide("stock_months", "n_months"))
     )

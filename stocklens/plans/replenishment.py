@@ -19,7 +19,7 @@ from stocklens.operators.months import fetch_last_calendar_month
 from stocklens.operators.records import settled_and_listed
 from stocklens.plans.forecasts import HOLDOUT_MONTHS
 from stocklens.schemas import PAIR, RECORD_KEY
-from stocklens.session import cached, run_together, task_count
+from stocklens.session import cached, run_together, tasks_for
 from stocklens.sources.formats import stored
 
 log = logging.getLogger(__name__)
@@ -141,7 +141,8 @@ def replay_service_levels(
     """
     levels = {f"service_{100 * level:g}".replace(".", "_"): level for level in service_levels}
     scoring = [*safety_stock.GROUPS[0], "actual", "lead_forecast", "scale"]
-    fields = ["month", "consumption", "stock_beginning", *levels]
+    reported = ["month", "consumption", "stock_beginning"]
+    fields = [*reported, *levels]
     star, spark = (records, products, districts), records.sparkSession
     with _lead_time_forecasts(*star, folder, REPLAYED_MONTHS) as (unseen, planned):
         scores = stored(unseen.select(scoring), f"{folder}/calibration")
@@ -149,13 +150,16 @@ def replay_service_levels(
             partial(stored, safety_stock.calibrate(scores, level), f"{folder}/margins/{name}")
             for name, level in levels.items()
         ]
-        for (name, level), margins in zip(levels.items(), run_together(spark, *calibrations)):
-            planned = safety_stock.with_reorder_points(planned, margins, level)
-            planned = planned.withColumnRenamed("reorder_point", name)
-        points = stored(planned.select(*PAIR, "lead_months", *fields), f"{folder}/reorder_points")
+        # With every level's margins in the same stage, the code would be too long to be compiled.
+        planned = planned.select(*PAIR, "lead_months", *reported, *scoring)
+        planned = stored(planned, f"{folder}/forecasts")
+    for (name, level), margins in zip(levels.items(), run_together(spark, *calibrations)):
+        planned = safety_stock.with_reorder_points(planned, margins, level)
+        planned = planned.withColumnRenamed("reorder_point", name)
+    points = stored(planned.select(*PAIR, "lead_months", *fields), f"{folder}/reorder_points")
     histories = (
         points.where(F.col("consumption") >= 0)
-        .repartition(task_count(spark), *PAIR)
+        .repartition(tasks_for(spark, points.count()), *PAIR)
         .groupBy(*PAIR, "lead_months")
         .agg(F.sort_array(F.collect_list(F.struct(fields))).alias("points"))
     )
