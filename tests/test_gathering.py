@@ -72,3 +72,7 @@ def test_gathered_and_hot_records_are_judged_alike(spark, skewed, products, dist
     rows = skewed.union(frame(spark, misspelt))
     stepwise = repairs.reject_conflicts(repairs.screen_records(rows, products, districts))
     assert_rows(repairs.judge_records(rows, products, districts), stepwise)
+
+
+def test_rainfall_correlation_takes_one_shuffle(records, products):
+    assert n_shuffles(demand.rainfall_demand_correlation(records, F.broadcast(products))) == 1
