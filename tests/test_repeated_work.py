@@ -19,3 +19,15 @@ def test_all_policies_share_one_reading_of_the_calendar(spark):
     )
     alone = policies.replay(histories, {"top_up": policies.top_up}, warm_up=True)
     assert executed_plan(outcomes).count("year(") == executed_plan(alone).count("year(")
+
+
+def test_roots_are_sorted_once_and_short_keys_split_like_long_ones(monkeypatch):
+    random = np.random.default_rng(3)
+    x, steps = random.integers(0, 9, (60, 4)).astype(float), random.integers(-99, 99, 60) * 1.0
+    series = np.repeat(np.arange(3), 20)
+    short, long = (boosting._Splitter(x, series, depth) for depth in (2, 30))
+    assert (short.rank_and_row.itemsize, long.rank_and_row.itemsize) == (4, 8)
+    node = 2 * series + (x[:, 0] > 4)
+    assert np.array_equal(short.best(node, 6, steps, 1), long.best(node, 6, steps, 1))
+    monkeypatch.setattr(boosting, "_Arrangement", lambda *_: 1 / 0)
+    assert np.array_equal(short.best(series, 3, steps, 1), long.best(series, 3, steps, 1))
