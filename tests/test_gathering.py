@@ -76,3 +76,9 @@ def test_gathered_and_hot_records_are_judged_alike(spark, skewed, products, dist
 
 def test_rainfall_correlation_takes_one_shuffle(records, products):
     assert n_shuffles(demand.rainfall_demand_correlation(records, F.broadcast(products))) == 1
+
+
+def test_pair_examples_share_one_shuffle_with_the_product_join(records, products, districts):
+    series = settled_and_listed(records, products.hint("merge"), districts)
+    # One of the two is the product list's own.
+    assert n_shuffles(pooled.examples(series, schemas.PAIR)) == 2
