@@ -41,7 +41,6 @@ def lead_time_examples(series: DataFrame) -> DataFrame:
     with a consumption of at least 0, and ``target_month`` is the last of them.
     """
     so_far = timeline(*PAIR).rowsBetween(Window.unboundedPreceding, 0)
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     demand = F.when(F.col("consumption") >= 0, F.col("consumption"))
     progress = F.struct(
         month_index("month").alias("index"),
@@ -49,13 +48,15 @@ def lead_time_examples(series: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum(demand).over(so_far)).alias("units"),
     )
     span, now = F.least("lead_months", F.lit(LONGEST_SPAN_MONTHS)).cast("int"), F.col("progress")
-    place = F.count("*").over(so_far).cast("int")
-    then = F.try_element_at(F.collect_list(now).over(whole), place + span)
+    # In this order a month is followed by the one a lead time later, if the pair has that one.
+    in_strides = Window.partitionBy(PAIR).orderBy(F.try_mod(now["index"], span), "month")
+    then = F.col("later")
     is_complete = (then["index"] - now["index"] == span) & (then.n_known - now.n_known == span)
     with_demand = (
         series.withColumn("progress", progress)
+        .withColumn("later", F.lead(now).over(in_strides))
         .withColumn("lead_demand", F.when(is_complete, then.units - now.units))
-        .drop("progress")
+        .drop("progress", "later")
     )
     return pooled.for_totals(pooled.examples(with_demand, PAIR), F.col("lead_demand"), span)
 

@@ -31,3 +31,11 @@ def test_roots_are_sorted_once_and_short_keys_split_like_long_ones(monkeypatch):
     assert np.array_equal(short.best(node, 6, steps, 1), long.best(node, 6, steps, 1))
     monkeypatch.setattr(boosting, "_Arrangement", lambda *_: 1 / 0)
     assert np.array_equal(short.best(series, 3, steps, 1), long.best(series, 3, steps, 1))
+
+
+def test_lead_time_demand_needs_no_copy_of_the_history_in_every_row(spark):
+    used = {0: 1, 1: 2, 2: 4, 3: 8, 5: 16, 6: 32, 7: 64, 8: -1, 9: 128}
+    series = frame(spark, [record(at=at, used=units) for at, units in used.items()])
+    examples = safety_stock.lead_time_examples(series.withColumn("lead_months", F.lit(2)))
+    assert column(examples.orderBy("month"), "actual") == [6, 12, None, None, 96, *[None] * 4]
+    assert "collect_list" not in executed_plan(examples)
