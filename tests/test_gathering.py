@@ -82,3 +82,10 @@ def test_pair_examples_share_one_shuffle_with_the_product_join(records, products
     series = settled_and_listed(records, products.hint("merge"), districts)
     # One of the two is the product list's own.
     assert n_shuffles(pooled.examples(series, schemas.PAIR)) == 2
+
+
+def test_national_examples_need_no_further_shuffle(records, products, districts):
+    series = settled_and_listed(records, products, districts)
+    months = series.groupBy("product_id", "month", "category")
+    totals = months.agg(F.sum("consumption").alias("consumption"))
+    assert n_shuffles(pooled.examples(totals, ["product_id"])) == 1
