@@ -1,12 +1,14 @@
 """How much data building and updating the marts shuffles and writes."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stocklens import schemas, session
 from stocklens.operators import bands, joins, tallies
-from stocklens.plans import deliveries
+from stocklens.plans import deliveries, stages
 from stocklens.queries import marts as queries
 from stocklens.sources import partitioned
 from stocklens.sources.inputs import Inputs
@@ -16,6 +18,7 @@ from stocklens.sources.raw import RawFiles
 from tests.helpers import (
     assert_rows,
     district,
+    executed_plan,
     frame,
     n_shuffles,
     product,
@@ -116,3 +119,33 @@ def test_cleaning_enriches_every_record_with_one_shuffle(spark, inputs, tmp_path
     enriched = queries.clean_and_enrich(spark, inputs.folder, f"{tmp_path}/out")
     assert shuffles == [2]
     assert_rows(enriched.select(schemas.RECORDS.names), inputs.records)
+
+
+def test_cleaning_shuffles_only_partial_sums_for_its_rollups(spark, inputs, tmp_path, monkeypatch):
+    plans = []
+
+    def explained(rows):
+        plans.append(executed_plan(rows.select("*")).partition("Initial Plan")[0])
+        return session.cached(rows)
+
+    monkeypatch.setattr(stages, "cached", explained)
+    stages.clean(*inputs.star, Marts(spark, f"{tmp_path}/out"))
+    shuffled = re.findall(r"- Exchange hashpartitioning.*\n(.*)", plans[0])
+    assert shuffled and all("HashAggregate" in step for step in shuffled)
+
+
+@pytest.mark.parametrize("n_bits", [0, 130, 4096])
+def test_keys_are_counted_exactly_in_districts_with_and_without_a_bit(spark, monkeypatch, n_bits):
+    monkeypatch.setattr(tallies, "MAX_DISTRICT_BITS", n_bits)
+    places = [None, *(f"D{i}" for i in range(160))]
+    rows = [
+        record(name, place, at=at)
+        for step, name in enumerate([None, "P1", "P2", "P2"], start=1)
+        for place in places[::step]
+        for at in (0, step, None)
+    ]
+    records = frame(spark, rows + rows[::7])
+    districts = frame(spark, [district(f"D{i}") for i in range(10, 170)], schemas.DISTRICTS)
+    keys = records.select(schemas.RECORD_KEY).distinct().groupBy("district_id", "month")
+    expected = keys.agg(F.count("*"), F.count("product_id"))
+    assert_rows(tallies.count_keys(records, districts), expected)
