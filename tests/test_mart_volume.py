@@ -149,3 +149,11 @@ def test_keys_are_counted_exactly_in_districts_with_and_without_a_bit(spark, mon
     keys = records.select(schemas.RECORD_KEY).distinct().groupBy("district_id", "month")
     expected = keys.agg(F.count("*"), F.count("product_id"))
     assert_rows(tallies.count_keys(records, districts), expected)
+
+
+def test_the_landed_parquet_copy_is_compact_and_unchanged(spark, inputs, tmp_path):
+    raw = RawFiles(spark, f"{tmp_path}/raw")
+    raw.land(*inputs.star)
+    footers = map(pq.read_metadata, (tmp_path / "raw").glob("*.parquet/*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+    assert_rows(raw.records(), inputs.records)
