@@ -157,3 +157,16 @@ def test_the_landed_parquet_copy_is_compact_and_unchanged(spark, inputs, tmp_pat
     footers = map(pq.read_metadata, (tmp_path / "raw").glob("*.parquet/*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
     assert_rows(raw.records(), inputs.records)
+
+
+def test_raw_files_are_not_parsed_again_for_the_rollups(spark, inputs, tmp_path, monkeypatch):
+    sources = []
+
+    def traced(rows):
+        sources.extend(path for path in rows.inputFiles() if path.endswith(".parquet"))
+        return session.cached(rows)
+
+    monkeypatch.setattr(stages, "cached", traced)
+    RawFiles(spark, f"{tmp_path}/raw").land(*inputs.star)
+    queries.clean_raw_folder(spark, f"{tmp_path}/raw", f"{tmp_path}/out")
+    assert sources and all("/out/enriched/" in path for path in sources)
