@@ -170,3 +170,11 @@ def test_raw_files_are_not_parsed_again_for_the_rollups(spark, inputs, tmp_path,
     RawFiles(spark, f"{tmp_path}/raw").land(*inputs.star)
     queries.clean_raw_folder(spark, f"{tmp_path}/raw", f"{tmp_path}/out")
     assert sources and all("/out/enriched/" in path for path in sources)
+
+
+def test_cleaning_some_months_reports_on_those_alone(spark, inputs, tmp_path):
+    marts, masters = Marts(spark, f"{tmp_path}/out"), (inputs.products, inputs.districts)
+    stages.clean(*inputs.star, marts)
+    records = frame(spark, [record(at=1, used=-1), record(at=None), record(at=None)])
+    findings = stages.clean(records, *masters, marts, some_months=True)
+    assert findings == {"negative_consumption": 1, "missing_cells": 2, "duplicate_keys": 1}
