@@ -1,5 +1,7 @@
 """Queries on each pair's history shuffle the records once, into tasks of bounded size."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,16 @@ from stocklens import schemas, session
 from stocklens.forecasting import classical, level_shifts, pooled
 from stocklens.operators import demand, policies, quality, repairs, tallies
 from stocklens.operators.records import settled, settled_and_listed
-from tests.helpers import assert_rows, district, frame, month, n_shuffles, product, record
+from tests.helpers import (
+    assert_rows,
+    district,
+    executed_plan,
+    frame,
+    month,
+    n_shuffles,
+    product,
+    record,
+)
 
 
 @pytest.fixture
@@ -89,3 +100,20 @@ def test_national_examples_need_no_further_shuffle(records, products, districts)
     months = series.groupBy("product_id", "month", "category")
     totals = months.agg(F.sum("consumption").alias("consumption"))
     assert n_shuffles(pooled.examples(totals, ["product_id"])) == 1
+
+
+def steps_that_hold_all_records(rows) -> list[str]:
+    """The sorts by pair and the hash tables with an entry per record, in a query's final plan."""
+    plan = executed_plan(rows).partition("Initial Plan")[0]
+    return re.findall(r"\bSort(?= \[product_id)|HashAggregate(?=\(keys=\[[^\]]*\bmonth#)", plan)
+
+
+def test_opening_stock_breaks_hold_the_records_once(records):
+    assert steps_that_hold_all_records(quality.opening_stock_breaks(records)) == ["Sort"]
+
+
+def test_settling_tells_a_null_from_a_value_but_not_from_nan(spark):
+    rains = [(None, float("nan")), (None, 0.0), (0.0, -0.0), (1.0, 2.0, 1.0)]
+    rows = [record(at=at, rainfall_mm=rain) for at, sent in enumerate(rains) for rain in sent]
+    kept = settled(frame(spark, rows)).select("month", "rainfall_mm")
+    assert_rows(kept, [(month(0), None), (month(2), 0.0)])
