@@ -52,10 +52,13 @@ def _timed_points(warm_up: bool) -> Column:
 
     def timed(point: Column, position: Column) -> Column:
         now = indexes[position]
-        n_due = F.size(F.filter(indexes, lambda index: index + lead <= now))
+        # With one point per month, an open order is at most ``lead`` points back.
+        n_recent = F.least(position, F.greatest(lead, F.lit(0))).cast("int")
+        recent = F.slice(indexes, position - n_recent + 1, n_recent)
+        n_open = F.size(F.filter(recent, lambda index: index + lead > now))
         return F.struct(
             point.alias("point"),
-            F.least(n_due, position).alias("n_arrived"),
+            (position - n_open).alias("n_arrived"),
             (now >= indexes[0] + lead * int(warm_up)).cast("long").alias("counts"),
         )
 

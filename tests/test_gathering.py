@@ -117,3 +117,8 @@ def test_settling_tells_a_null_from_a_value_but_not_from_nan(spark):
     rows = [record(at=at, rainfall_mm=rain) for at, sent in enumerate(rains) for rain in sent]
     kept = settled(frame(spark, rows)).select("month", "rainfall_mm")
     assert_rows(kept, [(month(0), None), (month(2), 0.0)])
+
+
+def test_a_policy_backtest_builds_no_hash_table_of_the_records(records, products):
+    outcomes = policies.reorder_policy_backtest(records, F.broadcast(products))
+    assert steps_that_hold_all_records(outcomes) == ["Sort"]
