@@ -26,7 +26,8 @@ def with_variances(
     """Add the ``variance`` of each series' forecast, from ``backtests`` that have an ``actual``.
 
     Errors are relative to the forecast, so the variance follows a series through its seasons. A
-    forecast learns only from the backtests that agree with it in the ``scope`` columns.
+    forecast learns only from the backtests that agree with it in the ``scope`` columns, which have
+    few values, such as the month.
     """
     keys, band = [*keys, *scope], ["band", *scope]
     error = F.abs(F.col("actual") - F.col("forecast")) / (F.col("forecast") + 1)
@@ -36,7 +37,8 @@ def with_variances(
     squares, n_tests = F.sum("squared").cast("double"), F.count("*")
     own = errors.groupBy(keys).agg(squares.alias("squares"), n_tests.alias("n_tests"))
     usual = (squares + PRIOR_SQUARED_ERROR) / (n_tests + 1)
-    bands = errors.groupBy(band).agg(usual.alias("usual"))
+    # Bands are logarithmic and so few: a shuffle by band would pile the forecasts into few tasks.
+    bands = F.broadcast(errors.groupBy(band).agg(usual.alias("usual")))
     borrowed = F.coalesce("usual", F.lit(PRIOR_SQUARED_ERROR)) * BORROWED_BACKTESTS
     relative = (F.zeroifnull("squares") + borrowed) / (F.zeroifnull("n_tests") + BORROWED_BACKTESTS)
     return (

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocklens import schemas, session
-from stocklens.forecasting import classical, level_shifts, pooled
+from stocklens.forecasting import classical, level_shifts, pooled, reconciliation
 from stocklens.operators import demand, policies, quality, repairs, tallies
 from stocklens.operators.records import settled, settled_and_listed
 from tests.helpers import (
@@ -18,6 +18,7 @@ from tests.helpers import (
     n_shuffles,
     product,
     record,
+    settings,
 )
 
 
@@ -122,3 +123,11 @@ def test_settling_tells_a_null_from_a_value_but_not_from_nan(spark):
 def test_a_policy_backtest_builds_no_hash_table_of_the_records(records, products):
     outcomes = policies.reorder_policy_backtest(records, F.broadcast(products))
     assert steps_that_hold_all_records(outcomes) == ["Sort"]
+
+
+def test_forecasts_are_not_shuffled_by_their_size_band(spark):
+    forecasts = spark.range(100).selectExpr("-id AS series", "id % 3 AS level", "9D AS forecast")
+    backtests = forecasts.withColumn("actual", F.abs("series"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        # The forecasts by series, and the sums of the errors by series and by band.
+        assert n_shuffles(reconciliation.with_variances(forecasts, backtests, ["series"])) == 3
