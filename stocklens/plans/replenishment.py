@@ -208,6 +208,8 @@ def _both_levels(
     )
     forecast = partial(_base_forecasts, last_month=last_month, n_earlier=n_earlier)
     with cached(reporting) as pairs:
+        # Both levels start at once, and each would settle the records if the cache were empty.
+        log.info("forecasting both levels from %d settled records", pairs.count())
         months = pairs.groupBy("product_id", "month", "category")
         totals = months.agg(F.sum("consumption").alias("consumption"))
         local, national = run_together(

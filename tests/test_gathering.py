@@ -9,6 +9,7 @@ from stocklens import schemas, session
 from stocklens.forecasting import classical, level_shifts, pooled, reconciliation
 from stocklens.operators import demand, policies, quality, repairs, tallies
 from stocklens.operators.records import settled, settled_and_listed
+from stocklens.plans import replenishment
 from tests.helpers import (
     assert_rows,
     district,
@@ -131,3 +132,19 @@ def test_forecasts_are_not_shuffled_by_their_size_band(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         # The forecasts by series, and the sums of the errors by series and by band.
         assert n_shuffles(reconciliation.with_variances(forecasts, backtests, ["series"])) == 3
+
+
+def test_the_pairs_are_settled_before_both_levels_start(
+    spark, records, products, districts, tmp_path, monkeypatch
+):
+    def filled_caches() -> set[int]:
+        return {info.id() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    def start_levels(*actions):
+        n_filled.append(len(filled_caches() - earlier))
+        return session.run_together(*actions)
+
+    earlier, n_filled = filled_caches(), []
+    monkeypatch.setattr(replenishment, "run_together", start_levels)
+    forecasts = replenishment.reconcile_forecasts(records, products, districts, str(tmp_path))
+    assert n_filled == [1] and forecasts.count() == 2 * 40
