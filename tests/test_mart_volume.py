@@ -1,6 +1,10 @@
 """How much data building and updating the marts shuffles and writes."""
 
+import itertools
 import re
+from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +24,7 @@ from tests.helpers import (
     district,
     executed_plan,
     frame,
+    month,
     n_shuffles,
     product,
     record,
@@ -178,3 +183,45 @@ def test_cleaning_some_months_reports_on_those_alone(spark, inputs, tmp_path):
     records = frame(spark, [record(at=1, used=-1), record(at=None), record(at=None)])
     findings = stages.clean(records, *masters, marts, some_months=True)
     assert findings == {"negative_consumption": 1, "missing_cells": 2, "duplicate_keys": 1}
+
+
+def shuffled_columns(rows) -> list[list[str]]:
+    """The columns that cross each shuffle of a query."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    crossing = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    return [re.findall(r"(\w+)#\d+", columns) for columns in crossing]
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The :func:`shuffled_columns` behind the last write of each mart, as for many products."""
+    crossing, write = {}, Marts.write
+
+    def note_and_write(marts, name, rows):
+        crossing[name] = shuffled_columns(rows)
+        write(marts, name, rows)
+
+    monkeypatch.setattr(Marts, "write", note_and_write)
+    monkeypatch.setattr(stages, "run_together", lambda _, *actions: [run() for run in actions])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield crossing
+
+
+def test_raw_quantities_cross_the_shuffle_as_one_word(spark, inputs, tmp_path, written):
+    RawFiles(spark, f"{tmp_path}/raw").land(*inputs.star)
+    enriched = queries.clean_raw_folder(spark, f"{tmp_path}/raw", f"{tmp_path}/out")
+    (of_records,) = (columns for columns in written["enriched"] if "month" in columns)
+    assert len(of_records) < len(schemas.RECORDS) and set(of_records).isdisjoint(schemas.QUANTITIES)
+    assert_rows(enriched.select(schemas.RECORDS.names), inputs.records)
+
+
+@pytest.mark.parametrize("last_type", ["bigint", "double"])
+def test_quantities_of_any_size_come_through_the_bands_unchanged(spark, last_type):
+    values = [None, -(2**63), -1, 0, 255, 256, 2**15, 2**16 - 1, 2**16, 2**63 - 1]
+    sent = [("P1", "D1", month(0), *four, 0, 0.5) for four in itertools.product(values, repeat=4)]
+    records = spark.createDataFrame(sent, schemas.RECORDS)
+    records = records.withColumn("stock_end", F.col("stock_end").cast(last_type))
+    joined = bands.with_products_in_bands(records, frame(spark, [product()], schemas.PRODUCTS))
+    assert joined.dtypes[: len(records.dtypes)] == records.dtypes
+    assert Counter(joined.select(records.columns).collect()) == Counter(records.collect())
