@@ -3,7 +3,7 @@
 import itertools
 import re
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import nullcontext, redirect_stdout
 from io import StringIO
 
 import pyarrow.parquet as pq
@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocklens import schemas, session
-from stocklens.operators import bands, joins, tallies
+from stocklens.operators import bands, joins, quality, rollups, tallies
 from stocklens.plans import deliveries, stages
 from stocklens.queries import marts as queries
 from stocklens.sources import partitioned
@@ -195,7 +195,7 @@ def shuffled_columns(rows) -> list[list[str]]:
 
 @pytest.fixture
 def written(spark, monkeypatch):
-    """The :func:`shuffled_columns` behind the last write of each mart, as for many products."""
+    """The :func:`shuffled_columns` from the records, or from their cached sums, to each mart."""
     crossing, write = {}, Marts.write
 
     def note_and_write(marts, name, rows):
@@ -203,6 +203,7 @@ def written(spark, monkeypatch):
         write(marts, name, rows)
 
     monkeypatch.setattr(Marts, "write", note_and_write)
+    monkeypatch.setattr(stages, "cached", lambda rows: nullcontext(rows.localCheckpoint()))
     monkeypatch.setattr(stages, "run_together", lambda _, *actions: [run() for run in actions])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield crossing
@@ -225,3 +226,22 @@ def test_quantities_of_any_size_come_through_the_bands_unchanged(spark, last_typ
     joined = bands.with_products_in_bands(records, frame(spark, [product()], schemas.PRODUCTS))
     assert joined.dtypes[: len(records.dtypes)] == records.dtypes
     assert Counter(joined.select(records.columns).collect()) == Counter(records.collect())
+
+
+def test_product_sums_are_shuffled_once_and_without_labels(spark, awkward_dir, tmp_path, written):
+    queries.clean_and_enrich(spark, awkward_dir, str(tmp_path))
+    of_sums = [columns for columns in written["product_monthly"] if "month" in columns]
+    assert len(of_sums) == 1 and set(of_sums[0]).isdisjoint(rollups.PRODUCT_LABELS)
+    records, products, _ = Inputs(spark, awkward_dir).star
+    stored = Marts(spark, str(tmp_path)).read("product_monthly")
+    assert_rows(stored, rollups.product_monthly(records, products))
+
+
+def test_cleaning_validates_without_shuffling_a_row_per_product(
+    spark, awkward_dir, tmp_path, written, monkeypatch
+):
+    reports, star = [], Inputs(spark, awkward_dir).star
+    monkeypatch.setattr(stages, "_log_findings", reports.append)
+    stages.clean(*star, Marts(spark, str(tmp_path)))
+    assert len(shuffled_columns(reports[0])) == 1 and "id" not in shuffled_columns(reports[0])[0]
+    assert_rows(reports[0], quality.validation_report(*star))
